@@ -22,6 +22,15 @@ from shelfsignal.storage.scratch import materialize
 
 _OBSERVED = "avg_price > 0 AND unit_sales > 0"
 
+_YEAR_ANGLE = "2 * pi() * dayofyear(week_end_date) / 365.25D"
+_FACTORS = {
+    "price": "ln(avg_price)",
+    "stores": "ln(store_count)",
+    "spring": f"sin({_YEAR_ANGLE})",
+    "winter": f"cos({_YEAR_ANGLE})",
+}
+_TERMS = {**_FACTORS, "units": "ln(unit_sales)"}
+
 # How much squared variation in log price a product needs for its own elasticity to count as much
 # as that of all products. One week at 25% off contributes about 0.08.
 _POOLING = 1.0
@@ -52,63 +61,69 @@ def weekly_demand(sales: DataFrame, stores: DataFrame, weeks: DataFrame) -> Data
     return observed.select(*PROMO_KEY, "unit_sales", "avg_price", "store_count")
 
 
-def _pooled_slopes(per_series: DataFrame) -> tuple[float, float]:
-    """The price and store slopes of all series together.
+def _comoment(a: str, b: str) -> str:
+    """The name of the column that holds the centred sum of products of two terms."""
+    return "_".join(sorted((a, b)))
+
 
-    A slight pull towards no price effect and units in proportion to stores keeps the equations
-    solvable when prices or store counts never vary.
+def _pooled_slopes(per_series: DataFrame) -> dict[str, float]:
+    """The slope of each factor over all series together.
+
+    A slight pull towards units in proportion to stores, and no other effect, keeps the equations
+    solvable when a factor never varies.
     """
-    names = ("price_price", "price_stores", "stores_stores", "price_units", "stores_units")
-    pp, ps, ss, pu, su = per_series.selectExpr(*(f"coalesce(sum({n}), 0)" for n in names)).first()
+    names = sorted({_comoment(a, b) for a in _FACTORS for b in _TERMS})
+    sums = per_series.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in names)).first()
     pull = 0.01
-    price, stores = np.linalg.solve([[pp + pull, ps], [ps, ss + pull]], [pu, su + pull])
-    return round(float(price), 6), round(float(stores), 6)
+    left = [[sums[_comoment(a, b)] + pull * (a == b) for b in _FACTORS] for a in _FACTORS]
+    right = [sums[_comoment(a, "units")] + pull * (a == "stores") for a in _FACTORS]
+    return dict(zip(_FACTORS, np.linalg.solve(left, right).round(6).tolist(), strict=True))
 
 
 def fit_demand(history: DataFrame) -> DataFrame:
     """One row of coefficients per series of ``weekly_demand``.
 
-    The store slope is shared by all series. The price slope is the product's own, drawn towards
-    that of all products to the extent that its price has rarely moved.
+    The slopes for stores and season are shared by all series. The price slope is the product's
+    own, drawn towards that of all products to the extent that its price has rarely moved.
     """
-    logs = {"units": "ln(unit_sales)", "price": "ln(avg_price)", "stores": "ln(store_count)"}
-    crossed = [(a, b) for a in ("price", "stores") for b in logs if (a, b) != ("stores", "price")]
+    comoments = {
+        _comoment(a, b): f"regr_sxy({_TERMS[a]}, {_TERMS[b]})" for a in _FACTORS for b in _TERMS
+    }
     per_series = materialize(
         history.groupBy(*SERIES).agg(
             F.count("*").alias("training_weeks"),
             F.avg("unit_sales").alias("naive_units"),
-            *(F.expr(f"avg({log}) AS mean_{name}") for name, log in logs.items()),
-            *(F.expr(f"regr_sxy({logs[a]}, {logs[b]}) AS {a}_{b}") for a, b in crossed),
+            *(F.expr(f"avg({sql}) AS mean_{name}") for name, sql in _TERMS.items()),
+            *(F.expr(f"{sql} AS {name}") for name, sql in comoments.items()),
         )
     )
-    price_slope, store_slope = _pooled_slopes(per_series)
-    evidence = F.sum(F.col("price_units") - store_slope * F.col("price_stores"))
+    shared = _pooled_slopes(per_series)
+    price_slope = shared.pop("price")
+    explained = sum(slope * F.col(_comoment("price", name)) for name, slope in shared.items())
+    evidence = F.sum(F.col("price_units") - explained)
     own_slope = (evidence + _POOLING * price_slope) / (F.sum("price_price") + _POOLING)
     per_product = per_series.groupBy("upc_no").agg(own_slope.alias("price_slope"))
-    return per_series.join(per_product, "upc_no").select(
-        *SERIES,
-        "training_weeks",
-        "naive_units",
-        *(f"mean_{name}" for name in logs),
-        "price_slope",
-        F.lit(store_slope).alias("store_slope"),
+    return (
+        per_series.drop(*comoments)
+        .join(per_product, "upc_no")
+        .withColumns({f"{name}_slope": F.lit(slope) for name, slope in shared.items()})
     )
 
 
 def predict_demand(plans: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """Add ``predicted_units`` to planned prices and store counts of the series that were fitted."""
-    bound = float(np.log(_LARGEST_PRICE_EFFECT))
-    price_effect = f"greatest(-{bound}, least({bound}, price_slope * (ln(avg_price) - mean_price)))"
-    store_effect = "store_slope * (ln(store_count) - mean_stores)"
+    """Add ``predicted_units`` to planned weeks, prices and store counts of the fitted series."""
+    effects = {name: f"{name}_slope * ({sql} - mean_{name})" for name, sql in _FACTORS.items()}
+    bound = f"ln({_LARGEST_PRICE_EFFECT})"
+    effects["price"] = f"greatest(-{bound}, least({bound}, {effects['price']}))"
     return join_null_safe(plans, coefficients, SERIES).selectExpr(
         *plans.columns,
         "naive_units",
-        f"round(exp(mean_units + {price_effect} + {store_effect}), 4) AS predicted_units",
+        f"round(exp(mean_units + {' + '.join(effects.values())}), 4) AS predicted_units",
     )
 
 
 def backtest_forecast(demand: DataFrame, split: date, least_history: int = 8) -> DataFrame:
-    """Fit on the weeks before ``split`` and forecast the later ones from price and stores alone."""
+    """Fit on the weeks before ``split`` and forecast the later ones without seeing their units."""
     demand, is_history = materialize(demand), F.col("week_end_date") < split
     fitted = fit_demand(demand.where(is_history)).where(F.col("training_weeks") >= least_history)
     forecast = predict_demand(demand.where(~is_history), fitted)

@@ -102,7 +102,7 @@ def similar_products(
     offered = _best(offered.where(is_enough), "hash", ["total", "upc"], count)
     description_words = (
         descriptions.select("description", _words("description").alias("written"))
-        .join(broadcast_if_small(_spellings(vocabulary)), "written", "left")
+        .join(broadcast_if_small(materialize(_spellings(vocabulary))), "written", "left")
         .groupBy("description", "word", F.coalesce("word", "written"))
         .agg(F.coalesce(F.max("weight"), _rarity(F.lit(1), product_count)).alias("weight"))
     )

@@ -22,12 +22,12 @@ from shelfsignal.storage.warehouse import Warehouse
 
 def baseline_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' unpromoted weekly demand, and what its promoted weeks sold against that."""
-    return unpromoted_baselines(Marts.from_folder(spark, data_dir).promo)
+    return unpromoted_baselines(Marts.open(spark, data_dir).promo)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each product's units respond to its price."""
-    return price_elasticities(Marts.from_folder(spark, data_dir).promo)
+    return price_elasticities(Marts.open(spark, data_dir).promo)
 
 
 def learn_promo_flag(
@@ -51,29 +51,29 @@ def learn_promo_flag(
 def forecast_promo_units(
     spark: SparkSession, data_dir: str, split: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """Weekly units from ``split`` on as forecast from price and stores, beside the actual ones."""
-    marts = Marts.from_folder(spark, data_dir)
+    """Weekly units from ``split`` on as forecast from price, stores and season, and as sold."""
+    marts = Marts.open(spark, data_dir)
     return backtest_forecast(weekly_demand(marts.sales, marts.stores, marts.weeks), split)
 
 
 def cluster_promo_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series segmented into pricing strategies, from steady prices to frequent deep promotions."""
-    return segment_habits(promotion_habits(Marts.from_folder(spark, data_dir).promo))
+    return segment_habits(promotion_habits(Marts.open(spark, data_dir).promo))
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed category for every sold UPC and description, beside the master's own."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return propose_categories(marts.sales, marts.inputs.table("product_master"))
 
 
 def match_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest master products for each sold UPC that the master lacks."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return suggest_products(marts.sales, marts.inputs.table("product_master"))
 
 
 def promo_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each series' lift came from sibling products, rival banners and later weeks."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return lift_sources(marts.promo, marts.inputs.table("product_master"))

@@ -10,6 +10,7 @@ from shelfsignal.operators.promotions import SERIES
 from shelfsignal.storage.scratch import materialize
 
 _GRID_STEPS = 1000
+_GRID_PARTITIONS = 4
 _SEED = 7
 
 
@@ -40,7 +41,8 @@ def segment_habits(habits: DataFrame, segments: int = 4) -> DataFrame:
     if habits.isEmpty():
         assigned = habits.withColumn("segment", F.lit(0))
     else:
-        grid = habits.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell")
+        counts = habits.groupBy(cell.alias("cell")).count()
+        grid = counts.repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
         k_means = KMeans(k=segments, seed=_SEED, tol=0.1, maxIter=300, weightCol="count")
         model = k_means.fit(grid.withColumn("features", array_to_vector("cell")))
         points = habits.withColumn("features", array_to_vector(cell))

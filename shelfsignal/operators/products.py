@@ -1,6 +1,6 @@
 """The product dimension, and the sales that it fails to describe."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.arithmetic import total
@@ -85,13 +85,16 @@ def steward_worklist(sales: DataFrame, master: DataFrame) -> DataFrame:
     per_upc = per_retailer.groupBy("upc_no", "upc_int").agg(
         *(measure.alias(name) for name, measure in measures.items())
     )
-    # The spellings of one number differ only in padding. At most one of them equals the sold
-    # text, so the two least are enough to suggest another.
+    # At most one spelling of a number equals the sold text, so the two least hold a suggestion.
+    place = F.row_number().over(Window.partitionBy("upc_int").orderBy("upc"))
     spellings = (
         stage_products(master)
-        .where("upc_int IS NOT NULL")
+        .select("upc_int", "upc")
+        .distinct()
+        .withColumn("place", place)
+        .where("place <= 2")
         .groupBy("upc_int")
-        .agg(F.slice(F.sort_array(F.collect_set("upc")), 1, 2).alias("spellings"))
+        .agg(F.array(F.min("upc"), F.max("upc")).alias("spellings"))
     )
     reason = (
         F.when(F.col("brandless_rows").isNotNull(), "no_brand")

@@ -75,10 +75,9 @@ def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     The distinct weeks are collected and applied as a literal filter, so that files are skipped.
     """
-    keys = broadcast_if_small(keys)
     weeks = [week for (week,) in keys.select("week_end_date").distinct().collect()]
     in_weeks = rows.where(F.col("week_end_date").isin(weeks))
-    return join_null_safe(in_weeks, keys, keys.columns, "left_semi")
+    return join_null_safe(in_weeks, broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def changed_promotions(

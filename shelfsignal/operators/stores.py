@@ -105,9 +105,9 @@ def derive_stores(raw_sales: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def conform_stores(raw_stores: DataFrame, raw_sales: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The listed stores, and the derived ones of the given feeds that send no list."""
-    derived = [derive_stores(raw, feed) for feed, raw in raw_sales.items() if not feed.store_list]
+def conform_stores(raw_stores: DataFrame, unlisted: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The listed stores, and those derived from the raw sales of the feeds that send no list."""
+    derived = [derive_stores(raw_sales, feed) for feed, raw_sales in unlisted.items()]
     return stack(part.selectExpr(*STORE_COLUMNS) for part in (stage_stores(raw_stores), *derived))
 
 

@@ -51,13 +51,14 @@ def full_build(
 ) -> None:
     """Build the six marts from the raw tables, publish them together, and test them.
 
-    The raw tables are those in ``history_dir`` and those loaded into the warehouse. Readers see
-    the previous release until every table of the new one is complete, so a stopped build shows
-    nothing half-written and can simply be run again. Failure counts go to ``test_results`` and do
-    not hold the release back.
+    The raw tables are those loaded into the warehouse and those in ``history_dir``, which it
+    remembers. Readers see the previous release until every table of the new one is complete, so a
+    stopped build shows nothing half-written and can simply be run again. Failure counts go to
+    ``test_results`` and do not hold the release back.
     """
-    spark, release = warehouse.root.spark, warehouse.release().next()
-    inputs = Inputs.from_warehouse(warehouse, history_dir)
+    if history_dir:
+        warehouse.attach_history(history_dir)
+    spark, inputs, release = warehouse.spark, Inputs.of(warehouse), warehouse.release().next()
     marts = Marts(inputs, calendar_span=calendar_span)
     write = {name: partial(marts.write_to, release, name) for name in MART_LAYOUTS}
     quarantines = [
@@ -73,7 +74,7 @@ def full_build(
     results = failure_counts({name: marts[name] for name in MART_LAYOUTS}, MART_RULES + PROMO_RULES)
     last_steps = [partial(warehouse.audit("test_results").overwrite, results)]
     if catalog_prefix:
-        last_steps.append(partial(publish_layers, warehouse, history_dir, catalog_prefix))
+        last_steps.append(partial(publish_layers, warehouse, catalog_prefix))
     run_together(spark, last_steps)
 
 
@@ -91,16 +92,17 @@ def weekly_run(
     a stopped run is repaired by running it again. Give ``catalog_prefix`` to make the new weeks
     known to the catalog.
     """
-    spark, release = warehouse.root.spark, warehouse.release()
+    if history_dir:
+        warehouse.attach_history(history_dir)
     ingest_sales(warehouse, landing_dir, loaded_at=loaded_at).awaitTermination()
-    inputs = Inputs.from_warehouse(warehouse, history_dir)
+    spark, inputs, release = warehouse.spark, Inputs.of(warehouse), warehouse.release()
     marts = Marts(inputs)
     with scratch_scope(spark):
         writes = [partial(marts.write_to, release, name) for name in ("sales", "stores")]
         run_together(spark, [*writes, partial(quarantine_sales, warehouse, inputs)])
         refresh_promotion_table(release.mart("promo"), marts, catch_up=catch_up)
     if catalog_prefix:
-        publish_layers(warehouse, history_dir, catalog_prefix)
+        publish_layers(warehouse, catalog_prefix)
 
 
 def release_summary(warehouse: Warehouse) -> DataFrame:

@@ -87,7 +87,7 @@ def add_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     Dates that are not a Wednesday stand out here, along with the business week they belong in.
     """
     day = F.col("week_end_date")
-    per_date = Marts.from_folder(spark, data_dir).sales.groupBy("retail_group", day)
+    per_date = Marts.open(spark, data_dir).sales.groupBy("retail_group", day)
     return per_date.agg(F.count("*").alias("row_count")).withColumns(
         {
             "day_name": dates.day_name(day),

@@ -53,7 +53,7 @@ def load_sales(
 
     Loading a folder twice doubles its rows. ``streaming.ingest`` loads each file only once.
     """
-    spark = warehouse.root.spark
+    spark = warehouse.spark
     landing = SharedPath(spark, landing_dir)
     with scratch_scope(spark):
         lines = _read_lines(landing, _list_deliveries(landing, feeds))
@@ -80,7 +80,7 @@ def load_stores(
 
     If a feed has no usable file, nothing is replaced.
     """
-    spark = warehouse.root.spark
+    spark = warehouse.spark
     landing = SharedPath(spark, landing_dir)
     with scratch_scope(spark):
         listing = _list_deliveries(landing, feeds)
@@ -117,7 +117,7 @@ def _header_names(files: DataFrame) -> dict[str, list[str]]:
 
 def load_lookups(warehouse: Warehouse, paths: Mapping[str, str]) -> None:
     """Replace lookup tables with CSV files; ``paths`` maps each table's name to its file."""
-    spark = warehouse.root.spark
+    spark = warehouse.spark
 
     def replace(name: str) -> None:
         # Reading the file in full first means that a bad value leaves the old table in place.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,81 +16,91 @@ from shelfsignal.operators.promotions import STANDARD_RULE, PromoRule, detect_pr
 from shelfsignal.operators.sales import conform_sales
 from shelfsignal.operators.stores import classify_channel, conform_stores
 from shelfsignal.sources.inputs import Inputs
-from shelfsignal.storage.warehouse import Release
+from shelfsignal.storage.warehouse import Release, Warehouse
 
 # The days that the calendar covers by default; the end is excluded.
 CALENDAR_SPAN = (date(2020, 1, 1), date(2025, 12, 31))
 
 
+def _mart(derive: Callable[[Marts], DataFrame]) -> cached_property:
+    """An attribute that reads the mart of its name if that is stored, and otherwise derives it."""
+
+    @wraps(derive)
+    def stored_or_derived(marts: Marts) -> DataFrame:
+        table = marts.stored and marts.stored.mart(derive.__name__)
+        return table.read() if table and table.exists() else derive(marts)
+
+    return cached_property(stored_or_derived)
+
+
+@dataclass
 class Marts:
     """How each mart follows from the raw tables and from other marts.
 
     The attributes are lazy, so a report on top of them is optimized as one plan.
     """
 
-    def __init__(
-        self,
-        inputs: Inputs,
-        feeds: Sequence[Feed] = FEEDS,
-        rule: PromoRule = STANDARD_RULE,
-        calendar_span: tuple[date, date] = CALENDAR_SPAN,
-    ) -> None:
-        self.inputs = inputs
-        self.feeds = feeds
-        self.rule = rule
-        self.calendar_span = calendar_span
+    inputs: Inputs
+    feeds: Sequence[Feed] = FEEDS
+    rule: PromoRule = STANDARD_RULE
+    calendar_span: tuple[date, date] = CALENDAR_SPAN
+    stored: Release | None = None
+
+    @classmethod
+    def derive(cls, spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> Marts:
+        """The marts as they follow from the raw tables now."""
+        return cls(Inputs.open(spark, data_dir), feeds)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> Marts:
-        """The marts of the raw tables in a folder."""
-        return cls(Inputs.from_folder(spark, folder), feeds)
+    def open(cls, spark: SparkSession, data_dir: str) -> Marts:
+        """The published marts of a warehouse; derived ones for a plain folder of raw tables."""
+        warehouse = Warehouse.at(spark, data_dir)
+        release = warehouse.release() if warehouse.exists() else None
+        return cls(Inputs.open(spark, data_dir), stored=release)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def read_from(self, release: Release, *names: str) -> Marts:
-        """From now on read these marts from a release, also where other marts build on them."""
-        for name in names:
-            setattr(self, name, release.mart(name).read())
-        return self
-
     def write_to(self, release: Release, name: str) -> DataFrame:
-        """Overwrite a mart in a release and return the stored rows."""
-        release.mart(name).overwrite(self[name])
-        return self.read_from(release, name)[name]
+        """Overwrite a mart in a release and return the stored rows, which later marts build on."""
+        table = release.mart(name)
+        table.overwrite(self[name])
+        setattr(self, name, table.read())
+        return self[name]
 
-    @cached_property
+    @_mart
     def sales(self) -> DataFrame:
         """Typed sales per store, UPC and week."""
         return conform_sales(self.inputs.raw_sales(self.feeds))
 
-    @cached_property
+    @_mart
     def stores(self) -> DataFrame:
         """Every retailer's stores, with banner and channel."""
-        stores = conform_stores(self.inputs.table("raw_stores"), self.inputs.raw_sales(self.feeds))
+        unlisted = self.inputs.raw_sales([feed for feed in self.feeds if not feed.store_list])
+        stores = conform_stores(self.inputs.table("raw_stores"), unlisted)
         return classify_channel(stores, self.inputs.table("discount_banners"))
 
-    @cached_property
+    @_mart
     def product(self) -> DataFrame:
         """The product dimension."""
         return stage_products(self.inputs.table("product_master"))
 
-    @cached_property
+    @_mart
     def product_missing(self) -> DataFrame:
         """Sales whose UPC has no product or no brand."""
         return sales_without_product(self.sales, self.inputs.table("product_master"))
 
-    @cached_property
-    def weeks(self) -> DataFrame:
-        """The number and index of each business week."""
-        return week_lookup(self.inputs.table("business_weeks"))
-
-    @cached_property
+    @_mart
     def calendar(self) -> DataFrame:
         """One row per day, with its business week."""
         return business_calendar(date_spine(self.inputs.spark, *self.calendar_span), self.weeks)
 
-    @cached_property
+    @_mart
     def promo(self) -> DataFrame:
         """Price, regular price and promotion depth per banner, UPC and week."""
         return detect_promotions(self.sales, self.stores, self.weeks, self.rule)
+
+    @cached_property
+    def weeks(self) -> DataFrame:
+        """The number and index of each business week."""
+        return week_lookup(self.inputs.table("business_weeks"))

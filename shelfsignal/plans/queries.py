@@ -85,7 +85,7 @@ def sales_mart(
 
     With ``strict`` an unreadable row fails the job before the sales table is touched.
     """
-    marts, warehouse = Marts.from_folder(spark, data_dir), Warehouse.at(spark, output_dir)
+    marts, warehouse = Marts.derive(spark, data_dir), Warehouse.at(spark, output_dir)
     quarantine = partial(quarantine_sales, warehouse, marts.inputs, strict)
     publish = partial(_published, marts, "sales", warehouse)
     if strict:
@@ -96,33 +96,33 @@ def sales_mart(
 
 def sales_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the raw sales values that cannot be typed, to be sent back to the retailer."""
-    rejects = quarantine_sales(Warehouse.at(spark, output_dir), Inputs.from_folder(spark, data_dir))
+    rejects = quarantine_sales(Warehouse.at(spark, output_dir), Inputs.open(spark, data_dir))
     return rejects.select("feed", "unique_id", "loaded_at", "field_name", "raw_value")
 
 
 def stores_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all retailers' stores, each classed as discount or conventional."""
-    return _published(Marts.from_folder(spark, data_dir), "stores", Warehouse.at(spark, output_dir))
+    return _published(Marts.derive(spark, data_dir), "stores", Warehouse.at(spark, output_dir))
 
 
 def product_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the product table, and set master rows with an unreadable UPC aside."""
-    marts, warehouse = Marts.from_folder(spark, data_dir), Warehouse.at(spark, output_dir)
+    marts, warehouse = Marts.derive(spark, data_dir), Warehouse.at(spark, output_dir)
     quarantine_products(warehouse, marts.inputs)
     return _published(marts, "product", warehouse)
 
 
 def product_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the sales whose UPC is absent from the product master or has no brand there."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.derive(spark, data_dir)
     return _published(marts, "product_missing", Warehouse.at(spark, output_dir))
 
 
 def retail_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the day calendar with Thursday-to-Wednesday business weeks."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.derive(spark, data_dir)
     return _published(marts, "calendar", Warehouse.at(spark, output_dir))
 
 
@@ -130,7 +130,7 @@ def promo_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: str | None = None
 ) -> DataFrame:
     """Publish promotion weeks and their depth per banner and UPC, for one ``feed`` or for all."""
-    marts = Marts.from_folder(spark, data_dir, [FEEDS_BY_CODE[feed]] if feed else FEEDS)
+    marts = Marts.derive(spark, data_dir, [FEEDS_BY_CODE[feed]] if feed else FEEDS)
     return _published(marts, "promo", Warehouse.at(spark, output_dir))
 
 
@@ -143,25 +143,25 @@ def build_all_marts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def weekly_banner_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollars, units and the unit-weighted price per banner, UPC and business week."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return decimals_as_doubles(weekly_prices(marts.sales, marts.stores, marts.weeks))
 
 
 def promotions_by_calendar_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions against the highest price of the last 14 calendar weeks, not the last 14 rows."""
-    marts = Marts(Inputs.from_folder(spark, data_dir), rule=PromoRule(frame="weeks"))
+    marts = Marts(Inputs.open(spark, data_dir), rule=PromoRule(frame="weeks"))
     return decimals_as_doubles(marts.promo)
 
 
 def recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that a refresh looks at: each retailer's latest week and the 16 before it."""
-    sales = Marts.from_folder(spark, data_dir).sales
+    sales = Marts.open(spark, data_dir).sales
     return decimals_as_doubles(sales.where(is_recent(refresh_cutoffs(sales))))
 
 
 def fill_missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each banner and UPC series without gaps; an added week has no units and no price."""
-    promo = Marts.from_folder(spark, data_dir).promo
+    promo = Marts.open(spark, data_dir).promo
     filled = fill_weekly_gaps(promo, SERIES, {"unit_sales": 0, "avg_price": None})
     return decimals_as_doubles(filled)
 
@@ -184,7 +184,7 @@ def upsert_restated_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge lcl's delivered lines into its keyed sales, so that restatements replace, not add."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     delivery = parse_sales_files(inputs.table("sales_file_lines"), [LCL])[LCL]
     warehouse = Warehouse.at(spark, output_dir)
     return merge_restated_sales(warehouse, LCL, inputs.table(LCL.sales_table), delivery)

@@ -24,20 +24,20 @@ _SALES_KEY = ("retail_group", "store_id", "upc_no", "week_end_date")
 
 def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared test of the sales, store, product and calendar marts."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return failure_counts({rule.table: marts[rule.table] for rule in MART_RULES}, MART_RULES)
 
 
 def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each staging test per retailer, which points at the feed that caused them."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     tables = {"sales": marts.sales, "stores": marts.stores}
     return failure_counts(tables, STAGING_RULES, by=["retail_group"]).drop("passed")
 
 
 def promo_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every promotion row that breaks a declared test, once per test."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     tables = {"promo": materialize(marts.promo.drop("product")), "calendar": marts.calendar}
     violations = list_violations(tables, PROMO_RULES, PROMO_KEY)
     return violations.select(*PROMO_KEY, "test_name", "column_name")
@@ -51,7 +51,7 @@ def check_source_freshness(
     error_hours: float = 48,
 ) -> DataFrame:
     """How long ago each raw sales table and store list was loaded, and whether that is too long."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     last_load = F.max("loaded_at").alias("last_loaded_at")
     sales = [
         raw.agg(F.lit(feed.sales_table).alias("source_name"), last_load)
@@ -65,14 +65,14 @@ def check_source_freshness(
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales rows that lack a store, week, dollars or units, once per missing value."""
     required = ("store_id", "week_end_date", "dollar_sales", "unit_sales")
-    sales = Marts.from_folder(spark, data_dir).sales
+    sales = Marts.open(spark, data_dir).sales
     missing = checks.failing_columns(sales, {name: F.isnotnull(name) for name in required})
     return missing.select(*_SALES_KEY, "column_name")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw row ids that occur more than once, a sign of repeated loads and of corrections."""
-    raw_tables = Inputs.from_folder(spark, data_dir).raw_sales().values()
+    raw_tables = Inputs.open(spark, data_dir).raw_sales().values()
     return checks.repeated_values(stack(raw.select("unique_id") for raw in raw_tables), "unique_id")
 
 
@@ -92,7 +92,7 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphan keys between sales and stores and between sales and products, in both directions."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     sold = marts.sales.selectExpr(
         "stack(2, 'stores', unique_store_id, 'product', upc_no) AS (dimension, orphan_key)"
     )
@@ -109,7 +109,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pfg sales loaded since the start of 2025 whose store is not listed as active."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     recent = inputs.table(PFG.sales_table).where("loaded_at >= TIMESTAMP '2025-01-01 00:00:00Z'")
     active = inputs.table("raw_stores").where(f"feed = '{PFG.code}' AND store_status = 'ACTIVE'")
     orphans = checks.orphan_rows(recent, PFG.store, active, "store_no")
@@ -118,12 +118,12 @@ def check_relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store, UPC and week combinations that occur more than once in the sales."""
-    return checks.repeated_keys(Marts.from_folder(spark, data_dir).sales, _SALES_KEY)
+    return checks.repeated_keys(Marts.open(spark, data_dir).sales, _SALES_KEY)
 
 
 def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which joining the stores loses or multiplies a retailer's sales rows."""
-    marts, week = Marts.from_folder(spark, data_dir), ["retail_group", "week_end_date"]
+    marts, week = Marts.open(spark, data_dir), ["retail_group", "week_end_date"]
     per_store = marts.sales.groupBy(*week, "unique_store_id").agg(F.count("*").alias("row_weight"))
     before = materialize(per_store)
     after = before.join(marts.stores.select("unique_store_id"), "unique_store_id")
@@ -132,7 +132,7 @@ def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fewer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products for which the promotion table is not smaller than the sales it summarises."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     failing = checks.not_fewer_rows(marts.promo, marts.sales, ["retail_group", "upc_no"])
     return failing.withColumnsRenamed({"count_a": "promo_rows", "count_b": "sales_rows"})
 
@@ -160,7 +160,7 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
         "dollar_sales": checks.is_within("dollar_sales", 0, inclusive=False),
     }
     bad_value = "double(if(column_name = 'unit_sales', unit_sales, dollar_sales)) AS bad_value"
-    failing = checks.failing_columns(Marts.from_folder(spark, data_dir).sales, plausible)
+    failing = checks.failing_columns(Marts.open(spark, data_dir).sales, plausible)
     return failing.selectExpr(*_SALES_KEY, "column_name", bad_value)
 
 
@@ -178,7 +178,7 @@ def check_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series whose price never changes, so that no promotion can be detected in them."""
-    flat = checks.constant_groups(Marts.from_folder(spark, data_dir).promo, "avg_price", SERIES)
+    flat = checks.constant_groups(Marts.open(spark, data_dir).promo, "avg_price", SERIES)
     return decimals_as_doubles(flat.withColumnRenamed("row_count", "week_count"))
 
 
@@ -200,13 +200,13 @@ def check_recency(
     spark: SparkSession, data_dir: str, now: datetime | None = SNAPSHOT_TIME, days: int = 28
 ) -> DataFrame:
     """The products that a retailer has not reported for some ``days``."""
-    sales, threshold = Marts.from_folder(spark, data_dir).sales, shift(today(now=now), "day", -days)
+    sales, threshold = Marts.open(spark, data_dir).sales, shift(today(now=now), "day", -days)
     return checks.stale_groups(sales, F.col("week_end_date"), threshold, ["retail_group", "upc_no"])
 
 
 def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in weekly series, after which 14 rows reach further back than 14 weeks."""
-    weeks = Marts.from_folder(spark, data_dir).promo.select(*PROMO_KEY, "week_index")
+    weeks = Marts.open(spark, data_dir).promo.select(*PROMO_KEY, "week_index")
     return checks.sequence_breaks(weeks, "week_index", group_by=SERIES)
 
 
@@ -214,7 +214,7 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str, gaps: str = "requ
     """The descriptions of a UPC whose period of use runs into that of the retailer's next one."""
     item = ["retail_group", "upc_no"]
     ranges = (
-        Marts.from_folder(spark, data_dir)
+        Marts.open(spark, data_dir)
         .sales.groupBy(*item, "product")
         .agg(F.expr("min(week_end_date) AS lower_bound"), F.expr("max(week_end_date) AS upper_bound"))
         .where("lower_bound IS NOT NULL")

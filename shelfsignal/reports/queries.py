@@ -23,11 +23,11 @@ RELATIVE_PERIODS = {"day": (-7, -1, 0, 1, 7), "week": (-52, -1, 0, 1), "month":
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marts.from_folder(spark, data_dir).sales
+    return Marts.open(spark, data_dir).sales
 
 
 def _promo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marts.from_folder(spark, data_dir).promo
+    return Marts.open(spark, data_dir).promo
 
 
 def report_promo_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def report_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_category_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of its category and its reliance on promotions, per retailer."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     master = marts.inputs.table("product_master")
     return decimals_as_doubles(promotions.category_promotions(marts.promo, master))
 
@@ -79,13 +79,13 @@ def promo_overlap_between_retailers(spark: SparkSession, data_dir: str) -> DataF
 
 def store_level_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a banner's stores really ran each promotion."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return decimals_as_doubles(validation.store_compliance(marts.sales, marts.stores, marts.weeks))
 
 
 def promo_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price-based flag against the promotions that retailers report themselves."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return validation.flag_agreement(marts.inputs.raw_sales(), marts.stores, marts.weeks)
 
 
@@ -96,7 +96,7 @@ def report_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_channel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product costs in discount and in conventional stores."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return prices.channel_prices(marts.sales, marts.stores)
 
 
@@ -112,7 +112,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_store_price_gaps(spark: SparkSession, data_dir: str, max_km: float = 5.0) -> DataFrame:
     """Prices compared between competing stores that lie close to each other."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return prices.neighbour_price_gaps(marts.sales, marts.inputs.table("raw_stores"), max_km)
 
 
@@ -125,7 +125,7 @@ def approx_points_of_distribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store weekly sketches, and estimate from them the distribution over trailing 13 weeks."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     sketches = Warehouse.at(spark, output_dir).state("distribution_sketches")
     sketches.overwrite(distribution.weekly_sketches(marts.sales, marts.weeks))
     return distribution.trailing_distribution(sketches.read())
@@ -174,7 +174,7 @@ def relative_period_sales(
 
 def missing_product_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UPCs that data stewards need to fix in the master, with cause and sales at stake."""
-    marts = Marts.from_folder(spark, data_dir)
+    marts = Marts.open(spark, data_dir)
     return decimals_as_doubles(steward_worklist(marts.sales, marts.inputs.table("product_master")))
 
 

@@ -24,7 +24,7 @@ def find_folder_tables(
     """The matching ``<name>.parquet`` tables of a folder, by name."""
     entries = SharedPath(spark, folder).names()
     names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.open(spark, folder)
     return {name: inputs.table(name) for name in names if _matches(name, pattern, exclude)}
 
 

@@ -1,4 +1,8 @@
-"""The raw tables that the marts are built from."""
+"""The raw tables that the marts are built from.
+
+They lie either in a plain folder, as ``<name>.parquet``, or in a warehouse that files were loaded
+into. Wherever a ``data_dir`` is asked for, both will do.
+"""
 
 from __future__ import annotations
 
@@ -15,12 +19,6 @@ from shelfsignal.sources.store_files import as_raw_stores
 from shelfsignal.storage.warehouse import Warehouse
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open ``<folder>/<name>.parquet``. A declared schema saves the job that would infer it."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
-
-
 class Inputs:
     """Raw tables by name. Each is opened when it is first asked for."""
 
@@ -29,41 +27,20 @@ class Inputs:
         self.table = cache(open_table)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
-        """The tables stored as ``<folder>/<name>.parquet``."""
-        return cls(spark, partial(read_table, spark, folder))
+    def open(cls, spark: SparkSession, data_dir: str) -> Inputs:
+        """The raw tables of a plain folder or of a warehouse."""
+        warehouse = Warehouse.at(spark, data_dir)
+        if warehouse.exists():
+            return cls.of(warehouse)
+        return cls(spark, partial(_from_folder, spark, data_dir))
 
     @classmethod
-    def from_warehouse(cls, warehouse: Warehouse, history_dir: str | None = None) -> Inputs:
-        """What was loaded into a warehouse, on top of an optional folder of earlier raw tables.
+    def of(cls, warehouse: Warehouse) -> Inputs:
+        """What was loaded into a warehouse, on top of its history if it has one.
 
-        Loaded sales add to the history, which is neither copied nor changed. A loaded lookup or
-        store list takes the place of its counterpart.
+        Loaded sales add to the history. A loaded lookup or store list replaces its counterpart.
         """
-        spark = warehouse.root.spark
-
-        def earlier(name: str) -> DataFrame:
-            if history_dir:
-                return read_table(spark, history_dir, name)
-            return spark.createDataFrame([], SCHEMAS[name]).limit(0)
-
-        def stores() -> DataFrame:
-            feeds = [feed for feed in LISTED_FEEDS if warehouse.raw(feed.stores_table).exists()]
-            lists = [as_raw_stores(warehouse.raw(feed.stores_table).read(), feed) for feed in feeds]
-            is_replaced = F.col("feed").isin([feed.code for feed in feeds])
-            return stack([earlier("raw_stores").where(~is_replaced), *lists])
-
-        def open_table(name: str) -> DataFrame:
-            loaded = warehouse.raw(name)
-            if name == "raw_stores":
-                return stores()
-            if name not in SALES_SCHEMAS:
-                return earlier(name) if history_dir and not loaded.exists() else loaded.read()
-            if not loaded.exists():
-                return earlier(name)
-            return earlier(name).unionByName(loaded.read().drop("file_name", "line_no"))
-
-        return cls(spark, open_table)
+        return cls(warehouse.spark, partial(_from_warehouse, warehouse))
 
     def raw_sales(self, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         """The raw sales table of each feed."""
@@ -76,3 +53,35 @@ class Inputs:
             return self.table(name).where(condition) if name in SALES_SCHEMAS else self.table(name)
 
         return Inputs(self.spark, open_table)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a single raw table."""
+    return Inputs.open(spark, data_dir).table(name)
+
+
+def _from_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A declared schema saves the job that would infer it."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{folder}/{name}.parquet")
+
+
+def _from_history(warehouse: Warehouse, name: str) -> DataFrame:
+    if history_dir := warehouse.history_dir():
+        return _from_folder(warehouse.spark, history_dir, name)
+    return warehouse.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
+
+def _from_warehouse(warehouse: Warehouse, name: str) -> DataFrame:
+    loaded = warehouse.raw(name)
+    if name in SALES_SCHEMAS:
+        added = [loaded.read().drop("file_name", "line_no")] if loaded.exists() else []
+        return stack([_from_history(warehouse, name), *added])
+    if name == "raw_stores":
+        feeds = [feed for feed in LISTED_FEEDS if warehouse.raw(feed.stores_table).exists()]
+        lists = [as_raw_stores(warehouse.raw(feed.stores_table).read(), feed) for feed in feeds]
+        is_replaced = F.col("feed").isin([feed.code for feed in feeds])
+        return stack([_from_history(warehouse, name).where(~is_replaced), *lists])
+    if warehouse.history_dir() and not loaded.exists():
+        return _from_history(warehouse, name)
+    return loaded.read()

@@ -29,6 +29,10 @@ class SharedPath:
         """The Hadoop ``FileSystem`` that holds this path."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute address, with the scheme of its file system."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self.file_system.exists(self.hadoop_path)
@@ -49,9 +53,12 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str = "") -> None:
-        """Write a small file, creating its folder if need be."""
-        stream = self.file_system.create(self.hadoop_path, True)
+        """Write a small file, creating its folder if need be. A new file appears whole."""
+        draft = SharedPath(self.spark, f"{self.uri}.draft") if text and not self.exists() else self
+        stream = self.file_system.create(draft.hadoop_path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if draft is not self and not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
+            raise OSError(f"could not create {self.uri}")

@@ -67,7 +67,11 @@ class Table:
         return is_listed | partition.isNull() if None in values else is_listed
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. A folder that holds anything but a table is left alone."""
+        if not self.exists():
+            leftovers = ("_", ".", "part-", f"{self.layout.partition_by}=")
+            if foreign := [name for name in self.path.names() if not name.startswith(leftovers)]:
+                raise FileExistsError(f"{self.path.uri} is not a table: it holds {foreign[0]}")
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path.uri)
         _write_schema(self.path, rows.schema)

@@ -22,6 +22,8 @@ from shelfsignal.storage.paths import SharedPath
 from shelfsignal.storage.scratch import scratch_folder
 from shelfsignal.storage.table import Layout, Table
 
+_HISTORY = "_history"
+
 PROMO_LAYOUT = Layout(key=PROMO_KEY, partition_by="week_end_date", cluster_by=SERIES)
 
 # The store-level tables are written without a shuffle. They keep the order of their loads, so
@@ -68,6 +70,27 @@ class Warehouse:
         """The warehouse in a folder, or a new one in scratch space that ends with the session."""
         return cls(SharedPath(spark, folder) if folder else scratch_folder(spark))
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session through which the tables are read and written."""
+        return self.root.spark
+
+    def exists(self) -> bool:
+        """Whether anything was loaded here, or a history attached."""
+        return (self.root / "raw").exists()
+
+    def attach_history(self, folder: str) -> None:
+        """Count a folder of earlier raw tables as part of the raw layer from now on.
+
+        Its tables are read where they lie. They are never copied or changed.
+        """
+        (self.root / "raw" / _HISTORY).write_text(SharedPath(self.spark, folder).qualified())
+
+    def history_dir(self) -> str | None:
+        """The attached folder of earlier raw tables, if there is one."""
+        note = self.root / "raw" / _HISTORY
+        return note.read_text() if note.exists() else None
+
     def raw_sales(self, feed: Feed) -> Table:
         """A feed's loaded sales, with one partition per delivered file."""
         return Table(self.root / "raw" / feed.sales_table, Layout(partition_by="file_name"))

@@ -48,7 +48,7 @@ def start(
     """Start a stream, or resume it from its checkpoint in the warehouse."""
 
     def in_own_scratch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.root.spark):
+        with scratch_scope(warehouse.spark):
             apply_batch(batch, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -28,7 +28,7 @@ def ingest_sales(
     Files must arrive whole, by a rename. A file's rows are one partition of the table, so a batch
     that is run again replaces them. The same content under another name is a new delivery.
     """
-    spark = warehouse.root.spark
+    spark = warehouse.spark
 
     def load(scanned: DataFrame, _: int) -> None:
         parsed = parse_sales_files(number_lines(scanned), feeds, loaded_at)

@@ -12,6 +12,7 @@ from shelfsignal.functions.timestamps import utc_date
 from shelfsignal.operators.promotions import (
     PROMO_COLUMNS,
     PROMO_KEY,
+    SERIES,
     STANDARD_RULE,
     PromoRule,
     described_weekly_totals,
@@ -48,10 +49,10 @@ def maintain_promotions(
 
     Rows loaded more than the horizon after their week go to ``late_sales`` and unreadable ones to
     ``streamed_sales_rejects``. Of the rest only unrounded weekly totals are kept. A batch re-sums
-    the totals of the keys it touches, so earlier raw rows are never read again. The stream owns
-    the table: its first batch replaces whatever was there.
+    the totals of the keys it touches, so earlier raw rows are never read again. The folders must
+    hold all sales of the weeks they cover, since a stored week is replaced and not added to.
     """
-    spark = warehouse.root.spark
+    spark = warehouse.spark
     totals = warehouse.state("promo_totals", BY_BATCH_AND_WEEK)
     delay = F.datediff(utc_date("loaded_at"), "week_end_date")
 
@@ -79,11 +80,12 @@ def maintain_promotions(
 
 
 def _apply_totals(promo: Table, totals: DataFrame, batch_id: int, rule: PromoRule) -> None:
-    newest = totals.where(F.col("batch_id") == batch_id)
-    if batch_id == 0:
-        promo.overwrite(flag_promotions(price_weeks(newest), rule).selectExpr(*PROMO_COLUMNS))
-        return
-    touched = restrict_to(totals.where(F.col("batch_id") <= batch_id), newest.select(*PROMO_KEY))
-    prices = materialize(price_weeks(described_weekly_totals(touched)))
+    totals = totals.where(F.col("batch_id") <= batch_id)
     promo.recover()
+    if not promo.exists():
+        prices = price_weeks(described_weekly_totals(totals.repartition(*SERIES)))
+        promo.overwrite(flag_promotions(prices, rule).selectExpr(*PROMO_COLUMNS))
+        return
+    touched = totals.where(F.col("batch_id") == batch_id).select(*PROMO_KEY)
+    prices = materialize(price_weeks(described_weekly_totals(restrict_to(totals, touched))))
     promo.upsert(changed_promotions(prices, promo.read(), rule).drop("change_type"))

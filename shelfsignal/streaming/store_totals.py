@@ -59,5 +59,5 @@ def maintain_store_totals(
         totals = join_null_safe(touched, sums, _KEY, "left").fillna({"item_count": 0})
         _totals_table(warehouse, feed).upsert(totals.withColumn("sales_year", F.year(_KEY[1])))
 
-    stream = stream_raw_sales(warehouse.root.spark, raw_folder, feed, pace)
+    stream = stream_raw_sales(warehouse.spark, raw_folder, feed, pace)
     return start(stream, apply_batch, warehouse, f"{feed.code}_store_totals", pace)
