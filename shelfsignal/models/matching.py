@@ -87,10 +87,9 @@ def _best(rows: DataFrame, key: str, order: list[Column | str], count: int) -> D
 def similar_products(
     descriptions: DataFrame, products: DataFrame, count: int, least_similarity: float
 ) -> DataFrame:
-    """For each distinct ``description``, candidates that include its ``count`` best products.
+    """The ``upc`` and ``similarity`` of the ``count`` best products for each ``description``.
 
-    ``products`` has one ``product`` text per ``upc``. A candidate may be listed several times; its
-    greatest ``similarity`` is the true one.
+    The descriptions are distinct, and ``products`` has one ``product`` text per ``upc``.
     """
     product_count = products.count()
     product_words = products.select("upc", _words("product").alias("word"))
@@ -106,13 +105,16 @@ def similar_products(
         .groupBy("description", "word", F.coalesce("word", "written"))
         .agg(F.coalesce(F.max("weight"), _rarity(F.lit(1), product_count)).alias("weight"))
     )
-    return (
+    # A pair meets once per common subset. The largest of them is all that the two share.
+    candidates = (
         _subsets(description_words, "description")
         .where(is_enough)
         .join(offered.selectExpr("hash", "upc", "total AS product_total"), "hash")
-        .selectExpr("description", "upc", "shared / (total + product_total - shared) AS similarity")
+        .groupBy("description", "upc")
+        .agg(F.expr("max(shared / (total + product_total - shared)) AS similarity"))
         .where(F.col("similarity") >= least_similarity)
     )
+    return _best(candidates, "description", [F.desc("similarity"), "upc"], count)
 
 
 def suggest_products(
@@ -139,8 +141,6 @@ def suggest_products(
     )
     descriptions = unknown.select("description").distinct()
     alike = similar_products(descriptions, products, count, least_similarity)
-    alike = alike.groupBy("description", "upc").agg(F.max("similarity").alias("similarity"))
-    alike = _best(alike, "description", [F.desc("similarity"), "upc"], count)
 
     codes = unknown.groupBy("upc_no", "upc_int").agg(F.min("description").alias("description"))
     by_text = unknown.join(alike, "description").selectExpr("upc_no", "upc", "similarity")

@@ -38,10 +38,11 @@ def segment_habits(habits: DataFrame, segments: int = 4) -> DataFrame:
     """
     habits = materialize(habits)
     cell = F.array(*(F.round(F.col(c) * _GRID_STEPS) for c in ("promo_frequency", "mean_depth")))
-    if habits.isEmpty():
+    counts = habits.groupBy(cell.alias("cell")).count()
+    segments = min(segments, counts.count())
+    if segments < 2:
         assigned = habits.withColumn("segment", F.lit(0))
     else:
-        counts = habits.groupBy(cell.alias("cell")).count()
         grid = counts.repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
         k_means = KMeans(k=segments, seed=_SEED, tol=0.1, maxIter=300, weightCol="count")
         model = k_means.fit(grid.withColumn("features", array_to_vector("cell")))

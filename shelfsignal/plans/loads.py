@@ -30,11 +30,13 @@ class NoUsableFileError(FileNotFoundError):
 
 
 def _list_deliveries(landing: SharedPath, feeds: Sequence[Feed]) -> dict[str, list[str]]:
-    """The file names in each feed's folder, which must include a CSV file."""
-    listing = {feed.code: (landing / feed.code).names() for feed in feeds}
-    for code, names in listing.items():
-        if not any(name.endswith(CSV_SUFFIX) for name in names):
-            raise NoUsableFileError(f"{(landing / code).uri} holds no {CSV_SUFFIX} file")
+    """The names that Spark sees in each feed's folder, which must include a CSV file."""
+    listing = {}
+    for feed in feeds:
+        folder = landing / feed.code
+        listing[feed.code] = [name for name in folder.names() if not name.startswith((".", "_"))]
+        if not any(name.endswith(CSV_SUFFIX) for name in listing[feed.code]):
+            raise NoUsableFileError(f"{folder.uri} holds no {CSV_SUFFIX} file")
     return listing
 
 

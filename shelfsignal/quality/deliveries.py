@@ -1,13 +1,17 @@
 """Audits of deliveries and loads, each runnable on a folder of raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.feeds import BLOCK_FEEDS
-from shelfsignal.operators.reshape import union_tables
+from shelfsignal.functions.timestamps import utc_date
+from shelfsignal.operators.calendars import counts_on_spine
+from shelfsignal.operators.reshape import stack, union_tables
 from shelfsignal.plans.loads import screen_store_files
 from shelfsignal.sources.discovery import find_folder_tables
-from shelfsignal.sources.inputs import read_table
+from shelfsignal.sources.inputs import Inputs, read_table
 from shelfsignal.sources.sales_files import csv_lines, detect_delimiters, marker_report
 from shelfsignal.storage.warehouse import Warehouse
 
@@ -42,3 +46,16 @@ def scan_tables_by_pattern(
         F.count_distinct("unique_id").alias("distinct_ids"),
         F.count_if(F.isnull("unique_id")).alias("null_ids"),
     )
+
+
+def daily_load_spine(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2023, 1, 1),
+    end: date = date(2025, 11, 5),
+    period: str = "day",
+) -> DataFrame:
+    """Each retailer's loaded rows for every UTC day or other period, so that silent ones show."""
+    raw_tables = Inputs.open(spark, data_dir).raw_sales().values()
+    loads = stack(raw.select("retail_group", "loaded_at") for raw in raw_tables)
+    return counts_on_spine(loads, utc_date("loaded_at"), ["retail_group"], start, end, period)
