@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsignal.functions.text import ColumnLike, as_column
 
-_EPOCH_UNITS = {
+EPOCH_UNITS = {
     "seconds": (F.unix_seconds, F.timestamp_seconds),
     "millis": (F.unix_millis, F.timestamp_millis),
     "micros": (F.unix_micros, F.timestamp_micros),
@@ -26,12 +26,12 @@ def clock(now: datetime | None = None) -> Column:
 
 def to_epoch(instant: ColumnLike, unit: str = "seconds") -> Column:
     """Whole ``seconds``, ``millis`` or ``micros`` since 1970-01-01 UTC, rounded down."""
-    return _EPOCH_UNITS[unit][0](instant)
+    return EPOCH_UNITS[unit][0](instant)
 
 
 def from_epoch(number: ColumnLike, unit: str = "seconds") -> Column:
     """The instant that an epoch number stands for."""
-    return _EPOCH_UNITS[unit][1](number)
+    return EPOCH_UNITS[unit][1](number)
 
 
 def utc_date(instant: ColumnLike) -> Column:

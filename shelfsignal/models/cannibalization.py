@@ -39,11 +39,15 @@ def _expected_units(promo: DataFrame) -> DataFrame:
     weeks = promo.where("is_promo_week IS NOT NULL AND unit_sales > 0")
     weeks = materialize(weeks.select(*PROMO_KEY, "is_promo_week", "unit_sales"))
     baselines = materialize(unpromoted_baselines(weeks).select(*SERIES, "baseline_units"))
-    weeks = join_null_safe(weeks, baselines, SERIES).withColumn("month", F.trunc(PROMO_KEY[-1], "MM"))
+    month = F.trunc("week_end_date", "month")
+    weeks = join_null_safe(weeks, baselines, SERIES).withColumn("month", month)
     season = F.expr("sum(unit_sales) / sum(baseline_units) AS season")
     seasons = weeks.where("NOT is_promo_week").groupBy("month").agg(season)
     return weeks.join(broadcast_if_small(seasons), "month", "left").selectExpr(
-        *PROMO_KEY, "is_promo_week", "unit_sales", "baseline_units * coalesce(season, 1) AS expected"
+        *PROMO_KEY,
+        "is_promo_week",
+        "unit_sales",
+        "baseline_units * coalesce(season, 1) AS expected",
     )
 
 

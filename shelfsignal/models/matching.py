@@ -148,9 +148,13 @@ def suggest_products(
     candidates = (
         by_text.unionByName(by_number, allowMissingColumns=True)
         .groupBy("upc_no", "upc")
-        .agg(F.expr("count(same_number) > 0 AS same_number"), F.expr("max(similarity) AS similarity"))
+        .agg(
+            (F.count("same_number") > 0).alias("same_number"),
+            F.max("similarity").alias("similarity"),
+        )
     )
-    ranked = _best(candidates, "upc_no", [F.desc("same_number"), F.desc("similarity"), "upc"], count)
+    likeliest_first = [F.desc("same_number"), F.desc("similarity"), "upc"]
+    ranked = _best(candidates, "upc_no", likeliest_first, count)
     return codes.join(ranked.join(products.drop("upc_int"), "upc"), "upc_no", "left").selectExpr(
         "upc_no",
         "description",

@@ -63,7 +63,10 @@ def fit_promo_model(examples: DataFrame) -> DataFrame:
         examples.select(*names, "reported_promo")
         .unionByName(cells, allowMissingColumns=True)
         .groupBy(*names)
-        .agg(F.count("reported_promo").alias("seen"), F.count_if("reported_promo").alias("promoted"))
+        .agg(
+            F.count("reported_promo").alias("seen"),
+            F.count_if("reported_promo").alias("promoted"),
+        )
     )
     probability = F.lit(0.5)
     for depth in range(1, len(names) + 1):

@@ -8,7 +8,8 @@ WITH centred AS (
     WHERE avg_price > 0 AND unit_sales > 0
     WINDOW series AS (PARTITION BY retail_group, banner, upc_no)
 )
-SELECT upc_no, count(*) AS observation_count, count(DISTINCT (retail_group, banner)) AS series_count,
+SELECT upc_no, count(*) AS observation_count,
+       count(DISTINCT (retail_group, banner)) AS series_count,
        if(bool_or(varies), sum(x * y) / nullif(sum(x * x), 0), NULL) AS elasticity
 FROM centred
 GROUP BY upc_no

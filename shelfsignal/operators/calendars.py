@@ -75,9 +75,7 @@ def counts_on_spine(
     return filled.withColumn("row_count", or_zero("row_count"))
 
 
-def fill_weekly_gaps(
-    rows: DataFrame, series: Sequence[str], fill: dict[str, object]
-) -> DataFrame:
+def fill_weekly_gaps(rows: DataFrame, series: Sequence[str], fill: dict[str, object]) -> DataFrame:
     """Expand each series to every week of its own span, numbered from 1.
 
     ``fill`` names the measures to keep and their value in an added week. Each row generates the
@@ -116,7 +114,9 @@ def _select_widened(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return selected.withColumns({name: F.col(name).cast("long") for name in narrow})
 
 
-def business_calendar(days: DataFrame, weeks: DataFrame, week_rule: str = "containing") -> DataFrame:
+def business_calendar(
+    days: DataFrame, weeks: DataFrame, week_rule: str = "containing"
+) -> DataFrame:
     """Describe each ``date_day`` and give it its Thursday-to-Wednesday business week.
 
     By default that is the week that holds the day. ``week_rule="signed"`` starts it on the Thursday

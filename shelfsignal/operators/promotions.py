@@ -85,7 +85,8 @@ def weekly_totals(
     located: DataFrame, *measures: Column, series: Sequence[str] = SERIES
 ) -> DataFrame:
     """Unrounded dollars and units per series and week. Totals can be totalled again."""
-    return located.groupBy(*series, "week_end_date", "week_index").agg(
+    # A minimum over text makes Spark sort by the key, which is faster with the finest column first.
+    return located.groupBy(*reversed(series), "week_end_date", "week_index").agg(
         *measures,
         F.expr("CAST(sum(dollar_sales) AS DECIMAL(20, 4)) AS dollar_sales"),
         F.expr("sum(unit_sales) AS unit_sales"),
@@ -139,11 +140,12 @@ def flag_promotions(
 
 def weekly_prices(sales: DataFrame, stores: DataFrame, weeks: DataFrame) -> DataFrame:
     """Description, dollars, units and price per banner, UPC and week."""
-    return price_weeks(described_weekly_totals(locate_sales(sales, stores, weeks)))
+    priced = price_weeks(described_weekly_totals(locate_sales(sales, stores, weeks)))
+    return priced.selectExpr(*SERIES, "product", "week_end_date", *WEEKLY_COLUMNS)
 
 
 def detect_promotions(
     sales: DataFrame, stores: DataFrame, weeks: DataFrame, rule: PromoRule = STANDARD_RULE
 ) -> DataFrame:
     """The promotion table: one row per retailer, banner, UPC and week."""
-    return flag_promotions(weekly_prices(sales, stores, weeks), rule).selectExpr(*PROMO_COLUMNS)
+    return flag_promotions(weekly_prices(sales, stores, weeks), rule)

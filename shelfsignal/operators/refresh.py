@@ -1,7 +1,7 @@
 """Working out which promotion rows to write, so that a stored table need not be rebuilt."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from shelfsignal.operators.promotions import (
     PromoRule,
     flag_promotions,
 )
+from shelfsignal.storage.scratch import materialize
 
 HORIZON_WEEKS = 16
 
@@ -57,17 +58,43 @@ def is_recent(cutoffs: Cutoffs) -> Column:
     return recent & (week >= min(limits.values())) if len(limits) == len(cutoffs) else recent
 
 
+def _earlier_prices(
+    continued: DataFrame, stored: DataFrame, cutoffs: Cutoffs, rule: PromoRule
+) -> DataFrame:
+    """The stored prices before the cutoffs that the windows of the continued series can reach.
+
+    For a series that sold every week these lie in the partitions just before the cutoff. A window
+    of rows spans gaps of any length, so the other series alone are looked up in older partitions.
+    """
+    reach = rule.periods - 1
+    margins = {retailer: day and day - timedelta(weeks=reach) for retailer, day in cutoffs.items()}
+    prices = stored.select(*PROMO_KEY, "avg_price")
+    near = prices.where(is_recent(margins) & ~is_recent(cutoffs))
+    if rule.frame == "weeks":
+        return near
+    complete = near.groupBy(*SERIES).count().where(F.col("count") >= reach)
+    gapped = join_null_safe(continued.select(*SERIES).distinct(), complete, SERIES, "left_anti")
+    older = prices.where(~is_recent(margins))
+    return near.union(join_null_safe(older, broadcast_if_small(gapped), SERIES, "left_semi"))
+
+
+def _flag_after(earlier: DataFrame, prices: DataFrame, rule: PromoRule) -> DataFrame:
+    """Flag weekly prices whose windows also see the earlier ones."""
+    context = earlier.withColumn("is_context", F.lit(True))
+    combined = prices.unionByName(context, allowMissingColumns=True)
+    return flag_promotions(combined, rule).where("is_context IS NULL").drop("is_context")
+
+
 def continue_series(
-    recent_prices: DataFrame, history: DataFrame, rule: PromoRule = STANDARD_RULE
+    recent_prices: DataFrame, stored: DataFrame, cutoffs: Cutoffs, rule: PromoRule = STANDARD_RULE
 ) -> DataFrame:
-    """Flag recent weekly prices, with price windows that reach back into the stored history.
+    """Flag the weekly prices from the cutoffs on, with windows that reach into the stored rows.
 
-    Flagging the recent weeks alone would make the oldest of them its own regular price. No margin
-    of dates is enough either, as a window of rows spans gaps of any length.
+    Flagging the recent weeks alone would make the oldest of them its own regular price, and so
+    erase every promotion as it passes the cutoff.
     """
-    context = history.select(*PROMO_KEY, "avg_price", F.lit(True).alias("is_context"))
-    combined = recent_prices.unionByName(context, allowMissingColumns=True)
-    return flag_promotions(combined, rule).where("is_context IS NULL").selectExpr(*PROMO_COLUMNS)
+    recent_prices = materialize(recent_prices)
+    return _flag_after(_earlier_prices(recent_prices, stored, cutoffs, rule), recent_prices, rule)
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -85,25 +112,27 @@ def changed_promotions(
 ) -> DataFrame:
     """The rows that differ from the stored ones once some weeks take new prices.
 
-    A changed price also moves the regular price of the rows after it, so every series with a new
-    price is flagged again. ``change_type`` is ``inserted`` or ``updated``. A different description
-    alone is no change.
+    A changed price also moves the regular price of the rows after it, so each series with a new
+    price is flagged again from its retailer's earliest new price on. ``change_type`` is
+    ``inserted`` or ``updated``. A different description alone is no change.
     """
+    new_prices = materialize(new_prices)
+    cutoffs = dict(new_prices.groupBy("retail_group").agg(F.min("week_end_date")).collect())
     affected = broadcast_if_small(new_prices.select(*SERIES).distinct())
-    old = join_null_safe(stored, affected, SERIES, "left_semi")
+    old = join_null_safe(stored.where(is_recent(cutoffs)), affected, SERIES, "left_semi")
+
     week, figures = F.struct("product", *WEEKLY_COLUMNS), F.struct(*WEEKLY_COLUMNS, *FLAG_COLUMNS)
     versions = new_prices.select(*PROMO_KEY, week.alias("new")).unionByName(
         old.select(*PROMO_KEY, week.alias("old"), figures.alias("old_figures")),
         allowMissingColumns=True,
     )
     current = (
-        versions.repartition(*SERIES)
-        .groupBy(*PROMO_KEY)
+        versions.groupBy(*PROMO_KEY)
         .agg(F.expr("coalesce(max(new), max(old)) AS week"), F.expr("max(old_figures) AS before"))
         .select(*PROMO_KEY, "week.*", "before")
     )
     return (
-        flag_promotions(current, rule)
+        _flag_after(_earlier_prices(new_prices, stored, cutoffs, rule), current, rule)
         .where(~figures.eqNullSafe(F.col("before")))
         .selectExpr(*PROMO_COLUMNS, "if(before IS NULL, 'inserted', 'updated') AS change_type")
     )

@@ -25,7 +25,7 @@ class UnreadableSalesError(ValueError):
 
 
 def quarantine_sales(warehouse: Warehouse, inputs: Inputs, strict: bool = False) -> DataFrame:
-    """Write the unreadable raw sales to ``sales_rejects``; with ``strict``, fail if there are any."""
+    """Write the unreadable raw sales to ``sales_rejects``; with ``strict``, fail on any."""
     table = warehouse.audit("sales_rejects")
     table.overwrite(reject_sales(inputs.raw_sales()))
     rejects = table.read()

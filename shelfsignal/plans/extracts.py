@@ -106,7 +106,7 @@ def normalize_load_times(
     spark: SparkSession, data_dir: str, zone: str = HEAD_OFFICE_ZONE
 ) -> DataFrame:
     """The load time of every raw mtr row as epoch numbers, as local time and as the nearest day."""
-    epochs = {unit: timestamps.to_epoch("loaded_at", unit) for unit in ("seconds", "millis", "micros")}
+    epochs = {unit: timestamps.to_epoch("loaded_at", unit) for unit in timestamps.EPOCH_UNITS}
     local_time = timestamps.wall_clock("loaded_at", zone)
     return read_table(spark, data_dir, MTR.sales_table).select(
         "unique_id",

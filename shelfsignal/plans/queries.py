@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsignal.feeds import CCL, FCL, FEEDS, FEEDS_BY_CODE, LCL, MTR, PFG, SBY, Feed
+from shelfsignal.feeds import CCL, FCL, FEEDS_BY_CODE, LCL, MTR, PFG, SBY, Feed
 from shelfsignal.operators.calendars import describe_dates, fill_weekly_gaps, spine
 from shelfsignal.operators.promotions import SERIES, PromoRule, weekly_prices
 from shelfsignal.operators.refresh import is_recent, refresh_cutoffs
@@ -22,6 +22,7 @@ from shelfsignal.plans.build import (
     quarantine_sales,
     release_summary,
 )
+from shelfsignal.plans.catalog import DEFAULT_PREFIX
 from shelfsignal.plans.incremental import merge_restated_sales
 from shelfsignal.plans.marts import Marts
 from shelfsignal.session import run_together
@@ -129,15 +130,25 @@ def retail_calendar(spark: SparkSession, data_dir: str, output_dir: str | None =
 def promo_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Publish promotion weeks and their depth per banner and UPC, for one ``feed`` or for all."""
-    marts = Marts.derive(spark, data_dir, [FEEDS_BY_CODE[feed]] if feed else FEEDS)
-    return _published(marts, "promo", Warehouse.at(spark, output_dir))
+    """Publish promotion weeks and their depth per banner and UPC.
+
+    With a ``feed`` code only that retailer is built, into a table of its own.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    if feed is None:
+        return _published(Marts.derive(spark, data_dir), "promo", warehouse)
+    table = warehouse.retailer_promo(FEEDS_BY_CODE[feed])
+    table.overwrite(Marts.derive(spark, data_dir, [FEEDS_BY_CODE[feed]]).promo)
+    return decimals_as_doubles(table.read())
 
 
 def build_all_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the full build and return the size of each published mart."""
+    """Run the full build and return the size of each published mart.
+
+    A build into scratch space uses the ``trial_`` namespaces, and so leaves the real ones alone.
+    """
     warehouse = Warehouse.at(spark, output_dir)
-    full_build(warehouse, data_dir)
+    full_build(warehouse, data_dir, catalog_prefix=DEFAULT_PREFIX if output_dir else "trial")
     return release_summary(warehouse)
 
 

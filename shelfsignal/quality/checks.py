@@ -105,8 +105,8 @@ def paired_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> D
 
 def unequal_row_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """The groups whose number of rows differs between two tables, and by how much."""
-    difference = F.abs(F.col("count_a") - F.col("count_b"))
-    return paired_counts(a, b, group_by).withColumn("diff_count", difference).where("diff_count > 0")
+    unequal = paired_counts(a, b, group_by).where("count_a <> count_b")
+    return unequal.withColumn("diff_count", F.abs(F.col("count_a") - F.col("count_b")))
 
 
 def not_fewer_rows(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
@@ -146,7 +146,7 @@ def set_differences(
 def frequency_differences(
     a: DataFrame, b: DataFrame, column: str, sides: tuple[str, str] = ("a", "b")
 ) -> DataFrame:
-    """The values that are not equally frequent in two tables, with ``num_rows`` on each ``side``."""
+    """The values whose frequency differs in two tables, with ``num_rows`` on each ``side``."""
     counts = unequal_row_counts(a, b, [column]).select(column, "count_a", "count_b")
     per_side = counts.toDF(column, *sides).unpivot(column, list(sides), "side", "num_rows")
     return per_side.where("num_rows > 0").select("side", column, "num_rows")

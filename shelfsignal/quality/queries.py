@@ -91,14 +91,13 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orphan keys between sales and stores and between sales and products, in both directions."""
+    """The orphan keys between the sales and their stores and products, in both directions."""
     marts = Marts.open(spark, data_dir)
     sold = marts.sales.selectExpr(
         "stack(2, 'stores', unique_store_id, 'product', upc_no) AS (dimension, orphan_key)"
     )
-    listed = marts.stores.selectExpr("'stores' AS dimension", "unique_store_id AS orphan_key").union(
-        marts.product.selectExpr("'product'", "upc")
-    )
+    stores = marts.stores.selectExpr("'stores' AS dimension", "unique_store_id AS orphan_key")
+    listed = stores.union(marts.product.selectExpr("'product'", "upc"))
     direction = "if(count_b = 0, 'sales_to_' || dimension, dimension || '_to_sales')"
     return (
         checks.paired_counts(sold, listed, ["dimension", "orphan_key"])
@@ -212,11 +211,11 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_exclusive_ranges(spark: SparkSession, data_dir: str, gaps: str = "required") -> DataFrame:
     """The descriptions of a UPC whose period of use runs into that of the retailer's next one."""
-    item = ["retail_group", "upc_no"]
+    item, week = ["retail_group", "upc_no"], "week_end_date"
     ranges = (
         Marts.open(spark, data_dir)
         .sales.groupBy(*item, "product")
-        .agg(F.expr("min(week_end_date) AS lower_bound"), F.expr("max(week_end_date) AS upper_bound"))
+        .agg(F.min(week).alias("lower_bound"), F.max(week).alias("upper_bound"))
         .where("lower_bound IS NOT NULL")
     )
     return checks.clashing_ranges(

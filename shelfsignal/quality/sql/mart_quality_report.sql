@@ -5,7 +5,8 @@
 WITH cells AS (
     SELECT table_name, column_name, value FROM staged_cells
     UNION ALL
-    SELECT 'product', * FROM (SELECT product, upc, upc_int::VARCHAR AS upc_int FROM product_dimension)
+    SELECT 'product', *
+    FROM (SELECT product, upc, upc_int::VARCHAR AS upc_int FROM product_dimension)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'product_missing', * FROM (SELECT * EXCLUDE (brand) FROM product_missing)

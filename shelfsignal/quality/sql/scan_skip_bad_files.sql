@@ -1,5 +1,5 @@
 -- uses: store_file_cells
-WITH judged AS (
+WITH screened AS (
     SELECT feed, file_name, count(line_no) - 1 AS lines,
            CASE
                WHEN file_name NOT LIKE '%.csv' THEN 'not_csv'
@@ -13,4 +13,4 @@ WITH judged AS (
     LEFT JOIN store_file_cells USING (feed, file_name)
     GROUP BY feed, file_name
 )
-SELECT feed, file_name, status, if(status = 'ok', lines, NULL) AS data_lines FROM judged
+SELECT feed, file_name, status, if(status = 'ok', lines, NULL) AS data_lines FROM screened

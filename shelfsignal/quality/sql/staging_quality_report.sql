@@ -1,7 +1,8 @@
 -- uses: staged_cells
 -- uses: check_relationships
 WITH store_keys AS (
-    SELECT *, count(*) AS copies FROM staged_cells WHERE column_name = 'unique_store_id' GROUP BY ALL
+    SELECT *, count(*) AS copies
+    FROM staged_cells WHERE column_name = 'unique_store_id' GROUP BY ALL
 ), results AS (
     SELECT retailer, table_name, column_name, 'not_null' AS test_name,
            count(*) - count(value) AS failures

@@ -53,18 +53,18 @@ def sales_by_relative_period(
 
     Periods may overlap, so sales are summed per date before dates are dealt out to periods.
     """
-    bounds = {
-        (unit, offset): (dates.period_start(today, unit, offset), dates.period_end(today, unit, offset))
-        for unit in offsets
-        for offset in offsets[unit]
-    }
+    wanted = [(unit, offset) for unit in offsets for offset in offsets[unit]]
+    starts = [dates.period_start(today, *period) for period in wanted]
+    ends = [dates.period_end(today, *period) for period in wanted]
     periods = F.array(
-        *(F.struct(F.lit(unit), F.lit(offset), *span) for (unit, offset), span in bounds.items())
+        *(
+            F.struct(F.lit(unit), F.lit(offset), start, end)
+            for (unit, offset), start, end in zip(wanted, starts, ends, strict=True)
+        )
     )
-    starts, ends = (F.array(*days) for days in zip(*bounds.values(), strict=True))
     day = F.col("week_end_date")
     return (
-        sales.where(day.between(F.array_min(starts), F.array_max(ends)))
+        sales.where(day.between(F.array_min(F.array(*starts)), F.array_max(F.array(*ends))))
         .groupBy("retail_group", day)
         .agg(F.count("*").alias("row_count"), F.sum("dollar_sales").alias("dollar_sales"))
         .select("*", F.inline(periods).alias("period_unit", "offset", "period_start", "period_end"))

@@ -61,7 +61,8 @@ def channel_prices(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def unit_price_histogram(sales: DataFrame, highest: float = 20.0, bins: int = 40) -> DataFrame:
     """Each retailer's sales rows and units in equal-width price bins from 0 to ``highest``."""
-    price, units = safe_divide("dollar_sales", "unit_sales"), F.sum("unit_sales").alias("unit_sales")
+    price = safe_divide("dollar_sales", "unit_sales")
+    units = F.sum("unit_sales").alias("unit_sales")
     priced = sales.where("dollar_sales IS NOT NULL AND unit_sales <> 0")
     return histogram(priced, price, 0.0, highest, bins, ["retail_group"], [units])
 
@@ -121,6 +122,9 @@ def neighbour_price_gaps(sales: DataFrame, raw_stores: DataFrame, max_km: float
         .join(broadcast_if_small(pairs.select(*pair)), "store_a")
         .join(prices.toDF("store_b", *item_week, "price_b"), ["store_b", *item_week])
         .groupBy(*pair)
-        .agg(F.count("*").alias("shared_item_weeks"), F.expr("avg(price_a / price_b) AS price_ratio"))
+        .agg(
+            F.count("*").alias("shared_item_weeks"),
+            F.avg(F.col("price_a") / F.col("price_b")).alias("price_ratio"),
+        )
     )
     return pairs.join(gaps, pair, "left").fillna({"shared_item_weeks": 0})

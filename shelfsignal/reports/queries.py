@@ -1,8 +1,4 @@
-"""The reports, each runnable on a folder of raw tables.
-
-To report on published marts instead, pass ``Warehouse.mart(name).read()`` to the functions that
-these call.
-"""
+"""The reports, each runnable on a warehouse's published marts or on a folder of raw tables."""
 
 from datetime import UTC, datetime
 
@@ -11,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsignal.defaults import HEAD_OFFICE_ZONE, SNAPSHOT_TIME
 from shelfsignal.functions.timestamps import today
 from shelfsignal.operators.calendars import FiscalYear, fiscal_calendar
-from shelfsignal.operators.graph import product_families
+from shelfsignal.operators.graph import by_family, product_families
 from shelfsignal.operators.products import steward_worklist
+from shelfsignal.operators.promotions import detect_promotions
 from shelfsignal.operators.reshape import decimals_as_doubles
 from shelfsignal.plans.marts import Marts
 from shelfsignal.reports import distribution, periods, prices, promotions, validation
+from shelfsignal.sources.inputs import Inputs
 from shelfsignal.storage.warehouse import Warehouse
 
 FISCAL_YEARS = (2020, 2025)
@@ -89,6 +87,17 @@ def promo_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.flag_agreement(marts.inputs.raw_sales(), marts.stores, marts.weeks)
 
 
+def suspect_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged weeks that a one-off price spike or a lasting price cut explains better."""
+    return decimals_as_doubles(validation.doubtful_promotions(_promo(spark, data_dir)))
+
+
+def repeated_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much repeated loads and corrections overstate each retailer's weekly sales."""
+    raw_tables = Inputs.open(spark, data_dir).raw_sales()
+    return decimals_as_doubles(validation.reload_overstatement(raw_tables))
+
+
 def report_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's regular price against its promoted price."""
     return prices.regular_and_promoted_prices(_promo(spark, data_dir))
@@ -181,3 +190,10 @@ def missing_product_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """UPCs grouped into families that are one product through lost zeros and relaunches."""
     return product_families(_sales(spark, data_dir))
+
+
+def promotions_by_product_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotions per family of linked UPCs, so that a new code does not reset the regular price."""
+    marts = Marts.open(spark, data_dir)
+    promo = detect_promotions(by_family(marts.sales), marts.stores, marts.weeks)
+    return decimals_as_doubles(promo.withColumnRenamed("upc_no", "family_upc"))

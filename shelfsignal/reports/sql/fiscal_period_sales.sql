@@ -5,7 +5,9 @@ SELECT retail_group, upc_no, y AS fiscal_year_number, past + 1 AS fiscal_period_
        coalesce(sum(unit_sales), 0)::BIGINT AS unit_sales
 FROM (
     -- The list holds the last week of each period but the twelfth.
-    SELECT *, len([w FOR w IN [4, 9, 13, 17, 22, 26, 30, 35, 39, 43, 48] IF w < fiscal_week]) AS past
+    SELECT *,
+           len([w FOR w IN [4, 9, 13, 17, 22, 26, 30, 35, 39, 43, 48] IF w < fiscal_week])
+               AS past
     FROM fiscal_sales
 )
 GROUP BY ALL

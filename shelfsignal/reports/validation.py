@@ -1,22 +1,24 @@
-"""How far the banner-level promotion flag can be trusted. Each report reads the sales once."""
+"""How far the sales totals and the banner-level promotion flag can be trusted."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsignal.feeds import Feed
-from shelfsignal.functions.arithmetic import safe_divide
+from shelfsignal.functions.arithmetic import safe_divide, total
 from shelfsignal.operators.promotions import (
     PROMO_KEY,
     SERIES,
+    STANDARD_RULE,
+    PromoRule,
     flag_promotions,
     locate_sales,
     price_weeks,
     weekly_totals,
 )
 from shelfsignal.operators.reshape import stack
-from shelfsignal.operators.sales import SALES_COLUMNS, stage_sales
+from shelfsignal.operators.sales import SALES_COLUMNS, conform_sales, latest_versions, stage_sales
 
 
 def store_compliance(sales: DataFrame, stores: DataFrame, weeks: DataFrame) -> DataFrame:
@@ -76,3 +78,52 @@ def flag_agreement(
             F.avg((detected == reported).cast("int")).alias("agreement"),
         )
     )
+
+
+def doubtful_promotions(promo: DataFrame, rule: PromoRule = STANDARD_RULE) -> DataFrame:
+    """The flagged weeks that are probably no promotion, with the ``doubt`` about each.
+
+    A trailing maximum is fooled in two ways. After a ``price_spike``, a peak that only one week of
+    a full window came near, ordinary prices look like cuts. After a ``lasting_cut``, one from which
+    the price does not recover in a window's length, the new regular price does.
+    """
+    in_order, reach = Window.partitionBy(*SERIES).orderBy("week_end_date"), rule.periods - 1
+    neighbours = {
+        "window_prices": F.collect_list("avg_price").over(in_order.rowsBetween(-reach, 0)),
+        "later_prices": F.collect_list("avg_price").over(in_order.rowsBetween(1, reach)),
+    }
+    near_peak = f"size(filter(window_prices, price -> price > max_price_14w * {rule.threshold}))"
+    is_spike = f"size(window_prices) = {rule.periods} AND {near_peak} = 1"
+    recovers = f"avg_price <= array_max(later_prices) * {rule.threshold}"
+    is_lasting = f"size(later_prices) = {reach} AND NOT {recovers}"
+    doubt = F.when(F.expr(is_spike), "price_spike").when(F.expr(is_lasting), "lasting_cut")
+    return (
+        promo.withColumns(neighbours)
+        .where("is_promo_week")
+        .select(*PROMO_KEY, "dollar_sales", "avg_price", "max_price_14w", doubt.alias("doubt"))
+        .where("doubt IS NOT NULL")
+    )
+
+
+def reload_overstatement(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Each retailer's weekly sales as loaded, and as they would be with one version of each row.
+
+    The marts add up repeated loads and corrections. This shows the weeks in which that matters.
+    """
+    latest = {feed: latest_versions(raw, feed) for feed, raw in raw_tables.items()}
+    both = stack(
+        conform_sales(tables).withColumn("is_latest", F.lit(tables is latest))
+        for tables in (raw_tables, latest)
+    )
+    is_latest = F.col("is_latest")
+    excess = F.col("loaded_dollars") - F.col("latest_dollars")
+    return (
+        both.groupBy("retail_group", "week_end_date")
+        .agg(
+            F.count_if(~is_latest).alias("loaded_rows"),
+            F.count_if(is_latest).alias("latest_rows"),
+            total("dollar_sales", ~is_latest).alias("loaded_dollars"),
+            total("dollar_sales", is_latest).alias("latest_dollars"),
+        )
+        .withColumn("overstatement", safe_divide(excess, "latest_dollars"))
+    )

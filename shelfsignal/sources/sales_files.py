@@ -104,16 +104,20 @@ def find_blocks(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def _chunk_of(line_number: str) -> Column:
+    return F.expr(f"{line_number} DIV {_LINES_PER_CHUNK}")
+
+
 def with_blocks(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The lines of these feeds' block reports, each with the columns of the block it lies in.
 
     The range join is keyed by chunks of lines, so even one huge file spreads over all tasks.
     """
     lines = csv_lines(lines, feeds)
-    chunks = F.expr(f"sequence(first_line DIV {_LINES_PER_CHUNK}, last_line DIV {_LINES_PER_CHUNK})")
+    chunks = F.sequence(_chunk_of("first_line"), _chunk_of("last_line"))
     blocks = materialize(find_blocks(lines, feeds).withColumn("chunk", F.explode(chunks)))
     return (
-        lines.selectExpr("*", f"line_no DIV {_LINES_PER_CHUNK} AS chunk")
+        lines.withColumn("chunk", _chunk_of("line_no"))
         .join(broadcast_if_small(blocks), [*FILE, "chunk"])
         .where("line_no >= first_line AND line_no <= last_line")
         .drop("chunk")

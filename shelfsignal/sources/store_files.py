@@ -35,18 +35,20 @@ def _trimmed(cells: Column | str) -> Column:
 def inspect_store_files(lines: DataFrame) -> DataFrame:
     """Each file's ``status`` and ``header`` names, and ``data_lines`` if it is usable.
 
-    A file is skipped as ``not_csv``, ``no_header``, ``bad_header`` (an empty or repeated name) or
-    ``ragged`` (a line wider than the header).
+    A file is skipped as ``not_csv``, ``not_utf8``, ``no_header``, ``bad_header`` (an empty or
+    repeated name) or ``ragged`` (a line wider than the header).
     """
     content = F.when(_is_content(), F.struct("line_no", "line_text"))
     files = lines.groupBy(*FILE).agg(
         _trimmed(all_cells(F.min(content)["line_text"])).alias("header"),
         F.max(F.array_size(all_cells(content["line_text"]))).alias("widest"),
         (F.count(content) - 1).alias("data_lines"),
+        F.bool_and(F.is_valid_utf8("line_text")).alias("is_utf8"),
     )
     usable_names = F.array_remove(F.array_distinct("header"), "")
     status = (
         F.when(~F.col("file_name").endswith(CSV_SUFFIX), "not_csv")
+        .when(~F.col("is_utf8"), "not_utf8")
         .when(F.col("header").isNull(), "no_header")
         .when(F.size(usable_names) < F.size("header"), "bad_header")
         .when(F.col("widest") > F.size("header"), "ragged")
@@ -105,8 +107,8 @@ def header_columns(wide: DataFrame) -> dict[str, Column]:
 
 def as_raw_stores(wide: DataFrame, feed: Feed) -> DataFrame:
     """A feed's wide store table in the columns that ``raw_stores`` has for all feeds."""
-    names = feed.store_list.headers
-    cells = [cell.alias(names[name]) for name, cell in header_columns(wide).items() if name in names]
+    present, wanted = header_columns(wide), feed.store_list.headers
+    cells = [present[header].alias(name) for header, name in wanted.items() if header in present]
     renamed = wide.select(F.lit(feed.code).alias("feed"), *cells, "loaded_at", "retail_group")
     return align_to_schema(renamed, StructType.fromDDL(STORES_SCHEMA))
 

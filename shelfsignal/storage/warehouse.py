@@ -108,6 +108,10 @@ class Warehouse:
         """A published table."""
         return self.release().mart(name)
 
+    def retailer_promo(self, feed: Feed) -> Table:
+        """One retailer's own promotion table, for teams that refresh retailers separately."""
+        return self.state(f"{feed.code}_promo", PROMO_LAYOUT)
+
     def audit(self, name: str, layout: Layout = Layout()) -> Table:
         """A table of rejects, late rows or test results."""
         return Table(self.root / "audit" / name, layout)

@@ -21,7 +21,7 @@ BY_BATCH_AND_WEEK = Layout(partition_by="batch_id", cluster_by=("week_end_date",
 class Pace:
     """The most files in one batch, and how often to look for more.
 
-    Without an ``interval``, such as ``"10 minutes"``, a stream works off what has arrived and stops.
+    Without an ``interval``, such as ``"10 minutes"``, a stream stops once it has caught up.
     """
 
     files_per_batch: int = 10_000

@@ -5,16 +5,22 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsignal.feeds import FEEDS, Feed
-from shelfsignal.operators.reshape import stack
 from shelfsignal.session import run_together
 from shelfsignal.sources.lines import number_lines, scan_csv_text
 from shelfsignal.sources.sales_files import parse_sales_files
 from shelfsignal.storage.warehouse import Warehouse
 from shelfsignal.streaming.batches import Pace, start
 
+_BY_ROLE = (
+    "feed STRING, file_name STRING, store_text STRING, product STRING, upc_text STRING, "
+    "dollars_text STRING, units_text STRING, week_text STRING, unique_id STRING, "
+    "retail_group STRING"
+)
+
 
 def ingest_sales(
     warehouse: Warehouse,
@@ -39,22 +45,12 @@ def ingest_sales(
     return start(scan_csv_text(pace.reader(spark), folders), load, warehouse, "ingest", pace)
 
 
-def read_ingested_sales(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def read_ingested_sales(warehouse: Warehouse) -> DataFrame:
     """The loaded rows of all feeds, still as text, with their columns named by role."""
-    return stack(
-        warehouse.raw_sales(feed)
-        .read()
-        .selectExpr(
-            f"'{feed.code}' AS feed",
-            "file_name",
-            f"{feed.store} AS store_text",
-            f"{feed.product} AS product",
-            f"{feed.upc} AS upc_text",
-            f"{feed.dollars} AS dollars_text",
-            f"{feed.units} AS units_text",
-            "week_end_date AS week_text",
-            "unique_id",
-            "retail_group",
-        )
-        for feed in feeds
-    )
+    rows = warehouse.spark.createDataFrame([], _BY_ROLE).limit(0)
+    for feed in FEEDS:
+        if (table := warehouse.raw_sales(feed)).exists():
+            roles = (feed.store, feed.product, feed.upc, feed.dollars, feed.units, "week_end_date")
+            columns = (F.lit(feed.code), "file_name", *roles, "unique_id", "retail_group")
+            rows = rows.union(table.read().select(*columns))
+    return rows

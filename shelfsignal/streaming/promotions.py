@@ -23,7 +23,6 @@ from shelfsignal.operators.promotions import (
 from shelfsignal.operators.refresh import HORIZON_WEEKS, changed_promotions, restrict_to
 from shelfsignal.operators.sales import conform_sales, reject_sales
 from shelfsignal.session import run_together
-from shelfsignal.storage.scratch import materialize
 from shelfsignal.storage.table import Table
 from shelfsignal.storage.warehouse import Warehouse
 from shelfsignal.streaming.batches import (
@@ -87,5 +86,5 @@ def _apply_totals(promo: Table, totals: DataFrame, batch_id: int, rule: PromoRul
         promo.overwrite(flag_promotions(prices, rule).selectExpr(*PROMO_COLUMNS))
         return
     touched = totals.where(F.col("batch_id") == batch_id).select(*PROMO_KEY)
-    prices = materialize(price_weeks(described_weekly_totals(restrict_to(totals, touched))))
+    prices = price_weeks(described_weekly_totals(restrict_to(totals, touched)))
     promo.upsert(changed_promotions(prices, promo.read(), rule).drop("change_type"))

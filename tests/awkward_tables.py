@@ -108,7 +108,8 @@ def _sales_file(rng: random.Random, feed: Feed) -> list[str]:
     noise = [["Geography", "Product", "UPC"], ["Vendor: all", "a", "b"], ["End of report"], []]
     if feed.blocks:
         days = ["10-15-25", "11-05-25", "02-30-25", "01-01-69", "TBD", "09-03-25 (final)"]
-        markers = [f"{feed.blocks.marker} {d.replace('-', feed.blocks.date_separator)}" for d in days]
+        separator = feed.blocks.date_separator
+        markers = [f"{feed.blocks.marker} {day.replace('-', separator)}" for day in days]
         noise += [[marker, "", ""] for marker in markers] * 2
         noise += [[f"Note, {markers[0]}", "a", "11"], ["1", markers[1], "11"]]
     lines = [*rng.choice([[], [""]]), _line(["Product & Geography Sales Metrics"] * 14, delimiter)]
@@ -118,7 +119,8 @@ def _sales_file(rng: random.Random, feed: Feed) -> list[str]:
             row[feed.store_label] = rng.choice(["Store 1 - Mall", "Old Store x Store 2", "Web"])
         if rng.random() < 0.1:
             row |= {feed.dollars: rng.choice(["0", "0.00"]), feed.units: "0"}
-        cells = [*(row[name] for name in feed.file_columns), "extra"][: rng.choice([-1, -1, -3, 99])]
+        width = len(feed.file_columns) + rng.choice([0, 0, -2, 1])
+        cells = [*(row[name] for name in feed.file_columns), "extra"][:width]
         lines.append(_line(rng.choice(noise) if rng.random() < 0.25 else cells, delimiter))
     return lines
 
@@ -134,7 +136,7 @@ def _store_files(feed: Feed) -> dict[str, list[str]]:
         "blank.csv": [""],
         "notes.CSV": ["No", "1"],
     }
-    preamble = ["Printed today,,,,,,,,", "", "x", "", "x", "x", "x"][: feed.store_list.preamble_lines]
+    preamble = (["Printed today,,,,,,,,", ""] * 4)[: feed.store_list.preamble_lines]
     return {name: preamble + lines for name, lines in files.items()}
 
 
@@ -206,7 +208,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     for feed in FEEDS:
         sales = [_sale(rng, feed) for _ in range(700)]
         tables[feed.sales_table] = sales + rng.choices(sales, k=50)
-        tables["sales_file_lines"] += _numbered(feed, {n: _sales_file(rng, feed) for n in file_names})
+        files = {name: _sales_file(rng, feed) for name in file_names}
+        tables["sales_file_lines"] += _numbered(feed, files)
     for name, rows in tables.items():
         rng.shuffle(rows)
         write_table(folder, name, rows)

@@ -43,7 +43,8 @@ def test_the_catalog_and_the_reports_show_the_published_rows(spark, warehouse, a
 
 
 def test_a_stopped_build_leaves_the_previous_release(spark, warehouse, tmp_path, monkeypatch):
-    full_build(warehouse, write_raw_tables(tmp_path / "first", [sale(0, 5)]), catalog_prefix="again")
+    first = write_raw_tables(tmp_path / "first", [sale(0, 5)])
+    full_build(warehouse, first, catalog_prefix="again")
     published = bag(release_summary(warehouse))
     second = write_raw_tables(tmp_path / "second", [sale(0, 5), sale(1, 4)])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

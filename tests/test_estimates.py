@@ -46,7 +46,8 @@ def test_distribution_estimates_are_within_five_percent(spark, warehouse, traini
     estimates = approx_points_of_distribution(spark, training_dir, warehouse.root.uri).collect()
     assert {(row.retail_group, row.week_end_date) for row in estimates} == set(pods)
     for retailer, week, row_count, estimate in estimates:
-        period = [pod for n in range(13) for pod in pods.get((retailer, week - timedelta(7 * n)), [])]
+        keys = [(retailer, week - timedelta(weeks=n)) for n in range(13)]
+        period = [pod for key in keys for pod in pods.get(key, [])]
         assert row_count == len(period)
         assert estimate == pytest.approx(len(set(period)), rel=0.05, abs=2)
 
@@ -60,7 +61,8 @@ def test_price_quantiles_are_within_a_percentile(spark, training_dir):
     sales = as_pandas(
         Marts.open(spark, training_dir)
         .sales.where("dollar_sales > 0 AND unit_sales > 0 AND week_end_date IS NOT NULL")
-        .selectExpr("*", "year(week_end_date) AS year", "double(dollar_sales) / unit_sales AS price")
+        .withColumn("year", F.year("week_end_date"))
+        .withColumn("price", F.expr("double(dollar_sales) / unit_sales"))
     )
     groups = dict(list(sales.groupby(["retail_group", "year"]).price))
     for row in approx_price_quantiles(spark, training_dir).collect():
@@ -73,7 +75,11 @@ def test_price_quantiles_are_within_a_percentile(spark, training_dir):
 
 def test_baselines_shed_outliers_pass_by_pass_but_keep_one_exactly_on_the_limit(spark):
     series = {"hidden": [10] * 30 + [100, 10_000, 10**12, 0], "on the limit": [10] * 9 + [20]}
-    rows = [("r", None, upc, WEEKS[n], u, False) for upc in series for n, u in enumerate(series[upc])]
+    rows = [
+        ("r", None, upc, WEEKS[n], units, False)
+        for upc in series
+        for n, units in enumerate(series[upc])
+    ]
     baselines = unpromoted_baselines(frame(spark, f"{WEEK}, is_promo_week BOOLEAN", rows))
     found = bag(baselines, "upc_no", "baseline_units", "weeks_removed")
     assert found == Counter([("hidden", 10.0, 3), ("on the limit", 11.0, 0)])
@@ -186,7 +192,8 @@ def test_suggestions_see_through_padding_and_abbreviations(spark):
 def test_the_best_similar_products_against_comparing_every_pair(spark):
     rng = random.Random(8)
     texts = [" ".join(map(str, rng.sample(range(14), rng.randint(1, 7)))) for _ in range(360)]
-    products, descriptions = {f"{n:03}": text for n, text in enumerate(texts[:300])}, set(texts[300:])
+    products = {f"{n:03}": text for n, text in enumerate(texts[:300])}
+    descriptions = set(texts[300:])
     uses = Counter(word for text in products.values() for word in text.split())
 
     def weight(words):

@@ -48,8 +48,8 @@ def test_text_formats(spark, configure, ansi, text_format, readable, unreadable)
     configure({"spark.sql.ansi.enabled": ansi})
     readable = readable | dict.fromkeys([None, "", "  "])
     rows = frame(spark, "text STRING", [(text,) for text in [*readable, *unreadable]])
-    read = rows.selectExpr("*", text_format.is_readable("text"), text_format.cast_if_readable("text"))
-    for text, is_readable, value in read.collect():
+    readings = (text_format.is_readable("text"), text_format.cast_if_readable("text"))
+    for text, is_readable, value in rows.selectExpr("text", *readings).collect():
         assert (is_readable, value) == (text in readable, readable.get(text)), text
 
 

@@ -100,6 +100,7 @@ def test_store_lists_stack_by_name_and_replace_the_table(warehouse, tmp_path):
     }
     for name, lines in files.items():
         landing = deliver(tmp_path, PFG, name, lines)
+    (tmp_path / "pfg" / "latin.csv").write_text("Store Name\nCafé du coin\n", encoding="latin-1")
     for _ in range(2):
         load_stores(warehouse, landing, [PFG], loaded_at=NOON)
 
@@ -110,9 +111,12 @@ def test_store_lists_stack_by_name_and_replace_the_table(warehouse, tmp_path):
     assert bag(Inputs.of(warehouse).table("raw_stores"), "store_no", "banner_name") == Counter(
         [("007", "Main"), ("008", None), ("009", None)]
     )
-    assert bag(warehouse.audit("store_file_rejects").read(), "file_name", "reason") == Counter(
-        [("ragged.csv", "ragged"), ("empty.csv", "no_header"), ("notes.txt", "not_csv")]
-    )
+    assert dict(warehouse.audit("store_file_rejects").read().drop("feed").collect()) == {
+        "ragged.csv": "ragged",
+        "empty.csv": "no_header",
+        "notes.txt": "not_csv",
+        "latin.csv": "not_utf8",
+    }
 
 
 def test_no_store_list_is_replaced_if_a_feed_has_no_usable_file(warehouse, tmp_path):

@@ -36,7 +36,9 @@ def test_counts_on_a_spine_of_months(spark):
     assert found == {("a", 1): 2, ("a", 2): 0, (None, 1): 0, (None, 2): 0}
 
 
-@pytest.mark.parametrize(("rule", "ends"), [("containing", [8] * 7), ("signed", [8] * 3 + [15] * 4)])
+@pytest.mark.parametrize(
+    ("rule", "ends"), [("containing", [8] * 7), ("signed", [8] * 3 + [15] * 4)]
+)
 def test_business_week_rules(spark, rule, ends):
     days = calendars.date_spine(spark, date(2025, 1, 2), date(2025, 1, 9))
     weeks = frame(spark, "week_end_date DATE, w_no BIGINT, week_index BIGINT", [])
@@ -135,6 +137,7 @@ def test_nearby_pairs_against_comparing_every_pair(spark):
         return 3961 * 1.60934 * math.acos(min(1, math.sin(lat1) * math.sin(lat2) + across))
 
     numbered = list(enumerate(positions))
-    places = frame(spark, "n INT, latitude DOUBLE, longitude DOUBLE", [(n, *p) for n, p in numbered])
+    rows = [(n, *position) for n, position in numbered]
+    places = frame(spark, "n INT, latitude DOUBLE, longitude DOUBLE", rows)
     expected = Counter((i, j) for (i, a), (j, b) in combinations(numbered, 2) if km(a, b) <= 5)
     assert bag(pairs_within(places, "n", 5), "a.n", "b.n") == expected

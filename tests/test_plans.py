@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsignal.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from shelfsignal.operators.products import sales_without_product
-from shelfsignal.plans.incremental import recent_promotions
+from shelfsignal.operators.refresh import is_recent, refresh_cutoffs
 from shelfsignal.plans.marts import Marts
 from shelfsignal.plans.queries import deduplicate_sales
 from shelfsignal.quality.deliveries import audit_week_markers
@@ -53,11 +53,12 @@ def test_copies_are_dropped_before_the_shuffle(spark, sample_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_refresh_pushes_its_cutoff_into_the_stored_sales(spark, warehouse, awkward_dir):
+def test_a_refreshs_cutoffs_skip_files_and_partitions(spark, warehouse, awkward_dir):
     marts = Marts.derive(spark, awkward_dir)
-    _, stored = (marts.write_to(warehouse.release(), name) for name in ("sales", "promo"))
-    (scan,) = scans(physical_plan(recent_promotions(marts, stored)), "sales]")
-    assert "GreaterThanOrEqual(week_end_date," in scan
+    sales, promo = (marts.write_to(warehouse.release(), name) for name in ("sales", "promo"))
+    recent = is_recent(refresh_cutoffs(sales, promo))
+    assert "GreaterThanOrEqual(week_end_date,2025" in physical_plan(sales.where(recent))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2025", physical_plan(promo.where(recent)))
 
 
 def test_a_lookup_is_broadcast_by_its_measured_size(spark, configure):
@@ -85,7 +86,9 @@ def test_a_hot_product_is_split_when_the_master_is_too_large_to_broadcast(spark,
         }
     )
     sales = spark.range(60_000).selectExpr(
-        "if(id % 3 = 0, '0', string(id)) AS upc_no", "md5(string(id)) AS product", "'r' retail_group"
+        "if(id % 3 = 0, '0', string(id)) AS upc_no",
+        "md5(string(id)) AS product",
+        "'r' AS retail_group",
     )
     master = spark.range(59_999).selectExpr("string(id) AS upc", "nullif(id, -1) AS brand")
     missing = sales_without_product(sales, master)

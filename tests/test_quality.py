@@ -40,9 +40,9 @@ def tables(spark):
 
 
 def test_a_suite_counts_and_lists_its_failures(tables):
-    listed = list_violations(tables, RULES, ["id"]).collect()
+    listed = list_violations(tables, RULES, ["id"]).orderBy("id").collect()
     found = {
-        test.test_name: (test.failures, sorted(r.id for r in listed if r.test_name == test.test_name))
+        test.test_name: (test.failures, [r.id for r in listed if r.test_name == test.test_name])
         for test in failure_counts(tables, RULES).collect()
     }
     assert found == {

@@ -31,9 +31,10 @@ def run_and_stop_after(monkeypatch):
             write(table, rows)
             raise OSError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, method, write_and_stop)
-            start().awaitTermination()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                start().awaitTermination()
 
     return run
 
@@ -58,7 +59,7 @@ def test_each_file_is_loaded_once(warehouse, tmp_path, run_and_stop_after):
     deliver(landing, MTR, "week.csv", ["header", "1/8/2025,7,Cola,2,1,11"])
     for _ in range(2):
         start().awaitTermination()
-    assert bag(read_ingested_sales(warehouse, feeds), "feed", "file_name", "week_text") == {
+    assert bag(read_ingested_sales(warehouse), "feed", "file_name", "week_text") == {
         ("ccl", "week.csv", "2024-11-06"): 2,
         ("ccl", "resent.csv", "2024-11-06"): 2,
         ("mtr", "week.csv", "1/8/2025"): 1,
