@@ -29,9 +29,9 @@ class SharedPath:
         """The Hadoop ``FileSystem`` that holds this path."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def qualified(self) -> str:
-        """The absolute address, with the scheme of its file system."""
-        return self.file_system.makeQualified(self.hadoop_path).toString()
+    def absolute(self) -> SharedPath:
+        """This path from the root and with its scheme, as catalogs and later runs need it."""
+        return SharedPath(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""

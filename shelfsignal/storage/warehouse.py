@@ -68,7 +68,7 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Warehouse:
         """The warehouse in a folder, or a new one in scratch space that ends with the session."""
-        return cls(SharedPath(spark, folder) if folder else scratch_folder(spark))
+        return cls((SharedPath(spark, folder) if folder else scratch_folder(spark)).absolute())
 
     @property
     def spark(self) -> SparkSession:
@@ -84,7 +84,7 @@ class Warehouse:
 
         Its tables are read where they lie. They are never copied or changed.
         """
-        (self.root / "raw" / _HISTORY).write_text(SharedPath(self.spark, folder).qualified())
+        (self.root / "raw" / _HISTORY).write_text(SharedPath(self.spark, folder).absolute().uri)
 
     def history_dir(self) -> str | None:
         """The attached folder of earlier raw tables, if there is one."""

@@ -28,8 +28,13 @@ class Pace:
     interval: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A file stream reader that keeps to this pace."""
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        """A file stream reader that keeps to this pace.
+
+        By default Spark would silently pass over a file that is a week older than the newest.
+        """
+        return spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
+        )
 
 
 def stream_raw_sales(spark: SparkSession, folder: str, feed: Feed, pace: Pace) -> DataFrame:

@@ -12,6 +12,7 @@ from shelfsignal.feeds import FEEDS, Feed
 from shelfsignal.session import run_together
 from shelfsignal.sources.lines import number_lines, scan_csv_text
 from shelfsignal.sources.sales_files import parse_sales_files
+from shelfsignal.storage.paths import SharedPath
 from shelfsignal.storage.warehouse import Warehouse
 from shelfsignal.streaming.batches import Pace, start
 
@@ -31,10 +32,13 @@ def ingest_sales(
 ) -> StreamingQuery:
     """Watch the feeds' folders and add each new CSV file to its raw sales table.
 
-    Files must arrive whole, by a rename. A file's rows are one partition of the table, so a batch
-    that is run again replaces them. The same content under another name is a new delivery.
+    Files must arrive whole, by a rename. A delivery is known by its name, and its rows are one
+    partition of the table. Reading it again, after a stop or after a plain load, replaces them. The
+    same content under another name is a new delivery.
     """
     spark = warehouse.spark
+    if not SharedPath(spark, landing_dir).exists():
+        raise FileNotFoundError(f"there is no landing area at {landing_dir}")
 
     def load(scanned: DataFrame, _: int) -> None:
         parsed = parse_sales_files(number_lines(scanned), feeds, loaded_at)

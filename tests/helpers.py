@@ -93,4 +93,5 @@ def deliver(landing: Path, feed: Feed, name: str, lines: list[str]) -> str:
 
 def data_files(folder: str) -> set[str]:
     """The Parquet files under a folder. A rewritten partition has files of new names."""
-    return {str(path.relative_to(folder)) for path in Path(folder).glob("[!_]*/*.parquet")}
+    root = Path(folder.removeprefix("file:"))
+    return {str(path.relative_to(root)) for path in root.glob("[!_]*/*.parquet")}

@@ -1,5 +1,6 @@
 """The full build, the weekly run and the command line, from end to end."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -83,8 +84,8 @@ def test_a_weekly_run_that_is_restarted_loads_no_file_twice(warehouse, tmp_path,
     assert {path: path.read_bytes() for path in Path(history).iterdir()} == given
 
 
-def test_the_command_line_goes_from_files_to_a_report(spark, warehouse, tmp_path, capsys):
-    folder = warehouse.root.uri
+def test_the_command_line_goes_from_files_to_a_report(spark, tmp_path, capsys):
+    folder = os.path.relpath(tmp_path / "my warehouse")
     lookups = {
         "business_weeks": [f",{week},{n},{n}" for n, week in enumerate(WEEKS)],
         "discount_banners": ["Main"],

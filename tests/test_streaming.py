@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batching and the restarts."""
 
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -66,6 +67,23 @@ def test_each_file_is_loaded_once(warehouse, tmp_path, run_and_stop_after):
     }
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_loaded(warehouse, tmp_path):
+    lines = ["header", "1/8/2025,7,Cola,2,1,11"]
+    landing = deliver(tmp_path / "landing", MTR, "new.csv", lines)
+    ingest_sales(warehouse, landing, [MTR]).awaitTermination()
+    deliver(tmp_path / "landing", MTR, "old.csv", lines)
+    os.utime(Path(landing, "mtr", "old.csv"), (10**9, 10**9))
+    ingest_sales(warehouse, landing, [MTR]).awaitTermination()
+    assert bag(read_ingested_sales(warehouse), "file_name") == {("new.csv",): 1, ("old.csv",): 1}
+
+
+def test_a_landing_area_may_be_empty_but_not_missing(warehouse, tmp_path):
+    ingest_sales(warehouse, str(tmp_path)).awaitTermination()
+    assert read_ingested_sales(warehouse).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        ingest_sales(warehouse, str(tmp_path / "mistyped"))
+
+
 def test_promotions_equal_the_batch_result(spark, warehouse, tmp_path, run_and_stop_after):
     rng, inbox = random.Random(3), tmp_path / "inbox"
     sales = [
