@@ -89,6 +89,7 @@ class Feed:
         return (*self.file_columns, *(name for name in added if name not in self.file_columns))
 
 
+# Markers, labels and header names below are spelled as in the retailers' files.
 _WEEKLY_BLOCKS = BlockLayout(
     marker="Time:Week Ending",
     date_separator="-",

@@ -10,9 +10,9 @@ the share of lift that each place really supplies, without counting a shortfall
 estimated per category. They are associations, and a negative one means a halo.
 """
 
-from itertools import combinations_with_replacement, permutations
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.arithmetic import or_zero, safe_divide, total
@@ -76,13 +76,9 @@ def _pressures(weeks: DataFrame, dip_weeks: int) -> DataFrame:
     return weeks.withColumns(columns)
 
 
-def _determinant(matrix: list[list[str]]) -> str:
-    """SQL for the determinant of a 3 by 3 matrix."""
-    terms = (
-        f"{(b - a) * (c - a) * (c - b) // 2} * {matrix[0][a]} * {matrix[1][b]} * {matrix[2][c]}"
-        for a, b, c in permutations(range(3))
-    )
-    return f"({' + '.join(terms)})"
+def _determinant(matrix: list[list[Column]]) -> Column:
+    (a, b, c), (d, e, f), (g, h, i) = matrix
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
 def _shares(pressured: DataFrame) -> DataFrame:
@@ -100,16 +96,15 @@ def _shares(pressured: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(*(F.expr(f"sum({a}_{b}) + {_RIDGE if a == b else 0} AS {a}_{b}") for a, b in pairs))
     )
+    moment = {pair: F.col(f"{a}_{b}") for a, b in pairs for pair in [(a, b), (b, a)]}
 
-    def equations(columns: list[str]) -> str:
-        rows = [["_".join(sorted((a, b), key=names.index)) for b in columns] for a in SOURCES]
-        return _determinant(rows)
-
-    def by_cramers_rule(source: str) -> str:
+    def by_cramers_rule(source: str) -> Column:
         replaced = ["shortfall" if name == source else name for name in SOURCES]
-        return f"{equations(replaced)} / {equations(list(SOURCES))} AS {source}_share"
+        above = _determinant([[moment[a, b] for b in replaced] for a in SOURCES])
+        below = _determinant([[moment[a, b] for b in SOURCES] for a in SOURCES])
+        return safe_divide(above, below).alias(f"{source}_share")
 
-    return moments.selectExpr("category", *map(by_cramers_rule, SOURCES))
+    return moments.select("category", *map(by_cramers_rule, SOURCES))
 
 
 def lift_sources(promo: DataFrame, master: DataFrame, dip_weeks: int = 2) -> DataFrame:

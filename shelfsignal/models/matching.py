@@ -84,21 +84,31 @@ def _best(rows: DataFrame, key: str, order: list[Column | str], count: int) -> D
     return rows.withColumn("match_rank", rank).where(F.col("match_rank") <= count)
 
 
+def _closest_text() -> Column:
+    return F.max(F.struct("similarity", "product")).alias("closest")
+
+
 def similar_products(
     descriptions: DataFrame, products: DataFrame, count: int, least_similarity: float
 ) -> DataFrame:
-    """The ``upc`` and ``similarity`` of the ``count`` best products for each ``description``.
+    """The ``count`` best ``upc`` values for each ``description``, with their ``similarity``.
 
-    The descriptions are distinct, and ``products`` has one ``product`` text per ``upc``.
+    Both inputs are distinct. A UPC may have several ``product`` texts, of which the best counts.
     """
     product_count = products.count()
-    product_words = products.select("upc", _words("product").alias("word"))
+    product_words = products.select("upc", "product", _words("product").alias("word"))
     weight = _rarity(F.count("*"), product_count).alias("weight")
     vocabulary = materialize(product_words.groupBy("word").agg(weight))
     is_enough = F.col("shared") >= least_similarity * F.col("total")
 
-    offered = _subsets(product_words.join(broadcast_if_small(vocabulary), "word"), "upc")
-    offered = _best(offered.where(is_enough), "hash", ["total", "upc"], count)
+    lightest_texts = (
+        _subsets(product_words.join(broadcast_if_small(vocabulary), "word"), "upc", "product")
+        .where(is_enough)
+        .groupBy("hash", "upc")
+        .agg(F.min(F.struct("total", "product")).alias("text"))
+        .selectExpr("hash", "upc", "text.product", "text.total AS product_total")
+    )
+    offered = _best(lightest_texts, "hash", ["product_total", "upc"], count)
     description_words = (
         descriptions.select("description", _words("description").alias("written"))
         .join(broadcast_if_small(materialize(_spellings(vocabulary))), "written", "left")
@@ -109,10 +119,12 @@ def similar_products(
     candidates = (
         _subsets(description_words, "description")
         .where(is_enough)
-        .join(offered.selectExpr("hash", "upc", "total AS product_total"), "hash")
-        .groupBy("description", "upc")
-        .agg(F.expr("max(shared / (total + product_total - shared)) AS similarity"))
+        .join(offered, "hash")
+        .withColumn("similarity", F.expr("shared / (total + product_total - shared)"))
         .where(F.col("similarity") >= least_similarity)
+        .groupBy("description", "upc")
+        .agg(_closest_text())
+        .select("description", "upc", "closest.*")
     )
     return _best(candidates, "description", [F.desc("similarity"), "upc"], count)
 
@@ -133,29 +145,24 @@ def suggest_products(
         .distinct()
         .join(master.selectExpr("upc AS upc_no"), "upc_no", "left_anti")
     )
-    products = materialize(
-        stage_products(master)
-        .where("upc_int IS NOT NULL")
-        .groupBy("upc", "upc_int")
-        .agg(F.min("product").alias("product"))
-    )
+    numbered = stage_products(master).where("upc_int IS NOT NULL")
+    products = materialize(numbered.select("upc", "upc_int", "product").distinct())
     descriptions = unknown.select("description").distinct()
     alike = similar_products(descriptions, products, count, least_similarity)
 
     codes = unknown.groupBy("upc_no", "upc_int").agg(F.min("description").alias("description"))
-    by_text = unknown.join(alike, "description").selectExpr("upc_no", "upc", "similarity")
-    by_number = codes.join(products, "upc_int").selectExpr("upc_no", "upc", "true AS same_number")
+    pair = ("upc_no", "upc", "product")
+    by_text = unknown.join(alike, "description").select(*pair, "similarity")
+    by_number = codes.join(products, "upc_int").selectExpr(*pair, "true AS same_number")
     candidates = (
         by_text.unionByName(by_number, allowMissingColumns=True)
         .groupBy("upc_no", "upc")
-        .agg(
-            (F.count("same_number") > 0).alias("same_number"),
-            F.max("similarity").alias("similarity"),
-        )
+        .agg((F.count("same_number") > 0).alias("same_number"), _closest_text())
+        .select("upc_no", "upc", "same_number", "closest.*")
     )
     likeliest_first = [F.desc("same_number"), F.desc("similarity"), "upc"]
     ranked = _best(candidates, "upc_no", likeliest_first, count)
-    return codes.join(ranked.join(products.drop("upc_int"), "upc"), "upc_no", "left").selectExpr(
+    return codes.join(ranked, "upc_no", "left").selectExpr(
         "upc_no",
         "description",
         "bigint(match_rank) AS match_rank",

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.defaults import SNAPSHOT_TIME
-from shelfsignal.feeds import FCL, LCL, PFG
+from shelfsignal.feeds import FCL, LCL, PFG, SBY
 from shelfsignal.functions.dates import shift
 from shelfsignal.functions.timestamps import today
 from shelfsignal.operators.promotions import PROMO_KEY, SERIES
 from shelfsignal.operators.reshape import decimals_as_doubles, stack
 from shelfsignal.operators.sales import stage_sales, version_key
+from shelfsignal.operators.stores import stage_stores
 from shelfsignal.plans.marts import Marts
 from shelfsignal.quality import checks
 from shelfsignal.quality.rules import failure_counts, list_violations
-from shelfsignal.quality.suites import MART_RULES, PROMO_RULES, STAGING_RULES
+from shelfsignal.quality.suites import FEED_RULES, MART_RULES, PROMO_RULES, STAGING_RULES
 from shelfsignal.sources.inputs import Inputs, read_table
 from shelfsignal.storage.scratch import materialize
 
@@ -35,6 +36,17 @@ def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_counts(tables, STAGING_RULES, by=["retail_group"]).drop("passed")
 
 
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of the tests on columns that only one retailer's sales or store list has."""
+    inputs, tables = Inputs.open(spark, data_dir), {}
+    for feed, raw in inputs.raw_sales([LCL, FCL]).items():
+        tables[f"{feed.code}_sales"] = stage_sales(raw, feed)
+    for feed in (LCL, SBY, PFG):
+        own_list = inputs.table("raw_stores").where(F.col("feed") == feed.code)
+        tables[f"{feed.code}_stores"] = stage_stores(own_list)
+    return failure_counts(tables, FEED_RULES)
+
+
 def promo_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every promotion row that breaks a declared test, once per test."""
     marts = Marts.open(spark, data_dir)

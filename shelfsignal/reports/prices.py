@@ -120,7 +120,7 @@ def neighbour_price_gaps(sales: DataFrame, raw_stores: DataFrame, max_km: float
     gaps = (
         prices.toDF("store_a", *item_week, "price_a")
         .join(broadcast_if_small(pairs.select(*pair)), "store_a")
-        .join(prices.toDF("store_b", *item_week, "price_b"), ["store_b", *item_week])
+        .join(prices.toDF("store_b", *item_week, "price_b"), [*item_week, "store_b"])
         .groupBy(*pair)
         .agg(
             F.count("*").alias("shared_item_weeks"),

@@ -92,6 +92,11 @@ def suspect_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(validation.doubtful_promotions(_promo(spark, data_dir)))
 
 
+def promo_edge_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks priced exactly on a threshold that a floating-point warehouse classes otherwise."""
+    return decimals_as_doubles(validation.float_disagreements(_promo(spark, data_dir)))
+
+
 def repeated_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much repeated loads and corrections overstate each retailer's weekly sales."""
     raw_tables = Inputs.open(spark, data_dir).raw_sales()

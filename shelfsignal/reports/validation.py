@@ -105,6 +105,18 @@ def doubtful_promotions(promo: DataFrame, rule: PromoRule = STANDARD_RULE) -> Da
     )
 
 
+def float_disagreements(promo: DataFrame) -> DataFrame:
+    """The weeks whose bucket or flag would differ if prices were compared as doubles."""
+    exact = {"pct_off_bucket": "exact_bucket", "is_promo_week": "exact_flag"}
+    priced = promo.withColumnsRenamed(exact).select(*PROMO_KEY, "avg_price", *exact.values())
+    return (
+        flag_promotions(priced, PromoRule(arithmetic="float"))
+        .withColumnsRenamed({"pct_off_bucket": "float_bucket", "is_promo_week": "float_flag"})
+        .where("exact_bucket <> float_bucket OR exact_flag <> float_flag")
+        .drop("pct_off")
+    )
+
+
 def reload_overstatement(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each retailer's weekly sales as loaded, and as they would be with one version of each row.
 

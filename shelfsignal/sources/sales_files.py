@@ -41,6 +41,7 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
 
     The delimiter is the candidate that occurs most often in the first non-empty line.
     """
+    # The most frequent candidate is the one whose removal leaves the shortest line.
     removed = (f"octet_length(replace(line_text, {sql_text(c)}))" for c in DELIMITERS.values())
     lengths = f"array({', '.join(removed)})"
     choice = f"array_position({lengths}, array_min({lengths}))"
@@ -70,8 +71,9 @@ def _marker_date(layout: BlockLayout) -> str:
     return f"try_cast(concat({century}, {year}, '-', {month}, '-', {day}) AS DATE)"
 
 
-def _by_feed(sql: dict[str, str]) -> str:
-    return f"CASE feed {' '.join(f'WHEN {sql_text(c)} THEN {s}' for c, s in sql.items())} END"
+def _by_feed(sql_by_code: dict[str, str]) -> str:
+    branches = " ".join(f"WHEN '{code}' THEN {sql}" for code, sql in sql_by_code.items())
+    return f"CASE feed {branches} END"
 
 
 def find_blocks(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

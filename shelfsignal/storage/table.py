@@ -29,11 +29,17 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """The key that identifies a row, the column that names its folder, and the sort inside it."""
+    """How a table's rows are identified and where they are put.
+
+    ``partition_by`` names a row's folder. ``cluster_by`` gives each file its own range of some
+    columns, which takes a shuffle but also shares a large partition among many tasks. ``sort_by``
+    only sorts each file, so that readers can skip parts of it.
+    """
 
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -152,11 +158,11 @@ class Table:
             raise ValueError(f"the columns {rows.dtypes} differ from those of {self.path.uri}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Clustered rows are spread by range, so that a large partition is shared by many tasks."""
         partition = [self.layout.partition_by] if self.layout.partition_by else []
         if self.layout.cluster_by:
-            order = [*partition, *self.layout.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = rows.repartitionByRange(*partition, *self.layout.cluster_by)
+        if order := (*self.layout.cluster_by, *self.layout.sort_by):
+            rows = rows.sortWithinPartitions(*partition, *order)
         return rows.write.partitionBy(*partition)
 
 

@@ -14,7 +14,7 @@ from shelfsignal.storage.table import Layout, Table
 from shelfsignal.storage.warehouse import Warehouse
 
 BY_BATCH = Layout(partition_by="batch_id")
-BY_BATCH_AND_WEEK = Layout(partition_by="batch_id", cluster_by=("week_end_date", "upc_no"))
+BY_BATCH_AND_WEEK = Layout(partition_by="batch_id", sort_by=("week_end_date",))
 
 
 @dataclass(frozen=True)

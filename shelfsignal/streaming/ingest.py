@@ -45,7 +45,7 @@ def ingest_sales(
         tables = {feed: warehouse.raw_sales(feed) for feed in feeds}
         run_together(spark, (partial(tables[f].replace_partitions, parsed[f]) for f in feeds))
 
-    folders = f"{landing_dir}/{{{','.join(feed.code for feed in feeds)}}}"
+    folders = landing_dir + "/{" + ",".join(feed.code for feed in feeds) + "}"
     return start(scan_csv_text(pace.reader(spark), folders), load, warehouse, "ingest", pace)
 
 

@@ -6,13 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfsignal.feeds import Feed
 from shelfsignal.functions.arithmetic import total
-from shelfsignal.operators.joins import join_null_safe
 from shelfsignal.operators.refresh import restrict_to
 from shelfsignal.operators.sales import latest_versions, stage_sales
 from shelfsignal.storage.scratch import materialize
 from shelfsignal.storage.table import Layout, Table
 from shelfsignal.storage.warehouse import Warehouse
-from shelfsignal.streaming.batches import Pace, start, store_batch, stream_raw_sales
+from shelfsignal.streaming.batches import (
+    BY_BATCH_AND_WEEK,
+    Pace,
+    start,
+    store_batch,
+    stream_raw_sales,
+)
 
 _KEY = ("store_id", "week_end_date")
 
@@ -36,17 +41,16 @@ def maintain_store_totals(
     then summed again from the latest version of each row. An unreadable latest version counts for
     nothing, so a store-week can fall back to zero items.
     """
-    layout = Layout(partition_by="batch_id", cluster_by=("week_end_date", "store_id", "upc_no"))
-    versions = warehouse.state(f"{feed.code}_sales_versions", layout)
+    table = _totals_table(warehouse, feed)
+    versions = warehouse.state(f"{feed.code}_sales_versions", BY_BATCH_AND_WEEK)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         dated = batch.selectExpr(
             f"{feed.store} AS store_id",
-            f"{feed.upc} AS upc_no",
             f"{feed.date_format.cast_if_readable('week_end_date')} AS week_end_date",
             "struct(*) AS raw",
         )
-        store_batch(versions, dated.where("week_end_date IS NOT NULL").distinct(), batch_id)
+        store_batch(versions, dated.where("week_end_date IS NOT NULL"), batch_id)
 
         so_far = versions.read().where(F.col("batch_id") <= batch_id)
         touched = materialize(so_far.where(F.col("batch_id") == batch_id).select(*_KEY).distinct())
@@ -56,8 +60,8 @@ def maintain_store_totals(
             total("dollar_sales").alias("dollar_sales"),
             total("unit_sales").alias("unit_sales"),
         )
-        totals = join_null_safe(touched, sums, _KEY, "left").fillna({"item_count": 0})
-        _totals_table(warehouse, feed).upsert(totals.withColumn("sales_year", F.year(_KEY[1])))
+        totals = touched.join(sums, list(_KEY), "left").fillna({"item_count": 0})
+        table.upsert(totals.withColumn("sales_year", F.year("week_end_date")))
 
     stream = stream_raw_sales(warehouse.spark, raw_folder, feed, pace)
     return start(stream, apply_batch, warehouse, f"{feed.code}_store_totals", pace)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shelfsignal.feeds import FEEDS, LISTED_FEEDS, MTR, Feed
+from shelfsignal.feeds import FCL, FEEDS, LISTED_FEEDS, MTR, Feed
 from shelfsignal.sources.schemas import SCHEMAS
 
 LINES_SCHEMA = "feed STRING, file_name STRING, line_no BIGINT, line_text STRING"
@@ -97,6 +97,15 @@ def _sale(rng: random.Random, feed: Feed) -> dict:
     }
 
 
+def _sales_on_thresholds(rng: random.Random) -> list[dict]:
+    """A series cut by exactly 5%, 10% and 20%, which doubles cannot all represent."""
+    item = {"upc": "77", "store_number": "1", "unit_sales": "1"}
+    return [
+        _sale(rng, FCL) | item | {"dollar_sales": price, "week_end_date": str(WEEKS[n])}
+        for n, price in enumerate(["3.00", "2.85", "2.70", "2.40"], 50)
+    ]
+
+
 def _line(cells: list, delimiter: str = ",") -> str:
     text = io.StringIO()
     csv.writer(text, delimiter=delimiter, lineterminator="").writerow(cells)
@@ -210,6 +219,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         tables[feed.sales_table] = sales + rng.choices(sales, k=50)
         files = {name: _sales_file(rng, feed) for name in file_names}
         tables["sales_file_lines"] += _numbered(feed, files)
+    tables[FCL.sales_table] += _sales_on_thresholds(rng)
     for name, rows in tables.items():
         rng.shuffle(rows)
         write_table(folder, name, rows)

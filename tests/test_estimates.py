@@ -39,11 +39,16 @@ def master_of(spark, products):
     return frame(spark, LOOKUP_SCHEMAS["product_master"], rows)
 
 
-def test_distribution_estimates_are_within_five_percent(spark, warehouse, training_dir):
-    marts = Marts.open(spark, training_dir)
+@pytest.fixture(params=["training_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_distribution_estimates_are_within_five_percent(spark, warehouse, data_dir):
+    marts = Marts.open(spark, data_dir)
     sales = as_pandas(marts.sales.join(marts.weeks, "week_end_date").where("pod IS NOT NULL"))
     pods = {key: list(rows.pod) for key, rows in sales.groupby(["retail_group", "week_end_date"])}
-    estimates = approx_points_of_distribution(spark, training_dir, warehouse.root.uri).collect()
+    estimates = approx_points_of_distribution(spark, data_dir, warehouse.root.uri).collect()
     assert {(row.retail_group, row.week_end_date) for row in estimates} == set(pods)
     for retailer, week, row_count, estimate in estimates:
         keys = [(retailer, week - timedelta(weeks=n)) for n in range(13)]
@@ -57,15 +62,15 @@ def test_distribution_estimates_are_within_five_percent(spark, warehouse, traini
         assert row.pod_estimate == pytest.approx(exact[row.retail_group], rel=0.05)
 
 
-def test_price_quantiles_are_within_a_percentile(spark, training_dir):
+def test_price_quantiles_are_within_a_percentile(spark, data_dir):
     sales = as_pandas(
-        Marts.open(spark, training_dir)
+        Marts.open(spark, data_dir)
         .sales.where("dollar_sales > 0 AND unit_sales > 0 AND week_end_date IS NOT NULL")
         .withColumn("year", F.year("week_end_date"))
         .withColumn("price", F.expr("double(dollar_sales) / unit_sales"))
     )
     groups = dict(list(sales.groupby(["retail_group", "year"]).price))
-    for row in approx_price_quantiles(spark, training_dir).collect():
+    for row in approx_price_quantiles(spark, data_dir).collect():
         prices = groups.pop((row.retail_group, row.sales_year))
         assert row.row_count == len(prices)
         for share, estimate in [(0.1, row.p10), (0.5, row.p50), (0.9, row.p90)]:
@@ -173,6 +178,7 @@ def test_categories_with_nothing_to_choose_from(spark, category):
 def test_suggestions_see_through_padding_and_abbreviations(spark):
     products = [
         ("Fizz Original Sparkling Water, 6x355 mL", "001", None),
+        ("A conflicting row", "001", None),
         ("Fizz Original Spring Water, 6x355 mL", "002", None),
         ("Buzz Maple Cola 2 L", "003", None),
     ]
@@ -187,6 +193,7 @@ def test_suggestions_see_through_padding_and_abbreviations(spark):
     assert bag(best, "upc_no", "suggested_upc", "same_number", "similarity") == Counter(
         [("91", "001", False, 1.0), ("3", "003", True, None), ("92", None, None, None)]
     )
+    assert best.where("upc_no = '91'").first().suggested_product == products[0][0]
 
 
 def test_the_best_similar_products_against_comparing_every_pair(spark):

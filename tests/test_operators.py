@@ -5,7 +5,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,7 +110,7 @@ def test_histogram_edges_go_up(spark):
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, monkeypatch):
     rng = random.Random(2)
     chain = rng.sample(range(400), 400)
-    edges = [*zip(chain, chain[1:], strict=False), *((1999, n) for n in range(1000, 1999))]
+    edges = [*pairwise(chain), *((1999, n) for n in range(1000, 1999))]
     edges += [(rng.randrange(3000, 3300), rng.randrange(3000, 3300)) for _ in range(200)]
     components = {node: {node} for edge in edges for node in edge}
     for a, b in edges:

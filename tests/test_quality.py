@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ def test_ranges(spark, gaps, zero_length_allowed, failing):
 @pytest.mark.parametrize("slices", ["quantiles", "given"])
 def test_a_sequence_without_groups_is_checked_across_slices(spark, slices):
     numbers = sorted(random.Random(1).choices(range(3000), k=4000))
-    expected = Counter((b, a) for a, b in zip(numbers, numbers[1:], strict=False) if b != a + 1)
+    expected = Counter((b, a) for a, b in pairwise(numbers) if b != a + 1)
     rows = frame(spark, "n BIGINT", [(n,) for n in [None, *numbers]]).repartition(5)
     slice_by = F.floor(F.col("n") / 100) if slices == "given" else None
     assert bag(checks.sequence_breaks(rows, "n", slice_by=slice_by)) == expected

@@ -1,9 +1,11 @@
 """Tables and scratch space, including runs that stop at the worst moment."""
 
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfsignal.session import run_together
@@ -101,6 +103,18 @@ def test_overwrite_spares_a_folder_that_is_not_a_table(spark, absent):
     assert (absent.path / "notes.txt").read_text() == "keep me"
 
 
+def test_clustered_files_hold_ranges_and_sorted_files_are_in_order(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("xxhash64(id) AS item", "7 AS batch")
+    items = {}
+    for option in ("cluster_by", "sort_by"):
+        layout = Layout(partition_by="batch", **{option: ("item",)})
+        Table(SharedPath(spark, str(tmp_path / option)), layout).replace_partitions(rows)
+        files = (tmp_path / option).glob("batch=7/*.parquet")
+        items[option] = sorted(pq.read_table(file)["item"].to_pylist() for file in files)
+        assert len(items[option]) > 1 and all(file == sorted(file) for file in items[option])
+    assert all(first[-1] < second[0] for first, second in pairwise(items["cluster_by"]))
+
+
 def test_a_scope_removes_its_own_scratch_data_only(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
