@@ -14,17 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsignal.storage.paths import SharedPath
 
-_application_folders: dict[str | None, str] = {}
+_application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def _application_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.conf.get("spark.master").startswith("local"):
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on its own disk."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not spark.conf.get("spark.master").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return folder or f"file://{tempfile.gettempdir()}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
     if shared not in _application_folders:
-        parent = SharedPath(spark, shared or f"file://{tempfile.gettempdir()}")
-        folder = parent / f"shelfsignal-{uuid.uuid4().hex}"
+        folder = SharedPath(spark, shared) / f"shelfsignal-{uuid.uuid4().hex}"
         folder.file_system.mkdirs(folder.hadoop_path)
         folder.file_system.deleteOnExit(folder.hadoop_path)
         _application_folders[shared] = folder.uri

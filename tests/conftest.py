@@ -11,13 +11,13 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone far from UTC, on which no result may depend."""
+    """A local session that retries tasks, in a far-off zone on which no result may depend."""
     settings = {
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -80,6 +80,14 @@ def test_only_catching_up_covers_a_long_pause(warehouse, inputs_of, catch_up, pr
     assert ordered(table.read(), "avg_price") == prices
 
 
+def test_catching_up_is_not_misled_by_a_date_far_in_the_future(warehouse, inputs_of):
+    inputs = inputs_of([sale(0, 10), sale(1, 8), sale(1, 5, week_end_date="2099-01-07")])
+    table = warehouse.mart("promo")
+    for week in (0, 1):
+        refresh_promotion_table(table, as_of(inputs, week), catch_up=True)
+    assert ordered(table.read(), "avg_price") == [10, 8]
+
+
 def test_a_refresh_follows_changed_columns(warehouse, inputs_of):
     marts, table = Marts(inputs_of([sale(0, 10), sale(40, 7)])), warehouse.mart("promo")
     table.overwrite(marts.promo.withColumnRenamed("pct_off_bucket", "retired"))

@@ -5,7 +5,9 @@ from datetime import UTC, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shelfsignal.feeds import CCL, MTR, PFG, SBY
 from shelfsignal.plans.loads import NoUsableFileError, load_lookups, load_sales, load_stores
@@ -72,6 +74,20 @@ def test_a_file_read_in_many_pieces_keeps_its_order_and_dates(
     assert bag(loaded, "store_id", "upc_no", "week_end_date", "line_no") == expected
 
 
+def test_line_numbers_survive_tasks_that_fail_midway(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+
+    @F.udf("boolean")
+    def survives(line):
+        if TaskContext.get().attemptNumber() == 0 and line.endswith("999"):
+            raise OSError("executor lost")
+        return True
+
+    landing = deliver(tmp_path, MTR, "numbers.csv", [str(n) for n in range(1, 6001)])
+    lines = number_lines(scan_csv_text(spark.read, f"{landing}/mtr").where(survives("line_text")))
+    assert bag(lines, "line_no", "line_text") == Counter((n, str(n)) for n in range(1, 6001))
+
+
 def test_flat_files_lose_exactly_their_first_line_and_append(warehouse, tmp_path):
     deliver(tmp_path, MTR, "blank start.csv", ["", "1/8/2025,7,Cola,0,,011,East,extra"])
     windows_file = ["\ufeff1/8/2025,1,Cola,1,1,011\r", "1/8/2025,8, Pêche ,2,1,011\r"]

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 
 from shelfsignal.session import run_together
 from shelfsignal.storage.paths import SharedPath
-from shelfsignal.storage.scratch import materialize, scratch_scope
+from shelfsignal.storage.scratch import materialize, scratch_scope, shared_folder
 from shelfsignal.storage.table import DuplicateKeyError, Layout, Table
 from tests.helpers import bag, data_files, frame
 
@@ -123,3 +124,15 @@ def test_a_scope_removes_its_own_scratch_data_only(spark):
         assert file.exists()
     assert not file.exists()
     assert outside.count() == 3
+
+
+def test_scratch_space_is_never_machine_local_on_a_cluster():
+    def session(master, folder=None):
+        settings = {"spark.master": master, "spark.checkpoint.dir": folder}
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert shared_folder(session("yarn", "hdfs:///shared")) == "hdfs:///shared"
+    assert shared_folder(session("local[2]")).startswith("file:")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn"))
