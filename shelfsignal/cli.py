@@ -84,6 +84,16 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     changes.groupBy("change_type").count().show()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    query = available_queries()[args.name]
+    options = {"now": args.now} if "now" in inspect.signature(query).parameters else {}
+    result = query(spark, args.data_dir, **options)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shelfsignal", description="Retail promotion analytics.")
     parser.add_argument("--master", help="for example local[8]; leave out under spark-submit")
@@ -119,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result; default: show its first rows")
+    query.add_argument("--now", type=datetime.fromisoformat, help="default: the current time")
     return parser
 
 
@@ -128,13 +139,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in available_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-        return
-    spark = build_session(args.master)
-    if args.command != "query":
-        args.run(Warehouse.at(spark, args.warehouse), args)
-        return
-    result = available_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    elif args.command == "query":
+        _query(build_session(args.master), args)
     else:
-        result.show(truncate=40)
+        args.run(Warehouse.at(build_session(args.master), args.warehouse), args)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsignal.functions.arithmetic import total
+from shelfsignal.functions.arithmetic import safe_divide, total
 from shelfsignal.operators.promotions import SERIES
 
 _EXACT = "decimal(38, 0)"
@@ -40,17 +40,19 @@ def _without_outliers(units: Column, deviations: int) -> Column:
     return F.aggregate(units, state(units, F.size(units) + 1), one_pass)["kept"]
 
 
-def unpromoted_baselines(promo: DataFrame, deviations: int = 3) -> DataFrame:
+def unpromoted_baselines(promo: DataFrame, deviations: int = 3, **measures: Column) -> DataFrame:
     """Each series' mean units in unpromoted weeks, after repeatedly removing outliers.
 
     Displays and stock-outs that the price does not show would otherwise distort it. A series has
     at most one value per business week, so all passes run on one short array after one aggregate.
+    ``measures`` are further aggregates to compute in that pass.
     """
     units, promoted = F.col("unit_sales"), F.col("is_promo_week")
     series = promo.groupBy(*SERIES).agg(
         F.collect_list(F.when(~promoted & (units > 0), units.cast(_EXACT))).alias("weeks"),
         F.count_if(promoted).alias("promo_weeks"),
         total(units, promoted).alias("promo_units"),
+        *(measure.alias(name) for name, measure in measures.items()),
     )
     return (
         series.where("size(weeks) > 0")
@@ -62,6 +64,32 @@ def unpromoted_baselines(promo: DataFrame, deviations: int = 3) -> DataFrame:
             "bigint(size(weeks) - size(kept)) AS weeks_removed",
             "promo_weeks",
             "promo_units",
+            *measures,
         )
         .selectExpr("*", "baseline_units * promo_weeks AS expected_units")
     )
+
+
+def promotion_returns(promo: DataFrame) -> DataFrame:
+    """What each series' promotions gave away, and what they earned over not promoting.
+
+    ``markdown_dollars`` is the promoted units at the regular price less what they sold for.
+    ``incremental_dollars`` is what they sold for less the baseline units at the regular price.
+    """
+    promoted, regular_price = F.col("is_promo_week"), F.col("max_price_14w")
+    series = unpromoted_baselines(
+        promo,
+        promo_dollars=total("dollar_sales", promoted),
+        at_regular_price=total(regular_price * F.col("unit_sales"), promoted),
+        regular_prices=total(regular_price, promoted),
+    )
+    markdown = F.col("at_regular_price") - F.col("promo_dollars")
+    gain = F.col("promo_dollars") - F.col("baseline_units") * F.col("regular_prices")
+    return series.where("promo_weeks > 0").select(
+        *SERIES,
+        "promo_weeks",
+        markdown.cast("double").alias("markdown_dollars"),
+        (F.col("promo_units") - F.col("expected_units")).alias("incremental_units"),
+        gain.alias("incremental_dollars"),
+        safe_divide(gain, markdown).alias("return_on_markdown"),
+    )

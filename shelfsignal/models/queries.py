@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.feeds import LCL
-from shelfsignal.models.baseline import unpromoted_baselines
+from shelfsignal.models.baseline import promotion_returns, unpromoted_baselines
 from shelfsignal.models.cannibalization import lift_sources
 from shelfsignal.models.categories import propose_categories
 from shelfsignal.models.demand import backtest_forecast, price_elasticities, weekly_demand
@@ -25,6 +25,11 @@ def baseline_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpromoted_baselines(Marts.open(spark, data_dir).promo)
 
 
+def promo_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra sales that each series' promotions earned per dollar of price cut."""
+    return promotion_returns(Marts.open(spark, data_dir).promo)
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each product's units respond to its price."""
     return price_elasticities(Marts.open(spark, data_dir).promo)

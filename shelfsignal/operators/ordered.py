@@ -50,7 +50,7 @@ def with_neighbour(
 
 def _quantile_slice(rows: DataFrame, column: str) -> Column:
     is_date = dict(rows.dtypes)[column] in ("date", "timestamp_ntz")
-    number = (F.col(column).cast("timestamp") if is_date else F.col(column)).cast("double")
+    number = (F.unix_date(F.col(column).cast("date")) if is_date else F.col(column)).cast("double")
     shares = [index / _QUANTILE_SLICES for index in range(1, _QUANTILE_SLICES)]
     edges = sorted(set(rows.select(number.alias("number")).approxQuantile("number", shares, 0.001)))
     return F.size(F.filter(F.lit(edges).cast("array<double>"), lambda edge: edge < number))

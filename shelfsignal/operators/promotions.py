@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfsignal.functions.dates import weeks_window
 from shelfsignal.functions.text import sql_text
 from shelfsignal.operators.joins import broadcast_if_small
+from shelfsignal.operators.stores import join_stores
 
 SERIES = ("retail_group", "banner", "upc_no")
 PROMO_KEY = (*SERIES, "week_end_date")
@@ -72,13 +73,8 @@ def locate_sales(sales: DataFrame, stores: DataFrame, weeks: DataFrame) -> DataF
     Sales of unknown stores or outside the business weeks vanish, and a store that is listed twice
     counts twice. The quality checks report both.
     """
-    banners = stores.selectExpr("unique_store_id", "retail_group", "banner")
-    indexes = weeks.selectExpr("week_end_date", "week_index")
-    return (
-        sales.drop("retail_group")
-        .join(broadcast_if_small(banners), "unique_store_id")
-        .join(broadcast_if_small(indexes), "week_end_date")
-    )
+    indexes = broadcast_if_small(weeks.selectExpr("week_end_date", "week_index"))
+    return join_stores(sales, stores, "retail_group", "banner").join(indexes, "week_end_date")
 
 
 def weekly_totals(

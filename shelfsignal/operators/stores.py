@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsignal.feeds import LISTED_FEEDS, Feed, StoreList
 from shelfsignal.functions.text import sql_text
+from shelfsignal.operators.joins import broadcast_if_small
 from shelfsignal.operators.reshape import stack
 
 STORE_COLUMNS = ("store_name", "store_id", "banner", "province", "retail_group", "unique_store_id")
@@ -120,3 +121,19 @@ def classify_channel(stores: DataFrame, discount_banners: DataFrame) -> DataFram
         .withColumn("channel", channel)
         .drop("discount_banner")
     )
+
+
+def join_stores(sales: DataFrame, stores: DataFrame, *columns: str) -> DataFrame:
+    """Add store columns to sales that are about to be summed. Unknown stores vanish.
+
+    A store that is listed twice counts twice, as in a plain join. Its amounts are multiplied in
+    place of its rows, so that repeats of a busy store cannot blow up the sales.
+    """
+    listed = stores.groupBy("unique_store_id", *columns).agg(F.count("*").alias("listings"))
+    repeated_dollars = "CAST(dollar_sales * listings AS DECIMAL(18, 4))"
+    amounts = {
+        "dollar_sales": F.expr(f"if(listings = 1, dollar_sales, {repeated_dollars})"),
+        "unit_sales": F.expr("unit_sales * listings"),
+    }
+    joined = sales.drop(*columns).join(broadcast_if_small(listed), "unique_store_id")
+    return joined.withColumns(amounts).drop("listings")

@@ -10,7 +10,7 @@ from shelfsignal.functions.keys import pipe_key
 from shelfsignal.operators.joins import broadcast_if_small
 from shelfsignal.operators.reshape import histogram
 from shelfsignal.operators.spatial import pairs_within
-from shelfsignal.operators.stores import CONVENTIONAL, DISCOUNT
+from shelfsignal.operators.stores import CONVENTIONAL, DISCOUNT, join_stores
 from shelfsignal.storage.scratch import materialize
 
 _DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -48,8 +48,7 @@ def channel_prices(sales: DataFrame, stores: DataFrame) -> DataFrame:
     units = {name: total("unit_sales", where) for name, where in channels.items()}
     dollars = {name: total("dollar_sales", where) for name, where in channels.items()}
     return (
-        _real_sales(sales)
-        .join(broadcast_if_small(stores.select("unique_store_id", "channel")), "unique_store_id")
+        join_stores(_real_sales(sales), stores, "channel")
         .groupBy("upc_no", _sales_year())
         .agg(
             *(units[name].alias(f"{name}_units") for name in channels),

@@ -68,7 +68,8 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Warehouse:
         """The warehouse in a folder, or a new one in scratch space that ends with the session."""
-        return cls((SharedPath(spark, folder) if folder else scratch_folder(spark)).absolute())
+        root = scratch_folder(spark) if folder is None else SharedPath(spark, folder)
+        return cls(root.absolute())
 
     @property
     def spark(self) -> SparkSession:

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -111,3 +112,12 @@ def test_the_command_line_goes_from_files_to_a_report(spark, tmp_path, capsys):
 
     main(["list"])
     assert "promo_mart: Publish promotion weeks" in capsys.readouterr().out
+
+
+def test_the_command_line_dates_queries_at_the_given_or_current_time(spark, tmp_path):
+    data_dir = write_raw_tables(tmp_path / "history", [sale(0, 5, loaded_at=datetime.now(UTC))])
+    for status, options in [("pass", []), ("error", ["--now", "2999-01-01T00:00Z"])]:
+        output = str(tmp_path / status)
+        main(["query", "check_source_freshness", data_dir, "--output", output, *options])
+        source = spark.read.parquet(output).where("source_name = 'raw_lcl_sales'").first()
+        assert source.status == status and source.age_hours >= 0

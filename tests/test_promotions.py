@@ -7,7 +7,9 @@ import pytest
 
 from shelfsignal.feeds import FCL, LCL, PFG
 from shelfsignal.operators.promotions import STANDARD_RULE, PromoRule, flag_promotions
+from shelfsignal.operators.stores import join_stores
 from shelfsignal.plans.marts import Marts
+from shelfsignal.plans.queries import promo_mart
 from tests.awkward_tables import WEEKS
 from tests.helpers import bag, frame, money, ordered, sale, write_raw_tables
 
@@ -91,8 +93,18 @@ def test_weekly_rows(spark, tmp_path):
     )
 
 
+def test_repeated_listings_multiply_amounts_but_not_rows(spark):
+    schema = "unique_store_id STRING, dollar_sales DECIMAL(16, 4), unit_sales BIGINT"
+    sales = frame(spark, schema, [("a", money("1.0025"), 2), ("a", None, None), ("b", None, 1)])
+    listings = [("a", None)] * 300 + [("a", "x")]
+    stores = frame(spark, "unique_store_id STRING, banner STRING", listings)
+    assert bag(join_stores(sales, stores, "banner").drop("unique_store_id")) == Counter(
+        [(money("300.75"), 600, None), (money("1.0025"), 2, "x"), (None,) * 3, (None, None, "x")]
+    )
+
+
 @pytest.mark.parametrize("feed", [LCL, FCL], ids=lambda feed: feed.code)
-def test_one_retailer_alone_gets_the_same_rows(spark, awkward_dir, feed):
-    together = Marts.derive(spark, awkward_dir).promo
-    alone = Marts.derive(spark, awkward_dir, [feed]).promo
+def test_one_retailer_alone_gets_the_same_rows(spark, warehouse, awkward_dir, feed):
+    together = promo_mart(spark, awkward_dir, warehouse.root.uri)
+    alone = promo_mart(spark, awkward_dir, warehouse.root.uri, feed.code)
     assert bag(alone) == bag(together.where(together.retail_group == feed.retail_group))
