@@ -25,7 +25,7 @@ from shelfsignal.llm.arrays import (
 )
 from shelfsignal.llm.fitting import minimize, sigmoid
 from shelfsignal.llm.records import Batches
-from shelfsignal.llm.tables import texts_of
+from shelfsignal.llm.tables import bounded_sample, texts_of
 from shelfsignal.llm.words import VERBATIM, Words, plain_words, split_words
 
 _FEATURE_BITS = 20
@@ -103,7 +103,7 @@ def fit_ordinal_model(
     # ones, by which the sample could be learnt by heart.
     texts_with = np.bincount(features, minlength=_FEATURES)
     lean = np.bincount(features, np.repeat(ranks - ranks.mean(), counts), _FEATURES)
-    scales = (np.abs(lean) / (texts_with + _PRIOR_TEXTS)).astype(np.float32)
+    scales = ((np.abs(lean) / (texts_with + _PRIOR_TEXTS)) ** POWER).astype(np.float32)
     is_used = texts_with > 1
     columns = (np.cumsum(is_used, dtype=np.int32) * is_used)[features]
     values = values * (scales * is_used)[features]
@@ -125,14 +125,13 @@ def grade_documents(
     nulls and keeps everything. Rows without an id are left out, a repeated id counts once, other
     columns are ignored, and an empty table gives an empty result.
     """
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)
+    grades = model.grades
 
     def grade(batches: Batches) -> Iterator[pa.RecordBatch]:
-        grades = shared_model.value.grades
         for batch in pieces(batches):
             expected = tail = pa.nulls(len(batch), pa.float64())
             if len(grades):
-                chances = shared_model.value.probabilities(batch["text"])
+                chances = model.probabilities(batch["text"])
                 expected, tail = chances @ grades, (chances @ (grades >= min_grade)).clip(0, 1)
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "expected_grade": expected, "tail_probability": tail}
@@ -161,16 +160,8 @@ def _training_sample(
         .groupBy("doc_id")
         .agg(F.min("grade").alias("grade"))
     )
-    drawn = (
-        texts.select("doc_id", F.octet_length("text").alias("bytes"))
-        .join(grades, "doc_id")
-        .where(F.col("bytes") <= max_bytes)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-        .toArrow()
-    )
-    drawn = drawn.filter(drawn["bytes"].to_numpy().cumsum() <= max_bytes).drop_columns("bytes")
-    sample = F.broadcast(docs.sparkSession.createDataFrame(drawn))
+    rated = texts.select("doc_id", F.octet_length("text").alias("bytes")).join(grades, "doc_id")
+    sample = bounded_sample(rated, "doc_id", max_rows, max_bytes)
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

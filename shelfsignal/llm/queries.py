@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsignal.llm import mixing, quality
+from shelfsignal.llm import mixing, pii, quality, warc
+from shelfsignal.llm.decontamination import contamination
 from shelfsignal.llm.embedding_dedup import near_duplicate_vectors
 from shelfsignal.llm.jaccard_join import similar_documents
+from shelfsignal.llm.license_templates import COMMON_NAMES, TEMPLATES
+from shelfsignal.llm.licenses import scan_licenses
 from shelfsignal.llm.line_dedup import remove_repeated_lines
+from shelfsignal.llm.pii_candidates import KINDS
 from shelfsignal.llm.substring_dedup import remove_repeats
+from shelfsignal.llm.tables import stored
+from shelfsignal.storage.scratch import scratch_folder
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
@@ -69,3 +75,63 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade and its chance of being clean, learnt from the labels."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return graded_by_labels(docs, labels)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document leaks, verbatim or reworded."""
+    return contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names the MIT, Apache or GPL license, and all licenses that it points to."""
+    common = [TEMPLATES.index(name) for name in COMMON_NAMES]
+    scan = scan_licenses(read_table(spark, data_dir, "documents"))
+    scan = scan.withColumn("base", F.filter("matches", lambda match: match.template.isin(common)))
+    return scan.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "coalesce(array_max(matches.score), 0D) AS score",
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and follow each revisit to its payload."""
+    folder = scratch_folder(spark).uri
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder).withColumn("bytes", F.length("payload"))
+    records = stored(records.drop("payload", "url"))
+    responses = records.where("record_type = 'response'")
+    targets = responses.selectExpr("record_id AS refers_to", "page_id AS response", "bytes")
+    revisits = records.where("record_type = 'revisit'").drop("bytes").join(targets, "refers_to")
+    return revisits.unionByName(responses, allowMissingColumns=True).selectExpr(
+        "page_id",
+        "bigint(bytes) AS payload_bytes",
+        "payload_digest",
+        "record_type",
+        "response AS refers_to",
+    )
+
+
+def pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain personal data, counted and digested, and all spans to redact."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.default_span_model(spark))
+    found = found.withColumn("base", F.filter("spans", lambda span: span.is_certain))
+    counts = [
+        f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    digest = f"sha2({_listed('base')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{_listed('spans')} AS spans")
+
+
+def _listed(spans: str) -> str:
+    """SQL for spans as ``kind:start:end``, by kind and then by start, with commas between."""
+    rank = f"array_position(array{KINDS}, span.kind)"
+    ranked = f"struct({rank}, span.start, concat_ws(':', span.kind, span.start, span.end) AS name)"
+    return f"array_join(sort_array(transform({spans}, span -> {ranked})).name, ',')"

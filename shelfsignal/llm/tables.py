@@ -48,3 +48,11 @@ def stored(rows: DataFrame) -> DataFrame:
 def total(rows: DataFrame, expression: str) -> int:
     """The sum of an integer expression over all rows; 0 if there are none."""
     return rows.selectExpr(f"coalesce(sum({expression}), 0)").first()[0]
+
+
+def bounded_sample(rows: DataFrame, key: str, max_rows: int, max_bytes: int) -> DataFrame:
+    """A repeatable random choice of rows, ready to broadcast, with at most so many ``bytes``."""
+    drawn = rows.where(F.col("bytes") <= max_bytes).orderBy(F.xxhash64(key)).limit(max_rows)
+    drawn = drawn.toArrow()
+    drawn = drawn.filter(drawn["bytes"].to_numpy().cumsum() <= max_bytes)
+    return F.broadcast(rows.sparkSession.createDataFrame(drawn).drop("bytes"))
