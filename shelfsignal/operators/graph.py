@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsignal.functions.text import ascii_upper, empty_to_null
 from shelfsignal.operators.joins import broadcast_if_small
-from shelfsignal.storage.scratch import materialize
+from shelfsignal.storage.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.where("node <> root").distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        for step in (_large_star, _small_star):
+            previous, links = links, materialize(step(links))
+            discard(previous)
     return links
 
 

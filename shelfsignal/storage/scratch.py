@@ -6,9 +6,10 @@ Everything lies in one folder per application, which this module makes under
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from shelfsignal.storage.paths import SharedPath
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_written_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +61,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size.
     """
-    path = scratch_folder(rows.sparkSession).uri
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a computation returns, and free the scratch data of its steps."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _write(compute(), folder)
+
+
+def discard(rows: DataFrame) -> None:
+    """Free the files behind a result of ``materialize``. Any other DataFrame is left alone."""
+    if folder := _written_folders.pop(rows, None):
+        folder.file_system.delete(folder.hadoop_path, True)
+
+
+def _write(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.parquet(folder.uri)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    _written_folders[written] = folder
+    return written
