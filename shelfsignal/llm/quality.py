@@ -30,8 +30,10 @@ from shelfsignal.llm.words import VERBATIM, Words, plain_words, split_words
 
 _FEATURE_BITS = 20
 _FEATURES = 2**_FEATURE_BITS
+_STEM_BYTES = (5, 7)
 _LONGEST_SHAPE = 12
 _PRIOR_TEXTS = 20
+_COMMON_FEATURE_SCALE = 0.1
 
 
 def _character_class(code: int) -> int:
@@ -63,20 +65,24 @@ class OrdinalModel:
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse unit vectors: how many features each text has, and all their numbers and values.
 
-    The features are the plain words, for what is said, and the shapes of the words as they are
-    written, for how. A value is the root of the feature's share of the text.
+    The features are the plain words and their stems, for what is said, and the shapes of the words
+    as they are written, for how. A value is the root of the feature's share of the text.
     """
     plain, written = plain_words(texts), split_words(texts, VERBATIM)
+    kinds = [(plain, plain.hashes()), (written, _shapes(written))]
+    for length in _STEM_BYTES:
+        stems = plain._replace(ends=np.minimum(plain.ends, plain.starts + length))
+        kinds.append((stems, mix(stems.hashes() + length)))
     cells = np.concatenate(
         [
             owners_of(words.counts) << _FEATURE_BITS | (hashes.view(np.int64) & (_FEATURES - 1))
-            for words, hashes in ((plain, plain.hashes()), (written, _shapes(written)))
+            for words, hashes in kinds
         ]
     )
     cells.sort()
     starts, repeats = runs(cells)
     rows, features = cells[starts] >> _FEATURE_BITS, cells[starts] & (_FEATURES - 1)
-    values = np.sqrt(repeats / (plain.counts + written.counts)[rows], dtype=np.float32)
+    values = np.sqrt(repeats / sum(words.counts for words, _ in kinds)[rows], dtype=np.float32)
     return np.bincount(rows, minlength=len(texts)), features.astype(np.int32), values
 
 
@@ -85,7 +91,7 @@ def fit_ordinal_model(
     ratings: DataFrame,
     max_rows: int = 20_000,
     max_bytes: int = 2**25,
-    penalty: float = 1e-3,
+    penalty: float = 1e-4,
 ) -> OrdinalModel:
     """Fit the model to ``ratings`` (``doc_id``, numeric ``grade``) of some of the documents.
 
@@ -99,14 +105,10 @@ def fit_ordinal_model(
     if len(levels) < 2:
         return OrdinalModel(levels, np.empty(0), weights)
 
-    # Scaling a feature by how much it says alone lets a few telling words outweigh the many rare
-    # ones, by which the sample could be learnt by heart.
-    texts_with = np.bincount(features, minlength=_FEATURES)
-    lean = np.bincount(features, np.repeat(ranks - ranks.mean(), counts), _FEATURES)
-    scales = ((np.abs(lean) / (texts_with + _PRIOR_TEXTS)) ** POWER).astype(np.float32)
-    is_used = texts_with > 1
+    scales = _feature_scales(counts, features, ranks)
+    is_used = scales > 0
     columns = (np.cumsum(is_used, dtype=np.int32) * is_used)[features]
-    values = values * (scales * is_used)[features]
+    values = values * scales[features]
 
     cuts = len(levels) - 1
     loss = _cumulative_link_loss(counts, columns, values, ranks, cuts, penalty)
@@ -121,16 +123,16 @@ def grade_documents(
     """Per ``doc_id``: ``expected_grade``, ``tail_probability`` of at least ``min_grade``, ``kept``.
 
     A document is kept if that probability is at least ``min_probability``. A null or wordless text
-    has the lowest grade, and texts of any length are scored whole. A model without grades gives
-    nulls and keeps everything. Rows without an id are left out, a repeated id counts once, other
-    columns are ignored, and an empty table gives an empty result.
+    has the lowest grade, and texts of any length are scored whole. A model with fewer than two
+    grades gives nulls and keeps everything. Rows without an id are left out, a repeated id counts
+    once, other columns are ignored, and an empty table gives an empty result.
     """
     grades = model.grades
 
     def grade(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             expected = tail = pa.nulls(len(batch), pa.float64())
-            if len(grades):
+            if len(grades) > 1:
                 chances = model.probabilities(batch["text"])
                 expected, tail = chances @ grades, (chances @ (grades >= min_grade)).clip(0, 1)
             yield pa.record_batch(
@@ -143,7 +145,7 @@ def grade_documents(
 
 
 def _shapes(words: Words) -> np.ndarray:
-    """A hash of each word's kind of first and last character and length, or of its being an echo."""
+    """A hash of each word's length and kinds of outer characters, or of its being an echo."""
     first, last = _CLASSES[words.data[words.starts]], _CLASSES[words.data[words.ends - 1]]
     shapes = first << 16 | last << 8 | np.minimum(words.ends - words.starts, _LONGEST_SHAPE)
     return mix(shapes * run_heads(words.hashes(), owners_of(words.counts)))
@@ -177,6 +179,21 @@ def _training_sample(
     return counts, features, values, rows["grade"].to_numpy()
 
 
+def _feature_scales(counts: np.ndarray, features: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """How far each feature's texts lean from the usual grade, beyond one standard error.
+
+    Scaled by this, a few telling words outweigh the many rare ones by which the sample could be
+    learnt by heart. Common features always keep some say, and those of a single text have none.
+    """
+    texts_with = np.bincount(features, minlength=_FEATURES)
+    deviations = ranks - np.average(ranks, weights=counts)
+    error = np.sqrt(np.average(deviations**2, weights=counts) * texts_with)
+    lean = np.abs(np.bincount(features, deviations.repeat(counts), _FEATURES))
+    scales = np.maximum(lean - error, 0) / (texts_with + _PRIOR_TEXTS)
+    scales += _COMMON_FEATURE_SCALE * texts_with / len(ranks)
+    return (scales * (texts_with > 1)).astype(np.float32)
+
+
 def _ordered(free: np.ndarray) -> np.ndarray:
     """Rising thresholds from free numbers: the first, then steps that are always positive."""
     return np.cumsum(np.append(free[0], np.logaddexp(0, free[1:])))
@@ -204,7 +221,7 @@ def _cumulative_link_loss(
         by_bound = np.bincount(ranks, lower, cuts + 2) - np.bincount(ranks + 1, upper, cuts + 2)
         by_free = np.cumsum(by_bound[-2:0:-1])[::-1] * np.append(1, sigmoid(free[1:]))
         by_weight = (penalty * weights).astype(np.float32)
-        np.add.at(by_weight, columns, np.repeat((upper - lower).astype(np.float32), counts) * values)
+        np.add.at(by_weight, columns, (upper - lower).astype(np.float32).repeat(counts) * values)
         value = penalty / 2 * weights @ weights - np.log(chances).sum()
         return value, np.concatenate((by_free, by_weight))
 

@@ -23,15 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grade documents as junk, fluent but toxic, or clean, and keep the clean ones.
+def model_from_labels(docs: DataFrame, labels: DataFrame) -> quality.OrdinalModel:
+    """A model that grades documents as junk, fluent but toxic, or clean.
 
     The grades are learnt from the 0/1 ``quality`` and ``toxic`` of the labels that settle one.
     """
     fluent = f"CASE toxic WHEN 1 THEN {TOXIC} WHEN 0 THEN {CLEAN} END"
     grade = f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN {fluent} END AS grade"
-    model = quality.fit_ordinal_model(docs, labels.selectExpr("doc_id", grade))
-    return quality.grade_documents(docs, model, min_grade=CLEAN)
+    return quality.fit_ordinal_model(docs, labels.selectExpr("doc_id", grade))
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
@@ -74,16 +73,17 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade and its chance of being clean, learnt from the labels."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return graded_by_labels(docs, labels)
+    return quality.grade_documents(docs, model_from_labels(docs, labels), min_grade=CLEAN)
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document leaks, verbatim or reworded."""
-    return contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document names the MIT, Apache or GPL license, and all licenses that it points to."""
+    """Where each document names the MIT, Apache or GPL license, and all licenses it points to."""
     common = [TEMPLATES.index(name) for name in COMMON_NAMES]
     scan = scan_licenses(read_table(spark, data_dir, "documents"))
     scan = scan.withColumn("base", F.filter("matches", lambda match: match.template.isin(common)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsignal.llm.quality import fit_ordinal_model, grade_documents
-from shelfsignal.llm.queries import graded_by_labels, read_table
+from shelfsignal.llm.queries import CLEAN, model_from_labels, read_table
 from tests.llm.corpora import by_id, corpus, prose, untidy
 
 RATINGS = "doc_id long, grade int"
@@ -19,14 +19,16 @@ def rated_texts(count):
     """Made-up texts that have the more spam in them the lower their grade is."""
     rng = random.Random(3)
     grades = {at: rng.choice((1, 2, 4, 5)) for at in range(count)}
-    return grades, {at: " ".join(prose(rng, 60) + ["spam"] * (5 - g) ** 2) for at, g in grades.items()}
+    texts = {at: " ".join(prose(rng, 60) + ["spam"] * (5 - g) ** 2) for at, g in grades.items()}
+    return grades, texts
 
 
 def test_held_out_labels_are_predicted(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
-    rows = graded_by_labels(docs, labels.where(~is_held_out)).join(labels.where(is_held_out), "doc_id")
+    model = model_from_labels(docs, labels.where(~is_held_out))
+    rows = grade_documents(docs, model, CLEAN).join(labels.where(is_held_out), "doc_id")
     kinds = rows.groupBy(F.expr("if(quality = 0, 'junk', if(toxic = 1, 'toxic', 'clean'))"))
     kept = dict(kinds.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept["clean"] >= 0.99 and kept["junk"] <= 0.01 and kept["toxic"] <= 0.1, kept
