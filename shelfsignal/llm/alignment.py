@@ -3,7 +3,9 @@
 from collections.abc import Hashable, Sequence
 
 
-def common_subsequence(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> list[tuple[int, int]]:
+def common_subsequence(
+    pattern: Sequence[Hashable], text: Sequence[Hashable]
+) -> list[tuple[int, int]]:
     """The positions in ``pattern`` and in ``text`` of a longest common subsequence.
 
     A row of the usual table is held as the bits of one integer, as in Hyyrö, "Bit-Parallel

@@ -74,7 +74,9 @@ def _literal(table: np.ndarray) -> str:
     return f"from_json('{table.tolist()}', 'array<array<{kind}>>')"
 
 
-def _descend(rows: np.ndarray, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def _descend(
+    rows: np.ndarray, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
     return 2 * nodes + (rows[np.arange(len(rows)), features[nodes]] > cuts[nodes])
 
 

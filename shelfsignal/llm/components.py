@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsignal.llm.records import GROUP_RECORDS, group_count
 from shelfsignal.llm.tables import stored
+from shelfsignal.storage.scratch import discard
 
 LINK_SCHEMA = "id long, root long"
 
@@ -44,11 +45,14 @@ def components(links: DataFrame, task_links: int = GROUP_RECORDS) -> DataFrame:
         part = F.pmod(F.xxhash64("id"), F.lit(group_count(links.count(), task_links)))
         parts = links.withColumn("part", part).groupBy("part")
         forest = stored(parts.applyInArrow(_unite_part, LINK_SCHEMA))
+        discard(links)
         if _is_settled(forest):
             return forest
-        above = forest.groupBy("id").agg(F.min("root")).toDF("root", "above")
-        jumped = forest.join(stored(above), "root", "left")
+        above = stored(forest.groupBy("id").agg(F.min("root")).toDF("root", "above"))
+        jumped = forest.join(above, "root", "left")
         links = stored(jumped.select("id", F.coalesce("above", "root").alias("root")).distinct())
+        discard(forest)
+        discard(above)
 
 
 def _unite_part(links: pa.Table) -> pa.Table:

@@ -26,7 +26,7 @@ from shelfsignal.llm.latent_space import (
     terms_of,
 )
 from shelfsignal.llm.records import Batches
-from shelfsignal.llm.tables import one_row_per_id, stored, texts_of, total
+from shelfsignal.llm.tables import one_row_per_id, stored, texts_of, total, with_own_scratch
 
 _LEAK = pa.schema(
     {
@@ -69,7 +69,10 @@ class LeakSearch:
     closing_words: int = 4
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+@with_own_scratch
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """The best match of each item (``item_id``, ``text``, optional ``answer``) that a text leaks.
 
     Returns ``doc_id``, ``item_id``, the ``start`` and exclusive ``end`` in words, ``cosine``,
@@ -85,7 +88,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     sample = stored(texts.where(is_drawn).select("text").hint("rebalance"))
 
     leaks = [docs.sparkSession.createDataFrame(_LEAK.empty_table())]
-    blocks = math.ceil(total(items, "octet_length(concat_ws('', text, answer))") / search.block_bytes)
+    item_bytes = total(items, "octet_length(concat_ws('', text, answer))")
+    blocks = math.ceil(item_bytes / search.block_bytes)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
         index = _ItemIndex(own.sort_by("item_id"), idf, sample, share * passages, search)
@@ -96,7 +100,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 def contamination(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Per ``doc_id``: ``contaminated``, the sorted ``item_ids`` it leaks and their best ``overlap``.
+    """Per ``doc_id``: ``contaminated``, the sorted ``item_ids`` it leaks, their best ``overlap``.
 
     A null or wordless text is clean, and texts and items of any length are searched whole. Items
     that are null or shorter than ``min_words`` match nothing; equal items are all reported. Rows
@@ -124,7 +128,12 @@ class _ItemIndex:
     """
 
     def __init__(
-        self, items: pa.Table, idf: np.ndarray, sample: DataFrame, sampled: float, search: LeakSearch
+        self,
+        items: pa.Table,
+        idf: np.ndarray,
+        sample: DataFrame,
+        sampled: float,
+        search: LeakSearch,
     ) -> None:
         self.search, self.item_ids = search, items["item_id"].to_pylist()
         self.passages = Passages(items["text"].combine_chunks())

@@ -26,7 +26,7 @@ from shelfsignal.llm.arrays import (
 )
 from shelfsignal.llm.components import components, unite
 from shelfsignal.llm.records import Batches, keyed_records, neighbourhoods, shared_keys
-from shelfsignal.llm.tables import one_row_per_id, stored
+from shelfsignal.llm.tables import one_row_per_id, stored, with_own_scratch
 from shelfsignal.llm.tiles import compare_tiles, covering_tiles, load_of
 
 _WIDTH_IN_RADII = 4
@@ -68,6 +68,7 @@ class StableHash:
             yield rows, mix((cells.reshape(-1, *shape) * weights).sum(axis=2) + salts)
 
 
+@with_own_scratch
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.95,

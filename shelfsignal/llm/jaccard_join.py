@@ -35,12 +35,13 @@ from shelfsignal.llm.records import (
     shared_keys,
 )
 from shelfsignal.llm.signature_tree import build_tree, candidate_pairs, least_overlap
-from shelfsignal.llm.tables import stored, texts_of, total
+from shelfsignal.llm.tables import stored, texts_of, total, with_own_scratch
 from shelfsignal.llm.tiles import linked_components, load_of
 from shelfsignal.llm.words import LOWER_CASE, SpanHashes, split_words
 from shelfsignal.operators.joins import broadcast_if_small
 
 
+@with_own_scratch
 def similar_documents(
     docs: DataFrame, shingle_words: int = 5, min_jaccard: float = 0.8, block_shingles: int = 2**19
 ) -> DataFrame:
@@ -128,8 +129,8 @@ def _equal_sets(texts: DataFrame, length: int) -> DataFrame:
 def _rare_shingle_groups(shared: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Groups of documents such that every similar pair is together in one of them.
 
-    A partner has at least ``needed`` of a document's shingles, and so one outside its ``needed - 1``
-    most frequent. Boilerplate thus forms no group, and most documents are in none.
+    A partner has at least ``needed`` of a document's shingles, and so one outside its
+    ``needed - 1`` most frequent. Boilerplate thus forms no group, and most documents are in none.
     """
     top, bottom = threshold.as_integer_ratio()
     needs = sets.selectExpr("id AS member", f"(size * {top} + {bottom - 1}) DIV {bottom} AS needed")

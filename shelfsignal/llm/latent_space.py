@@ -1,7 +1,7 @@
 """TF-IDF passages, and a latent space for them from a distributed randomised SVD.
 
 The decomposition is the subspace iteration of Halko et al., "Finding Structure with Randomness"
-(2011). Tasks multiply their passages with a thin matrix, and only the summed products are collected.
+(2011). Tasks multiply their passages with a thin matrix, and only the sum is collected.
 """
 
 import math

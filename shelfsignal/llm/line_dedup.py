@@ -21,7 +21,7 @@ from shelfsignal.llm.records import (
     neighbourhoods,
     shared_keys,
 )
-from shelfsignal.llm.tables import one_row_per_id, stored
+from shelfsignal.llm.tables import one_row_per_id, stored, with_own_scratch
 from shelfsignal.llm.tiles import linked_components, load_of
 from shelfsignal.operators.joins import broadcast_if_small
 
@@ -78,7 +78,7 @@ class LineSimilarity:
         return spanning_links(*ids[np.concatenate(pairs, axis=1)])
 
     def _shingles(self, lines: pa.Array, multiplier: np.integer) -> tuple[np.ndarray, np.ndarray]:
-        """The lines' lengths, and a hash as wide as ``multiplier`` from each of their characters."""
+        """The lines' lengths, and a hash as wide as ``multiplier`` from each character on."""
         width = self.shingle_chars
         padded = [line.ljust(width, "\n") for line in lines.to_numpy(zero_copy_only=False)]
         points = np.frombuffer("".join([*padded, "\n" * width]).encode("utf-32-le"), np.uint32)
@@ -112,10 +112,11 @@ class LineSimilarity:
         return signatures.reshape(-1, _BINS)
 
 
+@with_own_scratch
 def repeated_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), block_bytes: int = 2**19
 ) -> DataFrame:
-    """The ``doc_id`` and ``line_no`` (from 0) of all lines but the first of each component.
+    """All lines but the first of each component, as ``removed`` numbers (from 0) per ``doc_id``.
 
     ``docs`` must have one row per id. Equal lines are recognised by 96 bits of hashes, and only
     the lines that share a band with a different line are shuffled with their text.
@@ -146,7 +147,8 @@ def repeated_lines(
         "struct(doc_id, line_no) AS place",
     )
     kept = classed.groupBy("class", "check").agg(F.min("place").alias("place")).select("place.*")
-    return classed.select("place.*").join(kept, ["doc_id", "line_no"], "left_anti")
+    removed = classed.select("place.*").join(kept, ["doc_id", "line_no"], "left_anti")
+    return removed.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"))
 
 
 def remove_repeated_lines(
@@ -164,7 +166,6 @@ def remove_repeated_lines(
     """
     docs = one_row_per_id(docs)
     removed = repeated_lines(docs, similarity, block_bytes)
-    removed = stored(removed.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed")))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
     text = F.expr(f"if(removed IS NULL, row.text, array_join({kept}, '\\n'))")
     rewritten = (

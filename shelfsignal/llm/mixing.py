@@ -105,7 +105,8 @@ def _with_sums_before(
     The rows are cut into even ranges, so one key may span many tasks. Sums run inside each range
     and start from the totals of the ranges before it.
     """
-    ranged = stored(rows.repartitionByRange(*keys, *order).withColumn("part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*keys, *order)
+    ranged = stored(ranged.withColumn("part", F.spark_partition_id()))
     earlier = Window.unboundedPreceding, -1
     parts = Window.partitionBy(*keys).orderBy("part").rowsBetween(*earlier)
     within = Window.partitionBy("part", *keys).orderBy(*order).rowsBetween(*earlier)

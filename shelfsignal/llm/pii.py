@@ -23,7 +23,7 @@ _THRESHOLDS = np.arange(1, 100) / 100
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Trees, the line that turns their margin into calibrated log-odds, and a threshold per kind."""
+    """Trees, the line from their margin to calibrated log-odds, and a threshold per kind."""
 
     trees: BoostedTrees
     slope: float
@@ -121,7 +121,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def _calibration(margins: np.ndarray, labels: np.ndarray) -> list[float]:
-    """Slope and intercept, fitted to targets that stop short of 0 and 1 so that both stay finite."""
+    """Slope and intercept. The targets stop short of 0 and 1, so that both stay finite."""
     positives, negatives = labels.sum(), (~labels).sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design = np.column_stack((margins, np.ones(len(margins))))

@@ -17,7 +17,7 @@ _CONTEXT_CHARS = 32
 
 
 def luhn_sum(digits: str) -> str:
-    """SQL for the Luhn sum of a string of digits, which a valid card number makes a multiple of 10."""
+    """SQL for the Luhn sum of a string of digits: a multiple of 10 for a valid card number."""
     counted = "int(if(at % 2 = 0, digit, translate(digit, '0123456789', '0246813579')))"
     terms = f"transform(split(reverse({digits}), ''), (digit, at) -> {counted})"
     return f"aggregate({terms}, 0, (total, term) -> total + term)"
@@ -57,7 +57,9 @@ _GENERATORS = (
         r"\d(?<!\d\d)\d*+(?:\.\d++){3}",
         "forall(split(value, '[.]'), part -> try_cast(part AS double) <= 255)",
     ),
-    _Generator("ip", "contains(text, ':')", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}\b"),
+    _Generator(
+        "ip", "contains(text, ':')", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}\b"
+    ),
     _Generator("card", "has_digit", r"\d(?:[ -]?\d){12,}+", _is_card(16)),
     _Generator(
         "card",
@@ -122,7 +124,7 @@ def candidate_spans(texts: DataFrame) -> DataFrame:
         matched.select("doc_id", F.posexplode(F.array(*cut_up)).alias("generator", "cut"))
         .where("cut IS NOT NULL")
         .selectExpr("doc_id", "generator", "cut.*", "slice(cut.gap, 2, size(cut.value)) AS next")
-        .selectExpr("doc_id", "generator", "posexplode(arrays_zip(value, gap, next)) AS (at, piece)")
+        .selectExpr("*", "posexplode(arrays_zip(value, gap, next)) AS (at, piece)")
         .where("piece.value IS NOT NULL")
         .selectExpr(
             *("doc_id", "generator", "at", "piece.value"),
@@ -139,13 +141,14 @@ def candidate_spans(texts: DataFrame) -> DataFrame:
             "digits": F.regexp_replace("value", r"\D+", ""),
         }
     )
+    features = [F.least(value.cast("int"), F.lit(MAX_FEATURE)) for value in _features()]
     return located.select(
         "doc_id",
         "kind",
         (F.col("end") - F.length("value")).alias("start"),
         "end",
         F.expr(f"CASE generator {certain} END").alias("is_certain"),
-        F.array(*(F.least(x.cast("int"), F.lit(MAX_FEATURE)) for x in _features())).alias("features"),
+        F.array(*features).alias("features"),
     )
 
 

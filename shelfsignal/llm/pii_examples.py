@@ -42,7 +42,8 @@ _CASES = (
     ("phone", ("+1 (^##) ^##-####", "+^# ^# #### ####", "(^##) ^##-####"), _PLAIN + _PHONE),
     ("phone", ("^##-^##-####", "^##.^##.####", "0## #### ####"), _PLAIN + _PHONE),
     ("phone", ("^#########", "0##########"), _PHONE),
-    (None, ("^#######", "^########", "^#########", "^## ### ###", "^#.###.###"), _PLAIN + _HARMLESS),
+    (None, ("^#######", "^########", "^#########"), _PLAIN + _HARMLESS),
+    (None, ("^## ### ###", "^#.###.###"), _PLAIN + _HARMLESS),
     (None, ("^##-^##-####", "^##-##-####", "!!##!!!!####!!!!", "4##############%"), _HARMLESS),
     ("ssn", ("###-##-####",), _PLAIN + _SSN),
     ("ssn", ("#########", "### ## ####"), _SSN),
@@ -61,7 +62,9 @@ def example_annotations(spark: SparkSession, count: int = 6000) -> DataFrame:
     ``kind`` is null where the value only looks like personal data.
     """
     cases = [
-        {"kind": kind, "form": form, "leads": leads} for kind, forms, leads in _CASES for form in forms
+        {"kind": kind, "form": form, "leads": leads}
+        for kind, forms, leads in _CASES
+        for form in forms
     ]
     cases = F.from_json(
         F.lit(json.dumps(cases)), "array<struct<kind string, form string, leads array<string>>>"
@@ -70,6 +73,7 @@ def example_annotations(spark: SparkSession, count: int = 6000) -> DataFrame:
     drawn = "substr(choices[c], int(pmod(xxhash64(id, at), length(choices[c]))) + 1, 1)"
     filled = f"array_join(transform(split(form, ''), (c, at) -> coalesce({drawn}, c)), '')"
     check_digit = f"""string(pmod(-{luhn_sum("translate(filled, '% -', '0')")}, 10))"""
+    value = f"if(endswith(filled, '%'), replace(filled, '%', {check_digit}), filled)"
     return (
         spark.range(count)
         .select("id", cases[F.col("id") % F.size(cases)].alias("case"), choices.alias("choices"))
@@ -81,7 +85,7 @@ def example_annotations(spark: SparkSession, count: int = 6000) -> DataFrame:
             f"array{_TAILS}[pmod(xxhash64(id, -1), {len(_TAILS)})] AS tail",
             f"{filled} AS filled",
         )
-        .withColumn("value", F.expr(f"if(endswith(filled, '%'), replace(filled, '%', {check_digit}), filled)"))
+        .withColumn("value", F.expr(value))
         .selectExpr(
             "doc_id",
             "concat(lead, value, tail) AS text",

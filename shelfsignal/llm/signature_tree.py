@@ -40,7 +40,7 @@ class Level(NamedTuple):
         )
 
     def most_overlap(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For pairs of nodes, a number of tokens that no two sets below them can exceed in common."""
+        """For pairs of nodes, the most tokens that two sets below them can have in common."""
         overlap = np.minimum(self.hidden[left], self.hidden[right])
         step = max(1, _WORDS_AT_ONCE // self.bitmaps.shape[1])
         for part in (slice(start, start + step) for start in range(0, len(left), step)):

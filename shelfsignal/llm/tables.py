@@ -1,12 +1,16 @@
 """What all corpus operators do with their input and their intermediate tables."""
 
+from collections.abc import Callable
+from functools import partial, wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.operators.joins import broadcast_if_small
-from shelfsignal.storage.scratch import materialize
+from shelfsignal.session import using_settings
+from shelfsignal.storage.scratch import materialize, materialize_result
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -36,13 +40,19 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with using_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def with_own_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result, and free all else that it has stored."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        with using_settings(rows.sparkSession, _STEP_SETTINGS):
+            return materialize_result(rows.sparkSession, partial(operator, rows, *args, **options))
+
+    return run
 
 
 def total(rows: DataFrame, expression: str) -> int:

@@ -32,7 +32,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 
 _FRAME_HEAD = "<II"
 _FRAME_HEAD_BYTES = struct.calcsize(_FRAME_HEAD)
-# Spark's text writer ends each value with a separator. This one is an empty frame that readers skip.
+# Spark's text writer ends each value with a separator. Ours is an empty frame that readers skip.
 _END_FRAME = struct.pack(_FRAME_HEAD, 0x184D2A50, 0).decode("ascii")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -77,7 +77,8 @@ def write_archives(
     digests = stored(
         pages.selectExpr("page_id", "length(payload) AS bytes", "unhex(sha2(payload, 256)) digest")
     )
-    entries = pages.join(broadcast_if_small(_revisits(digests, min_revisit_bytes)), "page_id", "left")
+    revisits = broadcast_if_small(_revisits(digests, min_revisit_bytes))
+    entries = pages.join(revisits, "page_id", "left")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     drawn = bounded_sample(digests.drop("digest"), "page_id", sample_bytes // 2**10, sample_bytes)
@@ -91,7 +92,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses and revisits of a folder's archives. A payload that fails its digest is an error.
+    """The responses and revisits in a folder. A payload that fails its digest is an error.
 
     Returns ``page_id``, ``record_id``, ``record_type``, ``url``, ``payload_digest`` (base32 SHA-1),
     and either the ``payload`` or, as ``refers_to``, the id of the record that has it.
@@ -120,7 +121,9 @@ def _record_id(date: str, page_id: int) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date}/{page_id}').urn}>"
 
 
-def _record(date: str, page_id: int, url: str | None, payload: bytes, response: int | None) -> bytes:
+def _record(
+    date: str, page_id: int, url: str | None, payload: bytes, response: int | None
+) -> bytes:
     fields = {
         "WARC-Type": "response" if response is None else "revisit",
         "WARC-Record-ID": _record_id(date, page_id),
@@ -154,7 +157,8 @@ def _train(records: list[bytes], size: int) -> bytes:
 def _pack(date: str, dictionary: bytes, limit: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(dict_data=trained, write_checksum=True)
-    opening = struct.pack(_FRAME_HEAD, DICTIONARY_MAGIC, len(dictionary)) + dictionary if trained else b""
+    head = struct.pack(_FRAME_HEAD, DICTIONARY_MAGIC, len(dictionary))
+    opening = head + dictionary if trained else b""
     frames = bytearray()
     for batch in pieces(batches, "payload"):
         for entry in batch.to_pylist():

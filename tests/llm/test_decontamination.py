@@ -21,7 +21,8 @@ ITEMS = "item_id long, text string"
 def test_the_common_subsequence_is_a_longest_one(pattern, text):
     table = np.zeros((len(pattern) + 1, len(text) + 1), int)
     for i, j in np.ndindex(len(pattern), len(text)):
-        table[i + 1, j + 1] = max(table[i, j] + (pattern[i] == text[j]), table[i, j + 1], table[i + 1, j])
+        diagonal = table[i, j] + (pattern[i] == text[j])
+        table[i + 1, j + 1] = max(diagonal, table[i, j + 1], table[i + 1, j])
     pairs = common_subsequence(pattern, text)
     assert len(pairs) == table[-1, -1] and all(pattern[i] == text[j] for i, j in pairs)
     assert (np.diff(pairs, axis=0) > 0).all()
@@ -57,7 +58,8 @@ def test_retrieval_finds_what_aligning_everything_finds(spark, search):
         (doc_id, item_id)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if len(set(item) & set(text)) > 5 and len(common_subsequence(item, text)) >= 0.75 * len(item)
+        if len(set(item) & set(text)) > 5
+        and len(common_subsequence(item, text)) >= 0.75 * len(item)
     }
     docs = corpus(spark, {at: ", ".join(text).title() for at, text in enumerate(texts)})
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
@@ -71,7 +73,8 @@ def test_a_loose_paraphrase_is_a_leak_only_beside_the_answer(spark):
     loose = " ".join(word if at % 9 < 5 else "so" for at, word in enumerate(question))
     texts = {1: f"{loose} It is forty-two.", 2: f"{loose} Nobody knows.", 3: "Forty-two"}
     texts |= {at: " ".join(prose(random.Random(at), 300)) for at in range(4, 200)}
-    benchmark = spark.createDataFrame([(7, " ".join(question), "Forty two")], f"{ITEMS}, answer string")
+    item = 7, " ".join(question), "Forty two"
+    benchmark = spark.createDataFrame([item], f"{ITEMS}, answer string")
     (leak,) = find_leaks(corpus(spark, texts), benchmark).collect()
     assert (leak.doc_id, leak.item_id, leak.start, leak.end, leak.has_answer) == (1, 7, 0, 30, True)
 
@@ -81,11 +84,14 @@ def test_odd_rows(spark):
     items = [(1, item), (3, item), (4, None), (5, ""), (6, "too short"), (None, long[:300])]
     texts = {0: None, 1: "", 2: "too short", 3: f"{long} {item}", 4: long}
     benchmark = untidy(spark.createDataFrame(items, ITEMS), "item_id")
-    result = by_id(contamination(untidy(corpus(spark, texts)), benchmark), "contaminated", "item_ids")
+    docs = untidy(corpus(spark, texts))
+    result = by_id(contamination(docs, benchmark), "contaminated", "item_ids")
     assert result == dict.fromkeys(texts, (False, [])) | {3: (True, [1, 3])}
 
 
-@pytest.mark.parametrize(("texts", "items"), [({}, [(1, "a b")]), ({1: "a"}, []), ({1: "a"}, [(1, "?")])])
+@pytest.mark.parametrize(
+    ("texts", "items"), [({}, [(1, "a b")]), ({1: "a"}, []), ({1: "a"}, [(1, "?")])]
+)
 def test_empty_tables(spark, texts, items):
     result = contamination(corpus(spark, texts), spark.createDataFrame(items, ITEMS))
     assert by_id(result, "contaminated") == dict.fromkeys(texts, (False,))

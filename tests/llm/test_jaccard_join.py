@@ -35,10 +35,13 @@ def brute_force(texts, length, percent):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     roots = least_reachable(sets, links)
-    return {at: (len(sets[at]), root, [*roots.values()].count(root) - 1) for at, root in roots.items()}
+    members = [*roots.values()].count
+    return {at: (len(sets[at]), root, members(root) - 1) for at, root in roots.items()}
 
 
-@pytest.mark.parametrize(("length", "percent", "block"), [(4, 85, 2**19), (4, 85, 900), (5, 80, 900)])
+@pytest.mark.parametrize(
+    ("length", "percent", "block"), [(4, 85, 2**19), (4, 85, 900), (5, 80, 900)]
+)
 def test_components_equal_brute_force(spark, length, percent, block):
     rng = random.Random(4)
     footer = prose(rng, 15)

@@ -42,7 +42,8 @@ def test_a_notice_survives_edits_but_not_shuffling(spark):
     reworded = notice[:10] + ["by", "anyone", "at", "all"] + notice[10:20] + notice[23:]
     chunks = [notice[at : at + 4] for at in range(0, len(notice), 4)]
     texts = {1: ["so"] * 5 + reworded, 2: notice * 2, 3: sum(chunks[::-1], []), 4: notice[:12]}
-    result = by_id(scan_licenses(corpus(spark, {at: " ".join(t) for at, t in texts.items()})), "matches")
+    docs = corpus(spark, {at: " ".join(words) for at, words in texts.items()})
+    result = by_id(scan_licenses(docs), "matches")
     found = {at: [match[1:] for match in matches] for at, (matches,) in result.items()}
     size = len(notice)
     assert found == {
@@ -55,7 +56,8 @@ def test_a_notice_survives_edits_but_not_shuffling(spark):
 
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(1), 100_000))
-    texts = {0: None, 1: "", 2: "MIT", 3: "License", 4: f"{long} MIT license", 6: "mit license " * 3000}
+    texts = {0: None, 1: "", 2: "MIT", 3: "License"}
+    texts |= {4: f"{long} MIT license", 6: "mit license " * 3000}
     result = by_id(scan_licenses(untidy(corpus(spark, texts))), "n_words", "matches")
     assert result == {at: brute_force(text) for at, text in texts.items()}
 

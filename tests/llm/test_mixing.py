@@ -23,7 +23,8 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
 
 def test_sources_without_a_weight_get_nothing_and_the_rest_stop_when_full(spark):
     sizes = spark.createDataFrame([(1, "a", 10), (2, "b", 90), (3, "c", 50)], SIZES)
-    weights = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "source string, weight double")
+    listed = [("a", 1.0), ("a", 2.0), ("b", None)]
+    weights = spark.createDataFrame(listed, "source string, weight double")
     targets = by_id(mixing.source_targets(sizes, weights), "target")
     assert targets == {"a": (20,), "b": (0,), "c": (0,)}
 

@@ -50,7 +50,8 @@ def model(spark):
 
 def test_certain_spans_equal_those_of_plain_patterns(spark, model):
     rng = random.Random(1)
-    parts = [*"a_@.-+ (😀\n", "b@c.d", "10.0.", "0255.", "256", "7", "4111 1111 1111 1111", "+1 555 0100"]
+    parts = [*"a_@.-+ (😀\n", "b@c.d", "10.0.", "0255.", "256", "7"]
+    parts += ["4111 1111 1111 1111", "+1 555 0100"]
     texts = {at: "".join(rng.choices(parts, k=25)) for at in range(1500)}
     result = by_id(pii.find_personal_data(corpus(spark, texts), model), "spans")
     for at, (spans,) in result.items():

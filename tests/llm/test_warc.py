@@ -34,7 +34,8 @@ def test_every_payload_comes_back_and_copies_revisit_the_last(spark, tmp_path):
 
 
 def test_a_dictionary_leads_and_each_record_is_a_frame_of_its_own(spark, tmp_path):
-    write_archives(spark.createDataFrame(made_up_pages(300), SCHEMA).coalesce(1), str(tmp_path / "a"))
+    table = spark.createDataFrame(made_up_pages(300), SCHEMA)
+    write_archives(table.coalesce(1), str(tmp_path / "a"))
     (archive,) = (path.read_bytes() for path in tmp_path.glob("a/*.warc.zst"))
     magic, size = struct.unpack_from("<II", archive)
     dictionary, rest = zstandard.ZstdCompressionDict(archive[8 : 8 + size]), archive[8 + size :]
@@ -52,8 +53,10 @@ def test_a_dictionary_leads_and_each_record_is_a_frame_of_its_own(spark, tmp_pat
 
 def test_odd_rows(spark, tmp_path):
     long, tricky = "é" * 3_000_000, "\r\n\r\nWARC/1.1\r\n\0"
-    pages = [(0, None, None), (1, "a b\r\nX: é", ""), (-3, "", tricky), (4, "u", long), (6, "u", long)]
-    write_archives(untidy(spark.createDataFrame(pages, SCHEMA), "page_id"), f"{tmp_path}/a", None, 1)
+    pages = [(0, None, None), (1, "a b\r\nX: é", ""), (-3, "", tricky)]
+    pages += [(4, "u", long), (6, "u", long)]
+    table = untidy(spark.createDataFrame(pages, SCHEMA), "page_id")
+    write_archives(table, f"{tmp_path}/a", min_revisit_bytes=1)
     assert by_id(read_archives(spark, f"{tmp_path}/a"), "url", "record_type", "payload") == {
         0: ("about:blank", "response", b""),
         1: ("a%20b%0D%0AX:%20%C3%A9", "response", b""),
@@ -72,7 +75,8 @@ def test_an_empty_table_gives_no_records_and_a_folder_is_never_overwritten(spark
 
 
 def test_a_payload_that_fails_its_digest_is_an_error(spark, tmp_path):
-    write_archives(spark.createDataFrame([(1, "u", "genuine")], SCHEMA).coalesce(1), f"{tmp_path}/a")
+    table = spark.createDataFrame([(1, "u", "genuine")], SCHEMA)
+    write_archives(table.coalesce(1), f"{tmp_path}/a")
     (archive,) = tmp_path.glob("a/*.warc.zst")
     # The record is corrupted on purpose.
     record = zstandard.decompress(archive.read_bytes()).replace(b"genuine", b"changed")
