@@ -10,7 +10,11 @@ from shelfsignal.operators.joins import broadcast_if_small
 from shelfsignal.session import using_settings
 from shelfsignal.storage.scratch import materialize, materialize_result
 
-_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# An Arrow batch is held outside the heap several times over, by the executor and by its worker.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
