@@ -1,7 +1,8 @@
 """Shuffling very many small records, and finding those that share a key.
 
 A record per word or per band would cost several times its size as a Spark row. Each task therefore
-sends the records that it has for a group as one binary value.
+sends the records that it has for a group as one binary value. The more groups there are, the fewer
+records a value holds, down to one row per record.
 """
 
 import math
@@ -9,15 +10,25 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfsignal.llm.arrays import gathered, mix, owners_of, run_heads, runs
+from shelfsignal.llm.arrays import (
+    gathered,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_heads,
+    runs,
+    slices,
+)
 from shelfsignal.llm.tables import stored
 from shelfsignal.operators.joins import broadcast_if_small
 
 Batches = Iterable[pa.RecordBatch]
 
-GROUP_RECORDS = 2**20
+GROUP_RECORDS = 2**19
 
 
 def group_count(records: int, group_records: int = GROUP_RECORDS) -> int:
@@ -43,19 +54,22 @@ def regroup(
         for routes, records in scatter(batches):
             tagged = np.sort((routes % groups << 32) | np.arange(len(routes), dtype=np.uint64))
             group, order = (tagged >> 32).view(np.int64), (tagged & 0xFFFFFFFF).view(np.int64)
-            cells = records.take(order).view(np.uint8).reshape(-1, layout.itemsize)
             starts, counts = runs(group)
-            # Byte by byte rather than record by record, which lets the shuffle compress ids.
-            values = [cells[at : at + n].T.tobytes() for at, n in zip(starts, counts, strict=True)]
-            yield pa.record_batch({"group": group[starts], "value": pa.array(values, pa.binary())})
+            starts, counts = starts[np.argsort(counts)], np.sort(counts)
+            data = records.take(order[ranges(starts, counts)]).view(np.uint8)
+            _transpose_values(data, counts, layout.itemsize, back=False)
+            bounds = offsets_of(counts * layout.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+            values = pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+            yield pa.record_batch({"group": group[starts], "value": values})
 
     def unpack(group: pa.Table) -> pa.Table:
-        planes = [
-            np.frombuffer(value.as_buffer(), np.uint8).reshape(layout.itemsize, -1).T
-            for value in group["value"]
-        ]
-        cells = np.empty((sum(map(len, planes)), layout.itemsize), np.uint8)
-        return gather(np.concatenate(planes, out=cells).view(layout).ravel())
+        counts = pc.binary_length(group["value"]).to_numpy() // layout.itemsize
+        values = group["value"].take(np.argsort(counts)).combine_chunks()
+        records = np.frombuffer(values.buffers()[2], layout, counts.sum()).copy()
+        del values
+        _transpose_values(records.view(np.uint8), np.sort(counts), layout.itemsize, back=True)
+        return gather(records)
 
     packed = rows.mapInArrow(pack, "group long, value binary")
     return packed.groupBy("group").applyInArrow(unpack, schema)
@@ -112,6 +126,18 @@ def members_only(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(groups.select("id").distinct()), "id", "left_semi")
 
 
+def _transpose_values(data: np.ndarray, counts: np.ndarray, width: int, back: bool) -> None:
+    """Lay out each value byte by byte, which lets the shuffle compress ids, or record by record.
+
+    The values hold ``counts`` records, in rising order, so few steps cover any number of them.
+    """
+    starts, repeats = runs(counts)
+    blocks = slices(offsets_of(counts[starts] * repeats * width))
+    for count, block in zip(counts[starts], blocks, strict=True):
+        shape = (-1, width, count) if back else (-1, count, width)
+        data[block] = data[block].reshape(shape).swapaxes(1, 2).ravel()
+
+
 def _keyed_layout(details: Iterable[str]) -> np.dtype:
     fields = [("key", "i8"), ("member", "i8"), *((name, "i4") for name in details)]
     return np.dtype([*fields, ("n", "i4")])
