@@ -1,5 +1,6 @@
 """Gradient-boosted trees that are fitted to a bounded sample and applied as a SQL expression."""
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,17 +62,15 @@ class BoostedTrees:
 
     def margin_column(self, values: str) -> Column:
         """The log-odds of a column that holds an array of the features."""
-        features, cuts, leaves = map(_literal, (self.features, self.cuts, self.leaves))
-        step = f"2 * node + int({values}[{features}[tree][node]] > {cuts}[tree][node])"
-        leaf = f"aggregate(sequence(1, {self.depth}), 1, (node, level) -> {step})"
-        value = f"{leaves}[tree][{leaf} - {2**self.depth}]"
-        trees = f"sequence(0, {len(self.leaves) - 1})"
-        return F.expr(f"aggregate({trees}, 0D, (margin, tree) -> margin + {value})")
-
-
-def _literal(table: np.ndarray) -> str:
-    kind = "double" if table.dtype == float else "int"
-    return f"from_json('{table.tolist()}', 'array<array<{kind}>>')"
+        tables = zip(self.features.tolist(), self.cuts.tolist(), self.leaves.tolist(), strict=True)
+        trees = json.dumps([{"features": f, "cuts": c, "leaves": v} for f, c, v in tables])
+        tree_type = "struct<features array<int>, cuts array<int>, leaves array<double>>"
+        step = "2 * node + int(row[tree.features[node]] > tree.cuts[node])"
+        leaf = f"aggregate(sequence(1, {self.depth}), 1, (node, level) -> {step}) - {2**self.depth}"
+        add_tree = f"(margin, tree) -> margin + tree.leaves[{leaf}]"
+        margin = f"aggregate(from_json('{trees}', 'array<{tree_type}>'), 0D, {add_tree})"
+        # Unless they are bound to a variable, the optimizer computes the features at every node.
+        return F.expr(f"transform(array({values}), row -> {margin})[0]")
 
 
 def _descend(
