@@ -11,13 +11,20 @@ from shelfsignal.feeds import FEEDS, FEEDS_BY_CODE, LISTED_FEEDS, Feed
 from shelfsignal.models import queries as models
 from shelfsignal.plans import extracts
 from shelfsignal.plans import queries as marts
-from shelfsignal.plans.build import full_build, release_summary, weekly_run
+from shelfsignal.plans.build import (
+    backfill,
+    full_build,
+    incremental_build,
+    release_summary,
+    reload_stores,
+    weekly_run,
+)
 from shelfsignal.plans.catalog import DEFAULT_PREFIX
-from shelfsignal.plans.incremental import backfill_promotion_table
 from shelfsignal.plans.loads import load_lookups, load_sales, load_stores
-from shelfsignal.plans.marts import CALENDAR_SPAN, Marts
+from shelfsignal.plans.marts import CALENDAR_SPAN
 from shelfsignal.quality import deliveries
 from shelfsignal.quality import queries as audits
+from shelfsignal.quality.accounting import audit_landing
 from shelfsignal.reports import queries as reports
 from shelfsignal.session import build_session
 from shelfsignal.sources.inputs import Inputs
@@ -65,9 +72,23 @@ def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ingest_sales(warehouse, args.landing, pace=Pace(interval=args.interval)).awaitTermination()
 
 
+def _audit_deliveries(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Account for every delivered sales file, without loading any."""
+    report = warehouse.audit("sales_deliveries")
+    report.overwrite(audit_landing(Inputs.of(warehouse), args.landing))
+    report.read().orderBy("feed", "file_name").show(100, truncate=False)
+
+
+def _reload_stores(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load new store lists and restate the promotions of the banners that changed."""
+    changes = reload_stores(warehouse, args.landing, _chosen(args.feed, LISTED_FEEDS))
+    changes.groupBy("change_type").count().show()
+
+
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Build, publish and test all marts."""
-    full_build(warehouse, args.history, args.strict, tuple(args.calendar), args.catalog_prefix)
+    build = incremental_build if args.incremental else full_build
+    build(warehouse, args.history, args.strict, tuple(args.calendar), args.catalog_prefix)
     release_summary(warehouse).show(truncate=False)
     warehouse.audit("test_results").read().where("NOT passed").show(100, truncate=False)
 
@@ -79,9 +100,7 @@ def _weekly(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Repair the promotions after late sales of any age."""
-    current = Marts(Inputs.of(warehouse))
-    changes = backfill_promotion_table(warehouse.mart("promo"), current, args.loaded_from)
-    changes.groupBy("change_type").count().show()
+    backfill(warehouse, args.loaded_from).groupBy("change_type").count().show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name)
         return command
 
-    for load in (job(_load_sales, "landing"), job(_load_stores, "landing")):
+    job(_audit_deliveries, "landing")
+    for load in (job(run, "landing") for run in (_load_sales, _load_stores, _reload_stores)):
         load.add_argument("--feed", action="append", choices=FEEDS_BY_CODE, help="default: all")
     lookup = job(_load_lookup)
     lookup.add_argument("name", choices=LOOKUP_SCHEMAS)
@@ -115,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build, weekly = job(_build), job(_weekly, "landing")
     build.add_argument("--history", help="a folder of earlier raw tables to read in place")
+    build.add_argument("--incremental", action="store_true", help="keep older promotion weeks")
     build.add_argument("--strict", action="store_true", help="fail on unreadable sales")
     build.add_argument(
         "--calendar", nargs=2, type=date.fromisoformat, default=CALENDAR_SPAN, metavar="DAY"

@@ -1,9 +1,3 @@
-"""Defaults of the queries that depend on the time of day."""
-
-from datetime import UTC, datetime
-
-# Queries about ages and relative periods are dated at a fixed instant, so that reruns agree.
-# Pass ``now=None`` to date them at the current time.
-SNAPSHOT_TIME = datetime(2025, 11, 4, 12, tzinfo=UTC)
+"""Defaults that several queries share."""
 
 HEAD_OFFICE_ZONE = "America/Toronto"

@@ -72,6 +72,11 @@ def period_end(date: ColumnLike, period: str, offset: int = 0) -> Column:
     return F.date_sub(period_start(date, period, offset + 1), 1)
 
 
+def business_week_sql(day: str) -> str:
+    """SQL for the Wednesday that ends the business week of a date."""
+    return f"next_day(date_sub({day}, 1), 'WED')"
+
+
 def in_relative_period(date: ColumnLike, today: Column, period: str, offset: int) -> Column:
     """Whether the date lies in the period ``offset`` away from today's: -1 days is yesterday.
 

@@ -84,10 +84,3 @@ def product_families(sales: DataFrame) -> DataFrame:
         .join(broadcast_if_small(sizes), "family_upc", "left")
         .select("upc_no", "family_upc", F.coalesce("family_size", F.lit(1)).alias("family_size"))
     )
-
-
-def by_family(sales: DataFrame) -> DataFrame:
-    """The sales with each ``upc_no`` replaced by that of its family."""
-    renamed = product_families(sales).where("upc_no <> family_upc").drop("family_size")
-    joined = sales.join(broadcast_if_small(renamed), "upc_no", "left")
-    return joined.withColumn("upc_no", F.coalesce("family_upc", "upc_no")).select(*sales.columns)

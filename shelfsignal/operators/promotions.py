@@ -81,8 +81,7 @@ def weekly_totals(
     located: DataFrame, *measures: Column, series: Sequence[str] = SERIES
 ) -> DataFrame:
     """Unrounded dollars and units per series and week. Totals can be totalled again."""
-    # A minimum over text makes Spark sort by the key, which is faster with the finest column first.
-    return located.groupBy(*reversed(series), "week_end_date", "week_index").agg(
+    return located.groupBy(*series, "week_end_date", "week_index").agg(
         *measures,
         F.expr("CAST(sum(dollar_sales) AS DECIMAL(20, 4)) AS dollar_sales"),
         F.expr("sum(unit_sales) AS unit_sales"),
@@ -90,8 +89,15 @@ def weekly_totals(
 
 
 def described_weekly_totals(located: DataFrame) -> DataFrame:
-    """Weekly totals with the least of each week's descriptions, a choice that reruns repeat."""
-    return weekly_totals(located, F.expr("min(product) AS product"))
+    """Weekly totals with the least of each week's descriptions, if the sales have them.
+
+    Spark sorts the input of a minimum over text. The sales are therefore first summed by hashing,
+    and the one sort of their totals also serves the price window.
+    """
+    if "product" not in located.columns:
+        return weekly_totals(located)
+    by_text = weekly_totals(located, series=(*SERIES, "product"))
+    return weekly_totals(by_text.repartition(*SERIES), F.expr("min(product) AS product"))
 
 
 def price_weeks(totals: DataFrame) -> DataFrame:
@@ -137,7 +143,7 @@ def flag_promotions(
 def weekly_prices(sales: DataFrame, stores: DataFrame, weeks: DataFrame) -> DataFrame:
     """Description, dollars, units and price per banner, UPC and week."""
     priced = price_weeks(described_weekly_totals(locate_sales(sales, stores, weeks)))
-    return priced.selectExpr(*SERIES, "product", "week_end_date", *WEEKLY_COLUMNS)
+    return priced.selectExpr(*(name for name in PROMO_COLUMNS if name in priced.columns))
 
 
 def detect_promotions(

@@ -1,7 +1,7 @@
 """Working out which promotion rows to write, so that a stored table need not be rebuilt."""
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,113 +17,76 @@ from shelfsignal.operators.promotions import (
     PromoRule,
     flag_promotions,
 )
-from shelfsignal.storage.scratch import materialize
 
 HORIZON_WEEKS = 16
 
+# Each retailer's first week to recompute; ``None`` means every week. The dates are collected,
+# one per retailer, because Spark skips partitions only for literals.
 Cutoffs = Mapping[str, date | None]
 
 
+def latest_weeks(rows: DataFrame) -> dict[str, date]:
+    """The latest ``week_end_date`` of each retailer that has one."""
+    dated = rows.where("week_end_date IS NOT NULL")
+    return dict(dated.groupBy("retail_group").agg(F.max("week_end_date")).collect())
+
+
 def refresh_cutoffs(
-    sales: DataFrame,
-    stored: DataFrame | None = None,
+    sold: Mapping[str, date],
+    stored: Mapping[str, date] | None = None,
     horizon_weeks: int = HORIZON_WEEKS,
     catch_up: bool = False,
 ) -> Cutoffs:
-    """Each retailer's first week to recompute: its latest week of sales less the horizon.
+    """Each retailer's latest week ``sold``, less the horizon.
 
-    It is ``None``, meaning every week, for a retailer that the ``stored`` promotions lack. With
-    ``catch_up`` the horizon counts back from the latest stored week if that is earlier, so that a
-    long pause between refreshes leaves no hole. One value per retailer is collected, because
-    literal dates let Spark skip partitions and files.
+    A retailer without a latest ``stored`` week is recomputed in full. With ``catch_up`` the horizon
+    counts back from that week if it is earlier, so that a long pause leaves no hole.
     """
-    latest = sales.groupBy("retail_group").agg(F.max("week_end_date").alias("sold"))
-    anchor = F.col("sold")
-    if stored is not None:
-        known = stored.groupBy("retail_group").agg(F.max("week_end_date").alias("stored"))
-        latest = latest.join(known, "retail_group", "left")
-        anchor = F.least("sold", "stored") if catch_up else anchor
-        anchor = F.when(F.col("stored").isNotNull(), anchor)
-    return dict(latest.select("retail_group", F.date_sub(anchor, 7 * horizon_weeks)).collect())
+    stored = sold if stored is None else stored
 
+    def cutoff(retailer: str) -> date:
+        anchor = min(sold[retailer], stored[retailer]) if catch_up else sold[retailer]
+        return date.fromordinal(max(1, anchor.toordinal() - 7 * horizon_weeks))
 
-def is_recent(cutoffs: Cutoffs) -> Column:
-    """Whether a row's week is on or after its retailer's cutoff."""
-    limits = {retailer: cutoff for retailer, cutoff in cutoffs.items() if cutoff is not None}
-    week = F.col("week_end_date")
-    if not limits:
-        return week.isNotNull()
-    by_retailer = F.create_map(*(F.lit(item) for pair in limits.items() for item in pair))
-    recent = week >= F.coalesce(F.try_element_at(by_retailer, "retail_group"), week)
-    return recent & (week >= min(limits.values())) if len(limits) == len(cutoffs) else recent
-
-
-def _earlier_prices(
-    continued: DataFrame, stored: DataFrame, cutoffs: Cutoffs, rule: PromoRule
-) -> DataFrame:
-    """The stored prices before the cutoffs that the windows of the continued series can reach.
+    return {retailer: cutoff(retailer) if retailer in stored else None for retailer in sold}
 
-    For a series that sold every week these lie in the partitions just before the cutoff. A window
-    of rows spans gaps of any length, so the other series alone are looked up in older partitions.
-    """
-    reach = rule.periods - 1
-    margins = {retailer: day and day - timedelta(weeks=reach) for retailer, day in cutoffs.items()}
-    prices = stored.select(*PROMO_KEY, "avg_price")
-    near = prices.where(is_recent(margins) & ~is_recent(cutoffs))
-    if rule.frame == "weeks":
-        return near
-    complete = near.groupBy(*SERIES).count().where(F.col("count") >= reach)
-    gapped = join_null_safe(continued.select(*SERIES).distinct(), complete, SERIES, "left_anti")
-    older = prices.where(~is_recent(margins))
-    return near.union(join_null_safe(older, broadcast_if_small(gapped), SERIES, "left_semi"))
-
-
-def _flag_after(earlier: DataFrame, prices: DataFrame, rule: PromoRule) -> DataFrame:
-    """Flag weekly prices whose windows also see the earlier ones."""
-    context = earlier.withColumn("is_context", F.lit(True))
-    combined = prices.unionByName(context, allowMissingColumns=True)
-    return flag_promotions(combined, rule).where("is_context IS NULL").drop("is_context")
+
+def is_recent(cutoffs: Cutoffs) -> Column:
+    """Whether a row's retailer has a cutoff and its week is on or after that."""
+    week, recent = F.col("week_end_date"), F.lit(False)
+    for retailer, cutoff in cutoffs.items():
+        is_due = week >= cutoff if cutoff else week.isNotNull()
+        recent |= (F.col("retail_group") == retailer) & is_due
+    return recent
 
 
 def continue_series(
-    recent_prices: DataFrame, stored: DataFrame, cutoffs: Cutoffs, rule: PromoRule = STANDARD_RULE
+    prices: DataFrame, earlier: DataFrame, rule: PromoRule = STANDARD_RULE
 ) -> DataFrame:
-    """Flag the weekly prices from the cutoffs on, with windows that reach into the stored rows.
+    """Flag weekly prices, with windows that also see the series' ``earlier`` prices.
 
     Flagging the recent weeks alone would make the oldest of them its own regular price, and so
     erase every promotion as it passes the cutoff.
     """
-    recent_prices = materialize(recent_prices)
-    return _flag_after(_earlier_prices(recent_prices, stored, cutoffs, rule), recent_prices, rule)
-
-
-def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of ``keys`` in all its columns, which include a business week.
-
-    The distinct weeks are collected and applied as a literal filter, so that files are skipped.
-    """
-    weeks = [week for (week,) in keys.select("week_end_date").distinct().collect()]
-    in_weeks = rows.where(F.col("week_end_date").isin(weeks))
-    return join_null_safe(in_weeks, broadcast_if_small(keys), keys.columns, "left_semi")
+    context = earlier.withColumn("is_context", F.lit(True))
+    combined = prices.unionByName(context, allowMissingColumns=True)
+    return flag_promotions(combined, rule).where("is_context IS NULL").drop("is_context")
 
 
 def changed_promotions(
-    new_prices: DataFrame, stored: DataFrame, rule: PromoRule = STANDARD_RULE
+    new_prices: DataFrame, stored: DataFrame, earlier: DataFrame, rule: PromoRule = STANDARD_RULE
 ) -> DataFrame:
     """The rows that differ from the stored ones once some weeks take new prices.
 
-    A changed price also moves the regular price of the rows after it, so each series with a new
-    price is flagged again from its retailer's earliest new price on. ``change_type`` is
-    ``inserted`` or ``updated``. A different description alone is no change.
+    A changed price also moves the regular price of the rows after it. ``stored`` therefore has the
+    rows from each retailer's earliest new price on, and ``earlier`` the prices before those.
+    ``change_type`` is ``inserted`` or ``updated``. A different description alone is no change.
     """
-    new_prices = materialize(new_prices)
-    cutoffs = dict(new_prices.groupBy("retail_group").agg(F.min("week_end_date")).collect())
     affected = broadcast_if_small(new_prices.select(*SERIES).distinct())
-    old = join_null_safe(stored.where(is_recent(cutoffs)), affected, SERIES, "left_semi")
-
-    week, figures = F.struct("product", *WEEKLY_COLUMNS), F.struct(*WEEKLY_COLUMNS, *FLAG_COLUMNS)
+    old = join_null_safe(stored, affected, SERIES, "left_semi")
+    week = F.struct("product", *WEEKLY_COLUMNS)
     versions = new_prices.select(*PROMO_KEY, week.alias("new")).unionByName(
-        old.select(*PROMO_KEY, week.alias("old"), figures.alias("old_figures")),
+        old.select(*PROMO_KEY, week.alias("old"), _figures().alias("old_figures")),
         allowMissingColumns=True,
     )
     current = (
@@ -132,7 +95,31 @@ def changed_promotions(
         .select(*PROMO_KEY, "week.*", "before")
     )
     return (
-        _flag_after(_earlier_prices(new_prices, stored, cutoffs, rule), current, rule)
-        .where(~figures.eqNullSafe(F.col("before")))
+        continue_series(current, join_null_safe(earlier, affected, SERIES, "left_semi"), rule)
+        .where(~_figures().eqNullSafe(F.col("before")))
         .selectExpr(*PROMO_COLUMNS, "if(before IS NULL, 'inserted', 'updated') AS change_type")
     )
+
+
+def promotion_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``inserted`` and ``updated`` rows with their new values, the ``deleted`` with their old.
+
+    Nulls equal each other, and a different description alone is no change.
+    """
+
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        key, row = F.struct(*PROMO_KEY).alias("key"), F.struct(*PROMO_COLUMNS).alias(side)
+        return rows.select(key, row, _figures().alias(f"{side}_figures"))
+
+    change = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))"
+    return (
+        keyed(old, "old")
+        .join(keyed(new, "new"), "key", "full")
+        .where("NOT old_figures <=> new_figures")
+        .selectExpr("coalesce(new, old) AS row", f"{change} AS change_type")
+        .select("row.*", "change_type")
+    )
+
+
+def _figures() -> Column:
+    return F.struct(*WEEKLY_COLUMNS, *FLAG_COLUMNS)

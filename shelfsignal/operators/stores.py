@@ -11,6 +11,7 @@ from shelfsignal.operators.joins import broadcast_if_small
 from shelfsignal.operators.reshape import stack
 
 STORE_COLUMNS = ("store_name", "store_id", "banner", "province", "retail_group", "unique_store_id")
+BANNER = ("retail_group", "banner")
 DISCOUNT, CONVENTIONAL = "Discount", "Conventional"
 
 # Canada's provinces and territories with their postal codes.
@@ -123,6 +124,12 @@ def classify_channel(stores: DataFrame, discount_banners: DataFrame) -> DataFram
     )
 
 
+def changed_banners(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``retail_group`` and ``banner`` of the listings that only one of two store tables has."""
+    old, new = (stores.select(*BANNER, "unique_store_id") for stores in (old, new))
+    return old.exceptAll(new).union(new.exceptAll(old)).select(*BANNER).distinct()
+
+
 def join_stores(sales: DataFrame, stores: DataFrame, *columns: str) -> DataFrame:
     """Add store columns to sales that are about to be summed. Unknown stores vanish.
 

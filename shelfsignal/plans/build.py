@@ -1,24 +1,41 @@
-"""The two scheduled runs: the full build of every mart, and the weekly load and refresh."""
+"""The scheduled runs, from the full build to the repairs after late sales and new store lists.
 
+Each can be run again after a stop, and a table that one of them replaces stays readable until its
+replacement is complete.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfsignal.feeds import LISTED_FEEDS, Feed
 from shelfsignal.operators.products import reject_products
 from shelfsignal.operators.reshape import stack
 from shelfsignal.operators.sales import reject_sales
-from shelfsignal.plans.catalog import DEFAULT_PREFIX, publish_layers
-from shelfsignal.plans.incremental import refresh_promotion_table
+from shelfsignal.plans.catalog import DEFAULT_PREFIX, keeping_catalog
+from shelfsignal.plans.history import fingerprint, update_opening_prices
+from shelfsignal.plans.incremental import (
+    backfill_promotion_table,
+    merge_promotion_tables,
+    refresh_promotion_table,
+    restate_banners,
+)
+from shelfsignal.plans.loads import load_stores
 from shelfsignal.plans.marts import CALENDAR_SPAN, Marts
 from shelfsignal.quality.rules import failure_counts
-from shelfsignal.quality.suites import MART_RULES, PROMO_RULES
+from shelfsignal.quality.suites import ALL_RULES, feed_tables
 from shelfsignal.session import run_together
 from shelfsignal.sources.inputs import Inputs
 from shelfsignal.storage.scratch import scratch_scope
+from shelfsignal.storage.table import Draft, publish
 from shelfsignal.storage.warehouse import MART_LAYOUTS, Warehouse
 from shelfsignal.streaming.ingest import ingest_sales
 
+_BUILT_ON_MARTS = ("promo", "product_missing")
+_RAW_FILES = "_raw_files"
+
 
 class UnreadableSalesError(ValueError):
     """Strict mode met a raw sales value that cannot be typed."""
@@ -32,7 +49,7 @@ def quarantine_sales(warehouse: Warehouse, inputs: Inputs, strict: bool = False)
     if strict and (first := rejects.first()):
         raise UnreadableSalesError(
             f"{first.feed}: {first.raw_value!r} is no valid {first.field_name}; "
-            f"all such values are in {table.path.uri}"
+            f"all such values are in {table.folder.uri}"
         )
     return rejects
 
@@ -42,6 +59,34 @@ def quarantine_products(warehouse: Warehouse, inputs: Inputs) -> None:
     warehouse.audit("product_rejects").overwrite(reject_products(inputs.table("product_master")))
 
 
+def publish_marts(
+    warehouse: Warehouse, marts: Marts, names: Sequence[str], strict: bool = False
+) -> None:
+    """Replace some marts together, and set aside the raw rows that they cannot read.
+
+    With ``strict`` an unreadable sales row fails the job, and nothing is published.
+    """
+
+    def write(name: str, given: Mapping[str, DataFrame]) -> Draft:
+        draft = warehouse.mart(name).draft(marts.building_on(given)[name])
+        if name == "sales":
+            (draft.folder / _RAW_FILES).write_text(_raw_fingerprint(marts.inputs))
+        return draft
+
+    first = [name for name in names if name not in _BUILT_ON_MARTS]
+    jobs = [partial(write, name, {}) for name in first]
+    if "sales" in names:
+        jobs.append(partial(quarantine_sales, warehouse, marts.inputs, strict))
+    if "product" in names:
+        jobs.append(partial(quarantine_products, warehouse, marts.inputs))
+    with scratch_scope(warehouse.spark):
+        drafts = run_together(warehouse.spark, jobs)[: len(first)]
+        if later := [name for name in names if name in _BUILT_ON_MARTS]:
+            written = {name: draft.read() for name, draft in zip(first, drafts, strict=True)}
+            drafts += run_together(warehouse.spark, (partial(write, n, written) for n in later))
+    publish(*drafts)
+
+
 def full_build(
     warehouse: Warehouse,
     history_dir: str | None = None,
@@ -52,30 +97,44 @@ def full_build(
     """Build the six marts from the raw tables, publish them together, and test them.
 
     The raw tables are those loaded into the warehouse and those in ``history_dir``, which it
-    remembers. Readers see the previous release until every table of the new one is complete, so a
-    stopped build shows nothing half-written and can simply be run again. Failure counts go to
-    ``test_results`` and do not hold the release back.
+    remembers. Failure counts go to ``test_results`` and do not hold the marts back.
     """
-    if history_dir:
-        warehouse.attach_history(history_dir)
-    spark, inputs, release = warehouse.spark, Inputs.of(warehouse), warehouse.release().next()
-    marts = Marts(inputs, calendar_span=calendar_span)
-    write = {name: partial(marts.write_to, release, name) for name in MART_LAYOUTS}
-    quarantines = [
-        partial(quarantine_sales, warehouse, inputs, strict),
-        partial(quarantine_products, warehouse, inputs),
+    marts = Marts(_inputs(warehouse, history_dir), calendar_span=calendar_span)
+    with keeping_catalog(warehouse, catalog_prefix):
+        publish_marts(warehouse, marts, list(MART_LAYOUTS), strict)
+    last_steps = [
+        partial(run_declared_tests, warehouse),
+        partial(update_opening_prices, warehouse.mart("promo")),
+        partial(_forget_changed_banners, warehouse),
     ]
-    with scratch_scope(spark):
-        from_raw = [write["sales"], write["stores"], write["product"], write["calendar"]]
-        run_together(spark, [*from_raw, *quarantines])
-        run_together(spark, [write["promo"], write["product_missing"]])
-    release.publish()
+    run_together(warehouse.spark, last_steps)
 
-    results = failure_counts({name: marts[name] for name in MART_LAYOUTS}, MART_RULES + PROMO_RULES)
-    last_steps = [partial(warehouse.audit("test_results").overwrite, results)]
-    if catalog_prefix:
-        last_steps.append(partial(publish_layers, warehouse, catalog_prefix))
-    run_together(spark, last_steps)
+
+def incremental_build(
+    warehouse: Warehouse,
+    history_dir: str | None = None,
+    strict: bool = False,
+    calendar_span: tuple[date, date] = CALENDAR_SPAN,
+    catalog_prefix: str | None = None,
+) -> None:
+    """Replace five marts, refresh each retailer's promotion table, merge those, and run all tests.
+
+    A retailer's table takes its own last 16 weeks, and the ``promo`` mart the calendar's last 16.
+    An absent table is built in full.
+    """
+    derived = Marts(_inputs(warehouse, history_dir), calendar_span=calendar_span)
+    with keeping_catalog(warehouse, catalog_prefix):
+        publish_marts(warehouse, derived, [n for n in MART_LAYOUTS if n != "promo"], strict)
+        marts = Marts.of(warehouse)
+        tables = {name: warehouse.retailer_promo(name) for name in marts.retailers}
+        refreshes = [
+            partial(refresh_promotion_table, table, marts.of_retailer(name))
+            for name, table in tables.items()
+        ]
+        run_together(warehouse.spark, refreshes)
+        sources = [table.read() for table in tables.values()] or [derived.promo]
+        merge_promotion_tables(warehouse.mart("promo"), sources, marts.calendar)
+    run_declared_tests(warehouse)
 
 
 def weekly_run(
@@ -88,32 +147,77 @@ def weekly_run(
 ) -> None:
     """Load newly delivered sales files, rebuild sales and stores, and refresh the promotions.
 
-    A file is loaded once however often this runs, and the later steps replace what they write, so
-    a stopped run is repaired by running it again. Give ``catalog_prefix`` to make the new weeks
-    known to the catalog.
+    A file is loaded once however often this runs.
     """
-    if history_dir:
-        warehouse.attach_history(history_dir)
     ingest_sales(warehouse, landing_dir, loaded_at=loaded_at).awaitTermination()
-    spark, inputs, release = warehouse.spark, Inputs.of(warehouse), warehouse.release()
-    marts = Marts(inputs)
-    with scratch_scope(spark):
-        writes = [partial(marts.write_to, release, name) for name in ("sales", "stores")]
-        run_together(spark, [*writes, partial(quarantine_sales, warehouse, inputs)])
-        refresh_promotion_table(release.mart("promo"), marts, catch_up=catch_up)
-    if catalog_prefix:
-        publish_layers(warehouse, catalog_prefix)
+    with keeping_catalog(warehouse, catalog_prefix):
+        publish_marts(warehouse, Marts(_inputs(warehouse, history_dir)), ["sales", "stores"])
+        refresh_promotion_table(warehouse.mart("promo"), Marts.of(warehouse), catch_up=catch_up)
+
+
+def backfill(warehouse: Warehouse, loaded_from: datetime) -> DataFrame:
+    """Repair the promotions after the sales loaded from an instant on, and return the changes.
+
+    Only the touched weeks of the published sales are read. They are rebuilt first if anything has
+    been loaded since they were published.
+    """
+    inputs, built_from = Inputs.of(warehouse), warehouse.mart("sales").folder / _RAW_FILES
+    with keeping_catalog(warehouse):
+        if not built_from.exists() or built_from.read_text() != _raw_fingerprint(inputs):
+            publish_marts(warehouse, Marts(inputs), ["sales", "stores"])
+        return backfill_promotion_table(warehouse.mart("promo"), Marts.of(warehouse), loaded_from)
+
+
+def reload_stores(
+    warehouse: Warehouse,
+    landing_dir: str,
+    feeds: Sequence[Feed] = LISTED_FEEDS,
+    loaded_at: datetime | None = None,
+) -> DataFrame:
+    """Load new store lists, publish the stores, restate promotions, and return the changed rows.
+
+    Every banner that gained or lost a store is restated over its whole history, also if that
+    happened in an earlier load.
+    """
+    load_stores(warehouse, landing_dir, feeds, loaded_at)
+    with keeping_catalog(warehouse):
+        publish_marts(warehouse, Marts(Inputs.of(warehouse)), ["stores"])
+        banners = warehouse.changed_banners().read()
+        changes = restate_banners(warehouse.mart("promo"), Marts.of(warehouse), banners)
+    _forget_changed_banners(warehouse)
+    return changes
+
+
+def run_declared_tests(warehouse: Warehouse) -> None:
+    """Count the failures of every test of the marts and the feeds into ``test_results``."""
+    marts = Marts.of(warehouse)
+    tables = {name: marts[name] for name in MART_LAYOUTS} | feed_tables(marts.inputs)
+    warehouse.audit("test_results").overwrite(failure_counts(tables, ALL_RULES))
 
 
 def release_summary(warehouse: Warehouse) -> DataFrame:
     """The ``row_count`` of each published mart, and its ``dollar_sales`` where it has any."""
-    release = warehouse.release()
 
     def summary(name: str) -> DataFrame:
-        rows = release.mart(name).read()
+        rows = warehouse.mart(name).read()
         dollars = "coalesce(sum(dollar_sales), 0)" if "dollar_sales" in rows.columns else "NULL"
         return rows.selectExpr(
             f"'{name}' AS table_name", "count(*) AS row_count", f"double({dollars}) AS dollar_sales"
         )
 
     return stack(map(summary, MART_LAYOUTS))
+
+
+def _inputs(warehouse: Warehouse, history_dir: str | None) -> Inputs:
+    if history_dir:
+        warehouse.attach_history(history_dir)
+    return Inputs.of(warehouse)
+
+
+def _raw_fingerprint(inputs: Inputs) -> str:
+    return fingerprint(file for raw in inputs.raw_sales().values() for file in raw.inputFiles())
+
+
+def _forget_changed_banners(warehouse: Warehouse) -> None:
+    if (changed := warehouse.changed_banners()).exists():
+        changed.overwrite(changed.read().limit(0))

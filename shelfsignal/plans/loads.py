@@ -1,48 +1,83 @@
 """Loading delivered files into the raw layer of a warehouse."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.feeds import FEEDS, LISTED_FEEDS, Feed
-from shelfsignal.functions.text import sql_text
+from shelfsignal.functions.timestamps import clock
+from shelfsignal.operators.reshape import stack
+from shelfsignal.operators.stores import changed_banners, stage_stores
+from shelfsignal.plans.catalog import keeping_catalog
 from shelfsignal.session import run_together
-from shelfsignal.sources.schemas import LOOKUP_SCHEMAS
-from shelfsignal.sources.lines import CSV_SUFFIX, FILE, number_lines, scan_csv_text
+from shelfsignal.sources.inputs import Inputs
+from shelfsignal.sources.lines import (
+    CSV_SUFFIX,
+    FILE,
+    SALES_LINES,
+    STORE_LINES,
+    file_names,
+    is_csv,
+    number_lines,
+    scan_files,
+    scan_folders,
+    steady_pieces,
+)
 from shelfsignal.sources.lookups import read_lookup_csv
-from shelfsignal.sources.sales_files import parse_sales_files
+from shelfsignal.sources.sales_files import bad_markers, block_index, parse_sales_files
+from shelfsignal.sources.schemas import LOOKUP_SCHEMAS
 from shelfsignal.sources.store_files import (
     USABLE,
+    as_raw_stores,
     inspect_store_files,
     store_records,
     wide_store_table,
 )
 from shelfsignal.storage.paths import SharedPath
 from shelfsignal.storage.scratch import materialize, scratch_scope
+from shelfsignal.storage.table import Draft, Layout, Table, publish
 from shelfsignal.storage.warehouse import Warehouse
 
+BY_DELIVERY = Layout(partition_by="delivery", partition_value="concat(feed, ' ', file_name)")
+
 
 class NoUsableFileError(FileNotFoundError):
     """A feed's folder holds nothing that can be loaded."""
 
 
-def _list_deliveries(landing: SharedPath, feeds: Sequence[Feed]) -> dict[str, list[str]]:
-    """The names that Spark sees in each feed's folder, which must include a CSV file."""
-    listing = {}
-    for feed in feeds:
-        folder = landing / feed.code
-        listing[feed.code] = [name for name in folder.names() if not name.startswith((".", "_"))]
-        if not any(name.endswith(CSV_SUFFIX) for name in listing[feed.code]):
+def _feed_folders(
+    warehouse: Warehouse, landing_dir: str, feeds: Sequence[Feed], kind: str
+) -> dict[Feed, SharedPath]:
+    """Each feed's folder, which must hold a CSV file. The warehouse remembers them for audits."""
+    folders = {feed: SharedPath(warehouse.spark, landing_dir) / feed.code for feed in feeds}
+    for folder in folders.values():
+        if not any(map(is_csv, folder.files())):
             raise NoUsableFileError(f"{folder.uri} holds no {CSV_SUFFIX} file")
-    return listing
+        warehouse.note_landing(kind, folder)
+    return folders
 
 
-def _read_lines(landing: SharedPath, listing: Mapping[str, list[str]]) -> DataFrame:
-    folders = [(landing / code).uri for code in listing]
-    return number_lines(scan_csv_text(landing.spark.read, folders))
+def store_sales_lines(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    feeds: Sequence[Feed],
+    loaded_at: datetime | None,
+    write: Callable[[Table, DataFrame], None],
+) -> None:
+    """Parse sales files, and ``write`` their rows to the raw tables and to ``bad_week_markers``."""
+    blocks, outputs = None, {}
+    if block_feeds := [feed for feed in feeds if feed.blocks]:
+        blocks = block_index(lines, block_feeds)
+        markers = bad_markers(blocks).withColumn("loaded_at", clock(loaded_at))
+        outputs[warehouse.audit("bad_week_markers", BY_DELIVERY)] = markers
+    for feed, rows in parse_sales_files(lines, feeds, loaded_at, blocks).items():
+        outputs[warehouse.raw_sales(feed)] = rows
+    run_together(warehouse.spark, (partial(write, *output) for output in outputs.items()))
 
 
 def load_sales(
@@ -55,20 +90,27 @@ def load_sales(
 
     Loading a folder twice doubles its rows. ``streaming.ingest`` loads each file only once.
     """
-    spark = warehouse.spark
-    landing = SharedPath(spark, landing_dir)
-    with scratch_scope(spark):
-        lines = _read_lines(landing, _list_deliveries(landing, feeds))
-        parsed = parse_sales_files(lines, feeds, loaded_at)
-        appends = (partial(warehouse.raw_sales(feed).append, parsed[feed]) for feed in feeds)
-        run_together(spark, appends)
+    spark, folders = warehouse.spark, _feed_folders(warehouse, landing_dir, feeds, SALES_LINES)
+
+    # Block reports are read several times and so are copied. Flat files are parsed where they lie.
+    def load(group: Sequence[Feed]) -> None:
+        scanned = scan_folders(spark, [folders[feed] for feed in group])
+        lines = number_lines(scanned, copy=any(feed.blocks for feed in group))
+        store_sales_lines(warehouse, lines, group, loaded_at, Table.append)
 
+    groups = [[feed for feed in feeds if feed.blocks], *([f] for f in feeds if not f.blocks)]
+    with scratch_scope(spark), steady_pieces(spark):
+        run_together(spark, (partial(load, group) for group in groups if group))
 
-def screen_store_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+
+def screen_store_files(
+    warehouse: Warehouse, lines: DataFrame, unreadable: Sequence[SharedPath] = ()
+) -> DataFrame:
     """Inspect store list files, and record those to skip in ``store_file_rejects``."""
     files = materialize(inspect_store_files(lines))
     skipped = files.where(F.col("status") != USABLE).selectExpr(*FILE, "status AS reason")
-    warehouse.audit("store_file_rejects").overwrite(skipped)
+    failed = file_names(warehouse.spark, unreadable).withColumn("reason", F.lit("unreadable"))
+    warehouse.audit("store_file_rejects").overwrite(skipped.union(failed))
     return files
 
 
@@ -78,31 +120,61 @@ def load_stores(
     feeds: Sequence[Feed] = LISTED_FEEDS,
     loaded_at: datetime | None = None,
 ) -> None:
-    """Replace each feed's raw store table with the usable files in its folder.
+    """Replace the feeds' raw store tables, all at once, with the usable files in their folders.
 
-    If a feed has no usable file, nothing is replaced.
+    If a feed has no usable file, nothing is replaced. The banners that gain or lose a store are
+    noted, for ``build.reload_stores`` to restate.
     """
-    spark = warehouse.spark
-    landing = SharedPath(spark, landing_dir)
-    with scratch_scope(spark):
-        listing = _list_deliveries(landing, feeds)
-        lines = _read_lines(landing, listing)
-        # One empty line per listed file gets files without any CSV lines reported too.
-        listed = ", ".join(
-            f"('{code}', {sql_text(name)}, 0L, '')" for code in listing for name in listing[code]
-        )
-        files = screen_store_files(warehouse, lines.union(spark.sql(f"VALUES {listed}")))
-
+    spark, folders = warehouse.spark, _feed_folders(warehouse, landing_dir, feeds, STORE_LINES)
+    with keeping_catalog(warehouse), scratch_scope(spark):
+        lines, unreadable = _readable_lines(spark, list(folders.values()))
+        files = screen_store_files(warehouse, lines, unreadable)
         headers = _header_names(files)
         if unusable := [feed.code for feed in feeds if feed.code not in headers]:
             raise NoUsableFileError(f"no usable store list for {unusable}; see store_file_rejects")
         records = materialize(store_records(lines, files))
 
-        def replace(feed: Feed) -> None:
+        def write(feed: Feed) -> Draft:
             wide = wide_store_table(records, feed, headers[feed.code], loaded_at)
-            warehouse.raw(feed.stores_table).overwrite(wide)
+            return warehouse.raw(feed.stores_table).draft(wide)
+
+        drafts = run_together(spark, (partial(write, feed) for feed in feeds))
+        _note_changed_banners(warehouse, dict(zip(feeds, drafts, strict=True)))
+        publish(*drafts)
+
+
+def _readable_lines(
+    spark: SparkSession, folders: Sequence[SharedPath]
+) -> tuple[DataFrame, list[SharedPath]]:
+    """The lines of the CSV files that can be read to their end, and the CSV entries that cannot.
+
+    Every other entry also gets an empty line 0, so that files without any lines are reported.
+    """
+
+    def lines_of(files: Sequence[SharedPath]) -> DataFrame | None:
+        try:
+            return number_lines(scan_files(spark, files))
+        except (Py4JJavaError, PySparkException) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            return None
+
+    readable = [file for folder in folders for file in folder.files() if is_csv(file)]
+    if (lines := lines_of(readable)) is None:
+        readable = [file for file in readable if lines_of([file]) is not None]
+        lines = number_lines(scan_files(spark, readable))
+    entries = [folder / name for folder in folders for name in folder.names()]
+    unreadable = [entry for entry in entries if is_csv(entry) and entry not in readable]
+    listed = file_names(spark, [entry for entry in entries if entry not in unreadable])
+    return lines.union(listed.selectExpr(*FILE, "0L", "''")), unreadable
+
 
-        run_together(spark, (partial(replace, feed) for feed in feeds))
+def _note_changed_banners(warehouse: Warehouse, drafts: Mapping[Feed, Draft]) -> None:
+    lists = {feed: draft.read() for feed, draft in drafts.items() if feed.store_list}
+    old = Inputs.of(warehouse).table("raw_stores")
+    others = old.where(~F.col("feed").isin([feed.code for feed in lists]))
+    new = stack([others, *(as_raw_stores(wide, feed) for feed, wide in lists.items())])
+    warehouse.changed_banners().append(changed_banners(stage_stores(old), stage_stores(new)))
 
 
 def _header_names(files: DataFrame) -> dict[str, list[str]]:
@@ -118,13 +190,11 @@ def _header_names(files: DataFrame) -> dict[str, list[str]]:
 
 
 def load_lookups(warehouse: Warehouse, paths: Mapping[str, str]) -> None:
-    """Replace lookup tables with CSV files; ``paths`` maps each table's name to its file."""
+    """Replace lookup tables, all at once, with CSV files. ``paths`` has each table's file."""
     spark = warehouse.spark
 
-    def replace(name: str) -> None:
-        # Reading the file in full first means that a bad value leaves the old table in place.
-        rows = materialize(read_lookup_csv(spark, paths[name], LOOKUP_SCHEMAS[name]))
-        warehouse.raw(name).overwrite(rows)
+    def write(name: str) -> Draft:
+        return warehouse.raw(name).draft(read_lookup_csv(spark, paths[name], LOOKUP_SCHEMAS[name]))
 
-    with scratch_scope(spark):
-        run_together(spark, (partial(replace, name) for name in paths))
+    with keeping_catalog(warehouse):
+        publish(*run_together(spark, (partial(write, name) for name in paths)))

@@ -1,34 +1,41 @@
-"""The six marts as DataFrames, either derived from the raw tables or read from a release."""
+"""The six marts as DataFrames, either derived from the raw tables or read from a warehouse."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from calendar import WEDNESDAY
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsignal.feeds import FEEDS, Feed
 from shelfsignal.operators.calendars import business_calendar, date_spine, week_lookup
 from shelfsignal.operators.products import sales_without_product, stage_products
 from shelfsignal.operators.promotions import STANDARD_RULE, PromoRule, detect_promotions
+from shelfsignal.operators.refresh import latest_weeks
 from shelfsignal.operators.sales import conform_sales
 from shelfsignal.operators.stores import classify_channel, conform_stores
+from shelfsignal.plans.history import latest_stored_weeks
 from shelfsignal.sources.inputs import Inputs
-from shelfsignal.storage.warehouse import Release, Warehouse
+from shelfsignal.storage.table import Table
+from shelfsignal.storage.warehouse import Warehouse
 
 # The days that the calendar covers by default; the end is excluded.
 CALENDAR_SPAN = (date(2020, 1, 1), date(2025, 12, 31))
 
 
 def _mart(derive: Callable[[Marts], DataFrame]) -> cached_property:
-    """An attribute that reads the mart of its name if that is stored, and otherwise derives it."""
+    """An attribute that derives the mart of its name, unless that is given or stored."""
 
     @wraps(derive)
     def stored_or_derived(marts: Marts) -> DataFrame:
-        table = marts.stored and marts.stored.mart(derive.__name__)
-        return table.read() if table and table.exists() else derive(marts)
+        if derive.__name__ in marts.given:
+            return marts.given[derive.__name__]
+        table = marts.stored(derive.__name__)
+        return table.read() if table else derive(marts)
 
     return cached_property(stored_or_derived)
 
@@ -44,29 +51,58 @@ class Marts:
     feeds: Sequence[Feed] = FEEDS
     rule: PromoRule = STANDARD_RULE
     calendar_span: tuple[date, date] = CALENDAR_SPAN
-    stored: Release | None = None
+    warehouse: Warehouse | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def derive(cls, spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> Marts:
         """The marts as they follow from the raw tables now."""
         return cls(Inputs.open(spark, data_dir), feeds)
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> Marts:
+        """The published marts of a warehouse. Those that it lacks are derived."""
+        return cls(Inputs.of(warehouse), warehouse=warehouse)
+
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Marts:
         """The published marts of a warehouse; derived ones for a plain folder of raw tables."""
         warehouse = Warehouse.at(spark, data_dir)
-        release = warehouse.release() if warehouse.exists() else None
-        return cls(Inputs.open(spark, data_dir), stored=release)
+        return cls.of(warehouse) if warehouse.exists() else cls.derive(spark, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def write_to(self, release: Release, name: str) -> DataFrame:
-        """Overwrite a mart in a release and return the stored rows, which later marts build on."""
-        table = release.mart(name)
-        table.overwrite(self[name])
-        setattr(self, name, table.read())
-        return self[name]
+    def stored(self, name: str) -> Table | None:
+        """The published table of a mart, if there is one."""
+        table = self.warehouse and self.warehouse.mart(name)
+        return table if table and table.exists() else None
+
+    def building_on(self, given: Mapping[str, DataFrame]) -> Marts:
+        """The marts with some of them put in place, and the others worked out anew."""
+        return replace(self, given={**self.given, **given})
+
+    def of_retailer(self, retail_group: str) -> Marts:
+        """The marts of one retailer's sales and stores."""
+        is_own = F.col("retail_group") == retail_group
+        return self.building_on({name: self[name].where(is_own) for name in ("sales", "stores")})
+
+    def sales_in(self, weeks: Sequence[date]) -> DataFrame:
+        """The sales of these week ends. Of a published table no other partition is read."""
+        sales = self.sales
+        if table := self.stored("sales"):
+            ends = [week + timedelta((WEDNESDAY - week.weekday()) % 7) for week in weeks]
+            sales = table.read(F.col(table.layout.partition_by).isin(ends))
+        return sales.where(F.col("week_end_date").isin(list(weeks)))
+
+    def latest_sales(self) -> dict[str, date]:
+        """Each retailer's latest sales date. Published sales are searched from their end."""
+        table = self.stored("sales")
+        return latest_stored_weeks(table, self.retailers) if table else latest_weeks(self.sales)
+
+    def detected_promotions(self) -> DataFrame:
+        """The promotion rows as they follow from the sales and stores, whatever is stored."""
+        return detect_promotions(self.sales, self.stores, self.weeks, self.rule)
 
     @_mart
     def sales(self) -> DataFrame:
@@ -98,7 +134,19 @@ class Marts:
     @_mart
     def promo(self) -> DataFrame:
         """Price, regular price and promotion depth per banner, UPC and week."""
-        return detect_promotions(self.sales, self.stores, self.weeks, self.rule)
+        return self.detected_promotions()
+
+    @cached_property
+    def promo_figures(self) -> DataFrame:
+        """``promo`` without the descriptions, which are the costliest column to derive."""
+        if self.stored("promo"):
+            return self.promo.drop("product")
+        return detect_promotions(self.sales.drop("product"), self.stores, self.weeks, self.rule)
+
+    @cached_property
+    def retailers(self) -> list[str]:
+        """The retailers that have stores."""
+        return sorted(name for (name,) in self.stores.select("retail_group").distinct().collect())
 
     @cached_property
     def weeks(self) -> DataFrame:

@@ -4,28 +4,20 @@ Those that publish a table write it under ``output_dir`` and return the stored r
 ``output_dir`` they write to scratch space that lasts as long as the session.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.feeds import CCL, FCL, FEEDS_BY_CODE, LCL, MTR, PFG, SBY, Feed
 from shelfsignal.operators.calendars import describe_dates, fill_weekly_gaps, spine
 from shelfsignal.operators.promotions import SERIES, PromoRule, weekly_prices
-from shelfsignal.operators.refresh import is_recent, refresh_cutoffs
+from shelfsignal.operators.refresh import is_recent, latest_weeks, refresh_cutoffs
 from shelfsignal.operators.reshape import decimals_as_doubles
 from shelfsignal.operators.sales import latest_versions, stage_sales
 from shelfsignal.operators.stores import derive_stores, stage_stores
-from shelfsignal.plans.build import (
-    full_build,
-    quarantine_products,
-    quarantine_sales,
-    release_summary,
-)
-from shelfsignal.plans.catalog import DEFAULT_PREFIX
+from shelfsignal.plans.build import full_build, publish_marts, quarantine_sales, release_summary
+from shelfsignal.plans.catalog import DEFAULT_PREFIX, keeping_catalog
 from shelfsignal.plans.incremental import merge_restated_sales
 from shelfsignal.plans.marts import Marts
-from shelfsignal.session import run_together
 from shelfsignal.sources.inputs import Inputs, read_table
 from shelfsignal.sources.sales_files import parse_sales_files
 from shelfsignal.storage.warehouse import Warehouse
@@ -35,8 +27,10 @@ def _staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return decimals_as_doubles(stage_sales(read_table(spark, data_dir, feed.sales_table), feed))
 
 
-def _published(marts: Marts, name: str, warehouse: Warehouse) -> DataFrame:
-    return decimals_as_doubles(marts.write_to(warehouse.release(), name))
+def _published(marts: Marts, name: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    with keeping_catalog(warehouse):
+        publish_marts(warehouse, marts, [name], strict)
+    return decimals_as_doubles(warehouse.mart(name).read())
 
 
 def stage_ccl_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,15 +78,10 @@ def sales_mart(
 ) -> DataFrame:
     """Publish all retailers' typed sales as one table, and set unreadable rows aside.
 
-    With ``strict`` an unreadable row fails the job before the sales table is touched.
+    With ``strict`` an unreadable row fails the job, and the previous sales table stays.
     """
     marts, warehouse = Marts.derive(spark, data_dir), Warehouse.at(spark, output_dir)
-    quarantine = partial(quarantine_sales, warehouse, marts.inputs, strict)
-    publish = partial(_published, marts, "sales", warehouse)
-    if strict:
-        quarantine()
-        return publish()
-    return run_together(spark, [publish, quarantine])[0]
+    return _published(marts, "sales", warehouse, strict)
 
 
 def sales_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,7 +100,6 @@ def product_dimension(
 ) -> DataFrame:
     """Publish the product table, and set master rows with an unreadable UPC aside."""
     marts, warehouse = Marts.derive(spark, data_dir), Warehouse.at(spark, output_dir)
-    quarantine_products(warehouse, marts.inputs)
     return _published(marts, "product", warehouse)
 
 
@@ -137,7 +125,7 @@ def promo_mart(
     warehouse = Warehouse.at(spark, output_dir)
     if feed is None:
         return _published(Marts.derive(spark, data_dir), "promo", warehouse)
-    table = warehouse.retailer_promo(FEEDS_BY_CODE[feed])
+    table = warehouse.retailer_promo(FEEDS_BY_CODE[feed].retail_group)
     table.overwrite(Marts.derive(spark, data_dir, [FEEDS_BY_CODE[feed]]).promo)
     return decimals_as_doubles(table.read())
 
@@ -167,12 +155,12 @@ def promotions_by_calendar_window(spark: SparkSession, data_dir: str) -> DataFra
 def recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that a refresh looks at: each retailer's latest week and the 16 before it."""
     sales = Marts.open(spark, data_dir).sales
-    return decimals_as_doubles(sales.where(is_recent(refresh_cutoffs(sales))))
+    return decimals_as_doubles(sales.where(is_recent(refresh_cutoffs(latest_weeks(sales)))))
 
 
 def fill_missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each banner and UPC series without gaps; an added week has no units and no price."""
-    promo = Marts.open(spark, data_dir).promo
+    promo = Marts.open(spark, data_dir).promo_figures
     filled = fill_weekly_gaps(promo, SERIES, {"unit_sales": 0, "avg_price": None})
     return decimals_as_doubles(filled)
 

@@ -1,6 +1,10 @@
-"""Audits of deliveries and loads, each runnable on a folder of raw tables."""
+"""Audits of deliveries and loads.
 
-from datetime import date
+On a warehouse, the audits of files read the folders that it was last loaded from. A plain folder
+has the files' lines as the tables ``sales_file_lines`` and ``store_file_lines``.
+"""
+
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +55,16 @@ def scan_tables_by_pattern(
 def daily_load_spine(
     spark: SparkSession,
     data_dir: str,
-    start: date = date(2023, 1, 1),
-    end: date = date(2025, 11, 5),
+    start: date | None = None,
+    end: date | None = None,
     period: str = "day",
 ) -> DataFrame:
-    """Each retailer's loaded rows for every UTC day or other period, so that silent ones show."""
+    """Each retailer's loaded rows for every UTC day or other period, so that silent ones show.
+
+    ``end`` is excluded. By default the spine covers the 365 days up to and including today.
+    """
+    end = end or datetime.now(UTC).date() + timedelta(1)
+    start = start or end - timedelta(365)
     raw_tables = Inputs.open(spark, data_dir).raw_sales().values()
     loads = stack(raw.select("retail_group", "loaded_at") for raw in raw_tables)
     return counts_on_spine(loads, utc_date("loaded_at"), ["retail_group"], start, end, period)

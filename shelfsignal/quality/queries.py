@@ -5,18 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsignal.defaults import SNAPSHOT_TIME
-from shelfsignal.feeds import FCL, LCL, PFG, SBY
+from shelfsignal.feeds import FCL, LCL, PFG
 from shelfsignal.functions.dates import shift
-from shelfsignal.functions.timestamps import today
+from shelfsignal.functions.timestamps import clock, today
 from shelfsignal.operators.promotions import PROMO_KEY, SERIES
 from shelfsignal.operators.reshape import decimals_as_doubles, stack
 from shelfsignal.operators.sales import stage_sales, version_key
-from shelfsignal.operators.stores import stage_stores
 from shelfsignal.plans.marts import Marts
 from shelfsignal.quality import checks
+from shelfsignal.quality.accounting import reconcile_loads
 from shelfsignal.quality.rules import failure_counts, list_violations
-from shelfsignal.quality.suites import FEED_RULES, MART_RULES, PROMO_RULES, STAGING_RULES
+from shelfsignal.quality.suites import (
+    FEED_RULES,
+    MART_RULES,
+    PROMO_RULES,
+    STAGING_RULES,
+    feed_tables,
+)
 from shelfsignal.sources.inputs import Inputs, read_table
 from shelfsignal.storage.scratch import materialize
 
@@ -38,27 +43,27 @@ def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of the tests on columns that only one retailer's sales or store list has."""
-    inputs, tables = Inputs.open(spark, data_dir), {}
-    for feed, raw in inputs.raw_sales([LCL, FCL]).items():
-        tables[f"{feed.code}_sales"] = stage_sales(raw, feed)
-    for feed in (LCL, SBY, PFG):
-        own_list = inputs.table("raw_stores").where(F.col("feed") == feed.code)
-        tables[f"{feed.code}_stores"] = stage_stores(own_list)
-    return failure_counts(tables, FEED_RULES)
+    return failure_counts(feed_tables(Inputs.open(spark, data_dir)), FEED_RULES)
 
 
 def promo_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every promotion row that breaks a declared test, once per test."""
     marts = Marts.open(spark, data_dir)
-    tables = {"promo": materialize(marts.promo.drop("product")), "calendar": marts.calendar}
+    tables = {"promo": materialize(marts.promo_figures), "calendar": marts.calendar}
     violations = list_violations(tables, PROMO_RULES, PROMO_KEY)
     return violations.select(*PROMO_KEY, "test_name", "column_name")
 
 
+def reconcile_loads_to_promo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every load's rows, dollars and units on their way to the promotion mart."""
+    marts = Marts.open(spark, data_dir)
+    return decimals_as_doubles(reconcile_loads(marts.inputs.raw_sales(), marts.stores, marts.weeks))
+
+
 def check_source_freshness(
     spark: SparkSession,
     data_dir: str,
-    now: datetime | None = SNAPSHOT_TIME,
+    now: datetime | None = None,
     warn_hours: float = 24,
     error_hours: float = 48,
 ) -> DataFrame:
@@ -118,10 +123,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pfg sales loaded since the start of 2025 whose store is not listed as active."""
+def check_relationships_where(
+    spark: SparkSession, data_dir: str, since: datetime | None = None
+) -> DataFrame:
+    """The pfg sales loaded ``since`` an instant or in the last year whose store is not active."""
     inputs = Inputs.open(spark, data_dir)
-    recent = inputs.table(PFG.sales_table).where("loaded_at >= TIMESTAMP '2025-01-01 00:00:00Z'")
+    start = clock(since) if since else F.current_timestamp() - F.expr("INTERVAL 1 YEAR")
+    recent = inputs.table(PFG.sales_table).where(F.col("loaded_at") >= start)
     active = inputs.table("raw_stores").where(f"feed = '{PFG.code}' AND store_status = 'ACTIVE'")
     orphans = checks.orphan_rows(recent, PFG.store, active, "store_no")
     return orphans.select(PFG.store, PFG.upc, "week_end_date", "loaded_at")
@@ -144,7 +152,7 @@ def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fewer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products for which the promotion table is not smaller than the sales it summarises."""
     marts = Marts.open(spark, data_dir)
-    failing = checks.not_fewer_rows(marts.promo, marts.sales, ["retail_group", "upc_no"])
+    failing = checks.not_fewer_rows(marts.promo_figures, marts.sales, ["retail_group", "upc_no"])
     return failing.withColumnsRenamed({"count_a": "promo_rows", "count_b": "sales_rows"})
 
 
@@ -189,7 +197,8 @@ def check_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series whose price never changes, so that no promotion can be detected in them."""
-    flat = checks.constant_groups(Marts.open(spark, data_dir).promo, "avg_price", SERIES)
+    promo = Marts.open(spark, data_dir).promo_figures
+    flat = checks.constant_groups(promo, "avg_price", SERIES)
     return decimals_as_doubles(flat.withColumnRenamed("row_count", "week_count"))
 
 
@@ -208,7 +217,7 @@ def check_not_null_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_recency(
-    spark: SparkSession, data_dir: str, now: datetime | None = SNAPSHOT_TIME, days: int = 28
+    spark: SparkSession, data_dir: str, now: datetime | None = None, days: int = 28
 ) -> DataFrame:
     """The products that a retailer has not reported for some ``days``."""
     sales, threshold = Marts.open(spark, data_dir).sales, shift(today(now=now), "day", -days)
@@ -217,7 +226,7 @@ def check_recency(
 
 def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in weekly series, after which 14 rows reach further back than 14 weeks."""
-    weeks = Marts.open(spark, data_dir).promo.select(*PROMO_KEY, "week_index")
+    weeks = Marts.open(spark, data_dir).promo_figures.select(*PROMO_KEY, "week_index")
     return checks.sequence_breaks(weeks, "week_index", group_by=SERIES)
 
 

@@ -1,15 +1,16 @@
 """The reports, each runnable on a warehouse's published marts or on a folder of raw tables."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsignal.defaults import HEAD_OFFICE_ZONE, SNAPSHOT_TIME
+from shelfsignal.defaults import HEAD_OFFICE_ZONE
 from shelfsignal.functions.timestamps import today
 from shelfsignal.operators.calendars import FiscalYear, fiscal_calendar
-from shelfsignal.operators.graph import by_family, product_families
+from shelfsignal.operators.graph import product_families
 from shelfsignal.operators.products import steward_worklist
 from shelfsignal.operators.promotions import detect_promotions
+from shelfsignal.operators.relaunches import by_family
 from shelfsignal.operators.reshape import decimals_as_doubles
 from shelfsignal.plans.marts import Marts
 from shelfsignal.reports import distribution, periods, prices, promotions, validation
@@ -25,7 +26,7 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _promo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marts.open(spark, data_dir).promo
+    return Marts.open(spark, data_dir).promo_figures
 
 
 def report_promo_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def report_category_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of its category and its reliance on promotions, per retailer."""
     marts = Marts.open(spark, data_dir)
     master = marts.inputs.table("product_master")
-    return decimals_as_doubles(promotions.category_promotions(marts.promo, master))
+    return decimals_as_doubles(promotions.category_promotions(marts.promo_figures, master))
 
 
 def promo_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +146,7 @@ def approx_points_of_distribution(
     return distribution.trailing_distribution(sketches.read())
 
 
-def add_periods_since(
-    spark: SparkSession, data_dir: str, now: datetime | None = SNAPSHOT_TIME
-) -> DataFrame:
+def add_periods_since(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """How long ago each store last sold each product, from days to years."""
     return distribution.time_since_last_sale(_sales(spark, data_dir), today(now=now))
 
@@ -177,7 +176,7 @@ def fiscal_period_sales(
 def relative_period_sales(
     spark: SparkSession,
     data_dir: str,
-    now: datetime | None = datetime(2025, 10, 16, 3, tzinfo=UTC),
+    now: datetime | None = None,
     zone: str = HEAD_OFFICE_ZONE,
 ) -> DataFrame:
     """Sales of yesterday, last week, this month last year and the like, as seen from a zone."""
@@ -198,7 +197,8 @@ def link_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotions_by_product_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promotions per family of linked UPCs, so that a new code does not reset the regular price."""
+    """Promotions per product, so that a relaunch or a lost zero does not reset its price."""
     marts = Marts.open(spark, data_dir)
-    promo = detect_promotions(by_family(marts.sales), marts.stores, marts.weeks)
+    sales = by_family(marts.sales, marts.product, marts.weeks)
+    promo = detect_promotions(sales, marts.stores, marts.weeks)
     return decimals_as_doubles(promo.withColumnRenamed("upc_no", "family_upc"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsignal.feeds import Feed
@@ -83,25 +83,35 @@ def flag_agreement(
 def doubtful_promotions(promo: DataFrame, rule: PromoRule = STANDARD_RULE) -> DataFrame:
     """The flagged weeks that are probably no promotion, with the ``doubt`` about each.
 
-    A trailing maximum is fooled in two ways. After a ``price_spike``, a peak that only one week of
-    a full window came near, ordinary prices look like cuts. After a ``lasting_cut``, one from which
-    the price does not recover in a window's length, the new regular price does.
+    A trailing maximum is fooled in two ways. A *spike* is a price well above those of all other
+    weeks within a window's length, of which there are some on both sides. A week is put down to a
+    ``price_spike`` if it is no promotion once spikes are left out. It is a ``lasting_cut`` if it is
+    below a price that held for more than a lone week, and the price does not recover in a full
+    window after it. Weeks without a positive price are not judged.
     """
     in_order, reach = Window.partitionBy(*SERIES).orderBy("week_end_date"), rule.periods - 1
-    neighbours = {
-        "window_prices": F.collect_list("avg_price").over(in_order.rowsBetween(-reach, 0)),
-        "later_prices": F.collect_list("avg_price").over(in_order.rowsBetween(1, reach)),
+    before, after = in_order.rowsBetween(-reach, -1), in_order.rowsBetween(1, reach)
+    price = F.col("avg_price")
+
+    def is_cut(low: Column, high: Column) -> Column:
+        return F.coalesce(low <= high * rule.threshold, F.lit(False))
+
+    neighbours = F.last(price, True).over(before), F.first(price, True).over(after)
+    highest_other = F.greatest(F.max(price).over(before), F.max(price).over(after))
+    is_lone = is_cut(neighbours[0], price) & is_cut(neighbours[1], price)
+    prices = {
+        "held": F.when(~is_lone, price),
+        "ordinary": F.when(~(is_lone & is_cut(highest_other, price)), price),
     }
-    near_peak = f"size(filter(window_prices, price -> price > max_price_14w * {rule.threshold}))"
-    is_spike = f"size(window_prices) = {rule.periods} AND {near_peak} = 1"
-    recovers = f"avg_price <= array_max(later_prices) * {rule.threshold}"
-    is_lasting = f"size(later_prices) = {reach} AND NOT {recovers}"
-    doubt = F.when(F.expr(is_spike), "price_spike").when(F.expr(is_lasting), "lasting_cut")
+    recovers = is_cut(price, F.max("ordinary").over(after)) | (F.count(price).over(after) < reach)
+    doubt = F.when(~is_cut(price, F.max("ordinary").over(before)), "price_spike").when(
+        is_cut(price, F.max("held").over(before)) & ~recovers, "lasting_cut"
+    )
     return (
-        promo.withColumns(neighbours)
-        .where("is_promo_week")
-        .select(*PROMO_KEY, "dollar_sales", "avg_price", "max_price_14w", doubt.alias("doubt"))
-        .where("doubt IS NOT NULL")
+        promo.withColumns(prices)
+        .withColumn("doubt", doubt)
+        .where("is_promo_week AND avg_price > 0 AND doubt IS NOT NULL")
+        .select(*PROMO_KEY, "dollar_sales", "avg_price", "max_price_14w", "doubt")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsignal.functions.text import sql_name
 from shelfsignal.sources.inputs import Inputs
 from shelfsignal.storage.paths import SharedPath
+from shelfsignal.storage.warehouse import Warehouse
 
 _SUFFIX = ".parquet"
 
@@ -21,10 +22,11 @@ def _matches(name: str, pattern: str, exclude: str = "") -> bool:
 def find_folder_tables(
     spark: SparkSession, folder: str, pattern: str, exclude: str = ""
 ) -> dict[str, DataFrame]:
-    """The matching ``<name>.parquet`` tables of a folder, by name."""
-    entries = SharedPath(spark, folder).names()
-    names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
-    inputs = Inputs.open(spark, folder)
+    """The matching raw tables of a plain folder, or of a warehouse and its history, by name."""
+    warehouse, inputs = Warehouse.at(spark, folder), Inputs.open(spark, folder)
+    entries = SharedPath(spark, warehouse.history_dir() or folder).names()
+    names = {entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)}
+    names = sorted(names.union(warehouse.raw_names()))
     return {name: inputs.table(name) for name in names if _matches(name, pattern, exclude)}
 
 

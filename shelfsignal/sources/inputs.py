@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfsignal.feeds import FEEDS, LISTED_FEEDS, Feed
 from shelfsignal.operators.reshape import stack
+from shelfsignal.sources.lines import SALES_LINES, STORE_LINES, number_lines, scan_folders
 from shelfsignal.sources.schemas import SALES_SCHEMAS, SCHEMAS
 from shelfsignal.sources.store_files import as_raw_stores
 from shelfsignal.storage.warehouse import Warehouse
@@ -39,6 +40,7 @@ class Inputs:
         """What was loaded into a warehouse, on top of its history if it has one.
 
         Loaded sales add to the history. A loaded lookup or store list replaces its counterpart.
+        The lines of delivered files are read from the folders that were last loaded.
         """
         return cls(warehouse.spark, partial(_from_warehouse, warehouse))
 
@@ -82,6 +84,9 @@ def _from_warehouse(warehouse: Warehouse, name: str) -> DataFrame:
         lists = [as_raw_stores(warehouse.raw(feed.stores_table).read(), feed) for feed in feeds]
         is_replaced = F.col("feed").isin([feed.code for feed in feeds])
         return stack([_from_history(warehouse, name).where(~is_replaced), *lists])
+    if name in (SALES_LINES, STORE_LINES):
+        if (folders := warehouse.landing_folders(name)) or not warehouse.history_dir():
+            return number_lines(scan_folders(warehouse.spark, folders, any_ending=True))
     if warehouse.history_dir() and not loaded.exists():
         return _from_history(warehouse, name)
     return loaded.read()

@@ -1,49 +1,120 @@
 """Delivered text files as numbered lines: ``feed``, ``file_name``, ``line_no``, ``line_text``.
 
-Files are delivered to ``<landing>/<feed code>/``. As everywhere in Spark, names that start with a
-dot or an underscore are not seen, which suits uploads in progress.
+Files are delivered to ``<landing>/<feed code>/``. Every name that ends in ``.csv`` is a delivery,
+so an upload in progress needs another ending.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+import json
+import uuid
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfsignal.operators.joins import broadcast_if_small
+from shelfsignal.session import using_settings
+from shelfsignal.storage.paths import SharedPath
 from shelfsignal.storage.scratch import materialize
 
 FILE = ("feed", "file_name")
 CSV_SUFFIX = ".csv"
+SALES_LINES, STORE_LINES = "sales_file_lines", "store_file_lines"
+
+_LEAST_PIECES = "spark.sql.files.minPartitionNum"
+
+
+def is_csv(file: SharedPath) -> bool:
+    """Whether a file is a delivery."""
+    return file.name.endswith(CSV_SUFFIX)
+
+
+def is_hidden(file: SharedPath) -> bool:
+    """Whether Spark's file sources pass over a file, even if they are given its path."""
+    return file.name.startswith(("_", "."))
 
 
 def scan_csv_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The lines of the CSV files in feed folders, each with the piece of the file it came from."""
-    return reader.text(paths, pathGlobFilter=f"*{CSV_SUFFIX}").selectExpr(
-        "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS feed",
-        "_metadata.file_name AS encoded_name",
-        "_metadata.file_block_start AS piece_start",
-        "value AS line_text",
-    )
+    """The lines of the CSV files in feed folders, but for the hidden ones."""
+    return _in_pieces(reader.text(paths, pathGlobFilter=f"[!_.]*{CSV_SUFFIX}"))
+
+
+def scan_files(spark: SparkSession, files: Sequence[SharedPath]) -> DataFrame:
+    """The lines of files of any name.
+
+    The reader gets a Hadoop mount table of its own, in which each file goes by its name in
+    hexadecimal. The executors thus read the files where they lie; none is copied or renamed.
+    """
+    table = f"files-{uuid.uuid4().hex}"
+    links = {f"/{file.parent.name}/{file.name.encode().hex()}": file for file in files}
+    reader = spark.read.option("fs.viewfs.enable.inner.cache", False)
+    for link, file in links.items():
+        target = file.absolute().hadoop_path.toUri().toString()
+        reader = reader.option(f"fs.viewfs.mounttable.{table}.link.{link}", target)
+    return _in_pieces(reader.text([f"viewfs://{table}{link}" for link in links]))
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the output of ``scan_csv_text`` from 1 in each file, without shuffling the lines.
+def scan_folders(
+    spark: SparkSession, folders: Sequence[SharedPath], any_ending: bool = False
+) -> DataFrame:
+    """The lines of all CSV files in feed folders, or with ``any_ending`` of all their files."""
+    files = [file for folder in folders for file in folder.files()]
+    others = [file for file in files if (is_hidden(file) if is_csv(file) else any_ending)]
+    scanned = scan_csv_text(spark.read, [folder.uri for folder in folders])
+    return scanned.union(scan_files(spark, others)) if others else scanned
+
+
+def file_names(spark: SparkSession, files: Sequence[SharedPath]) -> DataFrame:
+    """The ``feed`` and ``file_name`` of files, including those that have no lines."""
+    names = json.dumps([{"feed": file.parent.name, "file_name": file.name} for file in files])
+    listed = F.from_json(F.lit(names), "array<struct<feed string, file_name string>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
+
+
+def steady_pieces(spark: SparkSession) -> AbstractContextManager:
+    """A block in which every scan cuts files alike, even if executors come or go."""
+    least = spark.conf.get(_LEAST_PIECES, None) or str(spark.sparkContext.defaultParallelism)
+    return using_settings(spark, {_LEAST_PIECES: least})
+
+
+def number_lines(scanned: DataFrame, copy: bool = True) -> DataFrame:
+    """Number scanned lines from 1 in each file, without shuffling them.
 
     A large file is read in pieces by many tasks. Lines get consecutive ids within their piece, and
-    a running total over the pieces' lengths turns these into line numbers. The ids are written
-    down first, because a second scan may cut the files differently if executors come or go.
+    a running total over the pieces' lengths turns these into line numbers. Lines that are needed
+    only once can do without the ``copy`` to scratch space, if they are used in ``steady_pieces``.
     """
-    lines = materialize(scanned.withColumn("id", F.monotonically_increasing_id()))
+    lines = scanned.withColumn("id", F.monotonically_increasing_id())
+    lines = materialize(lines) if copy else lines
     piece = ["feed", "encoded_name", "piece_start"]
+    file_name = (
+        f"if(endswith(encoded_name, '{CSV_SUFFIX}'), "
+        "url_decode(replace(encoded_name, '+', '%2B')), string(unhex(encoded_name)))"
+    )
     lines_so_far = F.sum("length").over(Window.partitionBy(*piece[:2]).orderBy("piece_start"))
     pieces = (
         lines.groupBy(*piece)
         .agg(F.max("id").alias("last_id"), F.count("*").alias("length"))
-        .select(
-            *piece,
-            F.expr("url_decode(replace(encoded_name, '+', '%2B')) AS file_name"),
-            (lines_so_far - F.col("last_id")).alias("offset"),
-        )
+        .withColumns({"file_name": F.expr(file_name), "offset": lines_so_far - F.col("last_id")})
+    )
+    checked = (
+        "if(id <= last_id AND id > last_id - length, {}, "
+        "raise_error('two scans cut the files differently')) AS {}"
     )
-    return lines.join(broadcast_if_small(materialize(pieces)), piece).selectExpr(
-        *FILE, "id + offset AS line_no", "line_text"
+    return lines.join(broadcast_if_small(materialize(pieces)), piece, "left").selectExpr(
+        "feed",
+        checked.format("file_name", "file_name"),
+        checked.format("id + offset", "line_no"),
+        "line_text",
+    )
+
+
+def _in_pieces(text: DataFrame) -> DataFrame:
+    """Lines with the piece of the file that they came from."""
+    return text.selectExpr(
+        "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS feed",
+        "_metadata.file_name AS encoded_name",
+        "_metadata.file_block_start AS piece_start",
+        "value AS line_text",
     )

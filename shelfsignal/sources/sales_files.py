@@ -110,14 +110,18 @@ def _chunk_of(line_number: str) -> Column:
     return F.expr(f"{line_number} DIV {_LINES_PER_CHUNK}")
 
 
-def with_blocks(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The lines of these feeds' block reports, each with the columns of the block it lies in.
+def block_index(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The blocks of these feeds' reports, once for each ``chunk`` of lines that they touch."""
+    chunks = F.sequence(_chunk_of("first_line"), _chunk_of("last_line"))
+    blocks = find_blocks(csv_lines(lines, feeds), feeds)
+    return materialize(blocks.withColumn("chunk", F.explode(chunks)))
+
+
+def with_blocks(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of the indexed reports, each with the columns of the block it lies in.
 
     The range join is keyed by chunks of lines, so even one huge file spreads over all tasks.
     """
-    lines = csv_lines(lines, feeds)
-    chunks = F.sequence(_chunk_of("first_line"), _chunk_of("last_line"))
-    blocks = materialize(find_blocks(lines, feeds).withColumn("chunk", F.explode(chunks)))
     return (
         lines.withColumn("chunk", _chunk_of("line_no"))
         .join(broadcast_if_small(blocks), [*FILE, "chunk"])
@@ -126,11 +130,19 @@ def with_blocks(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def bad_markers(blocks: DataFrame) -> DataFrame:
+    """The markers without a real date, with the week and the last line of the rows below them."""
+    is_bad = F.expr("marker_text IS NOT NULL AND NOT is_valid")
+    return blocks.where(is_bad & (F.col("chunk") == _chunk_of("first_line"))).selectExpr(
+        *FILE, "first_line AS line_no", "marker_text", "week_end_date", "last_line"
+    )
+
+
 def marker_report(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Every marker with the week it gives and the number of lines that depend on it."""
     marker = (F.col("first_line").alias("line_no"), "marker_text", "is_valid", "week_end_date")
     return (
-        with_blocks(lines, feeds)
+        with_blocks(csv_lines(lines, feeds), block_index(lines, feeds))
         .where("marker_text IS NOT NULL")
         .groupBy(*FILE, *marker)
         .agg((F.count("*") - 1).alias("lines_below"))
@@ -169,10 +181,17 @@ def _raw_rows(lines: DataFrame, feed: Feed, loaded_at: datetime | None) -> DataF
 
 
 def parse_sales_files(
-    lines: DataFrame, feeds: Sequence[Feed], loaded_at: datetime | None = None
+    lines: DataFrame,
+    feeds: Sequence[Feed],
+    loaded_at: datetime | None = None,
+    blocks: DataFrame | None = None,
 ) -> dict[Feed, DataFrame]:
-    """Each feed's raw sales rows, followed by the ``file_name`` and ``line_no`` they came from."""
-    block_feeds = [feed for feed in feeds if feed.blocks]
-    dated = with_blocks(lines, block_feeds) if block_feeds else None
+    """Each feed's raw sales rows, followed by the ``file_name`` and ``line_no`` they came from.
+
+    ``blocks`` is the lines' ``block_index``, for a caller that has it already.
+    """
+    if blocks is None and (block_feeds := [feed for feed in feeds if feed.blocks]):
+        blocks = block_index(lines, block_feeds)
+    dated = None if blocks is None else with_blocks(lines, blocks)
     flat = lines.where("line_no > 1")
     return {feed: _raw_rows(dated if feed.blocks else flat, feed, loaded_at) for feed in feeds}

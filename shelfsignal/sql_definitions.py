@@ -13,6 +13,7 @@ The second form applies a definition to another input.
 import inspect
 import re
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (\S+)(?: with (\w+) = (\w+) as (\w+))?\n", re.MULTILINE)
@@ -21,6 +22,7 @@ _LIBRARY_FOLDERS = sorted(Path(__file__).parent.glob("*/sql"))
 
 def sql_definition(query: Callable) -> str | None:
     """The complete statement for a query function, or ``None`` if SQL cannot state its result."""
+    query = query.func if isinstance(query, partial) else query
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not file.exists():
         return None

@@ -19,6 +19,16 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> SharedPath:
+        """The folder that holds this path."""
+        return SharedPath(self.spark, self.uri.rstrip("/").rpartition("/")[0])
+
     @cached_property
     def hadoop_path(self) -> JavaObject:
         """This path as a Hadoop ``Path``."""
@@ -39,10 +49,11 @@ class SharedPath:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self.file_system.listStatus(self.hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def files(self) -> list[SharedPath]:
+        """The files directly in this folder."""
+        return [self / entry.getPath().getName() for entry in self._entries() if entry.isFile()]
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -62,3 +73,6 @@ class SharedPath:
             stream.close()
         if draft is not self and not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
             raise OSError(f"could not create {self.uri}")
+
+    def _entries(self) -> list[JavaObject]:
+        return list(self.file_system.listStatus(self.hadoop_path)) if self.exists() else []

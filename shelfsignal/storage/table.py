@@ -1,12 +1,17 @@
-"""A folder of Parquet files that can be appended to, overwritten and upserted.
+"""A Parquet table that can be appended to, overwritten and upserted, by one writer at a time.
 
-Any Parquet reader can read the folder. ``_schema.json`` beside the data keeps the order and types
-of the columns, which folder names and empty tables lose. One writer at a time is assumed.
+A table's folder has two sides, ``blue`` and ``green``. An overwrite fills the side that is not in
+use and then switches to it by adding a file to ``_versions``, so that readers never meet a missing
+or half-written table. Any Parquet reader can read a side. ``_schema.json`` beside the data keeps
+the order and types of the columns, which folder names and empty tables lose.
 """
 
+from __future__ import annotations
+
 import json
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -17,6 +22,8 @@ from shelfsignal.operators.joins import join_null_safe
 from shelfsignal.operators.reshape import align_to_schema
 from shelfsignal.storage.paths import SharedPath
 
+_SIDES = ("blue", "green")
+_VERSIONS = "_versions"
 _SCHEMA = "_schema.json"
 _MERGES = "_merges"
 _READY = "_READY"
@@ -31,16 +38,40 @@ class DuplicateKeyError(ValueError):
 class Layout:
     """How a table's rows are identified and where they are put.
 
-    ``partition_by`` names a row's folder. ``cluster_by`` gives each file its own range of some
-    columns, which takes a shuffle but also shares a large partition among many tasks. ``sort_by``
-    only sorts each file, so that readers can skip parts of it.
+    ``partition_by`` names a row's folder. With ``partition_value``, SQL over the other columns,
+    the table computes that column itself and hides it from readers.
+
+    ``sort_by`` gathers a partition's rows in sorted files, of which a large partition gets many.
+    ``cluster_by`` also gives each file a range of its own, for which the rows are computed twice.
     """
 
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    partition_value: str | None = None
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored."""
+        if not self.partition_value:
+            return rows
+        return rows.withColumn(self.partition_by, F.expr(self.partition_value))
+
+    def visible(self, rows: DataFrame) -> DataFrame:
+        """Stored rows as readers get them."""
+        return rows.drop(self.partition_by) if self.partition_value else rows
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that puts stored rows into their folders and files."""
+        partition = [self.partition_by] if self.partition_by else []
+        if self.cluster_by:
+            rows = rows.repartitionByRange(*partition, *self.cluster_by)
+        elif self.sort_by:
+            rows = rows.hint("rebalance", *partition)
+        if order := (*self.cluster_by, *self.sort_by):
+            rows = rows.sortWithinPartitions(*partition, *order)
+        return rows.write.partitionBy(*partition)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,58 +80,71 @@ class Table:
     path: SharedPath
     layout: Layout = Layout()
 
+    @property
+    def folder(self) -> SharedPath:
+        """The side that is in use."""
+        return _side(self.path, self._version())
+
     def exists(self) -> bool:
-        """Whether a first write has completed. A stopped overwrite leaves the table absent."""
-        return (self.path / _SCHEMA).exists()
+        """Whether a first write has completed."""
+        return (self.folder / _SCHEMA).exists()
 
     def schema(self) -> StructType:
         """The stored columns, in order."""
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self.path.uri}")
-        return _read_schema(self.path)
+        return _read_schema(self.folder)
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Read again after a write."""
-        schema = self.schema()
-        rows = self.path.spark.read.schema(schema).parquet(self.path.uri)
-        return rows.selectExpr(*map(sql_name, schema.names))
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The rows stored now, in all partitions or in those that pass a filter."""
+        rows = _read_folder(self.folder)
+        return self.layout.visible(rows if partitions is None else rows.where(partitions))
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column as their folders spell them, in that order."""
+        prefix = f"{self.layout.partition_by}="
+        return [name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A literal filter for the partitions that the rows fall in, so that no other is read."""
-        partition = F.col(self.layout.partition_by)
-        values = [value for (value,) in rows.select(partition).distinct().collect()]
+        partition = F.col(self.layout.partition_by).cast("string")
+        distinct = self.layout.with_partition(rows).select(partition).distinct()
+        values = [value for (value,) in distinct.collect()]
         is_listed = partition.isin([value for value in values if value is not None])
         return is_listed | partition.isNull() if None in values else is_listed
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write the next version aside. A folder that holds anything but a table is left alone."""
+        draft, rows = Draft(self, self._version() + 1), self.layout.with_partition(rows)
+        own = ("_", ".", "part-", f"{self.layout.partition_by}=")
+        for name in (*self.path.names(), *draft.folder.names()):
+            if not name.startswith(own) and name not in _SIDES:
+                raise FileExistsError(f"{self.path.uri} is not a table: it holds {name}")
+        writer = self.layout.writer(rows).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(draft.folder.uri)
+        _write_schema(draft.folder, rows.schema)
+        return draft
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. A folder that holds anything but a table is left alone."""
-        if not self.exists():
-            leftovers = ("_", ".", "part-", f"{self.layout.partition_by}=")
-            if foreign := [name for name in self.path.names() if not name.startswith(leftovers)]:
-                raise FileExistsError(f"{self.path.uri} is not a table: it holds {foreign[0]}")
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path.uri)
-        _write_schema(self.path, rows.schema)
+        """Replace the whole table. Until that has succeeded, the previous rows stay readable."""
+        publish(self.draft(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, repeats included, creating the table if it is absent."""
-        self._require_same_columns(rows)
-        self._writer(rows).mode("append").parquet(self.path.uri)
-        _write_schema(self.path, rows.schema)
+        rows = self._with_same_columns(rows)
+        self.layout.writer(rows).mode("append").parquet(self.folder.uri)
+        _write_schema(self.folder, rows.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. Repeating the call changes nothing."""
         if not self.layout.partition_by:
             raise ValueError("the table has no partitions")
-        self._require_same_columns(rows)
-        self._overwrite_partitions(rows)
+        self._overwrite_partitions(self._with_same_columns(rows))
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Replace the rows whose key is in the batch and insert the rest; null matches null.
+    def upsert(self, batch: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Replace the rows whose key is in the batch, insert the rest, and drop ``deleted`` keys.
 
-        Only the partitions that the batch touches are rewritten, so the key must determine the
-        partition. The table follows the batch's columns: if they changed, every partition is
-        rewritten once, with null in the added columns of older rows.
+        Null matches null. Only the partitions with such keys are rewritten, so the key must
+        determine the partition. The table follows the batch's columns: if they changed, every
+        partition is rewritten once, with null in the added columns of older rows.
 
         The merged partitions are written aside in full before the table is touched. If the run
         stops while they are being put in place, ``recover`` completes the merge from that copy.
@@ -108,9 +152,9 @@ class Table:
         if not (self.layout.key and self.layout.partition_by):
             raise ValueError("an upsert needs a key and a partition column")
         self.recover()
-        merge = self.path / _MERGES / uuid.uuid4().hex
+        merge = self.folder / _MERGES / uuid.uuid4().hex
         try:
-            self._prepare_merge(batch, merge)
+            self._prepare_merge(self.layout.with_partition(batch), deleted, merge)
             self._apply_merge(merge)
         finally:
             if not _is_pending(merge):
@@ -119,51 +163,109 @@ class Table:
 
     def recover(self) -> None:
         """Complete a merge that an earlier run prepared but did not finish putting in place."""
-        for name in (self.path / _MERGES).names():
-            if _is_pending(self.path / _MERGES / name):
-                self._apply_merge(self.path / _MERGES / name)
-
-    def _prepare_merge(self, batch: DataFrame, merge: SharedPath) -> None:
-        batch.write.parquet((merge / "rows").uri)
-        batch = self.path.spark.read.schema(batch.schema).parquet((merge / "rows").uri)
-        self._refuse_repeated_keys(batch)
+        merges = self.folder / _MERGES
+        for name in merges.names():
+            if _is_pending(merges / name):
+                self._apply_merge(merges / name)
+
+    def _version(self) -> int:
+        """The latest version, unless its note names a release that never took place."""
+        notes = self.path / _VERSIONS
+        latest = max((int(name) for name in notes.names() if name.isdigit()), default=0)
+        release = latest and (notes / str(latest)).read_text()
+        is_withheld = release and not SharedPath(self.path.spark, release).exists()
+        return latest - 1 if is_withheld else latest
+
+    def _prepare_merge(
+        self, batch: DataFrame, deleted: DataFrame | None, merge: SharedPath
+    ) -> None:
+        merged, emptied = merge / "rows", []
+        batch.write.parquet(merged.uri)
+        _write_schema(merged, batch.schema)
+        keys = _read_folder(merged)
+        _refuse_repeats(keys.select(*self.layout.key))
+        if deleted is not None:
+            keys = keys.unionByName(deleted, allowMissingColumns=True)
         if self.exists():
-            stored = self.read()
+            stored = _read_folder(self.folder)
             if _same_columns(stored.schema, batch.schema):
-                stored = stored.where(self.partitions_of(batch))
-            kept = join_null_safe(
-                align_to_schema(stored, batch.schema), batch, self.layout.key, "left_anti"
-            )
-            kept.write.mode("append").parquet((merge / "rows").uri)
-        _write_schema(merge, batch.schema)
-        (merge / _READY).write_text()
+                stored = stored.where(self.partitions_of(keys))
+            aligned = align_to_schema(stored, batch.schema)
+            kept = join_null_safe(aligned, keys, self.layout.key, "left_anti")
+            kept.write.mode("append").parquet(merged.uri)
+            if deleted is not None:
+                emptied = self._folders_without(stored, _read_folder(merged))
+        (merge / _READY).write_text(json.dumps(emptied))
+
+    def _folders_without(self, stored: DataFrame, merged: DataFrame) -> list[str]:
+        """The names of the stored rows' folders in which no merged row falls."""
+        partition = self.layout.partition_by
+        folders = stored.select(F.expr("split_part(_metadata.file_path, '/', -2)"), partition)
+        filled = merged.select(partition).distinct()
+        emptied = join_null_safe(folders.distinct(), filled, [partition], "left_anti")
+        return [unquote(name) for (name,) in emptied.drop(partition).collect()]
 
     def _apply_merge(self, merge: SharedPath) -> None:
-        rows = self.path.spark.read.schema(_read_schema(merge)).parquet((merge / "rows").uri)
+        rows = _read_folder(merge / "rows")
         self._overwrite_partitions(rows)
+        nothing = rows.drop(self.layout.partition_by).limit(0)
+        for name in json.loads((merge / _READY).read_text()):
+            nothing.write.mode("overwrite").parquet((self.folder / name).uri)
         (merge / _APPLIED).write_text()
 
-    def _refuse_repeated_keys(self, batch: DataFrame) -> None:
-        copies = batch.groupBy(*self.layout.key).agg(F.count("*").alias("copies"))
-        if repeated := copies.where("copies > 1").first():
-            raise DuplicateKeyError(f"the batch repeats a key: {repeated.asDict()}")
-
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path.uri)
-        _write_schema(self.path, rows.schema)
+        writer = self.layout.writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.folder.uri)
+        _write_schema(self.folder, rows.schema)
 
-    def _require_same_columns(self, rows: DataFrame) -> None:
+    def _with_same_columns(self, rows: DataFrame) -> DataFrame:
+        rows = self.layout.with_partition(rows)
         if self.exists() and not _same_columns(self.schema(), rows.schema):
             raise ValueError(f"the columns {rows.dtypes} differ from those of {self.path.uri}")
+        return rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        partition = [self.layout.partition_by] if self.layout.partition_by else []
-        if self.layout.cluster_by:
-            rows = rows.repartitionByRange(*partition, *self.layout.cluster_by)
-        if order := (*self.layout.cluster_by, *self.layout.sort_by):
-            rows = rows.sortWithinPartitions(*partition, *order)
-        return rows.write.partitionBy(*partition)
+
+@dataclass(frozen=True)
+class Draft:
+    """A version of a table that is written in full, and that readers see once it is published."""
+
+    table: Table
+    version: int
+
+    @property
+    def folder(self) -> SharedPath:
+        """The side that holds it."""
+        return _side(self.table.path, self.version)
+
+    def read(self) -> DataFrame:
+        """Its rows."""
+        return self.table.layout.visible(_read_folder(self.folder))
+
+
+def publish(*drafts: Draft) -> None:
+    """Switch readers to all of these drafts, or to none if the run stops.
+
+    Each table first gets a note that counts only once a shared release file exists. After that
+    the notes are emptied, so that every table stands on its own again.
+    """
+    notes = [draft.table.path / _VERSIONS / str(draft.version) for draft in drafts]
+    if len(notes) > 1:
+        release = (drafts[0].table.path / _VERSIONS / f"release-{uuid.uuid4().hex}").absolute()
+        for note in notes:
+            note.write_text(release.uri)
+        release.write_text()
+    for note in notes:
+        note.write_text()
+
+
+def _side(path: SharedPath, version: int) -> SharedPath:
+    return path / _SIDES[version % len(_SIDES)]
+
+
+def _refuse_repeats(keys: DataFrame) -> None:
+    copies = keys.groupBy(*keys.columns).agg(F.count("*").alias("copies"))
+    if repeated := copies.where("copies > 1").first():
+        raise DuplicateKeyError(f"the batch repeats a key: {repeated.asDict()}")
 
 
 def _is_pending(merge: SharedPath) -> bool:
@@ -171,10 +273,18 @@ def _is_pending(merge: SharedPath) -> bool:
 
 
 def _same_columns(first: StructType, second: StructType) -> bool:
-    return {f.name: f.dataType for f in first} == {f.name: f.dataType for f in second}
+    return {field.simpleString() for field in first} == {field.simpleString() for field in second}
+
+
+def _read_folder(folder: SharedPath) -> DataFrame:
+    schema = _read_schema(folder)
+    rows = folder.spark.read.schema(schema).parquet(folder.uri)
+    return rows.selectExpr(*map(sql_name, schema.names))
 
 
 def _read_schema(folder: SharedPath) -> StructType:
+    if not (folder / _SCHEMA).exists():
+        raise FileNotFoundError(f"there is no table at {folder.uri}")
     return StructType.fromJson(json.loads((folder / _SCHEMA).read_text()))
 
 

@@ -2,34 +2,41 @@
 
 ::
 
-    raw/            loaded sales files, store lists and lookups
-    marts/blue/     the published tables; a full build fills the side that is not in use
-    marts/green/    and switches to it once every table is complete
-    marts/releases/ one empty file per switch; the latest says which side is in use
-    audit/          rejected rows and files, late rows and test results
-    state/          stream checkpoints, summaries and models
+    raw/      loaded sales files, store lists and lookups
+    marts/    the published tables
+    audit/    rejected rows and files, bad week markers, late rows and test results
+    state/    stream checkpoints, the retailers' own promotion tables, summaries and models
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from shelfsignal.feeds import Feed
+from shelfsignal.functions.dates import business_week_sql
 from shelfsignal.operators.promotions import PROMO_KEY, SERIES
 from shelfsignal.storage.paths import SharedPath
 from shelfsignal.storage.scratch import scratch_folder
 from shelfsignal.storage.table import Layout, Table
 
 _HISTORY = "_history"
+_LANDING = "_landing"
 
-PROMO_LAYOUT = Layout(key=PROMO_KEY, partition_by="week_end_date", cluster_by=SERIES)
+PROMO_LAYOUT = Layout(key=PROMO_KEY, partition_by="week_end_date", sort_by=SERIES)
+
+# Misdated sales share the folder of their business week, and so do not make one folder a day.
+SALES_LAYOUT = Layout(
+    partition_by="business_week",
+    partition_value=business_week_sql("week_end_date"),
+    sort_by=("retail_group", "upc_no"),
+)
 
-# The store-level tables are written without a shuffle. They keep the order of their loads, so
-# Parquet statistics still skip most files for a filter on the week.
 MART_LAYOUTS = {
-    "sales": Layout(),
+    "sales": SALES_LAYOUT,
     "stores": Layout(),
     "product": Layout(),
     "product_missing": Layout(),
@@ -38,27 +45,6 @@ MART_LAYOUTS = {
 }
 
 
-@dataclass(frozen=True)
-class Release:
-    """One generation of the marts. Generations take turns on two sides, which bounds the space."""
-
-    folder: SharedPath
-    number: int
-
-    def mart(self, name: str) -> Table:
-        """One table of this release."""
-        side = "green" if self.number % 2 else "blue"
-        return Table(self.folder / side / name, MART_LAYOUTS[name])
-
-    def next(self) -> Release:
-        """The release that a new build fills while this one stays readable."""
-        return Release(self.folder, self.number + 1)
-
-    def publish(self) -> None:
-        """Switch readers to all of this release's tables, by creating a single file."""
-        (self.folder / "releases" / str(self.number)).write_text()
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under one root folder."""
@@ -92,6 +78,16 @@ class Warehouse:
         note = self.root / "raw" / _HISTORY
         return note.read_text() if note.exists() else None
 
+    def note_landing(self, kind: str, folder: SharedPath) -> None:
+        """Remember the folder from which a feed's files of one kind were last loaded."""
+        (self.root / "raw" / _LANDING / kind / folder.name).write_text(folder.absolute().uri)
+
+    def landing_folders(self, kind: str) -> list[SharedPath]:
+        """The remembered folders that still exist."""
+        notes = (self.root / "raw" / _LANDING / kind).files()
+        folders = {SharedPath(self.spark, note.read_text()) for note in notes}
+        return [folder for folder in folders if folder.uri and folder.exists()]
+
     def raw_sales(self, feed: Feed) -> Table:
         """A feed's loaded sales, with one partition per delivered file."""
         return Table(self.root / "raw" / feed.sales_table, Layout(partition_by="file_name"))
@@ -100,18 +96,24 @@ class Warehouse:
         """A loaded store list or lookup."""
         return Table(self.root / "raw" / name)
 
-    def release(self) -> Release:
-        """The release that readers see."""
-        folder = self.root / "marts"
-        return Release(folder, max(map(int, (folder / "releases").names()), default=0))
+    def raw_names(self) -> list[str]:
+        """The names of the tables that were loaded here."""
+        names = (name for name in (self.root / "raw").names() if not name.startswith("_"))
+        return [name for name in names if self.raw(name).exists()]
 
     def mart(self, name: str) -> Table:
         """A published table."""
-        return self.release().mart(name)
+        return Table(self.root / "marts" / name, MART_LAYOUTS[name])
+
+    def retailer_promo(self, retail_group: str) -> Table:
+        """One retailer's own promotion table. A checksum keeps similar names apart."""
+        words = re.findall("[a-z0-9]+", retail_group.lower())
+        checksum = f"{zlib.crc32(retail_group.encode()):08x}"
+        return self.state("_".join(["promo", *words, checksum]), PROMO_LAYOUT)
 
-    def retailer_promo(self, feed: Feed) -> Table:
-        """One retailer's own promotion table, for teams that refresh retailers separately."""
-        return self.state(f"{feed.code}_promo", PROMO_LAYOUT)
+    def changed_banners(self) -> Table:
+        """The banners whose stores have changed since their promotions were last built in full."""
+        return self.state("changed_banners")
 
     def audit(self, name: str, layout: Layout = Layout()) -> Table:
         """A table of rejects, late rows or test results."""
@@ -121,6 +123,6 @@ class Warehouse:
         """A table that a job keeps between its runs."""
         return Table(self.root / "state" / name, layout)
 
-    def checkpoint(self, stream: str) -> str:
+    def checkpoint(self, stream: str) -> SharedPath:
         """The checkpoint location of a stream."""
-        return (self.root / "state" / "checkpoints" / stream).uri
+        return self.root / "state" / "checkpoints" / stream

@@ -14,7 +14,6 @@ from shelfsignal.storage.table import Layout, Table
 from shelfsignal.storage.warehouse import Warehouse
 
 BY_BATCH = Layout(partition_by="batch_id")
-BY_BATCH_AND_WEEK = Layout(partition_by="batch_id", sort_by=("week_end_date",))
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ def start(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(in_own_scratch).trigger(**trigger)
-    return writer.start(checkpointLocation=warehouse.checkpoint(name))
+    return writer.start(checkpointLocation=warehouse.checkpoint(name).uri)
 
 
 def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -2,17 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsignal.feeds import FEEDS, Feed
-from shelfsignal.session import run_together
-from shelfsignal.sources.lines import number_lines, scan_csv_text
-from shelfsignal.sources.sales_files import parse_sales_files
+from shelfsignal.plans.loads import store_sales_lines
+from shelfsignal.sources.lines import (
+    SALES_LINES,
+    is_csv,
+    is_hidden,
+    number_lines,
+    scan_csv_text,
+    scan_files,
+)
 from shelfsignal.storage.paths import SharedPath
+from shelfsignal.storage.table import Table
 from shelfsignal.storage.warehouse import Warehouse
 from shelfsignal.streaming.batches import Pace, start
 
@@ -35,18 +41,36 @@ def ingest_sales(
     Files must arrive whole, by a rename. A delivery is known by its name, and its rows are one
     partition of the table. Reading it again, after a stop or after a plain load, replaces them. The
     same content under another name is a new delivery.
+
+    Spark's file source passes over names that start with a dot or an underscore. Each batch
+    therefore looks for such files itself, and a ticking source makes a batch of every trigger.
     """
-    spark = warehouse.spark
-    if not SharedPath(spark, landing_dir).exists():
+    spark, landing = warehouse.spark, SharedPath(warehouse.spark, landing_dir)
+    if not landing.exists():
         raise FileNotFoundError(f"there is no landing area at {landing_dir}")
+    folders = [landing / feed.code for feed in feeds]
+    for folder in folders:
+        warehouse.note_landing(SALES_LINES, folder)
+
+    def receipt(file: SharedPath) -> SharedPath:
+        return warehouse.checkpoint("ingest") / "hidden" / file.parent.name / file.name
 
-    def load(scanned: DataFrame, _: int) -> None:
-        parsed = parse_sales_files(number_lines(scanned), feeds, loaded_at)
-        tables = {feed: warehouse.raw_sales(feed) for feed in feeds}
-        run_together(spark, (partial(tables[f].replace_partitions, parsed[f]) for f in feeds))
+    def load(batch: DataFrame, _: int) -> None:
+        files = (file for folder in folders for file in folder.files() if is_csv(file))
+        hidden = [file for file in files if is_hidden(file) and not receipt(file).exists()]
+        scanned = batch.where("feed IS NOT NULL").union(scan_files(batch.sparkSession, hidden))
+        if not scanned.isEmpty():
+            lines = number_lines(scanned)
+            store_sales_lines(warehouse, lines, feeds, loaded_at, Table.replace_partitions)
+        for file in hidden:
+            receipt(file).write_text()
 
-    folders = landing_dir + "/{" + ",".join(feed.code for feed in feeds) + "}"
-    return start(scan_csv_text(pace.reader(spark), folders), load, warehouse, "ingest", pace)
+    pattern = landing_dir + "/{" + ",".join(feed.code for feed in feeds) + "}"
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    stream = scan_csv_text(pace.reader(spark), pattern).unionByName(
+        ticks.selectExpr("string(NULL) AS feed"), allowMissingColumns=True
+    )
+    return start(stream, load, warehouse, "ingest", pace)
 
 
 def read_ingested_sales(warehouse: Warehouse) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfsignal.feeds import Feed
 from shelfsignal.functions.timestamps import utc_date
+from shelfsignal.operators.joins import broadcast_if_small, join_null_safe
 from shelfsignal.operators.promotions import (
     PROMO_COLUMNS,
     PROMO_KEY,
-    SERIES,
     STANDARD_RULE,
     PromoRule,
     described_weekly_totals,
@@ -20,19 +20,14 @@ from shelfsignal.operators.promotions import (
     locate_sales,
     price_weeks,
 )
-from shelfsignal.operators.refresh import HORIZON_WEEKS, changed_promotions, restrict_to
+from shelfsignal.operators.refresh import HORIZON_WEEKS
 from shelfsignal.operators.sales import conform_sales, reject_sales
+from shelfsignal.plans.incremental import repriced_promotions
 from shelfsignal.session import run_together
+from shelfsignal.storage.scratch import materialize
 from shelfsignal.storage.table import Table
-from shelfsignal.storage.warehouse import Warehouse
-from shelfsignal.streaming.batches import (
-    BY_BATCH,
-    BY_BATCH_AND_WEEK,
-    Pace,
-    start,
-    store_batch,
-    stream_raw_sales,
-)
+from shelfsignal.storage.warehouse import PROMO_LAYOUT, Warehouse
+from shelfsignal.streaming.batches import BY_BATCH, Pace, start, store_batch, stream_raw_sales
 
 
 def maintain_promotions(
@@ -47,30 +42,31 @@ def maintain_promotions(
     """Upsert the promotion mart after every batch of raw sales, in whatever order they arrive.
 
     Rows loaded more than the horizon after their week go to ``late_sales`` and unreadable ones to
-    ``streamed_sales_rejects``. Of the rest only unrounded weekly totals are kept. A batch re-sums
-    the totals of the keys it touches, so earlier raw rows are never read again. The folders must
-    hold all sales of the weeks they cover, since a stored week is replaced and not added to.
+    ``streamed_sales_rejects``. Of the rest one unrounded total per series and week is kept, and a
+    batch reads and rewrites only the weeks that it touches. The folders must hold all sales of the
+    weeks they cover, since a stored week is replaced and not added to. The stores and weeks are
+    computed once, when the stream starts.
     """
-    spark = warehouse.spark
-    totals = warehouse.state("promo_totals", BY_BATCH_AND_WEEK)
+    spark, totals = warehouse.spark, warehouse.state("promo_totals", PROMO_LAYOUT)
+    stores, weeks = materialize(stores), materialize(weeks)
     delay = F.datediff(utc_date("loaded_at"), "week_end_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         sales = batch.drop("reject")
         in_time = locate_sales(sales.where(delay <= 7 * horizon_weeks), stores, weeks)
-        late = sales.where(delay > 7 * horizon_weeks)
-        rejects = batch.where("reject IS NOT NULL").select("reject.*")
-        outputs = {
-            totals: described_weekly_totals(in_time),
-            warehouse.audit("late_sales", BY_BATCH): late,
-            warehouse.audit("streamed_sales_rejects", BY_BATCH): rejects,
+        set_aside = {
+            "late_sales": sales.where(delay > 7 * horizon_weeks),
+            "streamed_sales_rejects": batch.where("reject IS NOT NULL").select("reject.*"),
         }
+        writes = [partial(materialize, described_weekly_totals(in_time))]
+        for name, rows in set_aside.items():
+            writes.append(partial(store_batch, warehouse.audit(name, BY_BATCH), rows, batch_id))
         batch.persist()
         try:
-            run_together(spark, (partial(store_batch, *pair, batch_id) for pair in outputs.items()))
+            added, *_ = run_together(spark, writes)
         finally:
             batch.unpersist()
-        _apply_totals(warehouse.mart("promo"), totals.read(), batch_id, rule)
+        _apply_totals(warehouse.mart("promo"), _add_totals(totals, added, batch_id), rule)
 
     raw = {feed: stream_raw_sales(spark, path, feed, pace) for feed, path in raw_folders.items()}
     unreadable = reject_sales(raw).select(F.struct("*").alias("reject"))
@@ -78,13 +74,27 @@ def maintain_promotions(
     return start(stream, apply_batch, warehouse, "promotions", pace)
 
 
-def _apply_totals(promo: Table, totals: DataFrame, batch_id: int, rule: PromoRule) -> None:
-    totals = totals.where(F.col("batch_id") <= batch_id)
+def _add_totals(table: Table, added: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch to the running totals, and return those of its keys.
+
+    A total is marked with the last batch in it, so that a batch which is replayed counts once.
+    """
+    table.recover()
+    if table.exists():
+        keys = broadcast_if_small(added.select(*PROMO_KEY))
+        stored = table.read(table.partitions_of(added))
+        stored = join_null_safe(stored, keys, PROMO_KEY, "left_semi")
+        if not stored.where(F.col("batch_id") == batch_id).isEmpty():
+            return stored.drop("batch_id")
+        added = materialize(described_weekly_totals(added.unionByName(stored.drop("batch_id"))))
+    table.upsert(added.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    return added
+
+
+def _apply_totals(promo: Table, totals: DataFrame, rule: PromoRule) -> None:
+    prices = price_weeks(totals)
     promo.recover()
-    if not promo.exists():
-        prices = price_weeks(described_weekly_totals(totals.repartition(*SERIES)))
+    if promo.exists():
+        promo.upsert(repriced_promotions(promo, prices, rule).drop("change_type"))
+    else:
         promo.overwrite(flag_promotions(prices, rule).selectExpr(*PROMO_COLUMNS))
-        return
-    touched = totals.where(F.col("batch_id") == batch_id).select(*PROMO_KEY)
-    prices = price_weeks(described_weekly_totals(restrict_to(totals, touched)))
-    promo.upsert(changed_promotions(prices, promo.read(), rule).drop("change_type"))

@@ -6,30 +6,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfsignal.feeds import Feed
 from shelfsignal.functions.arithmetic import total
-from shelfsignal.operators.refresh import restrict_to
-from shelfsignal.operators.sales import latest_versions, stage_sales
+from shelfsignal.functions.dates import business_week_sql
+from shelfsignal.operators.joins import broadcast_if_small, join_null_safe
+from shelfsignal.operators.sales import (
+    latest_versions,
+    readable_condition,
+    staged_columns,
+    version_key,
+)
 from shelfsignal.storage.scratch import materialize
 from shelfsignal.storage.table import Layout, Table
 from shelfsignal.storage.warehouse import Warehouse
-from shelfsignal.streaming.batches import (
-    BY_BATCH_AND_WEEK,
-    Pace,
-    start,
-    store_batch,
-    stream_raw_sales,
-)
+from shelfsignal.streaming.batches import Pace, start, stream_raw_sales
 
 _KEY = ("store_id", "week_end_date")
 
 
+def _by_week(key: tuple[str, ...], day: str) -> Layout:
+    return Layout(key, "business_week", business_week_sql(day), sort_by=key)
+
+
 def _totals_table(warehouse: Warehouse, feed: Feed) -> Table:
-    layout = Layout(key=_KEY, partition_by="sales_year", cluster_by=_KEY)
-    return warehouse.state(f"{feed.code}_store_totals", layout)
+    return warehouse.state(f"{feed.code}_store_totals", _by_week(_KEY, "week_end_date"))
 
 
 def read_store_totals(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The current items, dollars and units of every store and week that has any items."""
-    return _totals_table(warehouse, feed).read().where("item_count > 0").drop("sales_year")
+    return _totals_table(warehouse, feed).read().where("item_count > 0")
 
 
 def maintain_store_totals(
@@ -37,31 +40,33 @@ def maintain_store_totals(
 ) -> StreamingQuery:
     """Update a feed's weekly store totals after every batch of its raw sales.
 
-    Each batch's versions of rows are kept, sorted by week. The store-weeks that it touches are
-    then summed again from the latest version of each row. An unreadable latest version counts for
-    nothing, so a store-week can fall back to zero items.
+    Only the latest version of each row is kept. A batch reads and rewrites the business weeks that
+    it touches, and sums them again. An unreadable latest version counts for nothing, so a
+    store-week can fall back to zero items.
     """
-    table = _totals_table(warehouse, feed)
-    versions = warehouse.state(f"{feed.code}_sales_versions", BY_BATCH_AND_WEEK)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.selectExpr(
-            f"{feed.store} AS store_id",
-            f"{feed.date_format.cast_if_readable('week_end_date')} AS week_end_date",
-            "struct(*) AS raw",
-        )
-        store_batch(versions, dated.where("week_end_date IS NOT NULL"), batch_id)
+    key, day = tuple(version_key(feed)), feed.date_format.cast_if_readable("week_end_date")
+    current = warehouse.state(f"{feed.code}_current_sales", _by_week(key, day))
+    counts = F.col("is_readable")
 
-        so_far = versions.read().where(F.col("batch_id") <= batch_id)
-        touched = materialize(so_far.where(F.col("batch_id") == batch_id).select(*_KEY).distinct())
-        current = latest_versions(restrict_to(so_far, touched).select("raw.*"), feed)
-        sums = stage_sales(current, feed).groupBy(*_KEY).agg(
-            F.count("*").alias("item_count"),
-            total("dollar_sales").alias("dollar_sales"),
-            total("unit_sales").alias("unit_sales"),
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        versions = materialize(batch.where(f"{day} IS NOT NULL"))
+        touched = current.partitions_of(versions)
+        current.recover()
+        if current.exists():
+            keys = broadcast_if_small(versions.select(*key))
+            stored = join_null_safe(current.read(touched), keys, key, "left_semi")
+            versions = versions.unionByName(stored)
+        current.upsert(latest_versions(versions, feed))
+        _totals_table(warehouse, feed).replace_partitions(
+            current.read(touched)
+            .selectExpr(*staged_columns(feed), f"{readable_condition(feed)} AS is_readable")
+            .groupBy(*_KEY)
+            .agg(
+                F.count_if(counts).alias("item_count"),
+                total("dollar_sales", counts).alias("dollar_sales"),
+                total("unit_sales", counts).alias("unit_sales"),
+            )
         )
-        totals = touched.join(sums, list(_KEY), "left").fillna({"item_count": 0})
-        table.upsert(totals.withColumn("sales_year", F.year("week_end_date")))
 
     stream = stream_raw_sales(warehouse.spark, raw_folder, feed, pace)
     return start(stream, apply_batch, warehouse, f"{feed.code}_store_totals", pace)

@@ -1,7 +1,9 @@
 """Building small inputs and reading results back."""
 
 from collections import Counter
-from datetime import UTC, datetime, time, timedelta
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfsignal.feeds import FEEDS, LCL, LISTED_FEEDS, Feed
+from shelfsignal.storage.table import Table
 from tests.awkward_tables import WEEKS, business_weeks, write_table
 
 
@@ -95,3 +98,20 @@ def data_files(folder: str) -> set[str]:
     """The Parquet files under a folder. A rewritten partition has files of new names."""
     root = Path(folder.removeprefix("file:"))
     return {str(path.relative_to(root)) for path in root.glob("[!_]*/*.parquet")}
+
+
+@contextmanager
+def unreadable_before(week: date, *tables: Table) -> Iterator[None]:
+    """Make any read of the tables' older partitions fail, by corrupting them for a while."""
+    folders = [Path(table.folder.uri.removeprefix("file:")) for table in tables]
+    older = [
+        [file for file in folder.glob("*=*/*.parquet") if file.parent.name[-10:] < str(week)]
+        for folder in folders
+    ]
+    assert all(older)
+    contents = {file: file.read_bytes() for files in older for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

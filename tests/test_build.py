@@ -2,23 +2,29 @@
 
 import os
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfsignal.cli import main
 from shelfsignal.feeds import FEEDS, LCL, PFG
 from shelfsignal.operators.reshape import stack
-from shelfsignal.plans import build
+from shelfsignal.plans import build, catalog
 from shelfsignal.plans.build import UnreadableSalesError, full_build, release_summary, weekly_run
+from shelfsignal.plans.loads import load_sales, load_stores
 from shelfsignal.plans.marts import Marts
-from shelfsignal.plans.queries import sales_mart
-from shelfsignal.quality.suites import MART_RULES, PROMO_RULES
+from shelfsignal.plans.queries import sales_mart, upsert_restated_sales
+from shelfsignal.quality import deliveries
+from shelfsignal.quality.accounting import audit_landing
+from shelfsignal.quality.queries import check_source_freshness
+from shelfsignal.quality.suites import FEED_RULES, MART_RULES, PROMO_RULES
 from shelfsignal.reports.queries import report_depth_mix
 from shelfsignal.sources.discovery import find_catalog_tables
+from shelfsignal.sources.inputs import Inputs
 from tests.awkward_tables import WEEKS
-from tests.helpers import bag, deliver, ordered, sale, write_raw_tables
+from tests.helpers import bag, data_files, deliver, ordered, sale, write_raw_tables
 
 
 def stop(*_, **__):
@@ -36,7 +42,7 @@ def test_the_catalog_and_the_reports_show_the_published_rows(spark, warehouse, a
     assert {table.tableType for table in spark.catalog.listTables("layered_staging")} == {"VIEW"}
 
     results = warehouse.audit("test_results").read()
-    assert results.count() == len(MART_RULES + PROMO_RULES)
+    assert results.count() == len(MART_RULES + PROMO_RULES + FEED_RULES)
     assert set(bag(results, "passed")) == {(True,), (False,)}
 
     report = report_depth_mix(spark, warehouse.root.uri)
@@ -85,6 +91,118 @@ def test_a_weekly_run_that_is_restarted_loads_no_file_twice(warehouse, tmp_path,
     assert {path: path.read_bytes() for path in Path(history).iterdir()} == given
 
 
+def test_a_task_that_fails_in_the_weekly_sales_leaves_the_previous_ones(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def run_week(week):
+        lines = ["header", f",,{WEEKS[week]},Cola,11,1,$8,1"]
+        weekly_run(warehouse, deliver(tmp_path / "landing", LCL, f"{week}.csv", lines))
+
+    def published_rows():
+        return warehouse.mart("sales").read().count(), spark.table("safe_marts.sales").count()
+
+    def failing_sales(marts, derive=Marts.sales.func):
+        return derive(marts).where("assert_true(dollar_sales > 8, 'task failed') IS NULL")
+
+    full_build(warehouse, write_raw_tables(tmp_path / "old", [sale(0, 10)]), catalog_prefix="safe")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(catalog, "publish_layers", stop)
+        run_week(1)
+    assert published_rows() == (2, 1)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="task failed"):
+        patch.setattr(Marts, "sales", property(failing_sales))
+        run_week(2)
+    assert published_rows() == (2, 2)
+    run_week(2)
+    assert published_rows() == (3, 3) and spark.table("safe_marts.promo").count() == 3
+
+
+def test_an_incremental_build_refreshes_retailers_and_merges_them(warehouse, tmp_path, monkeypatch):
+    sales = [sale(0, 10), sale(0, 10, feed=PFG)]
+    build.incremental_build(warehouse, write_raw_tables(tmp_path / "first", sales))
+    untouched = data_files(warehouse.mart("promo").folder.uri)
+    sales += [sale(1, 1), sale(50, 9), sale(60, 8), sale(10, 7, feed=PFG)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(build, "merge_promotion_tables", stop)
+        build.incremental_build(warehouse, write_raw_tables(tmp_path / "second", sales))
+    build.incremental_build(warehouse)
+
+    tables = [warehouse.retailer_promo(feed.retail_group) for feed in (LCL, PFG)]
+    assert [ordered(table.read(), "avg_price") for table in tables] == [[10, 9, 8], [10, 7]]
+    assert ordered(warehouse.mart("promo").read(), "avg_price") == [10, 10, 8]
+    assert untouched < data_files(warehouse.mart("promo").folder.uri)
+    failures = bag(warehouse.audit("test_results").read(), "column_name", "failures")
+    assert warehouse.mart("sales").read().count() == 6 and ("promo_unit_sales", 4) in failures
+
+
+def test_new_store_lists_restate_all_history_even_after_a_stop(warehouse, tmp_path, monkeypatch):
+    sold = [("1", 0, 10), ("1", 40, 10), ("2", 0, 30), ("2", 1, 30), ("3", 2, 5)]
+    sales = [sale(week, dollars, store=store, feed=PFG) for store, week, dollars in sold]
+    history = write_raw_tables(tmp_path / "history", [*sales, sale(5, 4), sale(6, 4, store="2")])
+    full_build(warehouse, history, catalog_prefix=None)
+    deliver(tmp_path / "new", PFG, "_a.csv", ["Store Number,Banner Name", "1,Main", "2,Main", "3"])
+    landing = deliver(tmp_path / "new", LCL, "a.csv", ["Store No,Store Banner", "1,Main"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(build, "restate_banners", stop)
+        build.reload_stores(warehouse, landing, [PFG, LCL])
+
+    changes = build.reload_stores(warehouse, landing, [PFG, LCL])
+    assert bag(changes, "change_type", "banner", "week_end_date", "max_price_14w") == Counter(
+        [
+            ("updated", "Main", WEEKS[0], 20),
+            ("inserted", "Main", WEEKS[1], 30),
+            ("updated", "Main", WEEKS[40], 30),
+            ("deleted", None, WEEKS[0], 30),
+            ("deleted", None, WEEKS[1], 30),
+            ("inserted", None, WEEKS[2], 5),
+            ("deleted", None, WEEKS[6], 4),
+        ]
+    )
+    assert bag(warehouse.mart("promo").read()) == bag(Marts(Inputs.of(warehouse)).promo)
+    assert warehouse.changed_banners().read().isEmpty()
+
+
+def test_the_audits_of_deliveries_run_on_a_loaded_warehouse(spark, warehouse, tmp_path):
+    report = ["Time:Week Ending 11-06-24;", "1;Cola;11;4;1", "Time:Week Ending 11-31-24;", "2;A;1"]
+    deliver(tmp_path / "sales", PFG, "_week.csv", report)
+    sales = deliver(tmp_path / "sales", LCL, "a.csv", ["header", f",,{WEEKS[0]},Cola,11,1,$8,1"])
+    load_sales(warehouse, sales, [PFG, LCL])
+    deliver(tmp_path / "lists", PFG, "notes.txt", ["Store Number"])
+    load_stores(warehouse, deliver(tmp_path / "lists", PFG, "a.csv", ["Store Number", "1"]), [PFG])
+
+    folder, marker = warehouse.root.uri, ("file_name", "line_no", "week_end_date")
+    bad_markers = deliveries.audit_week_markers(spark, folder).where("NOT is_valid")
+    assert bag(bad_markers, *marker) == {("_week.csv", 3, WEEKS[9]): 1}
+    assert bag(warehouse.audit("bad_week_markers").read(), *marker) == bag(bad_markers, *marker)
+    assert deliveries.scan_detect_delimiter(spark, folder).first()[2:] == ("semicolon", 4)
+    skipped = deliveries.scan_skip_bad_files(spark, folder)
+    assert ordered(skipped, "status", by="file_name") == ["ok", "not_csv"]
+    loads = deliveries.scan_tables_by_pattern(spark, folder)
+    assert ordered(loads, "row_count", by="source_table") == [1, 2]
+    assert bag(upsert_restated_sales(spark, folder), "outcome") == {("replaced",): 1}
+
+
+def test_every_file_is_accounted_for_before_it_is_loaded(spark, tmp_path):
+    history = write_raw_tables(tmp_path / "old", [sale(0, 1, unique_id=f"lcl|11|1|{WEEKS[0]}")] * 2)
+    loaded, new, bad = (f",,{WEEKS[n]},Cola,11,1,{dollars},1" for n, dollars in enumerate("11?"))
+    files = {
+        ".a.csv": ["header", loaded, new, new],
+        "b.csv": ["header", loaded, bad, ",,,Cola,11,1,1,1"],
+        "c.csv": [],
+        "d.csv.gz": ["header", new],
+    }
+    for name, lines in files.items():
+        landing = deliver(tmp_path / "landing", LCL, name, lines)
+    assert bag(audit_landing(Inputs.open(spark, history), landing).drop("feed")) == Counter(
+        [
+            (".a.csv", "ok", 4, 3, 0, 1, 0, WEEKS[0], WEEKS[1]),
+            ("b.csv", "ok", 4, 3, 1, 1, 1, WEEKS[0], WEEKS[0]),
+            ("c.csv", "no_rows", 0, 0, 0, 0, 0, None, None),
+            ("d.csv.gz", "not_csv", 2, 0, 0, 0, 0, None, None),
+        ]
+    )
+
+
 def test_the_command_line_goes_from_files_to_a_report(spark, tmp_path, capsys):
     folder = os.path.relpath(tmp_path / "my warehouse")
     lookups = {
@@ -121,3 +239,9 @@ def test_the_command_line_dates_queries_at_the_given_or_current_time(spark, tmp_
         main(["query", "check_source_freshness", data_dir, "--output", output, *options])
         source = spark.read.parquet(output).where("source_name = 'raw_lcl_sales'").first()
         assert source.status == status and source.age_hours >= 0
+
+
+def test_queries_go_by_the_clock_unless_they_are_given_a_time(spark, tmp_path):
+    loaded_at = datetime.now(UTC) - timedelta(hours=30)
+    data_dir = write_raw_tables(tmp_path / "history", [sale(0, 5, loaded_at=loaded_at)])
+    assert ("warn",) in bag(check_source_freshness(spark, data_dir), "status")

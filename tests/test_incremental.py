@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfsignal.feeds import LCL, PFG
+from shelfsignal.plans.build import publish_marts
 from shelfsignal.plans.incremental import (
     backfill_promotion_table,
     merge_promotion_tables,
@@ -16,8 +18,17 @@ from shelfsignal.plans.incremental import (
 from shelfsignal.plans.marts import Marts
 from shelfsignal.sources.inputs import Inputs
 from shelfsignal.sources.sales_files import parse_sales_files
-from tests.awkward_tables import LINES_SCHEMA, WEEKS
-from tests.helpers import bag, data_files, frame, loaded_after, ordered, sale, write_raw_tables
+from tests.awkward_tables import LINES_SCHEMA, WEEKS, write_table
+from tests.helpers import (
+    bag,
+    data_files,
+    frame,
+    loaded_after,
+    ordered,
+    sale,
+    unreadable_before,
+    write_raw_tables,
+)
 
 
 @pytest.fixture
@@ -30,7 +41,7 @@ def as_of(inputs: Inputs, week: int) -> Marts:
 
 
 def weeks_rewritten(before: set[str], table) -> set[int]:
-    folders = {name.split("/")[0] for name in data_files(table.path.uri) - before}
+    folders = {name.split("/")[0] for name in data_files(table.folder.uri) - before}
     return {n for n, week in enumerate(WEEKS) if f"week_end_date={week}" in folders}
 
 
@@ -57,12 +68,43 @@ def test_a_promotion_on_the_cutoff_survives_and_older_weeks_stay(warehouse, inpu
     inputs = inputs_of([sale(0, 10), too_late, sale(40, 7), sale(56, 10)])
     table = warehouse.mart("promo")
     refresh_promotion_table(table, as_of(inputs, 40))
-    before = data_files(table.path.uri)
+    before = data_files(table.folder.uri)
     refresh_promotion_table(table, Marts(inputs))
     assert ordered(table.read(), "is_promo_week") == [False, True, False]
     assert weeks_rewritten(before, table) == {40, 56}
 
 
+@pytest.mark.parametrize("job", ["refresh", "backfill"])
+def test_a_two_year_gap_is_spanned_without_reading_old_weeks(warehouse, inputs_of, tmp_path, job):
+    weeks = [WEEKS[60] - timedelta(weeks=age) for age in range(130)]
+    steady = [sale(0, 5, upc="12", week_end_date=str(week)) for week in weeks[1::3]]
+    inputs = inputs_of([*steady, sale(0, 10, week_end_date=str(weeks[120])), sale(60, 7)])
+    calendar = [{"end_week": week, "week_index": -age} for age, week in enumerate(weeks)]
+    write_table(tmp_path / "history", "business_weeks", calendar)
+    table = warehouse.mart("promo")
+    refresh_promotion_table(table, as_of(inputs, 59))
+    publish_marts(warehouse, Marts(inputs), ["sales", "stores"])
+
+    marts = Marts(inputs, warehouse=warehouse).of_retailer(LCL.retail_group)
+    with unreadable_before(date(2025, 7, 1), table, warehouse.mart("sales")):
+        if job == "refresh":
+            refresh_promotion_table(table, marts)
+        else:
+            backfill_promotion_table(table, marts, loaded_after(60))
+    assert ordered(table.read().where("upc_no = '11'"), "pct_off_bucket") == ["Regular", "20%+"]
+    assert bag(table.read()) == bag(Marts(inputs).promo)
+
+
+def test_a_refresh_sees_an_old_price_that_a_backfill_has_changed(warehouse, inputs_of):
+    late = sale(0, 16, loaded_at=loaded_after(41))
+    inputs = inputs_of([sale(0, 4), sale(40, 4), late, sale(60, 7)])
+    table = warehouse.mart("promo")
+    refresh_promotion_table(table, as_of(inputs, 40))
+    backfill_promotion_table(table, as_of(inputs, 41), loaded_after(41))
+    refresh_promotion_table(table, Marts(inputs))
+    assert ordered(table.read(), "max_price_14w") == [10, 10, 10]
+
+
 def test_a_new_retailer_is_built_in_full_beside_stored_rows(warehouse, inputs_of):
     newcomer = [sale(week, 5, feed=PFG, loaded_at=loaded_after(41)) for week in (0, 40)]
     inputs = inputs_of([sale(0, 10), sale(40, 7), *newcomer])
@@ -101,7 +143,7 @@ def test_the_marts_cutoff_follows_its_anchor(warehouse, inputs_of, by_calendar,
     inputs = inputs_of([sale(0, 10), sale(30, 9), sale(60, 8), sale(30, 5, feed=PFG)])
     table, calendar = warehouse.mart("promo"), Marts(inputs).calendar if by_calendar else None
     merge_promotion_tables(table, [as_of(inputs, 0).promo], calendar)
-    before = data_files(table.path.uri)
+    before = data_files(table.folder.uri)
     merge_promotion_tables(table, [Marts(inputs, [feed]).promo for feed in (LCL, PFG)], calendar)
     assert weeks_rewritten(before, table) == rewritten
 
@@ -111,7 +153,7 @@ def test_backfill_repairs_the_thirteen_later_rows_and_no_more(warehouse, inputs_
     marts = Marts(inputs_of([*(sale(week, 5, store="2") for week in range(0, 40, 2)), late]))
     table = warehouse.mart("promo")
     table.overwrite(as_of(marts.inputs, 59).promo)
-    before = data_files(table.path.uri)
+    before = data_files(table.folder.uri)
 
     changes = backfill_promotion_table(table, marts, loaded_after(60))
     assert bag(changes, "change_type") == Counter({("updated",): 14})

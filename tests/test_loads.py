@@ -9,13 +9,16 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfsignal.feeds import CCL, MTR, PFG, SBY
+from shelfsignal.feeds import CCL, FCL, LCL, MTR, PFG, SBY
+from shelfsignal.plans import loads
 from shelfsignal.plans.loads import NoUsableFileError, load_lookups, load_sales, load_stores
 from shelfsignal.sources.inputs import Inputs, read_table
 from shelfsignal.sources.lines import number_lines, scan_csv_text
 from shelfsignal.sources.lookups import write_lookup_csv
+from shelfsignal.sources.sales_files import parse_sales_files
 from shelfsignal.sources.schemas import LOOKUP_SCHEMAS
 from shelfsignal.sources.store_files import long_form
+from shelfsignal.storage.paths import SharedPath
 from tests.awkward_tables import WEEKS
 from tests.helpers import bag, deliver, frame
 
@@ -99,7 +102,37 @@ def test_flat_files_lose_exactly_their_first_line_and_append(warehouse, tmp_path
     )
 
 
-@pytest.mark.parametrize("name", ["week.CSV", "_uploading.csv"])
+def test_every_csv_file_is_loaded_whatever_its_first_character(warehouse, tmp_path):
+    names = ["a.csv", "_late.csv", ".late.csv", "_week=2.csv", "_50% [b],+.csv", ".csv"]
+    for name in names:
+        landing = deliver(tmp_path / "my files", MTR, name, ["header", "1/8/2025,7,Cola,2,1,11"])
+    load_sales(warehouse, landing, [MTR])
+    loaded = warehouse.raw_sales(MTR).read()
+    assert bag(loaded, "file_name", "line_no") == Counter((name, 2) for name in names)
+
+
+def test_fcl_files_keep_one_row_per_promotion_type(warehouse, tmp_path):
+    item = '2025-01-08,Grocery,011,"Cola, 2 L",07,Hill,1 Main St,Town,SK,S0A 0A0'
+    lines = ["header", f"{item},8.00,2,R,Regular", f"{item},3,1,F,Flyer", f"{item},1,1"]
+    lines += [f"{item},0,0,C,Clearance", "2025-01-08,Grocery,011,Cola,,Hill"]
+    load_sales(warehouse, deliver(tmp_path, FCL, "week.csv", lines), [FCL])
+    assert bag(warehouse.raw_sales(FCL).read(), "product_name", "city", "unique_id") == Counter(
+        ("Cola, 2 L", "Town", row_id)
+        for row_id in ("fcl|011|07|2025-01-08|Regular", "fcl|011|07|2025-01-08|Flyer", None)
+    )
+
+
+def test_lines_that_are_not_copied_are_never_numbered_wrongly(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    landing = deliver(tmp_path, MTR, "numbers.csv", [str(n) for n in range(1, 6001)])
+    lines = number_lines(scan_csv_text(spark.read, f"{landing}/mtr"), copy=False)
+    assert bag(lines, "line_no", "line_text") == Counter((n, str(n)) for n in range(1, 6001))
+    configure({"spark.sql.files.maxPartitionBytes": "7k"})
+    with pytest.raises(PySparkException, match="cut the files differently"):
+        parse_sales_files(lines, [MTR])[MTR].collect()
+
+
+@pytest.mark.parametrize("name", ["week.CSV", "week.csv.uploading"])
 def test_a_folder_without_csv_files_is_an_error(warehouse, tmp_path, name):
     with pytest.raises(NoUsableFileError):
         load_sales(warehouse, deliver(tmp_path, MTR, name, ["header"]), [MTR])
@@ -143,6 +176,36 @@ def test_no_store_list_is_replaced_if_a_feed_has_no_usable_file(warehouse, tmp_p
     assert not warehouse.raw(PFG.stores_table).exists()
 
 
+def test_a_store_file_that_cannot_be_read_is_skipped_and_reported(warehouse, tmp_path):
+    landing = deliver(tmp_path, PFG, ".stores.csv", ["Store Number", "1"])
+    (tmp_path / "pfg" / "folder.csv").mkdir()
+    # Changed behind Hadoop's back, the file no longer matches its checksum.
+    SharedPath(warehouse.spark, f"{landing}/pfg/damaged.csv").write_text("Store Number\n2\n")
+    deliver(tmp_path, PFG, "damaged.csv", ["Store Number", "3"])
+    load_stores(warehouse, landing, [PFG])
+    assert bag(Inputs.of(warehouse).table("raw_stores"), "store_no") == {("1",): 1}
+    rejects = warehouse.audit("store_file_rejects").read()
+    assert bag(rejects, "file_name", "reason") == Counter(
+        [("damaged.csv", "unreadable"), ("folder.csv", "unreadable")]
+    )
+
+
+def test_a_task_that_fails_leaves_all_previous_store_lists(warehouse, tmp_path, monkeypatch):
+    def load(number):
+        deliver(tmp_path, PFG, "stores.csv", ["Store Number", number])
+        landing = deliver(tmp_path, LCL, "stores.csv", ["Store No", number])
+        load_stores(warehouse, landing, [PFG, LCL])
+
+    def failing_for_lcl(*args, widen=loads.wide_store_table):
+        return widen(*args).where("assert_true(retail_group <> 'Lorncliff', 'task failed') IS NULL")
+
+    load("1")
+    monkeypatch.setattr(loads, "wide_store_table", failing_for_lcl)
+    with pytest.raises(PySparkException, match="task failed"):
+        load("2")
+    assert bag(Inputs.of(warehouse).table("raw_stores"), "store_no") == {("1",): 2}
+
+
 def test_lookups_survive_a_trip_through_csv(spark, warehouse, tmp_path, awkward_dir):
     tables = {name: read_table(spark, awkward_dir, name) for name in LOOKUP_SCHEMAS}
     texts = ["", " ", "a", "a", '"', '""', "#1", "\\N", "null", "x\r\ny", "\r", "discount_banner"]

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfsignal.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from shelfsignal.operators.products import sales_without_product
-from shelfsignal.operators.refresh import is_recent, refresh_cutoffs
+from shelfsignal.plans.build import publish_marts
+from shelfsignal.plans.incremental import late_prices, recent_promotions, repriced_promotions
 from shelfsignal.plans.marts import Marts
 from shelfsignal.plans.queries import deduplicate_sales
 from shelfsignal.quality.deliveries import audit_week_markers
-from shelfsignal.quality.queries import staging_quality_report
+from shelfsignal.quality.queries import mart_quality_report, staging_quality_report
 from shelfsignal.reports.queries import link_product_codes, report_weekly_trend
 from shelfsignal.sql_definitions import sql_definition
 from tests.comparison import assert_matches_sql
-from tests.helpers import physical_plan
+from tests.helpers import loaded_after, physical_plan
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -38,6 +39,12 @@ def test_promotions_scan_the_sales_once_and_shuffle_only_totals(spark, sample_di
     assert not re.search("SortMergeJoin|Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+def test_sales_are_summed_by_hashing_and_their_totals_sorted_once(spark, sample_dir):
+    plan = physical_plan(Marts.derive(spark, sample_dir).promo)
+    above, below = re.split(r"Exchange hashpartitioning\([^)]*product[^)]*\).*\n", plan)
+    assert "HashAggregate" in below.splitlines()[0] and above.count("Sort [") == 1
+
+
 def test_reports_do_not_read_descriptions(spark, sample_dir):
     plan = physical_plan(report_weekly_trend(spark, sample_dir))
     assert "upc_description" not in plan and "SortAggregate" not in plan
@@ -48,17 +55,27 @@ def test_a_whole_suite_reads_the_sales_once(spark, sample_dir):
     assert len(scans(plan, "raw_lcl_sales")) == 1
 
 
+def test_missing_products_are_tested_from_the_row_groups_with_nulls_only(spark, sample_dir):
+    both = scans(physical_plan(mart_quality_report(spark, sample_dir)), "raw_lcl_sales")
+    pushed = ["IsNull(upc_description)" in scan.partition("PushedFilters")[2] for scan in both]
+    assert sorted(pushed) == [False, True]
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(deduplicate_sales(spark, sample_dir))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_refreshs_cutoffs_skip_files_and_partitions(spark, warehouse, awkward_dir):
-    marts = Marts.derive(spark, awkward_dir)
-    sales, promo = (marts.write_to(warehouse.release(), name) for name in ("sales", "promo"))
-    recent = is_recent(refresh_cutoffs(sales, promo))
-    assert "GreaterThanOrEqual(week_end_date,2025" in physical_plan(sales.where(recent))
-    assert re.search(r"PartitionFilters: \[[^]]*>= 2025", physical_plan(promo.where(recent)))
+def test_refresh_and_backfill_read_sales_and_promotions_by_partition(spark, warehouse, awkward_dir):
+    warehouse.attach_history(awkward_dir)
+    publish_marts(warehouse, Marts.derive(spark, awkward_dir), ["sales", "stores", "promo"])
+    marts, table = Marts.of(warehouse), warehouse.mart("promo")
+    late = late_prices(marts, loaded_after(55))
+    backfill = physical_plan(late) + physical_plan(repriced_promotions(table, late, marts.rule))
+    for plan in (physical_plan(recent_promotions(table, marts)), backfill):
+        read = scans(plan, "marts/sales") + scans(plan, "marts/promo")
+        assert len(read) >= 3 and not scans(plan, "raw_lcl_sales")
+        assert all(re.search(r"PartitionFilters: \[[^]]*(week|quarter)", scan) for scan in read)
 
 
 def test_a_lookup_is_broadcast_by_its_measured_size(spark, configure):

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its definition says."""
 
+from datetime import UTC, date, datetime
+
 import pytest
 
 from shelfsignal.cli import available_queries
@@ -8,10 +10,22 @@ from tests.comparison import assert_matches_sql
 
 DEFINED = {name: query for name, query in available_queries().items() if sql_definition(query)}
 
+# The times that the definitions assume, where a query would go by the clock.
+NOW = {"now": datetime(2025, 11, 4, 12, tzinfo=UTC)}
+AS_DEFINED = {
+    "add_periods_since": NOW,
+    "check_recency": NOW,
+    "check_source_freshness": NOW,
+    "check_relationships_where": {"since": datetime(2025, 1, 1, tzinfo=UTC)},
+    "daily_load_spine": {"start": date(2023, 1, 1), "end": date(2025, 11, 5)},
+    "relative_period_sales": {"now": datetime(2025, 10, 16, 3, tzinfo=UTC)},
+}
+
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, request, name, tables):
     query, data_dir = DEFINED[name], request.getfixturevalue(tables)
-    rows = assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir)
+    result = query(spark, data_dir, **AS_DEFINED.get(name, {}))
+    rows = assert_matches_sql(result, sql_definition(query), data_dir)
     assert rows > 0 or tables == "sample_dir"

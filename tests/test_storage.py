@@ -8,11 +8,18 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfsignal.session import run_together
 from shelfsignal.storage.paths import SharedPath
-from shelfsignal.storage.scratch import materialize, scratch_scope, shared_folder
-from shelfsignal.storage.table import DuplicateKeyError, Layout, Table
+from shelfsignal.storage.scratch import (
+    discard,
+    materialize,
+    materialize_result,
+    scratch_scope,
+    shared_folder,
+)
+from shelfsignal.storage.table import DuplicateKeyError, Layout, Table, publish
 from tests.helpers import bag, data_files, frame
 
 SCHEMA = "week STRING, item STRING, price BIGINT"
@@ -32,13 +39,13 @@ def table(spark, absent):
 
 
 def test_upsert_replaces_and_inserts_and_leaves_other_partitions_alone(spark, table):
-    untouched = {name for name in data_files(table.path.uri) if name.startswith("week=01/")}
+    untouched = {name for name in data_files(table.folder.uri) if name.startswith("week=01/")}
     batch = [("02", None, 30), (None, "a", None), ("03", "a", 6)]
     for _ in range(2):
         table.upsert(frame(spark, SCHEMA, batch))
         assert bag(table.read()) == Counter([*STORED[:2], STORED[4], *batch])
-    assert untouched and untouched <= data_files(table.path.uri)
-    assert not list(Path(table.path.uri, "_merges").iterdir())
+    assert untouched and untouched <= data_files(table.folder.uri)
+    assert not list(Path(table.folder.uri, "_merges").iterdir())
 
 
 def test_upsert_creates_an_absent_table_even_from_no_rows(spark, absent):
@@ -57,7 +64,7 @@ def test_upsert_refuses_a_repeated_key(spark, table):
 
 def test_a_dropped_column_leaves_the_files_and_does_not_come_back(spark, table):
     table.upsert(frame(spark, "week STRING, item STRING, note STRING", [("01", "a", "new")]))
-    on_disk = spark.read.parquet(table.path.uri, mergeSchema=True)
+    on_disk = spark.read.parquet(table.folder.uri, mergeSchema=True)
     assert set(on_disk.columns) == {"week", "item", "note"}
     assert bag(table.read(), "note") == Counter({("new",): 1, (None,): 4})
     table.upsert(frame(spark, SCHEMA, [("01", "a", 9)]))
@@ -97,6 +104,43 @@ def test_overwrite_replaces_every_partition_whatever_the_session_says(spark, tab
     assert bag(table.read()) == Counter(STORED[:1])
 
 
+def test_a_failed_overwrite_leaves_the_previous_rows(spark, table):
+    with pytest.raises(PySparkException, match="task failed"):
+        table.overwrite(table.read().where("assert_true(price < 5, 'task failed') IS NULL"))
+    assert bag(table.read()) == Counter(STORED)
+    earlier_reader = table.read()
+    table.overwrite(table.read().where("price = 1"))
+    assert (bag(table.read()), bag(earlier_reader)) == (Counter(STORED[:1]), Counter(STORED))
+
+
+@pytest.mark.parametrize(("files", "count"), [(1, 1), (2, 1), (3, 2), (4, 2)])
+def test_tables_are_published_all_or_none(spark, warehouse, monkeypatch, files, count):
+    tables = [warehouse.raw("a"), warehouse.raw("b")]
+    write_text, written = SharedPath.write_text, []
+    publish(*(table.draft(spark.range(1)) for table in tables))
+    drafts = [table.draft(spark.range(2)) for table in tables]
+
+    def write_and_stop(path, text=""):
+        written.append(write_text(path, text))
+        if len(written) == files:
+            raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(SharedPath, "write_text", write_and_stop)
+        publish(*drafts)
+    assert [table.read().count() for table in tables] == [count, count]
+    publish(*(table.draft(spark.range(3)) for table in tables))
+    assert [table.read().count() for table in tables] == [3, 3]
+
+
+def test_an_upsert_deletes_keys_and_whole_partitions(spark, table):
+    table.upsert(frame(spark, SCHEMA, [("a b/50%", "a", 6)]))
+    deleted = frame(spark, SCHEMA, [STORED[0], *STORED[2:], ("a b/50%", "a", 6)])
+    for _ in range(2):
+        table.upsert(frame(spark, SCHEMA, [("03", "a", 7)]), deleted)
+        assert bag(table.read()) == Counter([STORED[1], ("03", "a", 7)])
+
+
 def test_overwrite_spares_a_folder_that_is_not_a_table(spark, absent):
     (absent.path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
@@ -104,13 +148,15 @@ def test_overwrite_spares_a_folder_that_is_not_a_table(spark, absent):
     assert (absent.path / "notes.txt").read_text() == "keep me"
 
 
-def test_clustered_files_hold_ranges_and_sorted_files_are_in_order(spark, tmp_path):
-    rows = spark.range(40_000).selectExpr("xxhash64(id) AS item", "7 AS batch")
+def test_clustered_files_hold_ranges_and_sorted_files_are_in_order(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("xxhash64(id) AS item", "7 AS batch")
     items = {}
     for option in ("cluster_by", "sort_by"):
         layout = Layout(partition_by="batch", **{option: ("item",)})
-        Table(SharedPath(spark, str(tmp_path / option)), layout).replace_partitions(rows)
-        files = (tmp_path / option).glob("batch=7/*.parquet")
+        table = Table(SharedPath(spark, str(tmp_path / option)), layout)
+        table.replace_partitions(rows)
+        files = Path(table.folder.uri).glob("batch=7/*.parquet")
         items[option] = sorted(pq.read_table(file)["item"].to_pylist() for file in files)
         assert len(items[option]) > 1 and all(file == sorted(file) for file in items[option])
     assert all(first[-1] < second[0] for first, second in pairwise(items["cluster_by"]))
@@ -126,6 +172,20 @@ def test_a_scope_removes_its_own_scratch_data_only(spark):
     assert outside.count() == 3
 
 
+def test_a_result_outlives_its_steps_until_it_is_discarded(spark):
+    files = []
+
+    def note_file(rows):
+        files.append(Path(urlparse(rows.inputFiles()[0]).path))
+        return rows
+
+    result = note_file(materialize_result(spark, lambda: note_file(materialize(spark.range(3)))))
+    discard(result.select("id"))
+    assert [file.exists() for file in files] == [False, True] and result.count() == 3
+    discard(result)
+    assert not files[1].exists()
+
+
 def test_scratch_space_is_never_machine_local_on_a_cluster():
     def session(master, folder=None):
         settings = {"spark.master": master, "spark.checkpoint.dir": folder}

@@ -16,7 +16,7 @@ from shelfsignal.streaming.ingest import ingest_sales, read_ingested_sales
 from shelfsignal.streaming.promotions import maintain_promotions
 from shelfsignal.streaming.store_totals import maintain_store_totals, read_store_totals
 from tests.awkward_tables import WEEKS, write_table
-from tests.helpers import bag, deliver, loaded_after, sale, write_raw_tables
+from tests.helpers import bag, deliver, loaded_after, sale, unreadable_before, write_raw_tables
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -25,12 +25,13 @@ ONE_FILE = Pace(files_per_batch=1)
 def run_and_stop_after(monkeypatch):
     """Run a stream that fails right after a write, before its batch is marked as done."""
 
-    def run(method, start):
+    def run(method, start, table_name=None):
         write = getattr(Table, method)
 
         def write_and_stop(table, rows):
             write(table, rows)
-            raise OSError("stopped")
+            if table_name in (None, table.path.name):
+                raise OSError("stopped")
 
         with monkeypatch.context() as patch:
             patch.setattr(Table, method, write_and_stop)
@@ -67,6 +68,24 @@ def test_each_file_is_loaded_once(warehouse, tmp_path, run_and_stop_after):
     }
 
 
+def test_hidden_files_are_loaded_once_even_if_nothing_else_arrives(
+    warehouse, tmp_path, run_and_stop_after
+):
+    def start():
+        return ingest_sales(warehouse, str(tmp_path / "landing"), [MTR])
+
+    lines = ["header", "1/8/2025,7,Cola,2,1,11"]
+    deliver(tmp_path / "landing", MTR, "_first.csv", lines)
+    run_and_stop_after("replace_partitions", start)
+    start().awaitTermination()
+    first = bag(warehouse.raw_sales(MTR).read())
+    deliver(tmp_path / "landing", MTR, ".next.csv", lines)
+    start().awaitTermination()
+    loaded = warehouse.raw_sales(MTR).read()
+    assert bag(loaded, "file_name") == {("_first.csv",): 1, (".next.csv",): 1}
+    assert first.total() == 1 and first < bag(loaded)
+
+
 def test_a_file_that_arrives_with_an_old_date_is_still_loaded(warehouse, tmp_path):
     lines = ["header", "1/8/2025,7,Cola,2,1,11"]
     landing = deliver(tmp_path / "landing", MTR, "new.csv", lines)
@@ -100,6 +119,7 @@ def test_promotions_equal_the_batch_result(spark, warehouse, tmp_path, run_and_s
     arrive(inbox, sales[:30])
     arrive(inbox, [*sales[30:60], sale(2, 77, loaded_at=loaded_after(2, days=113)), sale(2, "nan")])
     run_and_stop_after("upsert", start)
+    run_and_stop_after("upsert", start, "promo")
     arrive(inbox, sales[60:])
     start().awaitTermination()
     assert bag(warehouse.mart("promo").read()) == bag(marts.promo)
@@ -119,3 +139,29 @@ def test_the_latest_version_counts_whenever_it_arrives(warehouse, tmp_path, run_
     arrive(inbox, [sale(0, 1, upc="12"), sale(30, "nan", loaded_at=corrected)])
     start().awaitTermination()
     assert bag(read_store_totals(warehouse, LCL)) == Counter([("1", WEEKS[0], 3, 8, 6)])
+
+
+def test_a_batch_reads_only_its_own_weeks_and_not_the_stores(spark, warehouse, tmp_path):
+    inbox, loads = tmp_path / "inbox", [[sale(n, 70 - n)] * 2 for n in range(5, 66, 12)]
+    history = write_raw_tables(tmp_path / "history", [*sum(loads, []), sale(66, 3)])
+    marts, folders = Marts.derive(spark, history), {LCL: str(inbox)}
+    expected, store_list = bag(marts.promo), Path(history, "raw_stores.parquet")
+    stores = store_list.read_bytes()
+
+    def catch_up():
+        stream = maintain_promotions(warehouse, folders, marts.stores, marts.weeks, pace=ONE_FILE)
+        store_list.write_bytes(b"")
+        maintain_store_totals(warehouse, str(inbox), LCL, ONE_FILE).awaitTermination()
+        stream.awaitTermination()
+        store_list.write_bytes(stores)
+
+    for rows in loads:
+        arrive(inbox, rows)
+    catch_up()
+    arrive(inbox, [sale(66, 3)])
+    states = [*map(warehouse.state, ("promo_totals", "lcl_current_sales", "lcl_store_totals"))]
+    promo = warehouse.mart("promo")
+    with unreadable_before(WEEKS[66], *states), unreadable_before(WEEKS[50], promo):
+        catch_up()
+    assert bag(promo.read()) == expected
+    assert [state.read().count() for state in states] == [len(loads) + 1] * 3
