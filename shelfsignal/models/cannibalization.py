@@ -7,12 +7,13 @@ UPC and week under other banners) and the series' own *later weeks*.
 Each unpromoted week is put under the pressure it would feel if all of the lift came from one such
 place, in proportion to its size. Regressing actual shortfalls on the three pressures together gives
 the share of lift that each place really supplies, without counting a shortfall twice. Shares are
-estimated per category. They are associations, and a negative one means a halo.
+associations. A negative one means a halo, if it lies some standard errors below zero.
 """
 
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
+from itertools import combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.arithmetic import or_zero, safe_divide, total
@@ -27,7 +28,7 @@ from shelfsignal.storage.scratch import materialize
 SOURCES = ("siblings", "rivals", "later_weeks")
 
 _SHELVES = {
-    "siblings": ("retail_group", "banner", "subcategory", "week_end_date"),
+    "siblings": ("retail_group", "banner", "category", "shelf", "week_end_date"),
     "rivals": ("upc_no", "week_end_date"),
 }
 # Draws a share towards 0 where a category offers little evidence for it.
@@ -51,86 +52,121 @@ def _expected_units(promo: DataFrame) -> DataFrame:
     )
 
 
-def _pressures(weeks: DataFrame, dip_weeks: int) -> DataFrame:
+def _pressures(promo: DataFrame, master: DataFrame, dip_weeks: int) -> DataFrame:
     """Per source, the pressure on each unpromoted week and the ``<source>_lift`` that exerts it.
 
-    Lift exerts none on a source that has no unpromoted week to take it from.
+    Lift exerts none on a source that has no unpromoted week to take it from. A subcategory may
+    hold any share of the products, so its totals are aggregated and joined back.
     """
-    weeks = weeks.withColumns(
-        {
-            "lift": F.expr("if(is_promo_week, unit_sales - expected, 0)"),
-            "at_risk": F.expr("if(is_promo_week, 0, expected)"),
-        }
+    groups = {name: empty_to_null(F.trim(name)) for name in ("category", "subcategory")}
+    attributes = product_attributes(master.withColumns(groups), *groups)
+    before, after = weeks_window(SERIES, -dip_weeks, -1), weeks_window(SERIES, 1, dip_weeks)
+    quiet_weeks_after = F.count_if(~F.col("is_promo_week")).over(after)
+    own_columns = {
+        # A product without a subcategory is on a shelf of its own, and so has no siblings.
+        "shelf": F.coalesce("subcategory", "upc_no"),
+        "at_risk": F.expr("if(is_promo_week, 0, expected)"),
+        "later_weeks": or_zero(F.sum("lift").over(before)) / dip_weeks,
+        "later_weeks_lift": F.col("lift") * quiet_weeks_after / dip_weeks,
+    }
+    pressured = weeks = materialize(
+        _expected_units(promo)
+        .join(broadcast_if_small(attributes), "upc_no", "left")
+        .withColumn("lift", F.expr("if(is_promo_week, unit_sales - expected, 0)"))
+        .withColumns(own_columns)
     )
-    columns = {}
     for source, key in _SHELVES.items():
-        shelf = Window.partitionBy(*key)
-        lift, at_risk = F.sum("lift").over(shelf), F.sum("at_risk").over(shelf)
-        columns[source] = lift * safe_divide("at_risk", at_risk)
-        columns[f"{source}_lift"] = F.when(at_risk > 0, F.col("lift"))
+        totals = weeks.groupBy(*key).agg(
+            F.sum("lift").alias("all_lift"), F.sum("at_risk").alias("all_at_risk")
+        )
+        pressured = join_null_safe(pressured, materialize(totals), key).select(
+            *pressured.columns,
+            (F.col("all_lift") * safe_divide("at_risk", "all_at_risk")).alias(source),
+            F.expr(f"if(all_at_risk > 0, lift, NULL) AS {source}_lift"),
+        )
+    return materialize(pressured)
 
-    before, after = weeks_window(SERIES, -dip_weeks, -1), weeks_window(SERIES, 1, dip_weeks)
-    quiet_weeks_after = F.count_if(~F.col("is_promo_week")).over(after)
-    columns["later_weeks"] = or_zero(F.sum("lift").over(before)) / dip_weeks
-    columns["later_weeks_lift"] = F.col("lift") * quiet_weeks_after / dip_weeks
-    return weeks.withColumns(columns)
 
+def _inverse(matrix: list[list[Column]]) -> list[list[Column]]:
+    """The inverse of a symmetric three-by-three matrix, from its cofactors."""
+
+    def cofactor(i: int, j: int) -> Column:
+        below, above = matrix[i - 2], matrix[i - 1]
+        return below[j - 2] * above[j - 1] - below[j - 1] * above[j - 2]
 
-def _determinant(matrix: list[list[Column]]) -> Column:
-    (a, b, c), (d, e, f), (g, h, i) = matrix
-    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+    determinant = sum(matrix[0][j] * cofactor(0, j) for j in range(3))
+    return [[safe_divide(cofactor(i, j), determinant) for j in range(3)] for i in range(3)]
 
 
-def _shares(pressured: DataFrame) -> DataFrame:
-    """Each category's ``<source>_share``, by least squares with an intercept per series.
+def _shares(pressured: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's ``<source>_share``, by least squares with an intercept per series.
 
-    A series counts in inverse proportion to its size, as the noise in its units grows with it.
+    A series counts in inverse proportion to its size, as the variance of its units is ``noise``
+    times that size. The covariance of two shares is ``noise`` times ``<source>_<source>_spread``.
     """
-    names = [*SOURCES, "shortfall"]
-    pairs = list(combinations_with_replacement(names, 2))[:-1]
-    moments = (
+    pairs = list(combinations_with_replacement([*SOURCES, "shortfall"], 2))
+    moments = materialize(
         pressured.where("NOT is_promo_week")
         .withColumn("shortfall", F.expr("expected - unit_sales"))
-        .groupBy(*SERIES, "category")
-        .agg(*(F.expr(f"regr_sxy({a}, {b}) / avg(expected) AS {a}_{b}") for a, b in pairs))
-        .groupBy("category")
-        .agg(*(F.expr(f"sum({a}_{b}) + {_RIDGE if a == b else 0} AS {a}_{b}") for a, b in pairs))
+        .groupBy(*SERIES, *by)
+        .agg(
+            (F.count("*") - 1).alias("freedom"),
+            *(F.expr(f"regr_sxy({a}, {b}) / avg(expected) AS {a}_{b}") for a, b in pairs),
+        )
+        .groupBy(*by)
+        .agg(
+            (F.sum("freedom") - len(SOURCES)).alias("freedom"),
+            *(F.sum(f"{a}_{b}").alias(f"{a}_{b}") for a, b in pairs),
+        )
     )
     moment = {pair: F.col(f"{a}_{b}") for a, b in pairs for pair in [(a, b), (b, a)]}
-
-    def by_cramers_rule(source: str) -> Column:
-        replaced = ["shortfall" if name == source else name for name in SOURCES]
-        above = _determinant([[moment[a, b] for b in replaced] for a in SOURCES])
-        below = _determinant([[moment[a, b] for b in SOURCES] for a in SOURCES])
-        return safe_divide(above, below).alias(f"{source}_share")
-
-    return moments.select("category", *map(by_cramers_rule, SOURCES))
+    inverse = _inverse([[moment[a, b] + _RIDGE * (a == b) for b in SOURCES] for a in SOURCES])
+    spreads = {
+        f"{a}_{b}_spread": inverse[i][j] for (i, a), (j, b) in product(enumerate(SOURCES), repeat=2)
+    }
+    shares = {
+        f"{a}_share": sum(F.col(f"{a}_{b}_spread") * moment[b, "shortfall"] for b in SOURCES)
+        for a in SOURCES
+    }
+    explained = sum(F.col(f"{source}_share") * moment[source, "shortfall"] for source in SOURCES)
+    unexplained = F.greatest(moment["shortfall", "shortfall"] - explained, F.lit(0))
+    noise = F.when(F.col("freedom") > 0, unexplained / F.col("freedom")).alias("noise")
+    return moments.withColumns(spreads).withColumns(shares).select(*by, *shares, *spreads, noise)
+
+
+def substitution_shares(promo: DataFrame, master: DataFrame, dip_weeks: int = 2) -> DataFrame:
+    """For each subcategory, the share of lift that each source supplies, and its standard error."""
+    key, columns = ("category", "subcategory"), []
+    for source in SOURCES:
+        columns += [f"{source}_share", f"sqrt(noise * {source}_{source}_spread) AS {source}_error"]
+    return _shares(_pressures(promo, master, dip_weeks), key).selectExpr(*key, *columns)
 
 
 def lift_sources(promo: DataFrame, master: DataFrame, dip_weeks: int = 2) -> DataFrame:
-    """For each promoted series, its lift in units, what each source lost to it, and the rest."""
-    groups = {name: empty_to_null(F.trim(name)) for name in ("category", "subcategory")}
-    attributes = product_attributes(master.withColumns(groups), *groups)
-    # A product without a subcategory is given one of its own, and so has no siblings.
-    described = (
-        _expected_units(promo)
-        .join(broadcast_if_small(attributes), "upc_no", "left")
-        .withColumn("subcategory", F.coalesce("subcategory", "upc_no"))
-    )
-    pressured = materialize(_pressures(described, dip_weeks))
+    """For each promoted series, its lift in units, what each source lost to it, and the rest.
+
+    The shares are those of its category. ``share_error`` is the standard error of
+    ``cannibalized_share``, from their uncertainty and from the noise in the series' own lift.
+    """
+    pressured = _pressures(promo, master, dip_weeks)
     lifts = pressured.where("is_promo_week").groupBy(*SERIES, "category").agg(
         F.count("*").alias("promo_weeks"),
         F.round(F.sum("lift"), 3).alias("lift_units"),
+        F.sum("expected").alias("expected"),
         *(total(f"{source}_lift").alias(f"{source}_lift") for source in SOURCES),
     )
-    taken = [f"round({s}_lift * coalesce({s}_share, 0), 3) AS from_{s}" for s in SOURCES]
-    all_taken = " + ".join(f"from_{source}" for source in SOURCES)
+    taken = {f"from_{s}": F.round(F.col(f"{s}_lift") * or_zero(f"{s}_share"), 3) for s in SOURCES}
+    all_taken = f"({' + '.join(taken)})"
+    terms = [f"{a}_lift * {b}_lift * {a}_{b}_spread" for a, b in product(SOURCES, repeat=2)]
+    variance = f"noise * ({' + '.join(terms)} + expected * pow({all_taken} / lift_units, 2))"
+    shares = broadcast_if_small(_shares(pressured, ["category"]))
     return (
-        join_null_safe(lifts, broadcast_if_small(_shares(pressured)), ["category"], "left")
-        .selectExpr(*SERIES, "category", "promo_weeks", "lift_units", *taken)
+        join_null_safe(lifts, shares, ["category"], "left")
+        .withColumns(taken)
         .selectExpr(
-            "*",
-            f"round(lift_units - ({all_taken}), 3) AS net_units",
-            f"if(lift_units > 0, ({all_taken}) / lift_units, NULL) AS cannibalized_share",
+            *(*SERIES, "category", "promo_weeks", "lift_units", *taken),
+            f"round(lift_units - {all_taken}, 3) AS net_units",
+            f"if(lift_units > 0, {all_taken} / lift_units, NULL) AS cannibalized_share",
+            f"if(lift_units > 0, sqrt({variance}) / lift_units, NULL) AS share_error",
         )
     )

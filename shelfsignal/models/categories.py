@@ -1,40 +1,61 @@
 """Proposing a category for a product from the words of its description."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.text import ascii_upper
+from shelfsignal.operators.joins import broadcast_if_small
 from shelfsignal.operators.products import product_attributes
+from shelfsignal.storage.scratch import materialize
 
-_HASH_BUCKETS = 2**14
 _SMOOTHING = 0.02
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Mark which words occur in ``product``. Hashing keeps the model's size fixed."""
+def _words() -> Column:
     words = F.regexp_extract_all(ascii_upper("product"), F.lit(r"\p{L}+"), 0)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASH_BUCKETS)
-    return hashing.setBinary(True).transform(rows.withColumn("words", words))
+    return F.array_distinct(words)
+
+
+def _log(value: Column | str) -> Column:
+    """A logarithm as an integer, so that sums do not depend on their order."""
+    return F.round(F.log(value) * 10**6).cast("long")
 
 
 def classify_descriptions(described: DataFrame, master: DataFrame) -> DataFrame:
     """Add the ``predicted_category`` of each ``product``, by naive Bayes trained on the master.
 
-    The list of categories is collected; training and scoring are distributed.
+    The model is a table of word counts, so it holds any number of categories. A description takes
+    the likeliest category that has one of its words, or else the most frequent category.
     """
     labelled = master.where("product IS NOT NULL AND category IS NOT NULL")
-    categories = sorted(name for (name,) in labelled.select("category").distinct().collect())
-    names = F.lit(categories).cast("array<string>")
-    if len(categories) < 2:
-        return described.withColumn("predicted_category", F.get(names, 0))
-
-    label = F.array_position(names, F.col("category")) - 1
-    examples = _with_features(labelled.select("product", label.alias("label")))
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_category")
-    return model.transform(_with_features(described)).select(*described.columns, predicted)
+    words = labelled.select("category", F.explode(_words()).alias("word"))
+    evidence = _log(1 + F.count("*") / _SMOOTHING).alias("evidence")
+    counts = materialize(words.groupBy("word", "category").agg(evidence))
+    vocabulary = materialize(counts.select("word").distinct())
+    all_words = F.sum(F.size(_words())) + _SMOOTHING * max(vocabulary.count(), 1)
+    categories = materialize(
+        labelled.groupBy("category").agg(
+            _log(F.count("*")).alias("prior"), _log(_SMOOTHING / all_words).alias("per_word")
+        )
+    )
+    usual = categories.orderBy(F.desc("prior"), "category").first()
+
+    described = materialize(described)
+    asked = described.select("product").distinct().withColumn("word", F.explode(_words()))
+    lengths = asked.join(broadcast_if_small(vocabulary), "word").groupBy("product").count()
+    score = F.expr("prior + evidence + count * per_word")
+    likeliest = (
+        asked.join(broadcast_if_small(counts), "word")
+        .groupBy("product", "category")
+        .agg(F.sum("evidence").alias("evidence"))
+        .join(lengths, "product")
+        .join(broadcast_if_small(categories), "category")
+        .groupBy("product")
+        .agg(F.min(F.struct(-score, "category"))["category"].alias("predicted_category"))
+    )
+    predicted = F.coalesce("predicted_category", F.lit(usual and usual.category))
+    joined = described.join(likeliest, "product", "left")
+    return joined.select(*described.columns, predicted.alias("predicted_category"))
 
 
 def propose_categories(sales: DataFrame, master: DataFrame) -> DataFrame:

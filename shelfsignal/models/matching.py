@@ -1,26 +1,33 @@
 """Suggesting master products for unknown UPCs from the retailers' descriptions.
 
-Descriptions become sets of words, weighted by their rarity in the master. A product is a candidate
-if the two sets are equal once each leaves out up to two words, and its similarity is the weight
-they share over the weight of all their words.
+Descriptions become sets of words, weighted by their rarity in the master. The similarity of two
+sets is the weight that they share over the weight of all their words.
 
-No two texts are compared directly. Each side lists the hashes of its sets with words left out, and
-equal hashes are joined. Of the products behind one hash only the few with the least other words
-can be among the best, so the join returns a few rows per hash however common its words are.
+The best matches are found exactly, without comparing all pairs. With the rarest word first, what
+two sets share lies in their *tails* from the first shared word on, so tails that are heavy enough
+are joined on their first word. A high threshold leaves only the rarest words to join on, and it is
+lowered only for the descriptions that still lack matches.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsignal.operators.joins import broadcast_if_small
 from shelfsignal.operators.products import stage_products
-from shelfsignal.operators.reshape import deduplicate
-from shelfsignal.storage.scratch import materialize
+from shelfsignal.operators.reshape import deduplicate, stack
+from shelfsignal.storage.scratch import materialize, materialize_result
 
 # A word is a pack count such as 12X, a number, or a run of letters; so 6X355ML is three words.
 _WORD = r"[0-9]+(?:\.[0-9]+|X)?|\p{L}+"
-# Sets with more words than this leave out one at most, which keeps their hashes linear in number.
-_LONG_DESCRIPTION = 16
+_SHORTEST_ABBREVIATION = 3
+# Abbreviations are looked up by so many of their first letters, and then compared whole.
+_LOOKUP_LETTERS = 7
+_EARLY_THRESHOLDS = (0.75, 0.5)
+_TAILS_PER_BLOCK = 1024
+# Enough for the rarity of a word among any number of products that a long can count.
+_WEIGHT_DIGITS = 5
 
 
 def _words(text: str) -> Column:
@@ -32,52 +39,114 @@ def _rarity(uses: Column, products: int) -> Column:
     return F.round(1000 * F.log(1 + products / uses)).cast("long")
 
 
-def _spellings(vocabulary: DataFrame) -> DataFrame:
-    """The master's ``word`` for each way it may be ``written``: whole, cut short, or thinned out.
+def _stems(letters: int | str) -> str:
+    """SQL for a ``word``, its ``consonants``, and these less one of their first ``letters``."""
+    thinned = "left(consonants, i) || substr(consonants, i + 2)"
+    return f"concat(array(word, consonants), transform(sequence(1, {letters}), i -> {thinned}))"
+
+
+def _spellings(written: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The master's ``word`` for each ``written`` one that is whole, cut short, or thinned out.
 
-    Thinned-out forms drop the vowels and at most one more letter, as SPKL does of SPARKLING. A
-    whole word wins over an abbreviation, and a common word over a rare one.
+    Thinned-out forms drop the vowels and at most one more letter, as SPKL does of SPARKLING. One
+    or two letters are a word of their own, such as a unit. A whole word wins over an abbreviation,
+    and a common word over a rare one.
     """
     consonants = "left(word, 1) || translate(substr(word, 2), 'AEIOU', '')"
-    thinned = "transform(sequence(1, 6), i -> left(consonants, i) || substr(consonants, i + 2))"
-    stems = f"concat(array(word, consonants), {thinned})"
-    short = f"flatten(transform({stems}, stem -> transform(sequence(3, 7), n -> left(stem, n))))"
-    abbreviations = f"filter({short}, form -> length(form) >= 3 AND word >= 'A')"
-    written = vocabulary.selectExpr("*", f"{consonants} AS consonants").selectExpr(
-        "word", "weight", f"explode(array_union(array(word), {abbreviations})) AS written"
+    lengths = f"sequence({_SHORTEST_ABBREVIATION}, {_LOOKUP_LETTERS})"
+    beginnings = f"stem -> transform({lengths}, n -> left(stem, n))"
+    short = f"flatten(transform({_stems(_LOOKUP_LETTERS)}, {beginnings}))"
+    short = f"filter({short}, form -> length(form) >= {_SHORTEST_ABBREVIATION} AND word >= 'A')"
+    openings = vocabulary.selectExpr("*", f"{consonants} AS consonants").selectExpr(
+        "*", f"explode(array_union(array(left(word, {_LOOKUP_LETTERS})), {short})) AS opening"
     )
-    return deduplicate(written, ["written"], [F.expr("written <> word"), "weight", "word"])
+    abbreviates = f"exists({_stems('length(written)')}, stem -> startswith(stem, written))"
+    fitting = (
+        written.withColumn("opening", F.expr(f"left(written, {_LOOKUP_LETTERS})"))
+        .join(openings, "opening")
+        .where(f"written = word OR word >= 'A' AND {abbreviates}")
+        .select("written", "word", "weight")
+    )
+    return deduplicate(fitting, ["written"], [F.expr("written <> word"), "weight", "word"])
 
 
-def _subsets(words: DataFrame, *text: str) -> DataFrame:
-    """For each text, the ``hash`` and ``shared`` weight of its words less none, one or two.
+def _word_sets(words: DataFrame, *text: str) -> DataFrame:
+    """Each text's ``words``, rarest first, and its ``total`` weight.
 
-    A null ``word``, one that the master lacks, adds to the text's ``total`` but is in no subset.
+    Each word is prefixed with the digits of its weight, as Spark intersects arrays of text by
+    hashing. A null ``word``, one that the master lacks, only adds to the total.
     """
-    entry = F.expr("if(word IS NULL, NULL, struct(xxhash64(word) AS hash, weight))")
-    nothing = F.expr("struct(0L AS hash, 0L AS weight)")
-    sets = words.groupBy(*text).agg(
-        F.array_prepend(F.collect_list(entry), nothing).alias("entries"),
-        F.bit_xor(entry["hash"]).alias("hash"),
-        F.sum(entry["weight"]).alias("known"),
-        F.sum("weight").alias("total"),
-    )
-    partners = (
-        "CASE WHEN place = 0 THEN entries "
-        f"WHEN size(entries) <= {_LONG_DESCRIPTION + 1} "
-        "THEN slice(entries, place + 2, size(entries)) END"
-    )
+    entry = F.expr(f"lpad(string(weight), {_WEIGHT_DIGITS}, '0') || word")
+    rarest_first = F.sort_array(F.collect_list(entry), asc=False).alias("words")
+    return materialize(words.groupBy(*text).agg(rarest_first, F.sum("weight").alias("total")))
+
+
+def _weight(words: str) -> str:
+    return f"aggregate({words}, 0L, (so_far, entry) -> so_far + int(left(entry, {_WEIGHT_DIGITS})))"
+
+
+def _tails(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each ``tail`` that could bring a set to the threshold, with its first ``word`` and weight."""
     return (
-        sets.selectExpr("*", "posexplode(entries) AS (place, one)")
-        .selectExpr("*", f"explode({partners}) AS other")
-        .selectExpr(
-            *text,
-            "hash ^ one.hash ^ other.hash AS hash",
-            "known - one.weight - other.weight AS shared",
-            "total",
+        sets.selectExpr("*", "posexplode(words) AS (place, word)")
+        .withColumn("tail", F.expr("slice(words, place + 1, size(words))"))
+        .withColumn("reach", F.expr(_weight("tail")))
+        .where(F.col("reach") / F.col("total") >= threshold)
+        .drop("words", "place")
+    )
+
+
+def _join_in_blocks(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Join on ``word``. A common word's rows are cut into blocks, which meet in many tasks."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("word").agg(F.ceil(F.count("*") / _TAILS_PER_BLOCK).alias(name))
+
+    grids = broadcast_if_small(blocks(asked, "rows").join(blocks(offered, "columns"), "word"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(grids, "word").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
         )
+
+    tile = ["word", "rows", "columns"]
+    return dealt(asked, "rows", "columns").join(dealt(offered, "columns", "rows"), tile)
+
+
+def _matches(
+    descriptions: DataFrame, products: DataFrame, count: int, threshold: float
+) -> DataFrame:
+    """Each description's best products of those that reach the threshold.
+
+    Of the products with one tail, only the ``count`` with the least other words can be among them.
+    """
+    lightest_texts = (
+        _tails(products, threshold)
+        .groupBy("word", "tail", "reach", "upc")
+        .agg(F.min(F.struct("total", "product")).alias("text"))
+    )
+    offered = _best(lightest_texts, "tail", ["text.total", "upc"], count).selectExpr(
+        "word", "upc", "text.product", "struct(tail, reach, text.total) AS offer"
     )
 
+    def similarity(shared: str) -> Column:
+        return F.expr(f"{shared} / (total + offer.total - {shared})")
+
+    # A pair meets once per shared word of its tails. The first of them gives all that it shares.
+    candidates = (
+        _join_in_blocks(_tails(descriptions, threshold), materialize(offered))
+        .where(similarity("least(reach, offer.reach)") >= threshold)
+        .withColumn("shared", F.expr(_weight("array_intersect(tail, offer.tail)")))
+        .withColumn("similarity", similarity("shared"))
+        .where(F.col("similarity") >= threshold)
+        .groupBy("description", "upc")
+        .agg(_closest_text())
+        .select("description", "upc", "closest.*")
+    )
+    return _best(candidates, "description", [F.desc("similarity"), "upc"], count)
+
 
 def _best(rows: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
@@ -99,34 +168,29 @@ def similar_products(
     product_words = products.select("upc", "product", _words("product").alias("word"))
     weight = _rarity(F.count("*"), product_count).alias("weight")
     vocabulary = materialize(product_words.groupBy("word").agg(weight))
-    is_enough = F.col("shared") >= least_similarity * F.col("total")
+    weighed = product_words.join(broadcast_if_small(vocabulary), "word")
+    product_sets = _word_sets(weighed, "upc", "product")
 
-    lightest_texts = (
-        _subsets(product_words.join(broadcast_if_small(vocabulary), "word"), "upc", "product")
-        .where(is_enough)
-        .groupBy("hash", "upc")
-        .agg(F.min(F.struct("total", "product")).alias("text"))
-        .selectExpr("hash", "upc", "text.product", "text.total AS product_total")
-    )
-    offered = _best(lightest_texts, "hash", ["product_total", "upc"], count)
-    description_words = (
-        descriptions.select("description", _words("description").alias("written"))
-        .join(broadcast_if_small(materialize(_spellings(vocabulary))), "written", "left")
+    written = descriptions.select("description", _words("description").alias("written"))
+    spellings = materialize(_spellings(written.select("written").distinct(), vocabulary))
+    lacking = _word_sets(
+        written.join(broadcast_if_small(spellings), "written", "left")
         .groupBy("description", "word", F.coalesce("word", "written"))
-        .agg(F.coalesce(F.max("weight"), _rarity(F.lit(1), product_count)).alias("weight"))
-    )
-    # A pair meets once per common subset. The largest of them is all that the two share.
-    candidates = (
-        _subsets(description_words, "description")
-        .where(is_enough)
-        .join(offered, "hash")
-        .withColumn("similarity", F.expr("shared / (total + product_total - shared)"))
-        .where(F.col("similarity") >= least_similarity)
-        .groupBy("description", "upc")
-        .agg(_closest_text())
-        .select("description", "upc", "closest.*")
+        .agg(F.coalesce(F.max("weight"), _rarity(F.lit(1), product_count)).alias("weight")),
+        "description",
     )
-    return _best(candidates, "description", [F.desc("similarity"), "upc"], count)
+
+    def search(threshold: float) -> DataFrame:
+        compute = partial(_matches, lacking, product_sets, count, threshold)
+        return materialize_result(products.sparkSession, compute)
+
+    found = []
+    for threshold in (high for high in _EARLY_THRESHOLDS if high > least_similarity):
+        matches = search(threshold)
+        settled = matches.where(F.col("match_rank") == count).select("description")
+        found.append(matches.join(settled, "description", "left_semi"))
+        lacking = lacking.join(settled, "description", "left_anti")
+    return stack([*found, search(least_similarity)])
 
 
 def suggest_products(

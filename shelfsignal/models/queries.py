@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsignal.feeds import LCL
+from shelfsignal.feeds import CCL, LCL
 from shelfsignal.models.baseline import promotion_returns, unpromoted_baselines
-from shelfsignal.models.cannibalization import lift_sources
+from shelfsignal.models.cannibalization import lift_sources, substitution_shares
 from shelfsignal.models.categories import propose_categories
 from shelfsignal.models.demand import backtest_forecast, price_elasticities, weekly_demand
 from shelfsignal.models.matching import suggest_products
 from shelfsignal.models.promo_flag import fit_promo_model, score_promotions, store_week_features
 from shelfsignal.models.strategies import promotion_habits, segment_habits
+from shelfsignal.operators.promotions import detect_promotions
 from shelfsignal.operators.sales import stage_sales
 from shelfsignal.plans.marts import Marts
 from shelfsignal.sources.inputs import read_table
@@ -22,17 +23,17 @@ from shelfsignal.storage.warehouse import Warehouse
 
 def baseline_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' unpromoted weekly demand, and what its promoted weeks sold against that."""
-    return unpromoted_baselines(Marts.open(spark, data_dir).promo)
+    return unpromoted_baselines(Marts.open(spark, data_dir).promo_figures)
 
 
 def promo_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra sales that each series' promotions earned per dollar of price cut."""
-    return promotion_returns(Marts.open(spark, data_dir).promo)
+    return promotion_returns(Marts.open(spark, data_dir).promo_figures)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each product's units respond to its price."""
-    return price_elasticities(Marts.open(spark, data_dir).promo)
+    return price_elasticities(Marts.open(spark, data_dir).promo_figures)
 
 
 def learn_promo_flag(
@@ -63,7 +64,7 @@ def forecast_promo_units(
 
 def cluster_promo_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series segmented into pricing strategies, from steady prices to frequent deep promotions."""
-    return segment_habits(promotion_habits(Marts.open(spark, data_dir).promo))
+    return segment_habits(promotion_habits(Marts.open(spark, data_dir).promo_figures))
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +82,15 @@ def match_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each series' lift came from sibling products, rival banners and later weeks."""
     marts = Marts.open(spark, data_dir)
-    return lift_sources(marts.promo, marts.inputs.table("product_master"))
+    return lift_sources(marts.promo_figures, marts.inputs.table("product_master"))
+
+
+def promo_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where lift comes from in each subcategory of a panel that follows all of its products.
+
+    ``panel_sales`` has the columns of ccl's raw sales, and ``panel_products`` those of the master.
+    """
+    marts = Marts.open(spark, data_dir)
+    sales = stage_sales(marts.inputs.table("panel_sales").distinct(), CCL).drop("product")
+    promo = detect_promotions(sales, marts.stores, marts.weeks)
+    return substitution_shares(promo, marts.inputs.table("panel_products"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfsignal.feeds import LCL, MTR
 from shelfsignal.models import queries
 from shelfsignal.models.baseline import unpromoted_baselines
-from shelfsignal.models.cannibalization import lift_sources
+from shelfsignal.models.cannibalization import lift_sources, substitution_shares
 from shelfsignal.models.categories import classify_descriptions
 from shelfsignal.models.demand import backtest_forecast, price_elasticities
 from shelfsignal.models.matching import similar_products, suggest_products
@@ -196,31 +196,62 @@ def test_suggestions_see_through_padding_and_abbreviations(spark):
     assert best.where("upc_no = '91'").first().suggested_product == products[0][0]
 
 
-def test_the_best_similar_products_against_comparing_every_pair(spark):
-    rng = random.Random(8)
-    texts = [" ".join(map(str, rng.sample(range(14), rng.randint(1, 7)))) for _ in range(360)]
-    products = {f"{n:03}": text for n, text in enumerate(texts[:300])}
-    descriptions = set(texts[300:])
-    uses = Counter(word for text in products.values() for word in text.split())
+def assert_best_of_every_pair(spark, descriptions, products, least_similarity):
+    """The suggestions are those of comparing every description with every product's texts."""
+    uses = Counter(word for _, text in products for word in text.split())
 
     def weight(words):
-        return sum(math.floor(1000 * math.log(1 + 300 / uses[word]) + 0.5) for word in words)
+        rarities = (math.log(1 + len(products) / (uses[word] or 1)) for word in words)
+        return sum(math.floor(1000 * rarity + 0.5) for rarity in rarities)
 
     found = similar_products(
         frame(spark, "description STRING", [(text,) for text in descriptions]),
-        frame(spark, "upc STRING, product STRING", products.items()),
+        frame(spark, "upc STRING, product STRING", products),
         count=3,
-        least_similarity=0.3,
+        least_similarity=least_similarity,
     ).collect()
     for description in descriptions:
-        own = set(description.split())
-        scores = [
-            (-weight(own & words) / weight(own | words), upc)
-            for upc, words in ((upc, set(text.split())) for upc, text in products.items())
-            if len(own - words) <= 2 and len(words - own) <= 2
-        ]
-        best = sorted(score for score in scores if -score[0] >= 0.3)[:3]
+        own, scores = set(description.split()), Counter()
+        for upc, words in ((upc, set(text.split())) for upc, text in products):
+            scores[upc] = max(scores[upc], weight(own & words) / weight(own | words))
+        best = sorted((-s, upc) for upc, s in scores.items() if s >= least_similarity)[:3]
         assert sorted((-r.similarity, r.upc) for r in found if r.description == description) == best
+    return found
+
+
+@pytest.mark.parametrize(("vocabulary", "longest"), [(14, 7), (260, 200)])
+def test_the_best_similar_products_against_comparing_every_pair(spark, vocabulary, longest):
+    rng = random.Random(8)
+    lengths = [1, longest, *(rng.randint(1, longest) for _ in range(358))]
+    texts = [" ".join(map(str, rng.sample(range(vocabulary), length))) for length in lengths]
+    products = {(f"{n % 250:03}", text) for n, text in enumerate(texts[:300])}
+    shortened = [" ".join([*texts[n].split()[n:], "999"]) for n in range(30)]
+    assert_best_of_every_pair(spark, {*texts[:2], *texts[300:], *shortened}, products, 0.3)
+
+
+def test_a_word_that_every_product_shares(spark):
+    rng = random.Random(2)
+    texts = [" ".join(map(str, [0, *rng.sample(range(1, 30), 6)])) for _ in range(9000)]
+    products = {(f"{n:04}", text) for n, text in enumerate(texts)}
+    found = assert_best_of_every_pair(spark, {"0", "0 999", "0 1", "0 2 3"}, products, 0.01)
+    assert len(found) == 4 * 3
+
+
+def test_descriptions_may_leave_out_any_words_and_letters(spark):
+    long = [f"{letter}WORD" for letter in "ABCDEFGHIJKLMNOPQ"]
+    products = [("1", "Fizz Original Sparkling Water, 6x355 mL"), ("2", " ".join(long))]
+    products += [("3", "Blackcurrants"), ("4", "Blackcurrel")]
+    expected = {
+        "FIZZ ORIGINAL SPARKLING WATER": ("1", 4 / 7),
+        "FIZZ ORIG SPARKLIN WTR 6X355ML": ("1", 1.0),
+        " ".join(long[:15]): ("2", 15 / 17),
+        "BLACKCURRAN": ("3", 1.0),
+        "BLCKCRRNS": ("3", 1.0),
+    }
+    descriptions = frame(spark, "description STRING", [(t,) for t in (*expected, "BLACKCUP")])
+    master = frame(spark, "upc STRING, product STRING", products)
+    found = similar_products(descriptions, master, count=3, least_similarity=0.25)
+    assert {row.description: (row.upc, row.similarity) for row in found.collect()} == expected
 
 
 def test_planted_cannibalization_is_recovered(spark):
@@ -240,3 +271,23 @@ def test_planted_cannibalization_is_recovered(spark):
     assert found.lift_units == pytest.approx(sum(lift), rel=0.05)
     assert taken / sum(lift) == pytest.approx([0.3, 0.2, 0.08], abs=0.03)
     assert found.net_units == pytest.approx(found.lift_units - taken.sum())
+    assert 0 < found.share_error < 0.02
+
+
+def test_siblings_share_a_category_and_shares_agree_with_a_plain_regression(spark):
+    rng, rows = random.Random(4), []
+    for week in (WEEKS[0] + timedelta(weeks=n) for n in range(150)):
+        lift = 200 * (rng.random() < 0.25)
+        for upc, change in {"1": lift, "2": -0.3 * lift, "3": lift, "4": 0}.items():
+            rows.append(("r", "a", upc, week, round(300 + change + rng.gauss(0, 15)), change > 0))
+        rows += [("r", "a", f"other {n}", week, 300, False) for n in range(30)]
+    master = master_of(spark, [("", upc, "Cola" if upc < "3" else "Tea") for upc in "1234"])
+    master = master.withColumn("subcategory", F.lit("Diet"))
+    shares = substitution_shares(frame(spark, f"{WEEK}, is_promo_week BOOLEAN", rows), master)
+    cola, tea = shares.where("category IS NOT NULL").orderBy("category").collect()
+    textbook_error = 15 / 200 / math.sqrt(150 * 0.25 * 0.75)
+    units = {upc: [row[4] for row in rows if row[2] == upc] for upc in "1234"}
+    for found, promoted, sibling in [(cola, "1", "2"), (tea, "3", "4")]:
+        slope, _ = np.polyfit(units[promoted], units[sibling], 1)
+        assert found.siblings_error == pytest.approx(textbook_error, rel=0.25)
+        assert abs(found.siblings_share + slope) < found.siblings_error
