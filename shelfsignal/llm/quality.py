@@ -5,8 +5,10 @@ One weight vector scores a text, and the chance of a grade above the j-th is the
 of the score less the j-th of several ordered thresholds.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +24,22 @@ from shelfsignal.llm.arrays import (
     pieces,
     run_heads,
     runs,
+    slices,
 )
 from shelfsignal.llm.fitting import minimize, sigmoid
 from shelfsignal.llm.records import Batches
-from shelfsignal.llm.tables import bounded_sample, texts_of
+from shelfsignal.llm.tables import bounded_sample, stored, texts_of
 from shelfsignal.llm.words import VERBATIM, Words, plain_words, split_words
+from shelfsignal.storage.scratch import discard
 
 _FEATURE_BITS = 20
 _FEATURES = 2**_FEATURE_BITS
 _STEM_BYTES = (5, 7)
 _LONGEST_SHAPE = 12
-_PRIOR_TEXTS = 20
+_PRIOR_TEXTS = 8
 _COMMON_FEATURE_SCALE = 0.1
+_LEAST_SCALE = 0.02
+_SAMPLE_BYTES_PER_PART = 2**22
 
 
 def _character_class(code: int) -> int:
@@ -62,6 +68,15 @@ class OrdinalModel:
         return -np.diff(above, axis=1, prepend=1, append=0)
 
 
+class _Part(NamedTuple):
+    """What ``text_features`` gives for a part of the sample, and the grades of its texts."""
+
+    counts: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+    grades: np.ndarray
+
+
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse unit vectors: how many features each text has, and all their numbers and values.
 
@@ -99,21 +114,24 @@ def fit_ordinal_model(
     in all. Null grades and texts without words are not used, and a document that is rated twice
     has its lower grade. If nothing is left, the model has no grades.
     """
-    counts, features, values, grades = _training_sample(docs, ratings, max_rows, max_bytes)
-    levels, ranks = np.unique(grades, return_inverse=True)
+    parts = _training_sample(docs, ratings, max_rows, max_bytes)
+    levels = np.unique(np.concatenate([part.grades for part in parts]))
     weights = np.zeros(_FEATURES, np.float32)
     if len(levels) < 2:
         return OrdinalModel(levels, np.empty(0), weights)
 
-    scales = _feature_scales(counts, features, ranks)
-    is_used = scales > 0
-    columns = (np.cumsum(is_used, dtype=np.int32) * is_used)[features]
-    values = values * scales[features]
+    scales = _feature_scales(parts)
+    is_used = scales >= _LEAST_SCALE
+    columns = np.cumsum(is_used, dtype=np.int32) - 1
+    for number, (counts, features, values, grades) in enumerate(parts):
+        kept = is_used[features]
+        counts = np.bincount(owners_of(counts)[kept], minlength=len(counts))
+        features = features[kept]
+        parts[number] = _Part(counts, columns[features], values[kept] * scales[features], grades)
 
     cuts = len(levels) - 1
-    loss = _cumulative_link_loss(counts, columns, values, ranks, cuts, penalty)
-    fitted = minimize(loss, np.zeros(cuts + 1 + is_used.sum()))
-    weights[is_used] = fitted[cuts + 1 :] * scales[is_used]
+    fitted = minimize(_cumulative_link_loss(parts, levels, penalty), np.zeros(cuts + is_used.sum()))
+    weights[is_used] = fitted[cuts:] * scales[is_used]
     return OrdinalModel(levels, _ordered(fitted[:cuts]), weights)
 
 
@@ -153,8 +171,8 @@ def _shapes(words: Words) -> np.ndarray:
 
 def _training_sample(
     docs: DataFrame, ratings: DataFrame, max_rows: int, max_bytes: int
-) -> tuple[np.ndarray, ...]:
-    """What ``text_features`` gives for the sample, followed by its grades."""
+) -> list[_Part]:
+    """The sample's features. They are fetched and used in parts, so that no copy is large."""
     texts = texts_of(docs)
     grades = (
         ratings.select("doc_id", F.col("grade").cast("double"))
@@ -173,25 +191,35 @@ def _training_sample(
             yield described.append_column("values", list_array(counts, values)).filter(counts > 0)
 
     schema = "doc_id long, grade double, features array<int>, values array<float>"
-    rows = texts.join(sample, "doc_id").mapInArrow(describe, schema).toArrow().sort_by("doc_id")
-    counts, features = list_values(rows["features"].combine_chunks())
-    _, values = list_values(rows["values"].combine_chunks())
-    return counts, features, values, rows["grade"].to_numpy()
-
-
-def _feature_scales(counts: np.ndarray, features: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    described = stored(texts.join(sample, "doc_id").hint("rebalance").mapInArrow(describe, schema))
+    parts, part_count = [], math.ceil(max_bytes / _SAMPLE_BYTES_PER_PART)
+    for number in range(part_count):
+        is_own = F.pmod(F.hash("doc_id"), F.lit(part_count)) == number
+        rows = described.where(is_own).toArrow().sort_by("doc_id")
+        counts, features = list_values(rows["features"].combine_chunks())
+        _, values = list_values(rows["values"].combine_chunks())
+        parts.append(_Part(counts, features.copy(), values.copy(), rows["grade"].to_numpy()))
+    discard(described)
+    return parts
+
+
+def _feature_scales(parts: list[_Part]) -> np.ndarray:
     """How far each feature's texts lean from the usual grade, beyond one standard error.
 
     Scaled by this, a few telling words outweigh the many rare ones by which the sample could be
     learnt by heart. Common features always keep some say, and those of a single text have none.
     """
-    texts_with = np.bincount(features, minlength=_FEATURES)
+    counts = np.concatenate([part.counts for part in parts])
+    ranks = np.unique(np.concatenate([part.grades for part in parts]), return_inverse=True)[1]
     deviations = ranks - np.average(ranks, weights=counts)
-    error = np.sqrt(np.average(deviations**2, weights=counts) * texts_with)
-    lean = np.abs(np.bincount(features, deviations.repeat(counts), _FEATURES))
-    scales = np.maximum(lean - error, 0) / (texts_with + _PRIOR_TEXTS)
+    texts_with, lean = np.zeros((2, _FEATURES), np.float32)
+    for part, rows in zip(parts, slices(offsets_of([len(p.counts) for p in parts])), strict=True):
+        np.add.at(texts_with, part.features, np.float32(1))
+        np.add.at(lean, part.features, deviations[rows].astype(np.float32).repeat(part.counts))
+    error = np.sqrt(float(np.average(deviations**2, weights=counts)) * texts_with)
+    scales = np.maximum(np.abs(lean) - error, 0) / (texts_with + _PRIOR_TEXTS)
     scales += _COMMON_FEATURE_SCALE * texts_with / len(ranks)
-    return (scales * (texts_with > 1)).astype(np.float32)
+    return scales * (texts_with > 1)
 
 
 def _ordered(free: np.ndarray) -> np.ndarray:
@@ -200,29 +228,29 @@ def _ordered(free: np.ndarray) -> np.ndarray:
 
 
 def _cumulative_link_loss(
-    counts: np.ndarray,
-    columns: np.ndarray,
-    values: np.ndarray,
-    ranks: np.ndarray,
-    cuts: int,
-    penalty: float,
+    parts: list[_Part], levels: np.ndarray, penalty: float
 ) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
-    """The penalised negative log-likelihood, of ``cuts`` free thresholds followed by weights."""
-    starts = offsets_of(counts)[:-1]
+    """The penalised negative log-likelihood, of the free thresholds followed by the weights."""
+    cuts = len(levels) - 1
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        free, weights = parameters[:cuts], parameters[cuts:]
-        scores = np.add.reduceat(weights.astype(np.float32)[columns] * values, starts)
+        free, weights = parameters[:cuts], parameters[cuts:].astype(np.float32)
         bounds = np.concatenate(([-np.inf], _ordered(free), [np.inf]))
-        at_least, above = sigmoid(scores - bounds[ranks]), sigmoid(scores - bounds[ranks + 1])
-        chances = np.maximum(at_least - above, 1e-12)
-        lower, upper = at_least * (1 - at_least) / chances, above * (1 - above) / chances
-
-        by_bound = np.bincount(ranks, lower, cuts + 2) - np.bincount(ranks + 1, upper, cuts + 2)
+        value = penalty / 2 * parameters[cuts:] @ parameters[cuts:]
+        by_bound, by_weight = np.zeros(len(bounds)), penalty * weights
+        for counts, columns, values, grades in parts:
+            ranks, scores = levels.searchsorted(grades), np.zeros(len(counts))
+            starts = offsets_of(counts)[:-1][counts > 0]
+            scores[counts > 0] = np.add.reduceat(weights.take(columns) * values, starts)
+            at_least, above = sigmoid(scores - bounds[ranks]), sigmoid(scores - bounds[ranks + 1])
+            chances = np.maximum(at_least - above, 1e-12)
+            lower, upper = at_least * (1 - at_least) / chances, above * (1 - above) / chances
+
+            value -= np.log(chances).sum()
+            np.add.at(by_bound, np.append(ranks, ranks + 1), np.append(lower, -upper))
+            by_score = (upper - lower).astype(np.float32)
+            np.add.at(by_weight, columns, by_score.repeat(counts) * values)
         by_free = np.cumsum(by_bound[-2:0:-1])[::-1] * np.append(1, sigmoid(free[1:]))
-        by_weight = (penalty * weights).astype(np.float32)
-        np.add.at(by_weight, columns, (upper - lower).astype(np.float32).repeat(counts) * values)
-        value = penalty / 2 * weights @ weights - np.log(chances).sum()
         return value, np.concatenate((by_free, by_weight))
 
     return loss
