@@ -98,28 +98,38 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     span = F.struct("start", "end", "kind", "probability", "is_certain")
+    gap = F.when(F.expr("start >= covered_to"), F.struct("covered_to", "start", "kind"))
     spans = (
         stored(scored.drop("features"))
         .where(F.col("is_certain") | (F.col("probability") >= thresholds[F.col("kind")]))
-        .withColumn("covered_to", F.max("end").over(outermost_first))
-        .where("is_certain OR end > coalesce(covered_to, 0)")
+        .withColumn("covered_to", F.coalesce(F.max("end").over(outermost_first), F.lit(0)))
+        .where("is_certain OR end > covered_to")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .agg(
+            F.sort_array(F.collect_list(span)).alias("spans"),
+            F.sort_array(F.collect_list(gap)).alias("gaps"),
+        )
     )
-    before = "substr(text, done.end + 1, span.start - done.end)"
-    added = f"if(span.start < done.end, '', concat({before}, '<', span.kind, '>'))"
-    redacted = f"""aggregate(
-        spans,
-        struct('' AS text, 0L AS end),
-        (done, span) -> struct(done.text || {added} AS text, greatest(done.end, span.end) AS end),
-        done -> done.text || substr(text, done.end + 1))"""
-    return (
-        texts.join(broadcast_if_small(stored(spans)), "doc_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .selectExpr("doc_id", "spans", f"{redacted} AS redacted")
+    joined = texts.join(broadcast_if_small(stored(spans)), "doc_id", "left")
+    return joined.selectExpr(
+        "doc_id",
+        "coalesce(spans, array()) AS spans",
+        f"if(gaps IS NULL, text, {_redaction()}) AS redacted",
     )
 
 
+def _redaction() -> str:
+    """SQL for the ``gaps`` of a text, each followed by a kind, and for what follows the last span.
+
+    The gaps are cut from a fixed-width encoding, in which finding a position takes no scan. Each
+    is decoded behind a byte order mark, so that one of its own is kept.
+    """
+    cut = "substr(wide, 4 * gap.covered_to + 1, 4 * (gap.start - gap.covered_to))"
+    piece = f"concat(decode(X'0000FEFF' || {cut}, 'UTF-32'), '<', gap.kind, '>')"
+    pieces = f"transform(array(encode(text, 'UTF-32')), wide -> transform(gaps, gap -> {piece}))[0]"
+    return f"array_join({pieces}, '') || substr(text, array_max(spans.end) + 1)"
+
+
 def _calibration(margins: np.ndarray, labels: np.ndarray) -> list[float]:
     """Slope and intercept. The targets stop short of 0 and 1, so that both stay finite."""
     positives, negatives = labels.sum(), (~labels).sum()

@@ -114,5 +114,11 @@ def test_odd_rows(spark, model):
     assert result == {0: ("",), 1: ("",), 3: (f"{long}<email>",)}
 
 
+def test_a_long_text_full_of_personal_data_is_redacted(spark, model):
+    text = "\ufeff😀 jo@mail.example" * 20_000 + "!"
+    (row,) = pii.find_personal_data(corpus(spark, {1: text}), model).select("redacted").collect()
+    assert row.redacted == text.replace("jo@mail.example", "<email>")
+
+
 def test_an_empty_table_gives_no_rows(spark, model):
     assert pii.find_personal_data(corpus(spark, {}), model).collect() == []
