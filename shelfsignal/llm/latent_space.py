@@ -134,7 +134,8 @@ def singular_vectors(texts: DataFrame, matrix: TermMatrix, rank: int, seed: int
     for _ in range(_POWER_ITERATIONS + 1):
         basis = np.linalg.qr(product)[0]
         weighted = (basis * matrix.column_weights).astype(np.float32)
-        factors = texts.sparkSession.sparkContext.broadcast((matrix, weighted))
+        # Unlike a task's function, a broadcast does not take the library's classes along.
+        factors = texts.sparkSession.sparkContext.broadcast((vars(matrix), weighted))
         product = _sum_over_passages(texts, partial(_add_gram_product, factors), basis.shape)
         factors.destroy()
     rotation = np.linalg.eigh(basis.T @ product)[1]
@@ -144,7 +145,8 @@ def singular_vectors(texts: DataFrame, matrix: TermMatrix, rank: int, seed: int
 def _add_gram_product(
     factors: Broadcast, passages: Passages, total: np.ndarray, weight: np.ndarray
 ) -> None:
-    matrix, weighted = factors.value
+    fields, weighted = factors.value
+    matrix = TermMatrix(**fields)
     thin = matrix.times(passages, weighted) * weight[passages.rows, None].astype(np.float32)
     matrix.transposed_times(passages, thin, total)
 

@@ -1,6 +1,9 @@
 """The stages of the corpus pipeline, one by one and in a row."""
 
+import os
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -46,6 +49,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, training_dir):
     assert sum(len(row.text.split()) for row in mix) == pytest.approx(1.5 * words, rel=0.03)
 
 
+def test_executors_do_not_need_the_library(sample_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(corpus_pipeline.__file__)!r})
+import corpus_pipeline
+from shelfsignal.session import build_session
+assert corpus_pipeline.run(build_session("local[2]"), {os.path.abspath(sample_dir)!r}).count()
+"""
+    environment = os.environ | {"PYTHONPATH": ""}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
+
+
 def test_one_document_of_a_group_of_near_copies_stays(spark, sample_dir):
     rng = random.Random(1)
     words = prose(rng, 400)
