@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfsignal.llm.alignment import common_subsequence
-from shelfsignal.llm.arrays import pieces, runs
+from shelfsignal.llm.arrays import pieces
 from shelfsignal.llm.latent_space import (
     PASSAGE_WORDS,
     Passages,
@@ -40,6 +40,7 @@ _LEAK = pa.schema(
     }
 )
 _IDS_PER_DRAW = 2**40
+_PASSAGES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -56,17 +57,19 @@ class LeakSearch:
     - at least ``min_overlap_with_answer`` of it, and the item's answer stands nearby, or
     - ``verbatim_words`` consecutive words.
     An item without an answer is taken for a completion, whose answer is its ``closing_words``.
+    One of more than ``section_words`` is cut into equal sections, and leaks if any of them does.
     """
 
     rank: int = 128
     sample_passages: int = 2**15
     block_bytes: int = 2**19
-    min_cosine: float = 0.4
+    min_cosine: float = 0.25
     min_words: int = 6
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     verbatim_words: int = 13
     closing_words: int = 4
+    section_words: int = 512
 
 
 @with_own_scratch
@@ -157,21 +160,31 @@ class _ItemIndex:
 
     def _leaks_in(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         found, best = Passages(batch["text"]), {}
-        cosines = self.matrix.times(found, self.basis) @ self.directions
-        close = np.divmod(np.flatnonzero(cosines >= self.least_cosines), cosines.shape[1])
-        for passage, query in zip(*close, strict=True):
+        for passage, query, cosine in self._close_pairs(found):
             row, item = found.rows[passage], self.passages.rows[query]
             known = best.get((row, item), {"overlap": 0})["overlap"]
-            origin = found.starts[passage] - self.passages.starts[query]
-            match = known < 1 and self._verified(found.words(row), item, origin)
+            match = known < 1 and self._verified(found.words(row), found.starts[passage], query)
             if match and match["overlap"] > known:
                 ids = {"doc_id": batch["doc_id"][row].as_py(), "item_id": self.item_ids[item]}
-                best[row, item] = ids | match | {"cosine": float(cosines[passage, query])}
+                best[row, item] = ids | match | {"cosine": float(cosine)}
         return pa.RecordBatch.from_pylist(list(best.values()), _LEAK)
 
-    def _verified(self, text: np.ndarray, item: int, origin: int) -> dict | None:
-        """Align an item with the stretch of a text in which it would begin near ``origin``."""
-        search, words, answer = self.search, self.passages.words(item), self.answers.words(item)
+    def _close_pairs(self, found: Passages) -> Iterator[tuple[int, int, float]]:
+        """Each passage of the texts and of the items that are close enough, with their cosine."""
+        latent = self.matrix.times(found, self.basis)
+        for first in range(0, len(latent), _PASSAGES_AT_ONCE):
+            cosines = latent[first : first + _PASSAGES_AT_ONCE] @ self.directions
+            close = np.flatnonzero(cosines >= self.least_cosines)
+            passages, queries = np.divmod(close, cosines.shape[1])
+            yield from zip(passages + first, queries, cosines.ravel()[close], strict=True)
+
+    def _verified(self, text: np.ndarray, start: int, query: int) -> dict | None:
+        """Align the section around an item's passage with the text around a close one."""
+        search, item, offset = self.search, self.passages.rows[query], self.passages.starts[query]
+        whole, answer = self.passages.words(item), self.answers.words(item)
+        length = math.ceil(len(whole) / math.ceil(len(whole) / search.section_words))
+        words = whole[offset - offset % length :][: length + PASSAGE_WORDS]
+        origin = start - offset % length
         slack = PASSAGE_WORDS + len(words) // 4
         first = max(0, origin - slack)
         nearby = text[first : origin + len(words) + len(answer) + slack]
@@ -182,12 +195,16 @@ class _ItemIndex:
         in_item, in_text = np.array(pairs).T
         weights = self.matrix.idf[terms_of(words)]
         overlap = float(weights[in_item].sum() / weights.sum())
-        answer = answer if len(answer) else words[-search.closing_words :]
-        has_answer = answer.tobytes() in nearby.tobytes()
-        steps = np.arange(len(pairs))
-        is_quoted = runs(in_item - steps, in_text - steps)[1].max() >= search.verbatim_words
+        answer = answer if len(answer) else whole[-search.closing_words :]
+        has_answer = _quotes(nearby, answer, len(answer))
         needed = search.min_overlap_with_answer if has_answer else search.min_overlap
-        if overlap < needed and not is_quoted:
+        if overlap < needed and not _quotes(nearby, words, search.verbatim_words):
             return None
         span = {"start": first + in_text[0], "end": first + in_text[-1] + 1}
         return span | {"overlap": overlap, "has_answer": has_answer}
+
+
+def _quotes(text: np.ndarray, words: np.ndarray, length: int) -> bool:
+    """Whether so many consecutive ones of the words stand together in the text."""
+    spelled, starts = text.tobytes(), range(len(words) - length + 1)
+    return any(words[start : start + length].tobytes() in spelled for start in starts)

@@ -79,6 +79,25 @@ def test_a_loose_paraphrase_is_a_leak_only_beside_the_answer(spark):
     assert (leak.doc_id, leak.item_id, leak.start, leak.end, leak.has_answer) == (1, 7, 0, 30, True)
 
 
+def test_short_quotations_are_found(spark):
+    rng = random.Random(6)
+    items = [prose(rng, 60) for _ in range(200)]
+    quotations = [item[at % 48 :][:13] for at, item in enumerate(items)]
+    texts = [prose(rng, rng.randrange(99)) + quoted + prose(rng, 40) for quoted in quotations]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    leaks = find_leaks(corpus(spark, dict(enumerate(map(" ".join, texts)))), benchmark).collect()
+    assert len(leaks) >= 0.95 * len(items) and all(leak.doc_id == leak.item_id for leak in leaks)
+
+
+def test_a_very_long_item_leaks_through_any_of_its_sections(spark):
+    rng = random.Random(5)
+    item = prose(rng, 30_000)
+    texts = {1: edited(rng, item, 3000), 2: item[20_000:20_060], 3: prose(rng, 500)}
+    docs = corpus(spark, {at: " ".join(words) for at, words in texts.items()})
+    result = contamination(docs, spark.createDataFrame([(9, " ".join(item))], ITEMS))
+    assert by_id(result, "item_ids") == {1: ([9],), 2: ([9],), 3: ([],)}
+
+
 def test_odd_rows(spark):
     item, long = (" ".join(prose(random.Random(size), size)) for size in (40, 100_000))
     items = [(1, item), (3, item), (4, None), (5, ""), (6, "too short"), (None, long[:300])]
