@@ -4,7 +4,7 @@ Each can be run again after a stop, and a table that one of them replaces stays
 replacement is complete.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -29,7 +29,7 @@ from shelfsignal.quality.suites import ALL_RULES, feed_tables
 from shelfsignal.session import run_together
 from shelfsignal.sources.inputs import Inputs
 from shelfsignal.storage.scratch import scratch_scope
-from shelfsignal.storage.table import Draft, publish
+from shelfsignal.storage.table import Draft, Table, publish
 from shelfsignal.storage.warehouse import MART_LAYOUTS, Warehouse
 from shelfsignal.streaming.ingest import ingest_sales
 
@@ -105,9 +105,10 @@ def full_build(
     last_steps = [
         partial(run_declared_tests, warehouse),
         partial(update_opening_prices, warehouse.mart("promo")),
-        partial(_forget_changed_banners, warehouse),
+        *(partial(table.overwrite, own.promo) for table, own in _retailer_tables(warehouse)),
     ]
     run_together(warehouse.spark, last_steps)
+    _forget_changed_banners(warehouse)
 
 
 def incremental_build(
@@ -165,7 +166,7 @@ def backfill(warehouse: Warehouse, loaded_from: datetime) -> DataFrame:
     with keeping_catalog(warehouse):
         if not built_from.exists() or built_from.read_text() != _raw_fingerprint(inputs):
             publish_marts(warehouse, Marts(inputs), ["sales", "stores"])
-        return backfill_promotion_table(warehouse.mart("promo"), Marts.of(warehouse), loaded_from)
+        return _repair(warehouse, partial(backfill_promotion_table, loaded_from=loaded_from))
 
 
 def reload_stores(
@@ -183,7 +184,7 @@ def reload_stores(
     with keeping_catalog(warehouse):
         publish_marts(warehouse, Marts(Inputs.of(warehouse)), ["stores"])
         banners = warehouse.changed_banners().read()
-        changes = restate_banners(warehouse.mart("promo"), Marts.of(warehouse), banners)
+        changes = _repair(warehouse, partial(restate_banners, banners=banners))
     _forget_changed_banners(warehouse)
     return changes
 
@@ -214,6 +215,22 @@ def _inputs(warehouse: Warehouse, history_dir: str | None) -> Inputs:
     return Inputs.of(warehouse)
 
 
+def _retailer_tables(warehouse: Warehouse) -> list[tuple[Table, Marts]]:
+    """The retailers' own promotion tables that exist, each with its retailer's marts."""
+    marts = Marts.of(warehouse)
+    tables = {name: warehouse.retailer_promo(name) for name in marts.retailers}
+    return [(table, marts.of_retailer(name)) for name, table in tables.items() if table.exists()]
+
+
+def _repair(warehouse: Warehouse, repair: Callable[[Table, Marts], DataFrame]) -> DataFrame:
+    """Repair the promotion mart and return its changes.
+
+    The retailers' own tables are repaired too, or the next incremental build would undo it.
+    """
+    targets = [(warehouse.mart("promo"), Marts.of(warehouse)), *_retailer_tables(warehouse)]
+    return run_together(warehouse.spark, (partial(repair, *target) for target in targets))[0]
+
+
 def _raw_fingerprint(inputs: Inputs) -> str:
     return fingerprint(file for raw in inputs.raw_sales().values() for file in raw.inputFiles())
 

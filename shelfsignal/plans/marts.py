@@ -83,16 +83,18 @@ class Marts:
         return replace(self, given={**self.given, **given})
 
     def of_retailer(self, retail_group: str) -> Marts:
-        """The marts of one retailer's sales and stores."""
+        """The marts with one retailer's sales, stores and promotions."""
         is_own = F.col("retail_group") == retail_group
-        return self.building_on({name: self[name].where(is_own) for name in ("sales", "stores")})
+        names = ["sales", "stores", "promo"] if self.stored("promo") else ["sales", "stores"]
+        return self.building_on({name: self[name].where(is_own) for name in names})
 
     def sales_in(self, weeks: Sequence[date]) -> DataFrame:
-        """The sales of these week ends. Of a published table no other partition is read."""
+        """The sales of these week ends. Of a published table only those partitions are read."""
         sales = self.sales
         if table := self.stored("sales"):
             ends = [week + timedelta((WEDNESDAY - week.weekday()) % 7) for week in weeks]
             sales = table.read(F.col(table.layout.partition_by).isin(ends))
+            sales = sales.where(F.col("retail_group").isin(self.retailers))
         return sales.where(F.col("week_end_date").isin(list(weeks)))
 
     def latest_sales(self) -> dict[str, date]:

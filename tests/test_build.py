@@ -135,6 +135,17 @@ def test_an_incremental_build_refreshes_retailers_and_merges_them(warehouse, tmp
     assert warehouse.mart("sales").read().count() == 6 and ("promo_unit_sales", 4) in failures
 
 
+def test_an_incremental_build_undoes_no_restatement_or_full_build(warehouse, tmp_path):
+    build.incremental_build(warehouse, write_raw_tables(tmp_path / "first", [sale(60, 8)]))
+    second = write_raw_tables(tmp_path / "second", [sale(0, 10), sale(60, 8)])
+    full_build(warehouse, second, catalog_prefix=None)
+    assert ordered(warehouse.retailer_promo(LCL.retail_group).read(), "max_price_14w") == [10, 10]
+    landing = deliver(tmp_path / "lists", LCL, "a.csv", ["Store No,Store Banner", "1,Other"])
+    build.reload_stores(warehouse, landing, [LCL])
+    build.incremental_build(warehouse)
+    assert bag(warehouse.mart("promo").read(), "banner", "max_price_14w") == {("Other", 10): 2}
+
+
 def test_new_store_lists_restate_all_history_even_after_a_stop(warehouse, tmp_path, monkeypatch):
     sold = [("1", 0, 10), ("1", 40, 10), ("2", 0, 30), ("2", 1, 30), ("3", 2, 5)]
     sales = [sale(week, dollars, store=store, feed=PFG) for store, week, dollars in sold]
