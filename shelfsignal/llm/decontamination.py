@@ -26,7 +26,14 @@ from shelfsignal.llm.latent_space import (
     terms_of,
 )
 from shelfsignal.llm.records import Batches
-from shelfsignal.llm.tables import one_row_per_id, stored, texts_of, total, with_own_scratch
+from shelfsignal.llm.tables import (
+    is_drawn,
+    one_row_per_id,
+    stored,
+    texts_of,
+    total,
+    with_own_scratch,
+)
 
 _LEAK = pa.schema(
     {
@@ -39,7 +46,6 @@ _LEAK = pa.schema(
         "has_answer": pa.bool_(),
     }
 )
-_IDS_PER_DRAW = 2**40
 _PASSAGES_AT_ONCE = 1024
 
 
@@ -87,8 +93,7 @@ def find_leaks(
     items = one_row_per_id(items.where("text IS NOT NULL"), "item_id")
     idf, passages = inverse_frequencies(texts.select("text"))
     share = min(1, search.sample_passages / max(passages, 1))
-    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(_IDS_PER_DRAW)) < share * _IDS_PER_DRAW
-    sample = stored(texts.where(is_drawn).select("text").hint("rebalance"))
+    sample = stored(texts.where(is_drawn(["doc_id"], share)).select("text").hint("rebalance"))
 
     leaks = [docs.sparkSession.createDataFrame(_LEAK.empty_table())]
     item_bytes = total(items, "octet_length(concat_ws('', text, answer))")

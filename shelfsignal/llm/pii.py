@@ -14,7 +14,7 @@ from shelfsignal.llm.boosting import BoostedTrees
 from shelfsignal.llm.fitting import minimize, sigmoid
 from shelfsignal.llm.pii_candidates import KINDS, candidate_spans
 from shelfsignal.llm.pii_examples import example_annotations
-from shelfsignal.llm.tables import stored, texts_of
+from shelfsignal.llm.tables import draw, stored, texts_of
 from shelfsignal.operators.joins import broadcast_if_small
 
 _HELD_OUT_ONE_IN = 3
@@ -47,15 +47,9 @@ def fit_span_model(
     """
     span = ["doc_id", "kind", "start", "end"]
     truth = spans.select(*span, F.lit(True).alias("is_true")).distinct()
-    sample = (
-        candidate_spans(texts_of(docs))
-        .join(truth, span, "left")
-        .withColumn("is_held_out", F.xxhash64("doc_id") % _HELD_OUT_ONE_IN == 0)
-        .orderBy(F.xxhash64(*span))
-        .limit(max_candidates)
-        .selectExpr("features", "is_true IS NOT NULL", "kind", "is_held_out")
-        .collect()
-    )
+    drawn = draw(candidate_spans(texts_of(docs)).join(truth, span, "left"), span, max_candidates)
+    is_held_out = f"xxhash64(doc_id) % {_HELD_OUT_ONE_IN} = 0"
+    sample = drawn.selectExpr("features", "is_true IS NOT NULL", "kind", is_held_out).collect()
     if not sample:
         raise ValueError("the annotated documents hold no candidate spans to learn from")
     rows, labels, kinds, held = map(np.array, zip(*sample, strict=True))

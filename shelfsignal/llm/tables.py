@@ -1,9 +1,9 @@
 """What all corpus operators do with their input and their intermediate tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.operators.joins import broadcast_if_small
@@ -15,6 +15,7 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+_SPARE_DRAWS = 100
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -52,9 +53,10 @@ def with_own_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFr
     """Make an operator on a DataFrame store its result, and free all else that it has stored."""
 
     @wraps(operator)
-    def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+    def run(*args: object, **options: object) -> DataFrame:
+        rows = next(value for value in (*args, *options.values()) if isinstance(value, DataFrame))
         with using_settings(rows.sparkSession, _STEP_SETTINGS):
-            return materialize_result(rows.sparkSession, partial(operator, rows, *args, **options))
+            return materialize_result(rows.sparkSession, partial(operator, *args, **options))
 
     return run
 
@@ -64,9 +66,23 @@ def total(rows: DataFrame, expression: str) -> int:
     return rows.selectExpr(f"coalesce(sum({expression}), 0)").first()[0]
 
 
+def is_drawn(key: Sequence[str], share: float) -> Column:
+    """Whether a row is in a repeatable random ``share`` of all rows, going by its key."""
+    return F.xxhash64(*key) / 2.0**64 + 0.5 <= share
+
+
+def draw(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame:
+    """A repeatable random choice of at most so many rows, in random order.
+
+    The rows are thinned out first, as every task would otherwise send that many to be ranked.
+    """
+    rows = stored(rows)
+    share = (2 * max_rows + _SPARE_DRAWS) / max(rows.count(), 1)
+    return rows.where(is_drawn(key, share)).orderBy(F.xxhash64(*key)).limit(max_rows)
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, max_bytes: int) -> DataFrame:
     """A repeatable random choice of rows, ready to broadcast, with at most so many ``bytes``."""
-    drawn = rows.where(F.col("bytes") <= max_bytes).orderBy(F.xxhash64(key)).limit(max_rows)
-    drawn = drawn.toArrow()
+    drawn = draw(rows.where(F.col("bytes") <= max_bytes), [key], max_rows).toArrow()
     drawn = drawn.filter(drawn["bytes"].to_numpy().cumsum() <= max_bytes)
     return F.broadcast(rows.sparkSession.createDataFrame(drawn).drop("bytes"))

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfsignal.llm.components import LINK_SCHEMA, components
-from shelfsignal.llm.tables import one_row_per_id, texts_of
+from shelfsignal.llm.tables import draw, one_row_per_id, texts_of
 from shelfsignal.llm.tiles import covering_tiles
 from shelfsignal.llm.words import VERBATIM, SpanHashes, plain_words, split_words
 from tests.llm.corpora import by_id, least_reachable, words_of
@@ -39,6 +40,11 @@ def test_one_row_stands_for_a_repeated_id(spark):
     assert one_row_per_id(docs).count() == 2
 
 
+def test_thinning_out_does_not_change_a_draw(spark):
+    rows = spark.range(100_000)
+    assert draw(rows, ["id"], 50).collect() == rows.orderBy(F.xxhash64("id")).take(50)
+
+
 def test_broken_utf8_is_replaced(spark):
     # Deliberately corrupted text, made up for this test.
     docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")

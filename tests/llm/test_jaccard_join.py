@@ -73,8 +73,8 @@ def test_tokens_that_share_a_bit_do_not_hide_a_pair():
 
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(1), 100_000))
-    texts = [None, None, "", " \n", "Two Words", "two\twords", "two", "É", "é", long, f"{long} end"]
-    texts = dict(enumerate(texts))
+    texts = [None, None, "", " \n", "Two Words", "two\twords", "two", "É", "é"]
+    texts = dict(enumerate([*texts, long, f"{long} end"]))
     result = similar_documents(untidy(corpus(spark, texts)))
     assert by_id(result, *RESULT) == brute_force(texts, 5, 80)
 
