@@ -33,8 +33,9 @@ from shelfsignal.llm.arrays import (
     slices,
 )
 from shelfsignal.llm.records import Batches, group_count, keyed_records, regroup, shared_keys
-from shelfsignal.llm.tables import stored, texts_of, total
+from shelfsignal.llm.tables import stored, texts_of, total, with_own_scratch
 from shelfsignal.llm.words import VERBATIM, SpanHashes, split_words
+from shelfsignal.operators.joins import broadcast_if_small
 
 _TYPICAL_WORD_BYTES = 5
 _PREFIXES_PER_GROUP = 4
@@ -81,13 +82,7 @@ def remove_repeats(docs: DataFrame, trees: SuffixTrees = SuffixTrees()) -> DataF
     are ignored, and an empty table gives an empty result.
     """
     texts = texts_of(docs)
-    ends = _repeat_ends(_open_stretches(texts, trees.window), trees)
-    repeats = ends.groupBy("doc_id").agg(
-        F.expr("sort_array(collect_list(start) FILTER (WHERE NOT is_last))").alias("starts"),
-        F.expr(f"sort_array(collect_list(start + {trees.window}) FILTER (WHERE is_last))").alias(
-            "ends"
-        ),
-    )
+    repeats = broadcast_if_small(_maximal_repeats(texts, trees))
     schema = "doc_id long, text string, starts array<int>, ends array<int>"
     cut = texts.join(repeats, "doc_id", "left").mapInArrow(
         _cut, f"{schema}, n_words long, n_removed long"
@@ -96,6 +91,19 @@ def remove_repeats(docs: DataFrame, trees: SuffixTrees = SuffixTrees()) -> DataF
     return cut.selectExpr("doc_id", "text", "n_words", "n_removed", f"{spans} AS repeats")
 
 
+@with_own_scratch
+def _maximal_repeats(texts: DataFrame, trees: SuffixTrees) -> DataFrame:
+    """Per ``doc_id``, the sorted ``starts`` and exclusive ``ends`` of its maximal repeats."""
+    starts = "collect_list(start) FILTER (WHERE NOT is_last)"
+    ends = f"collect_list(start + {trees.window}) FILTER (WHERE is_last)"
+    return (
+        _repeat_ends(_open_stretches(texts, trees.window), trees)
+        .groupBy("doc_id")
+        .agg(F.expr(f"sort_array({starts}) AS starts"), F.expr(f"sort_array({ends}) AS ends"))
+    )
+
+
+@with_own_scratch
 def _open_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The runs of suffixes that may lie below a deep node, with the word hashes that they need.
 
@@ -110,7 +118,7 @@ def _open_stretches(texts: DataFrame, window: int) -> DataFrame:
     )
     marked = texts.join(found, "doc_id").select("doc_id", "text", "runs.first", "runs.count")
     schema = "doc_id long, first long, count long, words binary"
-    return stored(marked.mapInArrow(partial(_stretches, window), schema))
+    return marked.mapInArrow(partial(_stretches, window), schema)
 
 
 def _minimizers(window: int, batches: Batches) -> Iterator[np.ndarray]:
