@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -168,6 +169,14 @@ def test_categories_of_held_out_products(spark, training_dir):
     assert (proposals.predicted_category == proposals.category).mean() >= 0.8
 
 
+def test_every_product_may_have_a_category_of_its_own(spark):
+    names = ["".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    master = master_of(spark, [(f"Cola {name}", "1", name) for name in names])
+    described = frame(spark, "product STRING", [("COLA LEAF",), ("unheard of",)])
+    proposals = dict(classify_descriptions(described, master).collect())
+    assert proposals == {"COLA LEAF": "leaf", "unheard of": "aaaa"}
+
+
 @pytest.mark.parametrize("category", [None, "Drinks"])
 def test_categories_with_nothing_to_choose_from(spark, category):
     master = master_of(spark, [("Cola", "1", category)])

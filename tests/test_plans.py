@@ -3,20 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfsignal.feeds import MTR
+from shelfsignal.models.queries import promo_cannibalization
 from shelfsignal.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from shelfsignal.operators.products import sales_without_product
 from shelfsignal.plans.build import publish_marts
 from shelfsignal.plans.incremental import late_prices, recent_promotions, repriced_promotions
+from shelfsignal.plans.loads import load_sales
 from shelfsignal.plans.marts import Marts
-from shelfsignal.plans.queries import deduplicate_sales
+from shelfsignal.plans.queries import deduplicate_sales, promo_mart
 from shelfsignal.quality.deliveries import audit_week_markers
 from shelfsignal.quality.queries import mart_quality_report, staging_quality_report
 from shelfsignal.reports.queries import link_product_codes, report_weekly_trend
 from shelfsignal.sql_definitions import sql_definition
 from tests.comparison import assert_matches_sql
-from tests.helpers import loaded_after, physical_plan
+from tests.helpers import deliver, loaded_after, physical_plan
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -26,6 +30,19 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that a job writes, to a table or to scratch space."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
 def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
 
@@ -45,6 +62,24 @@ def test_sales_are_summed_by_hashing_and_their_totals_sorted_once(spark, sample_
     assert "HashAggregate" in below.splitlines()[0] and above.count("Sort [") == 1
 
 
+def test_promotions_are_written_without_being_sampled_first(spark, awkward_dir, written):
+    promo_mart(spark, awkward_dir)
+    plan = physical_plan(written[-1])
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "rangepartitioning" not in plan
+
+
+def test_flat_files_are_parsed_without_a_copy_of_their_lines(warehouse, tmp_path, written):
+    load_sales(warehouse, deliver(tmp_path, MTR, "a.csv", ["", "1/8/2025,7,Cola,2,1,11"]), [MTR])
+    assert written and not any("line_text" in rows.columns for rows in written)
+
+
+def test_no_window_holds_more_than_one_series_of_a_subcategory(spark, awkward_dir, written):
+    result = promo_cannibalization(spark, awkward_dir)
+    plans = "".join(map(physical_plan, [*written, result]))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plans)
+    assert windows and all("upc_no" in window for window in windows)
+
+
 def test_reports_do_not_read_descriptions(spark, sample_dir):
     plan = physical_plan(report_weekly_trend(spark, sample_dir))
     assert "upc_description" not in plan and "SortAggregate" not in plan
