@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfsignal.llm import latent_space
+from shelfsignal.llm import decontamination, latent_space
 from shelfsignal.llm.alignment import common_subsequence
 from shelfsignal.llm.decontamination import LeakSearch, contamination, find_leaks
 from tests.llm.corpora import by_id, corpus, edited, prose, untidy
@@ -114,3 +114,31 @@ def test_odd_rows(spark):
 def test_empty_tables(spark, texts, items):
     result = contamination(corpus(spark, texts), spark.createDataFrame(items, ITEMS))
     assert by_id(result, "contaminated") == dict.fromkeys(texts, (False,))
+
+
+def test_the_space_is_fitted_to_every_document_of_a_large_corpus(spark, monkeypatch):
+    rng, fitted = random.Random(7), []
+    items = [prose(rng, 50) for _ in range(200)]
+    texts = [prose(rng, 400) for _ in range(2000)]
+    texts += [prose(rng, 30) + edited(rng, item, 8) for item in items]
+
+    def count_and_fit(rows, *args, **options):
+        fitted.append(rows.count())
+        return latent_space.singular_vectors(rows, *args, **options)
+
+    monkeypatch.setattr(decontamination, "singular_vectors", count_and_fit)
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    leaks = find_leaks(corpus(spark, dict(enumerate(map(" ".join, texts)))), benchmark).collect()
+    assert fitted == [len(texts) + len(items)]
+    assert len(leaks) >= 0.97 * len(items)
+    assert all(leak.doc_id == leak.item_id + 2000 for leak in leaks)
+
+
+def test_texts_beyond_the_guide_shape_the_space(spark):
+    texts = {0: "a b", 1: "c d", 2: "c d", 3: "c d"}
+    docs = corpus(spark, texts).select("text", F.lit(1.0).alias("weight"))
+    passages = latent_space.Passages(pa.array(texts.values()))
+    idf = np.sign(latent_space.inverse_frequencies(docs.select("text"))[0])
+    matrix = latent_space.TermMatrix.over(latent_space.terms_of(passages.hashes), idf)
+    first = latent_space.singular_vectors(docs, matrix, rank=1, guide=docs.where("text = 'a b'"))
+    assert abs(matrix.times(passages, first)[:, 0]) == pytest.approx([0, 1, 1, 1], abs=1e-4)
