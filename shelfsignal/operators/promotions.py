@@ -21,6 +21,9 @@ from shelfsignal.operators.stores import join_stores
 
 SERIES = ("retail_group", "banner", "upc_no")
 PROMO_KEY = (*SERIES, "week_end_date")
+# The order for joins. Spark sorts by the start of the first column and fetches whole rows to break
+# ties, and with the retailer in front nearly every comparison is a tie.
+JOIN_KEY = ("upc_no", "retail_group", "banner", "week_end_date")
 WEEKLY_COLUMNS = ("week_index", "dollar_sales", "unit_sales", "avg_price")
 FLAG_COLUMNS = ("max_price_14w", "pct_off", "pct_off_bucket", "is_promo_week")
 PROMO_COLUMNS = (*SERIES, "product", "week_end_date", *WEEKLY_COLUMNS, *FLAG_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfsignal.operators.joins import broadcast_if_small, join_null_safe
 from shelfsignal.operators.promotions import (
     FLAG_COLUMNS,
+    JOIN_KEY,
     PROMO_COLUMNS,
     PROMO_KEY,
     SERIES,
@@ -107,17 +108,17 @@ def promotion_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     Nulls equal each other, and a different description alone is no change.
     """
 
-    def keyed(rows: DataFrame, side: str) -> DataFrame:
-        key, row = F.struct(*PROMO_KEY).alias("key"), F.struct(*PROMO_COLUMNS).alias(side)
-        return rows.select(key, row, _figures().alias(f"{side}_figures"))
+    def same(*names: str) -> Column:
+        return F.expr(" AND ".join(f"{name} <=> old_{name}" for name in names))
 
-    change = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))"
+    old = old.selectExpr(*(f"{name} AS old_{name}" for name in PROMO_COLUMNS), "true AS old_found")
+    new = new.selectExpr(*PROMO_COLUMNS, "true AS found")
+    latest = (f"if(found, {name}, old_{name}) AS {name}" for name in PROMO_COLUMNS)
+    change = "if(old_found IS NULL, 'inserted', if(found IS NULL, 'deleted', 'updated'))"
     return (
-        keyed(old, "old")
-        .join(keyed(new, "new"), "key", "full")
-        .where("NOT old_figures <=> new_figures")
-        .selectExpr("coalesce(new, old) AS row", f"{change} AS change_type")
-        .select("row.*", "change_type")
+        new.join(old, same(*JOIN_KEY), "full")
+        .where(~same("found", *WEEKLY_COLUMNS, *FLAG_COLUMNS))
+        .selectExpr(*latest, f"{change} AS change_type")
     )
 
 

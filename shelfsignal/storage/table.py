@@ -200,7 +200,8 @@ class Table:
     def _folders_without(self, stored: DataFrame, merged: DataFrame) -> list[str]:
         """The names of the stored rows' folders in which no merged row falls."""
         partition = self.layout.partition_by
-        folders = stored.select(F.expr("split_part(_metadata.file_path, '/', -2)"), partition)
+        files = stored.select(F.col("_metadata.file_path").alias("_file"), partition).distinct()
+        folders = files.select(F.expr("split_part(_file, '/', -2)"), partition)
         filled = merged.select(partition).distinct()
         emptied = join_null_safe(folders.distinct(), filled, [partition], "left_anti")
         return [unquote(name) for (name,) in emptied.drop(partition).collect()]

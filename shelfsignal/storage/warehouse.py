@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from shelfsignal.feeds import Feed
 from shelfsignal.functions.dates import business_week_sql
-from shelfsignal.operators.promotions import PROMO_KEY, SERIES
+from shelfsignal.operators.promotions import JOIN_KEY, SERIES
 from shelfsignal.storage.paths import SharedPath
 from shelfsignal.storage.scratch import scratch_folder
 from shelfsignal.storage.table import Layout, Table
@@ -26,7 +26,7 @@ from shelfsignal.storage.table import Layout, Table
 _HISTORY = "_history"
 _LANDING = "_landing"
 
-PROMO_LAYOUT = Layout(key=PROMO_KEY, partition_by="week_end_date", sort_by=SERIES)
+PROMO_LAYOUT = Layout(key=JOIN_KEY, partition_by="week_end_date", sort_by=SERIES)
 
 # Misdated sales share the folder of their business week, and so do not make one folder a day.
 SALES_LAYOUT = Layout(

@@ -10,6 +10,7 @@ from shelfsignal.feeds import MTR
 from shelfsignal.models.queries import promo_cannibalization
 from shelfsignal.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from shelfsignal.operators.products import sales_without_product
+from shelfsignal.operators.refresh import promotion_differences
 from shelfsignal.plans.build import publish_marts
 from shelfsignal.plans.incremental import late_prices, recent_promotions, repriced_promotions
 from shelfsignal.plans.loads import load_sales
@@ -19,8 +20,9 @@ from shelfsignal.quality.deliveries import audit_week_markers
 from shelfsignal.quality.queries import mart_quality_report, staging_quality_report
 from shelfsignal.reports.queries import link_product_codes, report_weekly_trend
 from shelfsignal.sql_definitions import sql_definition
+from shelfsignal.storage.scratch import materialize
 from tests.comparison import assert_matches_sql
-from tests.helpers import deliver, loaded_after, physical_plan
+from tests.helpers import bag, deliver, loaded_after, physical_plan, sale, write_raw_tables
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -146,3 +148,13 @@ def test_a_hot_product_is_split_when_the_master_is_too_large_to_broadcast(spark,
     missing = sales_without_product(sales, master)
     assert [row.upc_no for row in missing.collect()] == ["59999"]
     assert "skew=true" in physical_plan(missing)
+
+
+def test_restated_rows_are_joined_by_upc_first_with_each_value_once(spark, tmp_path, configure):
+    marts = Marts.derive(spark, write_raw_tables(tmp_path / "raw", [sale(1, 2, store="2")]))
+    promo = materialize(marts.promo)
+    configure(NO_BROADCASTS)
+    changes = promotion_differences(promo, promo.withColumn("unit_sales", F.col("unit_sales") + 1))
+    plan = physical_plan(changes)
+    assert "SortMergeJoin [coalesce(upc_no" in plan and "struct(" not in plan
+    assert bag(changes, "banner", "unit_sales", "change_type") == {(None, 2, "updated"): 1}
