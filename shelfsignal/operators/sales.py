@@ -5,7 +5,7 @@ Every raw row is either staged or rejected. Nothing here shuffles, except ``late
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.feeds import Feed
@@ -78,6 +78,11 @@ def conform_sales(raw_tables: Mapping[Feed, DataFrame], *carry: str) -> DataFram
     )
 
 
+def stated_week(feed: Feed) -> Column:
+    """A raw row's date without any check of the row. For a readable row it is the staged one."""
+    return F.expr(feed.date_format.cast("week_end_date"))
+
+
 def reject_sales(raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row per unreadable field: ``feed``, ``field_name``, ``raw_value`` and the raw row."""
 

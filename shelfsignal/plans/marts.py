@@ -16,7 +16,8 @@ from shelfsignal.operators.calendars import business_calendar, date_spine, week_
 from shelfsignal.operators.products import sales_without_product, stage_products
 from shelfsignal.operators.promotions import STANDARD_RULE, PromoRule, detect_promotions
 from shelfsignal.operators.refresh import latest_weeks
-from shelfsignal.operators.sales import conform_sales
+from shelfsignal.operators.reshape import stack
+from shelfsignal.operators.sales import conform_sales, stated_week
 from shelfsignal.operators.stores import classify_channel, conform_stores
 from shelfsignal.plans.history import latest_stored_weeks
 from shelfsignal.sources.inputs import Inputs
@@ -89,18 +90,34 @@ class Marts:
         return self.building_on({name: self[name].where(is_own) for name in names})
 
     def sales_in(self, weeks: Sequence[date]) -> DataFrame:
-        """The sales of these week ends. Of a published table only those partitions are read."""
+        """The sales of these week ends. Other partitions are not read, nor other raw rows typed."""
         sales = self.sales
         if table := self.stored("sales"):
             ends = [week + timedelta((WEDNESDAY - week.weekday()) % 7) for week in weeks]
             sales = table.read(F.col(table.layout.partition_by).isin(ends))
             sales = sales.where(F.col("retail_group").isin(self.retailers))
+        elif "sales" not in self.given:
+            raw = self.inputs.raw_sales(self.feeds)
+            due = {feed: raw[feed].where(stated_week(feed).isin(list(weeks))) for feed in raw}
+            return conform_sales(due)
         return sales.where(F.col("week_end_date").isin(list(weeks)))
 
     def latest_sales(self) -> dict[str, date]:
-        """Each retailer's latest sales date. Published sales are searched from their end."""
-        table = self.stored("sales")
-        return latest_stored_weeks(table, self.retailers) if table else latest_weeks(self.sales)
+        """Each retailer's latest sales date. The sales are searched from their end."""
+        if table := self.stored("sales"):
+            return latest_stored_weeks(table, self.retailers)
+        if "sales" in self.given:
+            return latest_weeks(self.sales)
+        dates = stack(
+            raw.select("retail_group", "week_end_date")
+            .distinct()
+            .withColumn("week_end_date", F.expr(feed.date_format.cast_if_readable("week_end_date")))
+            for feed, raw in self.inputs.raw_sales(self.feeds).items()
+        )
+        stated = dict(dates.groupBy("retail_group").agg(F.max("week_end_date")).collect())
+        found = latest_weeks(self.sales_in([week for week in stated.values() if week]))
+        is_confirmed = all(found.get(name) == week for name, week in stated.items())
+        return found if is_confirmed else latest_weeks(self.sales)
 
     def detected_promotions(self) -> DataFrame:
         """The promotion rows as they follow from the sales and stores, whatever is stored."""

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -138,9 +138,20 @@ def set_differences(
         inexact = [f.name for f in rows.schema if isinstance(f.dataType, FractionalType)]
         return rows.withColumns({name: F.round(sql_name(name), precision) for name in inexact})
 
-    side = F.expr("if(count_b = 0, 'a_minus_b', 'b_minus_a') AS side")
-    counts = paired_counts(comparable(a), comparable(b), names)
-    return counts.where("count_a = 0 OR count_b = 0").select(side, *map(sql_name, names))
+    # Hardly any rows repeat within a side, so counting before the shuffle would only fill memory.
+    # Equal rows are sorted together instead, by their hash first, which is quick to compare.
+    row = list(map(sql_name, names))
+    both = comparable(a).withColumn("_in_a", F.lit(True))
+    both = both.unionByName(comparable(b).withColumn("_in_a", F.lit(False)))
+    equal = Window.partitionBy("_hash", *row).orderBy("_in_a")
+    neighbours = {"_before": F.lag("_in_a").over(equal), "_after": F.lead("_in_a").over(equal)}
+    # b's rows sort before a's, so a's is first, or b's last, only if the other side has none.
+    return (
+        both.withColumn("_hash", F.hash(*row))
+        .withColumns(neighbours)
+        .where("if(_in_a, _before, _after) IS NULL")
+        .selectExpr("if(_in_a, 'a_minus_b', 'b_minus_a') AS side", *row)
+    )
 
 
 def frequency_differences(

@@ -21,6 +21,7 @@ from shelfsignal.quality.queries import mart_quality_report, staging_quality_rep
 from shelfsignal.reports.queries import link_product_codes, report_weekly_trend
 from shelfsignal.sql_definitions import sql_definition
 from shelfsignal.storage.scratch import materialize
+from tests.awkward_tables import WEEKS
 from tests.comparison import assert_matches_sql
 from tests.helpers import bag, deliver, loaded_after, physical_plan, sale, write_raw_tables
 
@@ -158,3 +159,12 @@ def test_restated_rows_are_joined_by_upc_first_with_each_value_once(spark, tmp_p
     plan = physical_plan(changes)
     assert "SortMergeJoin [coalesce(upc_no" in plan and "struct(" not in plan
     assert bag(changes, "banner", "unit_sales", "change_type") == {(None, 2, "updated"): 1}
+
+
+def test_raw_sales_are_picked_by_date_before_they_are_typed(spark, tmp_path):
+    sales = [sale(1, 2), sale(2, 3), sale(3, "unreadable")]
+    marts = Marts.derive(spark, write_raw_tables(tmp_path / "raw", sales))
+    chosen = marts.sales_in(WEEKS[2:4])
+    assert " IN (" in physical_plan(chosen).partition("RLIKE")[0]
+    assert bag(chosen, "dollar_sales") == {(3,): 1}
+    assert list(marts.latest_sales().values()) == [WEEKS[2]]

@@ -19,7 +19,7 @@ from shelfsignal.quality.rules import (
     failure_counts,
     list_violations,
 )
-from tests.helpers import bag, frame, ordered
+from tests.helpers import bag, frame, ordered, physical_plan
 
 RULES = [
     NotNull("items", "code"),
@@ -131,3 +131,11 @@ def test_checks_of_a_whole_table(spark):
     assert checks.sparse_groups(rows, "same", at_least=0.1, at_most=0.5).count() == 1
     assert checks.failing_rows(rows, checks.is_not_blank("same")).count() == 2
     assert checks.failing_rows(rows, checks.is_not_blank("same", trim=False)).isEmpty()
+
+
+def test_set_differences_ignore_repeats_without_counting_every_row_in_memory(spark):
+    a = frame(spark, "x STRING, y STRING", [("p", None)] * 3 + [("q", "q")] * 2 + [(None, None)])
+    b = frame(spark, "x STRING, y STRING", [(None, "p")] * 2 + [("q", "q")] * 3 + [(None, None)])
+    differences = checks.set_differences(a, b)
+    assert "HashAggregate" not in physical_plan(differences)
+    assert bag(differences) == {("a_minus_b", "p", None): 1, ("b_minus_a", None, "p"): 1}
