@@ -29,6 +29,8 @@ from shelfsignal.storage.table import Table
 from shelfsignal.storage.warehouse import PROMO_LAYOUT, Warehouse
 from shelfsignal.streaming.batches import BY_BATCH, Pace, start, store_batch, stream_raw_sales
 
+_SUMMED = ("unique_store_id", "upc_no", "product", "week_end_date", "dollar_sales", "unit_sales")
+
 
 def maintain_promotions(
     warehouse: Warehouse,
@@ -52,10 +54,9 @@ def maintain_promotions(
     delay = F.datediff(utc_date("loaded_at"), "week_end_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sales = batch.drop("reject")
-        in_time = locate_sales(sales.where(delay <= 7 * horizon_weeks), stores, weeks)
+        in_time = locate_sales(batch.where("is_in_time").select(*_SUMMED), stores, weeks)
         set_aside = {
-            "late_sales": sales.where(delay > 7 * horizon_weeks),
+            "late_sales": batch.where("late IS NOT NULL").select("late.*"),
             "streamed_sales_rejects": batch.where("reject IS NOT NULL").select("reject.*"),
         }
         writes = [partial(materialize, described_weekly_totals(in_time))]
@@ -70,7 +71,13 @@ def maintain_promotions(
 
     raw = {feed: stream_raw_sales(spark, path, feed, pace) for feed, path in raw_folders.items()}
     unreadable = reject_sales(raw).select(F.struct("*").alias("reject"))
-    stream = conform_sales(raw, "loaded_at").unionByName(unreadable, allowMissingColumns=True)
+    # A batch is cached, so only the few late rows carry the columns that no total needs.
+    sales = conform_sales(raw, "loaded_at").select(
+        *_SUMMED,
+        (delay <= 7 * horizon_weeks).alias("is_in_time"),
+        F.when(delay > 7 * horizon_weeks, F.struct("*")).alias("late"),
+    )
+    stream = sales.unionByName(unreadable, allowMissingColumns=True)
     return start(stream, apply_batch, warehouse, "promotions", pace)
 
 

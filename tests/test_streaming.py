@@ -165,3 +165,21 @@ def test_a_batch_reads_only_its_own_weeks_and_not_the_stores(spark, warehouse, t
         catch_up()
     assert bag(promo.read()) == expected
     assert [state.read().count() for state in states] == [len(loads) + 1] * 3
+
+
+def test_only_late_rows_are_cached_with_all_their_columns(spark, warehouse, tmp_path, monkeypatch):
+    marts = Marts.derive(spark, write_raw_tables(tmp_path / "history", []))
+    cached, persist = [], type(marts.weeks).persist
+
+    def note_and_persist(rows):
+        cached.extend(rows.columns)
+        return persist(rows)
+
+    monkeypatch.setattr(type(marts.weeks), "persist", note_and_persist)
+    arrive(tmp_path / "inbox", [sale(1, 2), sale(2, 7, loaded_at=loaded_after(2, days=113))])
+    folders = {LCL: str(tmp_path / "inbox")}
+    maintain_promotions(warehouse, folders, marts.stores, marts.weeks).awaitTermination()
+    late = warehouse.audit("late_sales").read()
+    assert cached and not {"pod", "upc_int", "store_id", "loaded_at"} & set(cached)
+    assert late.columns == [*marts.sales.columns, "loaded_at", "batch_id"]
+    assert bag(late, "pod") == {(f"{LCL.retail_group}|1|11",): 1}
