@@ -1,6 +1,7 @@
 """The options of the checks, and declared tests, on planted defects."""
 
 import random
+import re
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from itertools import pairwise
@@ -139,3 +140,11 @@ def test_set_differences_ignore_repeats_without_counting_every_row_in_memory(spa
     differences = checks.set_differences(a, b)
     assert "HashAggregate" not in physical_plan(differences)
     assert bag(differences) == {("a_minus_b", "p", None): 1, ("b_minus_a", None, "p"): 1}
+
+
+def test_keys_that_occur_once_are_not_shuffled_a_second_time(spark):
+    rows = frame(spark, "a STRING, b STRING", [("x", None), ("x", None), (None, "x"), ("y", "z")])
+    rules = [UniqueCombination("t", "b", within=("a",)), Relationship("t", "b", "t", "a")]
+    counts = failure_counts({"t": rows}, rules)
+    assert re.search(r"Filter .*copies#\d+L > 1", physical_plan(counts).partition("Window")[2])
+    assert bag(counts, "failures") == {(1,): 2}
