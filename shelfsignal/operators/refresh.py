@@ -90,8 +90,10 @@ def changed_promotions(
         old.select(*PROMO_KEY, week.alias("old"), _figures().alias("old_figures")),
         allowMissingColumns=True,
     )
+    # A key has at most two rows, so grouping them before the shuffle would only cost another sort.
     current = (
-        versions.groupBy(*PROMO_KEY)
+        versions.repartition(*SERIES)
+        .groupBy(*JOIN_KEY)
         .agg(F.expr("coalesce(max(new), max(old)) AS week"), F.expr("max(old_figures) AS before"))
         .select(*PROMO_KEY, "week.*", "before")
     )

@@ -10,7 +10,8 @@ from shelfsignal.feeds import MTR
 from shelfsignal.models.queries import promo_cannibalization
 from shelfsignal.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from shelfsignal.operators.products import sales_without_product
-from shelfsignal.operators.refresh import promotion_differences
+from shelfsignal.operators.promotions import PROMO_KEY
+from shelfsignal.operators.refresh import changed_promotions, promotion_differences
 from shelfsignal.plans.build import publish_marts
 from shelfsignal.plans.incremental import late_prices, recent_promotions, repriced_promotions
 from shelfsignal.plans.loads import load_sales
@@ -168,3 +169,10 @@ def test_raw_sales_are_picked_by_date_before_they_are_typed(spark, tmp_path):
     assert " IN (" in physical_plan(chosen).partition("RLIKE")[0]
     assert bag(chosen, "dollar_sales") == {(3,): 1}
     assert list(marts.latest_sales().values()) == [WEEKS[2]]
+
+
+def test_old_and_new_weeks_are_paired_in_one_sort(spark, tmp_path):
+    marts = Marts.derive(spark, write_raw_tables(tmp_path / "raw", [sale(1, 2)]))
+    promo = materialize(marts.promo)
+    plan = physical_plan(changed_promotions(promo, promo, promo.select(*PROMO_KEY, "avg_price")))
+    assert re.search(r"SortAggregate\(key=\[upc_no.*\n.*SortAggregate.*\n.*Sort \[upc_no", plan)
