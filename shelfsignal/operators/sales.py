@@ -41,6 +41,14 @@ def readable_condition(feed: Feed) -> str:
     return " AND ".join(fmt.is_readable(raw) for raw, fmt in _typed_fields(feed).values())
 
 
+def store_keys(store: str, upc: str) -> dict[str, str]:
+    """SQL for the keys that follow from a row's retailer and these two of its columns."""
+    return {
+        "unique_store_id": f"concat(retail_group, '|', {store})",
+        "pod": f"concat(retail_group, '|', {store}, '|', {upc})",
+    }
+
+
 def staged_columns(feed: Feed) -> list[str]:
     """SQL for the shared sales columns, followed by the retailer's own promotion figures.
 
@@ -53,8 +61,7 @@ def staged_columns(feed: Feed) -> list[str]:
         "upc_no": feed.upc,
         **{name: fmt.cast(raw) for name, (raw, fmt) in _typed_fields(feed).items()},
         "retail_group": "retail_group",
-        "unique_store_id": f"concat(retail_group, '|', {feed.store})",
-        "pod": f"concat(retail_group, '|', {feed.store}, '|', {feed.upc})",
+        **store_keys(feed.store, feed.upc),
     }
     if feed.promo_dollars:
         columns["promo_dollar_sales"] = feed.money_format.cast_if_readable(feed.promo_dollars)

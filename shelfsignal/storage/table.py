@@ -43,6 +43,9 @@ class Layout:
 
     ``sort_by`` gathers a partition's rows in sorted files, of which a large partition gets many.
     ``cluster_by`` also gives each file a range of its own, for which the rows are computed twice.
+
+    ``derived`` pairs columns with the SQL by which they follow from the others. They are stored
+    like any other, but worked out after the rows are gathered, so that they are never shuffled.
     """
 
     key: tuple[str, ...] = ()
@@ -50,6 +53,7 @@ class Layout:
     partition_value: str | None = None
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    derived: tuple[tuple[str, str], ...] = ()
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """The rows as they are stored."""
@@ -70,6 +74,8 @@ class Layout:
             rows = rows.hint("rebalance", *partition)
         if order := (*self.cluster_by, *self.sort_by):
             rows = rows.sortWithinPartitions(*partition, *order)
+        if derived := {name: F.expr(sql) for name, sql in self.derived if name in rows.columns}:
+            rows = rows.withColumns(derived)
         return rows.write.partitionBy(*partition)
 
 

@@ -18,7 +18,9 @@ from pyspark.sql import SparkSession
 
 from shelfsignal.feeds import Feed
 from shelfsignal.functions.dates import business_week_sql
+from shelfsignal.functions.text_formats import UPC
 from shelfsignal.operators.promotions import JOIN_KEY, SERIES
+from shelfsignal.operators.sales import store_keys
 from shelfsignal.storage.paths import SharedPath
 from shelfsignal.storage.scratch import scratch_folder
 from shelfsignal.storage.table import Layout, Table
@@ -33,6 +35,7 @@ SALES_LAYOUT = Layout(
     partition_by="business_week",
     partition_value=business_week_sql("week_end_date"),
     sort_by=("retail_group", "upc_no"),
+    derived=(("upc_int", UPC.cast("upc_no")), *store_keys("store_id", "upc_no").items()),
 )
 
 MART_LAYOUTS = {

@@ -176,3 +176,12 @@ def test_old_and_new_weeks_are_paired_in_one_sort(spark, tmp_path):
     promo = materialize(marts.promo)
     plan = physical_plan(changed_promotions(promo, promo, promo.select(*PROMO_KEY, "avg_price")))
     assert re.search(r"SortAggregate\(key=\[upc_no.*\n.*SortAggregate.*\n.*Sort \[upc_no", plan)
+
+
+def test_keys_of_sales_are_stored_but_not_shuffled(spark, warehouse, tmp_path, written):
+    sales = [sale(1, 2, upc=" 011 "), sale(1, 3, upc=""), sale(2, 4, store=None)]
+    marts = Marts.derive(spark, write_raw_tables(tmp_path / "raw", sales))
+    warehouse.mart("sales").overwrite(marts.sales)
+    shuffled = physical_plan(written[-1]).partition("Exchange")[2]
+    assert shuffled and not re.search("pod#|upc_int#|unique_store_id#", shuffled)
+    assert bag(warehouse.mart("sales").read()) == bag(marts.sales)
