@@ -16,7 +16,7 @@ from shelfsignal.plans.build import publish_marts
 from shelfsignal.plans.incremental import late_prices, recent_promotions, repriced_promotions
 from shelfsignal.plans.loads import load_sales
 from shelfsignal.plans.marts import Marts
-from shelfsignal.plans.queries import deduplicate_sales, promo_mart
+from shelfsignal.plans.queries import deduplicate_sales, promo_mart, upsert_restated_sales
 from shelfsignal.quality.deliveries import audit_week_markers
 from shelfsignal.quality.queries import mart_quality_report, staging_quality_report
 from shelfsignal.reports.queries import link_product_codes, report_weekly_trend
@@ -185,3 +185,10 @@ def test_keys_of_sales_are_stored_but_not_shuffled(spark, warehouse, tmp_path, w
     shuffled = physical_plan(written[-1]).partition("Exchange")[2]
     assert shuffled and not re.search("pod#|upc_int#|unique_store_id#", shuffled)
     assert bag(warehouse.mart("sales").read()) == bag(marts.sales)
+
+
+def test_restated_sales_leave_the_ids_of_the_history_unread(spark, awkward_dir, written):
+    result = upsert_restated_sales(spark, awkward_dir)
+    (scan,) = scans(physical_plan(written[0]), "raw_lcl_sales")
+    assert "unique_id" not in scan
+    assert "PartitionFilters: []" not in "".join(scans(physical_plan(result), "keyed_lcl_sales"))
