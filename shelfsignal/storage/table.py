@@ -193,11 +193,14 @@ class Table:
         if deleted is not None:
             keys = keys.unionByName(deleted, allowMissingColumns=True)
         if self.exists():
-            stored = _read_folder(self.folder)
-            if _same_columns(stored.schema, batch.schema):
-                stored = stored.where(self.partitions_of(keys))
+            stored, is_touched = _read_folder(self.folder), self.partitions_of(keys)
+            same_columns = _same_columns(stored.schema, batch.schema)
+            if same_columns:
+                stored = stored.where(is_touched)
             aligned = align_to_schema(stored, batch.schema)
-            kept = join_null_safe(aligned, keys, self.layout.key, "left_anti")
+            kept = join_null_safe(aligned.where(is_touched), keys, self.layout.key, "left_anti")
+            if not same_columns:
+                kept = kept.unionByName(aligned.where(~is_touched.eqNullSafe(True)))
             kept.write.mode("append").parquet(merged.uri)
             if deleted is not None:
                 emptied = self._folders_without(stored, _read_folder(merged))
@@ -270,6 +273,10 @@ def _side(path: SharedPath, version: int) -> SharedPath:
 
 
 def _refuse_repeats(keys: DataFrame) -> None:
+    """Hashes take less memory than keys, so the keys are counted only if a hash is repeated."""
+    hashes = keys.groupBy(F.xxhash64(*keys.columns)).count()
+    if hashes.where("count > 1").isEmpty():
+        return
     copies = keys.groupBy(*keys.columns).agg(F.count("*").alias("copies"))
     if repeated := copies.where("copies > 1").first():
         raise DuplicateKeyError(f"the batch repeats a key: {repeated.asDict()}")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfsignal.operators.joins import join_null_safe
 from shelfsignal.session import run_together
 from shelfsignal.storage.paths import SharedPath
 from shelfsignal.storage.scratch import (
@@ -196,3 +197,23 @@ def test_scratch_space_is_never_machine_local_on_a_cluster():
     assert shared_folder(session("local[2]")).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))
+
+
+def test_a_change_of_columns_joins_only_the_touched_partitions(spark, table, monkeypatch):
+    joined = Counter()
+
+    def note_and_join(stored, *others):
+        joined.update(bag(stored, "week"))
+        return join_null_safe(stored, *others)
+
+    monkeypatch.setattr("shelfsignal.storage.table.join_null_safe", note_and_join)
+    table.upsert(frame(spark, "week STRING, item STRING, note STRING", [("01", "a", "new")]))
+    assert joined == {("01",): 1}
+    assert bag(table.read(), "week", "item") == Counter(row[:2] for row in STORED)
+
+
+def test_different_keys_with_one_hash_are_no_repeat(spark, absent):
+    # Spark's hashes pass over nulls, so these two keys have the same one.
+    batch = [("a", None, 1), (None, "a", 2)]
+    absent.upsert(frame(spark, SCHEMA, batch))
+    assert bag(absent.read()) == Counter(batch)
