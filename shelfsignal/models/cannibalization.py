@@ -41,7 +41,7 @@ def _expected_units(promo: DataFrame) -> DataFrame:
     weeks = materialize(weeks.select(*PROMO_KEY, "is_promo_week", "unit_sales"))
     baselines = materialize(unpromoted_baselines(weeks).select(*SERIES, "baseline_units"))
     month = F.trunc("week_end_date", "month")
-    weeks = join_null_safe(weeks, baselines, SERIES).withColumn("month", month)
+    weeks = join_null_safe(weeks, broadcast_if_small(baselines), SERIES).withColumn("month", month)
     season = F.expr("sum(unit_sales) / sum(baseline_units) AS season")
     seasons = weeks.where("NOT is_promo_week").groupBy("month").agg(season)
     return weeks.join(broadcast_if_small(seasons), "month", "left").selectExpr(
@@ -84,7 +84,7 @@ def _pressures(promo: DataFrame, master: DataFrame, dip_weeks: int) -> DataFrame
             (F.col("all_lift") * safe_divide("at_risk", "all_at_risk")).alias(source),
             F.expr(f"if(all_at_risk > 0, lift, NULL) AS {source}_lift"),
         )
-    return materialize(pressured)
+    return materialize(pressured.drop("week_end_date", "shelf", "at_risk"))
 
 
 def _inverse(matrix: list[list[Column]]) -> list[list[Column]]:

@@ -192,3 +192,10 @@ def test_restated_sales_leave_the_ids_of_the_history_unread(spark, awkward_dir,
     (scan,) = scans(physical_plan(written[0]), "raw_lcl_sales")
     assert "unique_id" not in scan
     assert "PartitionFilters: []" not in "".join(scans(physical_plan(result), "keyed_lcl_sales"))
+
+
+def test_weeks_are_not_shuffled_to_meet_a_few_baselines(spark, tmp_path, written, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    promo_cannibalization(spark, write_raw_tables(tmp_path / "raw", [sale(1, 4), sale(2, 2)]))
+    weeks, pressured = (rows for rows in written if "expected" in rows.columns)
+    assert "SortMergeJoin" not in physical_plan(weeks) and "at_risk" not in pressured.columns
