@@ -142,3 +142,32 @@ def test_texts_beyond_the_guide_shape_the_space(spark):
     matrix = latent_space.TermMatrix.over(latent_space.terms_of(passages.hashes), idf)
     first = latent_space.singular_vectors(docs, matrix, rank=1, guide=docs.where("text = 'a b'"))
     assert abs(matrix.times(passages, first)[:, 0]) == pytest.approx([0, 1, 1, 1], abs=1e-4)
+
+
+def test_hopeless_pairs_are_not_aligned_and_no_leak_is_lost_for_it(spark, monkeypatch):
+    rng, aligned = random.Random(8), []
+    items = [prose(rng, rng.randint(40, 60)) for _ in range(60)] + [prose(rng, 700)]
+    clean = [prose(rng, 20) + item[at : at + 8] for item in items for at in range(10)]
+    texts = clean + [prose(rng, 20) + edited(rng, item, len(item) // 3) for item in items]
+    texts += [item[-13:] + prose(rng, 20) for item in items]
+    docs = corpus(spark, dict(enumerate(map(" ".join, texts)))).select("doc_id", "text")
+    rows = [(at, " ".join(item), None) for at, item in enumerate(items)]
+    benchmark = spark.createDataFrame(rows, f"{ITEMS}, answer string").toArrow()
+    idf, passages = latent_space.inverse_frequencies(docs.select("text"))
+    index = decontamination._ItemIndex(benchmark, idf, docs.select("text"), passages, LeakSearch())
+    table = docs.toArrow().sort_by("doc_id")
+
+    def count_and_align(pattern, text):
+        aligned[-1] += 1
+        return common_subsequence(pattern, text)
+
+    def search(part):
+        aligned.append(0)
+        return [leak for batch in index.leaks(part.to_batches()) for leak in batch.to_pylist()]
+
+    monkeypatch.setattr(decontamination, "common_subsequence", count_and_align)
+    assert not search(table[: len(clean)])
+    leaks = search(table)
+    index._may_leak = lambda *_: slice(None)
+    assert leaks == search(table) and len(leaks) > len(items)
+    assert not search(table[: len(clean)]) and aligned[0] < aligned[-1] / 10
