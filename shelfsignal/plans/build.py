@@ -26,7 +26,7 @@ from shelfsignal.plans.loads import load_stores
 from shelfsignal.plans.marts import CALENDAR_SPAN, Marts
 from shelfsignal.quality.rules import failure_counts
 from shelfsignal.quality.suites import ALL_RULES, feed_tables
-from shelfsignal.session import run_together
+from shelfsignal.session import run_together, using_defaults
 from shelfsignal.sources.inputs import Inputs
 from shelfsignal.storage.scratch import scratch_scope
 from shelfsignal.storage.table import Draft, Table, publish
@@ -35,6 +35,8 @@ from shelfsignal.streaming.ingest import ingest_sales
 
 _BUILT_ON_MARTS = ("promo", "product_missing")
 _RAW_FILES = "_raw_files"
+# A task sorts the sales that it reads, and they take over ten times their stored size in memory.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 class UnreadableSalesError(ValueError):
@@ -80,7 +82,8 @@ def publish_marts(
     if "product" in names:
         jobs.append(partial(quarantine_products, warehouse, marts.inputs))
     with scratch_scope(warehouse.spark):
-        drafts = run_together(warehouse.spark, jobs)[: len(first)]
+        with using_defaults(warehouse.spark, _SMALL_SPLITS):
+            drafts = run_together(warehouse.spark, jobs)[: len(first)]
         if later := [name for name in names if name in _BUILT_ON_MARTS]:
             written = {name: draft.read() for name, draft in zip(first, drafts, strict=True)}
             drafts += run_together(warehouse.spark, (partial(write, n, written) for n in later))

@@ -28,6 +28,7 @@ _SCHEMA = "_schema.json"
 _MERGES = "_merges"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class DuplicateKeyError(ValueError):
@@ -46,6 +47,10 @@ class Layout:
 
     ``derived`` pairs columns with the SQL by which they follow from the others. They are stored
     like any other, but worked out after the rows are gathered, so that they are never shuffled.
+
+    ``alike_by`` names a column whose rows repeat long texts. Each task puts them side by side
+    before they are gathered, so that the shuffle's compression finds the repeats. It finds more
+    with ``gather_by``, SQL over the partition column by which a few partitions travel together.
     """
 
     key: tuple[str, ...] = ()
@@ -54,6 +59,8 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     derived: tuple[tuple[str, str], ...] = ()
+    alike_by: str | None = None
+    gather_by: str | None = None
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """The rows as they are stored."""
@@ -67,16 +74,26 @@ class Layout:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that puts stored rows into their folders and files."""
-        partition = [self.partition_by] if self.partition_by else []
+        partition, columns = [self.partition_by] if self.partition_by else [], rows.columns
+        derived = {name: F.expr(sql) for name, sql in self.derived if name in columns}
+        if derived:
+            rows = rows.drop(*derived)
+        if self.alike_by:
+            # Spark drops a sort before a shuffle, unless a filter that it cannot move lies between.
+            rows = rows.sortWithinPartitions(F.hash(self.alike_by))
+            rows = rows.where(F.spark_partition_id() >= 0)
         if self.cluster_by:
             rows = rows.repartitionByRange(*partition, *self.cluster_by)
+        elif self.gather_by:
+            rows = self.visible(rows.withColumn("_gathered", F.expr(self.gather_by)))
+            rows = self.with_partition(rows.hint("rebalance", "_gathered").drop("_gathered"))
         elif self.sort_by:
             rows = rows.hint("rebalance", *partition)
         if order := (*self.cluster_by, *self.sort_by):
             rows = rows.sortWithinPartitions(*partition, *order)
-        if derived := {name: F.expr(sql) for name, sql in self.derived if name in rows.columns}:
-            rows = rows.withColumns(derived)
-        return rows.write.partitionBy(*partition)
+        if derived:
+            rows = rows.withColumns(derived).selectExpr(*map(sql_name, columns))
+        return rows.write.options(**_COMPRESSION).partitionBy(*partition)
 
 
 @dataclass(frozen=True)

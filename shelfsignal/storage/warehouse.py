@@ -36,6 +36,8 @@ SALES_LAYOUT = Layout(
     partition_value=business_week_sql("week_end_date"),
     sort_by=("retail_group", "upc_no"),
     derived=(("upc_int", UPC.cast("upc_no")), *store_keys("store_id", "upc_no").items()),
+    alike_by="upc_no",
+    gather_by="trunc(business_week, 'month')",
 )
 
 MART_LAYOUTS = {

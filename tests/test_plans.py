@@ -199,3 +199,21 @@ def test_weeks_are_not_shuffled_to_meet_a_few_baselines(spark, tmp_path, written
     promo_cannibalization(spark, write_raw_tables(tmp_path / "raw", [sale(1, 4), sale(2, 2)]))
     weeks, pressured = (rows for rows in written if "expected" in rows.columns)
     assert "SortMergeJoin" not in physical_plan(weeks) and "at_risk" not in pressured.columns
+
+
+def test_sales_of_a_product_travel_together_and_are_stored_by_week(
+    spark, warehouse, tmp_path, written
+):
+    sales = [sale(week, 2, upc=upc) for upc in ("13", "11", "12") for week in range(6)]
+    sales.append(sale(0, 3, week_end_date=None))
+    marts = Marts.derive(spark, write_raw_tables(tmp_path / "raw", sales))
+    publish_marts(warehouse, marts, ["sales"])
+    (plan,) = (physical_plan(rows) for rows in written if "pod" in rows.columns)
+    assert "Sort [hash(upc_no" in plan.partition("Exchange")[2] and plan.count("Sort [") == 2
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+    table = warehouse.mart("sales")
+    assert table.read().dtypes == marts.sales.dtypes and bag(table.read()) == bag(marts.sales)
+    files = [file for file in table.read().inputFiles() if "business_week=2" in file]
+    assert len(files) == 6 and all(file.endswith(".zstd.parquet") for file in files)
+    assert [row.upc_no for row in spark.read.parquet(files[0]).collect()] == ["11", "12", "13"]
