@@ -217,3 +217,20 @@ def test_different_keys_with_one_hash_are_no_repeat(spark, absent):
     batch = [("a", None, 1), (None, "a", 2)]
     absent.upsert(frame(spark, SCHEMA, batch))
     assert bag(absent.read()) == Counter(batch)
+
+
+def test_many_partitions_are_listed_with_one_task_per_core(spark, absent, configure):
+    context = spark.sparkContext
+    weeks = context.defaultParallelism + 5
+    absent.overwrite(frame(spark, SCHEMA, [(f"w{week}", "a", week) for week in range(weeks)]))
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "2"})
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        rows = absent.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == weeks
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("listing")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
