@@ -7,17 +7,19 @@ Sales are joined and partly summed where they are read, so only weekly totals ar
 series holds at most one row per business week, however much of the data its product accounts for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.dates import weeks_window
 from shelfsignal.functions.text import sql_text
 from shelfsignal.operators.joins import broadcast_if_small
-from shelfsignal.operators.stores import join_stores
+from shelfsignal.operators.stores import BANNER, join_stores
 
 SERIES = ("retail_group", "banner", "upc_no")
 PROMO_KEY = (*SERIES, "week_end_date")
@@ -70,14 +72,14 @@ class PromoRule:
 STANDARD_RULE = PromoRule()
 
 
-def locate_sales(sales: DataFrame, stores: DataFrame, weeks: DataFrame) -> DataFrame:
+def locate_sales(sales: DataFrame, stores: DataFrame, weeks: DataFrame, *carry: str) -> DataFrame:
     """Give each sales row its store's retailer and banner and its week's index.
 
     Sales of unknown stores or outside the business weeks vanish, and a store that is listed twice
-    counts twice. The quality checks report both.
+    counts twice. The quality checks report both. ``carry`` names further store columns to add.
     """
     indexes = broadcast_if_small(weeks.selectExpr("week_end_date", "week_index"))
-    return join_stores(sales, stores, "retail_group", "banner").join(indexes, "week_end_date")
+    return join_stores(sales, stores, *BANNER, *carry).join(indexes, "week_end_date")
 
 
 def weekly_totals(
@@ -100,7 +102,7 @@ def described_weekly_totals(located: DataFrame) -> DataFrame:
     if "product" not in located.columns:
         return weekly_totals(located)
     by_text = weekly_totals(located, series=(*SERIES, "product"))
-    return weekly_totals(by_text.repartition(*SERIES), F.expr("min(product) AS product"))
+    return _with_least_description(by_text.repartition(*SERIES))
 
 
 def price_weeks(totals: DataFrame) -> DataFrame:
@@ -145,8 +147,7 @@ def flag_promotions(
 
 def weekly_prices(sales: DataFrame, stores: DataFrame, weeks: DataFrame) -> DataFrame:
     """Description, dollars, units and price per banner, UPC and week."""
-    priced = price_weeks(described_weekly_totals(locate_sales(sales, stores, weeks)))
-    return priced.selectExpr(*(name for name in PROMO_COLUMNS if name in priced.columns))
+    return _as_prices(described_weekly_totals(locate_sales(sales, stores, weeks)))
 
 
 def detect_promotions(
@@ -154,3 +155,37 @@ def detect_promotions(
 ) -> DataFrame:
     """The promotion table: one row per retailer, banner, UPC and week."""
     return flag_promotions(weekly_prices(sales, stores, weeks), rule)
+
+
+@contextmanager
+def detect_promotions_then_and_now(
+    sales: DataFrame, stores: DataFrame, weeks: DataFrame, rule: PromoRule = STANDARD_RULE
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``detect_promotions`` of the sales and stores marked ``was_known``, and of all of them.
+
+    Typing and summing the sales and sorting their totals is most of the work, so it is done once
+    for both tables. The totals are cached on disk for the length of the block. Unlike files, a
+    cache keeps its partitions and order, so neither price window shuffles or sorts again.
+    """
+    stores = stores.withColumnRenamed("was_known", "store_was_known")
+    located = locate_sales(sales, stores, weeks, "store_was_known")
+    located = located.withColumn("was_known", F.expr("was_known AND store_was_known"))
+    totals = weekly_totals(located, series=(*SERIES, "product", "was_known"))
+    totals = totals.repartition(*SERIES).sortWithinPartitions(*PROMO_KEY, "week_index")
+    totals.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield tuple(
+            flag_promotions(_as_prices(_with_least_description(part)), rule)
+            for part in (totals.where("was_known"), totals)
+        )
+    finally:
+        totals.unpersist()
+
+
+def _with_least_description(by_text: DataFrame) -> DataFrame:
+    return weekly_totals(by_text, F.expr("min(product) AS product"))
+
+
+def _as_prices(totals: DataFrame) -> DataFrame:
+    priced = price_weeks(totals)
+    return priced.selectExpr(*(name for name in PROMO_COLUMNS if name in priced.columns))

@@ -130,6 +130,13 @@ def changed_banners(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.exceptAll(new).union(new.exceptAll(old)).select(*BANNER).distinct()
 
 
+def mark_known_listings(known: DataFrame, stores: DataFrame) -> DataFrame:
+    """The listings of ``stores``, which include the ``known`` ones, with ``was_known``."""
+    known, stores = (rows.select(*BANNER, "unique_store_id") for rows in (known, stores))
+    added = stores.exceptAll(known).withColumn("was_known", F.lit(False))
+    return known.withColumn("was_known", F.lit(True)).union(added)
+
+
 def join_stores(sales: DataFrame, stores: DataFrame, *columns: str) -> DataFrame:
     """Add store columns to sales that are about to be summed. Unknown stores vanish.
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from calendar import WEDNESDAY
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,16 @@ from pyspark.sql import functions as F
 from shelfsignal.feeds import FEEDS, Feed
 from shelfsignal.operators.calendars import business_calendar, date_spine, week_lookup
 from shelfsignal.operators.products import sales_without_product, stage_products
-from shelfsignal.operators.promotions import STANDARD_RULE, PromoRule, detect_promotions
+from shelfsignal.operators.promotions import (
+    STANDARD_RULE,
+    PromoRule,
+    detect_promotions,
+    detect_promotions_then_and_now,
+)
 from shelfsignal.operators.refresh import latest_weeks
 from shelfsignal.operators.reshape import stack
 from shelfsignal.operators.sales import conform_sales, stated_week
-from shelfsignal.operators.stores import classify_channel, conform_stores
+from shelfsignal.operators.stores import classify_channel, conform_stores, mark_known_listings
 from shelfsignal.plans.history import latest_stored_weeks
 from shelfsignal.sources.inputs import Inputs
 from shelfsignal.storage.table import Table
@@ -123,6 +129,20 @@ class Marts:
         """The promotion rows as they follow from the sales and stores, whatever is stored."""
         return detect_promotions(self.sales, self.stores, self.weeks, self.rule)
 
+    def promo_then_and_now(
+        self, loaded_before: datetime
+    ) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
+        """``promo`` from the sales loaded before an instant, and from all, for a ``with`` block.
+
+        Both follow from one pass over the raw tables, whatever is given or stored.
+        """
+        was_known = F.col("loaded_at") < loaded_before
+        earlier = Marts(self.inputs.where_sales(was_known), self.feeds)
+        stores = mark_known_listings(earlier.stores, Marts(self.inputs, self.feeds).stores)
+        sales = conform_sales(self.inputs.raw_sales(self.feeds), "loaded_at")
+        sales = sales.withColumn("was_known", was_known)
+        return detect_promotions_then_and_now(sales, stores, self.weeks, self.rule)
+
     @_mart
     def sales(self) -> DataFrame:
         """Typed sales per store, UPC and week."""

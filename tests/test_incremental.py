@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsignal.feeds import LCL, PFG
+from shelfsignal.feeds import FCL, LCL, PFG
 from shelfsignal.plans.build import publish_marts
 from shelfsignal.plans.incremental import (
     backfill_promotion_table,
@@ -25,6 +25,7 @@ from tests.helpers import (
     frame,
     loaded_after,
     ordered,
+    physical_plan,
     sale,
     unreadable_before,
     write_raw_tables,
@@ -148,6 +149,48 @@ def test_the_marts_cutoff_follows_its_anchor(warehouse, inputs_of, by_calendar,
     assert weeks_rewritten(before, table) == rewritten
 
 
+def test_promotions_then_and_now_equal_two_full_builds(inputs_of):
+    late = {"loaded_at": loaded_after(41)}
+    sales = [
+        # A late week pushes the dearest one out of the last week's window.
+        *(sale(week, 5 if week else 10, store="2") for week in range(15) if week != 7),
+        sale(7, 5, store="2", **late),
+        *[sale(1, "1.005", upc="12")] * 2,
+        sale(1, 9, upc="12", upc_description="A cola", **late),
+        sale(2, "", units="", upc="12"),
+        sale(2, 3, upc="12", loaded_at=None),
+        sale(3, 4, feed=FCL),
+        sale(3, 6, feed=FCL, store="7", **late),
+    ]
+    marts = Marts(inputs_of(sales))
+    with marts.promo_then_and_now(loaded_after(41)) as (then, now):
+        assert bag(then) == bag(as_of(marts.inputs, 40).promo)
+        assert bag(now) == bag(marts.promo)
+        assert then.schema == now.schema == marts.promo.schema
+        assert [ordered(rows, "max_price_14w")[-1] for rows in (then, now)] == [10, 5]
+
+
+def test_earlier_promotions_know_no_store_that_later_sales_revealed(inputs_of, tmp_path):
+    inputs = inputs_of([sale(50, 1, feed=FCL, store=store) for store in "17"])
+    misfiled = [sale(0, store, store=store, retail_group=FCL.retail_group) for store in "17"]
+    names = dict.fromkeys(("banner_name", "retail_group"), FCL.retail_group)
+    write_table(tmp_path / "history", LCL.sales_table, misfiled)
+    write_table(tmp_path / "history", "raw_stores", [{"feed": "lcl", "store_no": "1", **names}])
+    with Marts(inputs).promo_then_and_now(loaded_after(41)) as (then, now):
+        assert ordered(then, "dollar_sales") == [1]
+        assert ordered(now, "dollar_sales") == [2 * 1 + 7, 2 * 1 + 1]
+
+
+def test_promotions_then_and_now_share_one_sort_and_free_it(inputs_of):
+    marts = Marts(inputs_of([sale(0, 10), sale(50, 7)]))
+    with marts.promo_then_and_now(loaded_after(41)) as tables:
+        for rows in tables:
+            assert rows.collect()
+            own, shared, _ = physical_plan(rows).partition("InMemoryTableScan")
+            assert shared and "Exchange" not in own and "Sort [" not in own
+    assert "InMemoryTableScan" not in physical_plan(tables[0].select("upc_no"))
+
+
 def test_backfill_repairs_the_thirteen_later_rows_and_no_more(warehouse, inputs_of):
     late = sale(2, 15, store="2", loaded_at=loaded_after(60))
     marts = Marts(inputs_of([*(sale(week, 5, store="2") for week in range(0, 40, 2)), late]))
